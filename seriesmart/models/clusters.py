@@ -18,7 +18,10 @@ def cluster_series(panel: DataFrame, clusters: int = 6, seed: int = SEED) -> Dat
     that end up in its cluster.
     """
     paths = checkpointed(standard_paths(panel)).withColumn("features", array_to_vector(F.col("path")))
-    if paths.isEmpty():
+    # KMeans fails if it finds fewer centres than it was asked for.
+    shapes = paths.select(F.xxhash64(F.transform("path", lambda value: F.rint(value * 1e4))))
+    clusters = shapes.distinct().limit(clusters).count()
+    if clusters < 2:
         assigned = paths.withColumn("cluster_no", F.lit(0))
     else:
         learner = KMeans(k=clusters, seed=seed, maxIter=60, tol=0.02, predictionCol="cluster_no")

@@ -19,6 +19,12 @@ ACCEPTED_STATUSES = ("ok", "no_records")
 _TYPE_BITS = {"bigint": 1, "double": 2, "date": 4, "timestamp": 8}
 
 
+def named_field(name: str) -> Column:
+    """A line's field under that name in its file's header; null if empty or absent."""
+    index = F.array_position("header", name).cast("int") - 1
+    return empty_to_null(F.get("fields", index))
+
+
 def bind_lines(lines: DataFrame) -> DataFrame:
     """Bind each line's fields to the raw columns by its file's header, and judge it.
 
@@ -26,10 +32,6 @@ def bind_lines(lines: DataFrame) -> DataFrame:
     that is filled but unreadable.
     """
 
-    def field(name: str) -> Column:
-        index = F.array_position("header", name).cast("int") - 1
-        return empty_to_null(F.get("fields", index))
-
     def unreadable(name: str) -> Column:
         return F.col(f"{name}_text").isNotNull() & F.col(name).isNull()
 
@@ -39,7 +41,7 @@ def bind_lines(lines: DataFrame) -> DataFrame:
         F.col("line_no").alias("record_no"),
         header_ok.alias("header_ok"),
         (F.array_size("fields") != F.array_size("header")).alias("ragged"),
-        *[field(name).alias(name) for name in RAW_COLUMNS],
+        *[named_field(name).alias(name) for name in RAW_COLUMNS],
     ).withColumnsRenamed({"period": "period_text", "value": "value_text"})
     typed = texts.withColumns(
         {"period": parse_date(F.col("period_text")), "value": parse_number(F.col("value_text"))}

@@ -46,6 +46,19 @@ def with_metrics(rows: DataFrame, series: Groups, order: Order) -> DataFrame:
     return exact.withColumns({name: round_half_away(F.col(name)) for name in METRICS})
 
 
+def measures(staging: DataFrame, *keys: str) -> DataFrame:
+    """Staged values under the keys of the dimensions; ``keys`` come first."""
+    date_id, series_id = F.col("trade_date").alias("date_id"), F.col("series_name").alias("series_id")
+    return staging.select(*keys, date_id, series_id, MEASURE)
+
+
+def with_regime(rows: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Add the ``period_label`` of each row's ``date_id``."""
+    # At most one short row per calendar day, however many series there are.
+    regimes = F.broadcast(dim_date.select("date_id", "period_label"))
+    return rows.join(regimes, "date_id", "left").select(*rows.columns, "period_label")
+
+
 def build_fact(staging: DataFrame, dim_date: DataFrame, dim_series: DataFrame) -> DataFrame:
     """One fact row per staging row, with the metrics and the attributes of both dimensions.
 
@@ -56,13 +69,6 @@ def build_fact(staging: DataFrame, dim_date: DataFrame, dim_series: DataFrame) -
     def measure(rows: DataFrame, series: Groups) -> DataFrame:
         return series.lookup(with_metrics(rows, series, ROW_ORDER), attributes)
 
-    keyed = staging.select(
-        "trade_id",
-        F.col("trade_date").alias("date_id"),
-        F.col("series_name").alias("series_id"),
-        MEASURE,
-    )
-    # At most one short row per calendar day, however many series there are.
-    regimes = F.broadcast(dim_date.select("date_id", "period_label"))
-    fact = by_group(keyed, ["series_id"], measure).join(regimes, "date_id", "left")
+    keyed = measures(staging, "trade_id")
+    fact = with_regime(by_group(keyed, ["series_id"], measure), dim_date)
     return fact.select(*keyed.columns, *METRICS, "period_label", *SERIES_ATTRIBUTES)

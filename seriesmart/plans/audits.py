@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesmart.analysis import markets, sketches
+from seriesmart.defaults import SPAN_MONTHS
 from seriesmart.operators import profile, quality
-from seriesmart.plans.inputs import read_attributes, read_panel, read_raw, read_staged
+from seriesmart.plans.inputs import FEEDS, read_attributes, read_panel, read_raw, read_staged
 from seriesmart.sources.tables import read_table, table_path
 
 ARRIVAL_ORDER = ("ingested_at", "period", "series", "value", "unit", "source")
@@ -12,8 +13,27 @@ ARRIVAL_ORDER = ("ingested_at", "period", "series", "value", "unit", "source")
 
 def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the raw layer's shape, missing values, period range and number of series."""
-    # The columns are part of the answer, so they are taken as stored rather than as declared.
-    return profile.profile_raw(spark.read.parquet(table_path(data_dir, "raw_trade")))
+    return profile.profile_raw(_as_stored(spark, data_dir, "raw_trade"))
+
+
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the row count and the stored columns of each feed."""
+    return profile.table_shapes({feed: _as_stored(spark, data_dir, feed) for feed in FEEDS})
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the missing values of the raw layer, with one row per column."""
+    return profile.null_profile(_as_stored(spark, data_dir, "raw_trade"))
+
+
+def period_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the first and the last period of the raw layer."""
+    return profile.period_range(read_raw(spark, data_dir))
+
+
+def series_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the distinct series names of the raw layer exactly."""
+    return profile.series_count(read_raw(spark, data_dir))
 
 
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +51,18 @@ def head_sample(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame
     return profile.head_sample(read_raw(spark, data_dir), ARRIVAL_ORDER, size)
 
 
+def check_not_null(spark: SparkSession, data_dir: str, column: str = "value") -> DataFrame:
+    """Check ahead of a build that a raw column has no nulls."""
+    return quality.check_not_null(read_raw(spark, data_dir), column)
+
+
+def check_row_count(spark: SparkSession, data_dir: str, expected: int | None = None) -> DataFrame:
+    """Check ahead of a build how many facts it will give; by default a span per described series."""
+    if expected is None:
+        expected = SPAN_MONTHS * read_attributes(spark, data_dir).count()
+    return quality.check_row_count(read_staged(spark, data_dir), expected)
+
+
 def check_group_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each series for a full span of rows, and expose gaps that repeated rows hide."""
     return quality.series_completeness(read_staged(spark, data_dir))
@@ -66,3 +98,8 @@ def approx_series_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find series that are loaded so often that they hold 1% of the rows or more."""
     return sketches.estimate_heavy_series(read_staged(spark, data_dir))
+
+
+def _as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with its stored columns rather than the declared ones, to profile those."""
+    return spark.read.parquet(table_path(data_dir, name))

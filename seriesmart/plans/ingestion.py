@@ -9,11 +9,16 @@ from seriesmart.operators import csv_records, ingest, raw
 from seriesmart.operators.scenario import project
 from seriesmart.operators.staging import build_staging
 from seriesmart.plans.build import STAGING
-from seriesmart.plans.inputs import FEEDS, read_raw, read_scenario
+from seriesmart.plans.inputs import (
+    FEEDS,
+    read_documents,
+    read_fetches,
+    read_lines,
+    read_raw,
+    read_scenario,
+)
 from seriesmart.schemas import RAW_COLUMNS
-from seriesmart.sources.deliveries import lines_from_folder, lines_from_table
 from seriesmart.sources.files import checkpointed
-from seriesmart.sources.payloads import read_payload_folder
 from seriesmart.sources.tables import read_table
 from seriesmart.sources.warehouse import Warehouse
 
@@ -108,23 +113,3 @@ def csv_to_staging(
     warehouse.report("refused_files", refused)
     accepted = csv_records.typed_records(bound).join(refused, "file_id", "left_anti")
     return warehouse.replace(STAGING, build_staging(accepted))
-
-
-def read_fetches(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The landed responses: the files in ``folder`` if given, else the ``api_payloads`` table."""
-    if folder:
-        return read_payload_folder(spark, folder)
-    return read_table(spark, data_dir, "api_payloads")
-
-
-def read_documents(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The decoded last response for each catalogued code."""
-    catalogue = read_table(spark, data_dir, "series_catalogue")
-    return ingest.latest_documents(read_fetches(spark, data_dir, folder), catalogue)
-
-
-def read_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The delivered lines: of the files in ``folder`` if given, else of the ``csv_files`` table."""
-    if folder:
-        return lines_from_folder(spark, folder)
-    return lines_from_table(read_table(spark, data_dir, "csv_files"))

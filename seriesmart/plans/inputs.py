@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seriesmart.operators.ingest import latest_documents
 from seriesmart.operators.panel import monthly_panel
 from seriesmart.operators.raw import union_all
 from seriesmart.operators.staging import clean
 from seriesmart.schemas import RAW_COLUMNS
+from seriesmart.sources.deliveries import lines_from_folder, lines_from_table
+from seriesmart.sources.payloads import read_payload_folder
 from seriesmart.sources.tables import read_table
 
 FEEDS = ("raw_trade", "trade_updates")
@@ -45,3 +48,23 @@ def read_scenario(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     """The scenario's parameters and its shocks."""
     params = read_table(spark, data_dir, "scenario_params")
     return params, read_table(spark, data_dir, "scenario_shocks")
+
+
+def read_fetches(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The landed responses: the files in ``folder`` if given, else the ``api_payloads`` table."""
+    if folder:
+        return read_payload_folder(spark, folder)
+    return read_table(spark, data_dir, "api_payloads")
+
+
+def read_documents(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The decoded last response for each catalogued code."""
+    catalogue = read_table(spark, data_dir, "series_catalogue")
+    return latest_documents(read_fetches(spark, data_dir, folder), catalogue)
+
+
+def read_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The delivered lines: of the files in ``folder`` if given, else of the ``csv_files`` table."""
+    if folder:
+        return lines_from_folder(spark, folder)
+    return lines_from_table(read_table(spark, data_dir, "csv_files"))

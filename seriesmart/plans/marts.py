@@ -61,14 +61,7 @@ def fact_trade_monthly(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """Store and export every observation with its change, rolling means and deviation."""
-    return publish(Warehouse(spark, output_root), FACT, fact_rows(spark, data_dir))
-
-
-def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table of the raw layer, without storing any table."""
-    staging, staged = build_staging(read_raw(spark, data_dir)), read_staged(spark, data_dir)
-    series = build_dim_series(staged, read_attributes(spark, data_dir))
-    return build_fact(staging, build_dim_date(staged), series)
+    return publish(Warehouse(spark, output_root), FACT, _fact_rows(spark, data_dir))
 
 
 def quality_report(
@@ -80,7 +73,7 @@ def quality_report(
     """Build the fact table and check it. By default, every described series is expected."""
     if series_count is None:
         series_count = read_attributes(spark, data_dir).count()
-    measures = checkpointed(fact_rows(spark, data_dir).select("series_id", MEASURE))
+    measures = checkpointed(_fact_rows(spark, data_dir).select("series_id", MEASURE))
     return run_checks(measures, series_count, rows_per_series)
 
 
@@ -149,6 +142,13 @@ def mart_csv_export(
     return with_file_position(records, "record_no").select("record_no", *records.columns)
 
 
+def _fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table of the raw layer, without storing any table."""
+    staging, staged = build_staging(read_raw(spark, data_dir)), read_staged(spark, data_dir)
+    series = build_dim_series(staged, read_attributes(spark, data_dir))
+    return build_fact(staging, build_dim_date(staged), series)
+
+
 def _build(warehouse: Warehouse, raw: DataFrame | str, data_dir: str) -> bool:
     spark = warehouse.spark
     attributes, events = read_attributes(spark, data_dir), read_events(spark, data_dir)

@@ -17,7 +17,7 @@ MAX_ORDERED_PARTS = 100_000
 
 # Spark reads a quoted empty field as null unless null has a spelling of its own. This one is a
 # Unicode noncharacter, which no text contains. Unquoted empty fields still read as null.
-_NULL_SPELLING = "￿"
+_NULL_SPELLING = chr(0xFFFF)
 
 
 def write_csv(rows: DataFrame, path: str, order: Sequence[str] = ()) -> None:

@@ -18,9 +18,11 @@ def read_payload_folder(spark: SparkSession, path: str) -> DataFrame:
     A file counts as a successful fetch made when it was last modified.
     """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+    # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return files.select(
         F.xxhash64("_metadata.file_path").alias("fetch_id"),
-        F.regexp_replace("_metadata.file_name", r"\.json\z", "").alias("code"),
+        F.regexp_replace(name, r"\.json\z", "").alias("code"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.lit(200).alias("http_status"),
         F.col("value").alias("body"),
