@@ -1,4 +1,4 @@
-"""Monthly trade series on Spark: ingestion, a star schema, quality checks and disruption analysis."""
+"""Monthly trade series on Spark: ingestion, a star schema, checks and disruption analysis."""
 
 import sys
 

@@ -4,6 +4,8 @@ An event covers the calendar months from its start's through its end's; none if
 or they are reversed. Events are expanded into months, which makes every range join an equi-join.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from seriesmart.functions.numeric import safe_pct
 from seriesmart.operators.dimensions import build_dim_event
 from seriesmart.operators.panel import by_series
 
-# An event is judged against the calendar months just before it.
+# An event is measured against the calendar months just before it.
 MONTHS_BEFORE = 12
 
 
@@ -52,7 +54,8 @@ def overlay_events(panel: DataFrame, events: DataFrame) -> DataFrame:
 
 def _around_events(panel: DataFrame, events: DataFrame, *aggregates: Column) -> DataFrame:
     months = event_months(event_spans(events), MONTHS_BEFORE)
-    return by_series(panel).join(months, "date_id").groupBy("event_id", "series_id").agg(*aggregates)
+    nearby = by_series(panel).join(months, "date_id")
+    return nearby.groupBy("event_id", "series_id").agg(*aggregates)
 
 
 def _before(column: Column) -> Column:
@@ -82,28 +85,35 @@ def event_recovery(
     panel: DataFrame, events: DataFrame, drop_pct: float = DISRUPTION_PCT
 ) -> DataFrame:
     """For series that fell over ``drop_pct`` in an event, the trough and the return to baseline."""
-    value, baseline = F.col("value"), F.col("baseline")
-    lows = _around_events(
+    baseline, trough_value, trough_month = map(F.col, ["baseline", "trough_value", "trough_month"])
+    # The join with events implies this filter. Stated for both uses, it lets them share a shuffle.
+    panel = panel.where(F.col("date_id").isNotNull())
+    troughs = _around_events(
         panel,
         events,
-        F.avg(_before(value)).alias("baseline"),
-        F.min(_during(F.struct("value", "date_id"))).alias("trough"),
-    )
-    troughs = lows.select(
-        "event_id",
-        "series_id",
-        "baseline",
-        F.col("trough.date_id").alias("trough_month"),
-        F.col("trough.value").alias("trough_value"),
-    ).where((baseline > 0) & (F.col("trough_value") < (1 - drop_pct / 100) * baseline))
-    recovered = (F.col("date_id") > F.col("trough_month")) & (value >= baseline)
-    recoveries = (
-        troughs.join(by_series(panel), "series_id")
-        .groupBy(*troughs.columns)
-        .agg(F.min(F.when(recovered, F.col("date_id"))).alias("recovery_month"))
+        F.avg(_before(F.col("value"))).alias("baseline"),
+        F.min(_during(F.col("value"))).alias("trough_value"),
+        F.min(_during(F.col("date_id"))).alias("onset"),
+    ).where((baseline > 0) & (trough_value < (1 - drop_pct / 100) * baseline))
+    points = F.sort_array(F.collect_list(F.struct("date_id", "value")))
+    timelines = by_series(panel).groupBy("series_id").agg(points.alias("points"))
+
+    def first_month(condition: Callable[[Column], Column]) -> Column:
+        return F.get(F.filter("points", condition), 0)["date_id"]
+
+    def is_trough(point: Column) -> Column:
+        return (point["date_id"] >= F.col("onset")) & (point["value"] == trough_value)
+
+    def is_recovered(point: Column) -> Column:
+        return (point["date_id"] > trough_month) & (point["value"] >= baseline)
+
+    return (
+        troughs.join(timelines, "series_id")
+        .withColumn("trough_month", first_month(is_trough))
+        .withColumn("recovery_month", first_month(is_recovered))
+        .select("event_id", "series_id", baseline, trough_month, trough_value, "recovery_month")
+        .withColumn("months_to_recover", month_step("recovery_month") - month_step(trough_month))
     )
-    duration = month_step("recovery_month") - month_step("trough_month")
-    return recoveries.withColumn("months_to_recover", duration)
 
 
 def unexplained(flags: DataFrame, events: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Judging scenarios: how well they fit what happened, and what their shocks would cost."""
+"""Assessing scenarios: how well they fit what happened, and what their shocks would cost."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

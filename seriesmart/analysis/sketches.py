@@ -30,7 +30,7 @@ def estimate_series_counts(staged: DataFrame) -> DataFrame:
     months = staged.groupBy(month_start("trade_date").alias("month")).agg(
         F.count("*").alias("rows"), sketch.alias("sketch")
     )
-    labels = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    labels = F.array(*[F.date_format("month", form) for form in ("yyyy-MM", "yyyy")], F.lit("all"))
     return (
         months.withColumn("time_label", F.explode(labels))
         .groupBy("time_label")

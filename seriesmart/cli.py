@@ -66,7 +66,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="seriesmart", description="Monthly trade series on Spark.")
+    parser = argparse.ArgumentParser("seriesmart", description="Monthly trade series on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in (COMMANDS | JOBS).items():
         text = inspect.getdoc(function).replace("``", "")

@@ -58,7 +58,9 @@ def score_anomalies(panel: DataFrame, attributes: DataFrame) -> DataFrame:
     """
     signals = anomaly_signals(panel)
     rows = checkpointed(
-        with_attributes(signals, attributes).select(*signals.columns, or_unknown("commodity_category"))
+        with_attributes(signals, attributes).select(
+            *signals.columns, or_unknown("commodity_category")
+        )
     )
     clipped = {name: _clipped(F.col(name), _CLIP) for name in SIGNALS}
     patterns = rows.groupBy("commodity_category").agg(
@@ -100,4 +102,5 @@ def _precision() -> Column:
         return falling - rising
 
     determinant = sum(covariance(0, column) * cofactor(0, column) for column in range(3))
-    return F.array(*[cofactor(row, column) / determinant for row in range(3) for column in range(3)])
+    cofactors = [cofactor(row, column) for row in range(3) for column in range(3)]
+    return F.array(*[entry / determinant for entry in cofactors])

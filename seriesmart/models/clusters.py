@@ -17,7 +17,8 @@ def cluster_series(panel: DataFrame, clusters: int = 6, seed: int = SEED) -> Dat
     Paths are standardised, so shape decides and size doesn't. A centre is the mean of the paths
     that end up in its cluster.
     """
-    paths = checkpointed(standard_paths(panel)).withColumn("features", array_to_vector(F.col("path")))
+    features = array_to_vector(F.col("path"))
+    paths = checkpointed(standard_paths(panel)).withColumn("features", features)
     # KMeans fails if it finds fewer centres than it was asked for.
     shapes = paths.select(F.xxhash64(F.transform("path", lambda value: F.rint(value * 1e4))))
     clusters = shapes.distinct().limit(clusters).count()

@@ -105,6 +105,7 @@ def _map_tile_pairs(
         with_group_totals(series, ["market"], members=F.count("*"))
         .withColumn("tiles", F.ceil(F.col("members") / tile_series))
         .withColumn("tile", F.pmod(F.xxhash64("series_id"), "tiles"))
+        .repartition("market", "tile")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
     )
@@ -112,9 +113,7 @@ def _map_tile_pairs(
     def run(block: pa.Table) -> pa.Table:
         return compare(block.sort_by("series_id"))
 
-    # Rows already placed by market would otherwise stay there, all tiles in one task.
-    block_key = ["market", "low", "high"]
-    return meetings.repartition(*block_key).groupBy(*block_key).applyInArrow(run, schema)
+    return meetings.groupBy("market", "low", "high").applyInArrow(run, schema)
 
 
 def _compare(block: pa.Table, min_correlation: float) -> tuple[np.ndarray, ...]:

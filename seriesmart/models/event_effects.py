@@ -32,7 +32,11 @@ def fit_event_shocks(panel: DataFrame, events: DataFrame) -> DataFrame:
         by_series(panel)
         .join(event_months(spans, MONTHS_BEFORE), "date_id")
         .groupBy("event_id", "series_id")
-        .agg(F.count("*").alias("months"), baseline.alias("baseline"), F.array(*excess).alias("excess"))
+        .agg(
+            F.count("*").alias("months"),
+            baseline.alias("baseline"),
+            F.array(*excess).alias("excess"),
+        )
         .where(F.col("months") == MONTHS_BEFORE + MONTHS_AFTER)
     )
     fit = F.arrow_udf(_fit_decay, "magnitude double, decay double, squared_error double")

@@ -48,7 +48,8 @@ def nearest_series(
         candidates.repartition("series_id")
         .groupBy("series_id", "neighbour_id")
         .agg(F.max("correlation").alias("correlation"))
-        .select("series_id", F.row_number().over(ranking).alias("place"), "neighbour_id", "correlation")
+        .withColumn("place", F.row_number().over(ranking))
+        .select("series_id", "place", "neighbour_id", "correlation")
         .where(F.col("place") <= neighbours)
     )
 

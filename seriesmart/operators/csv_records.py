@@ -21,12 +21,11 @@ _TYPE_BITS = {"bigint": 1, "double": 2, "date": 4, "timestamp": 8}
 
 def named_field(name: str) -> Column:
     """A line's field under that name in its file's header; null if empty or absent."""
-    index = F.array_position("header", name).cast("int") - 1
-    return empty_to_null(F.get("fields", index))
+    return empty_to_null(F.get("fields", F.get("positions", RAW_COLUMNS.index(name))))
 
 
 def bind_lines(lines: DataFrame) -> DataFrame:
-    """Bind each line's fields to the raw columns by its file's header, and judge it.
+    """Bind each line's fields to the raw columns by its file's header, and validate them.
 
     A record is bad if it has another number of fields than the header, or a period or value
     that is filled but unreadable.
@@ -35,12 +34,11 @@ def bind_lines(lines: DataFrame) -> DataFrame:
     def unreadable(name: str) -> Column:
         return F.col(f"{name}_text").isNotNull() & F.col(name).isNull()
 
-    header_ok = F.least(*[F.array_contains("header", name) for name in RAW_COLUMNS])
     texts = lines.select(
         "file_id",
         F.col("line_no").alias("record_no"),
-        header_ok.alias("header_ok"),
-        (F.array_size("fields") != F.array_size("header")).alias("ragged"),
+        (F.array_min("positions") >= 0).alias("header_ok"),
+        (F.array_size("fields") != F.col("width")).alias("ragged"),
         *[named_field(name).alias(name) for name in RAW_COLUMNS],
     ).withColumnsRenamed({"period": "period_text", "value": "value_text"})
     typed = texts.withColumns(
@@ -87,8 +85,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
     Records with another number of fields than the header are ignored.
     """
-    regular = lines.where(F.array_size("fields") == F.array_size("header"))
-    fields = regular.select("file_id", "line_no", F.posexplode_outer("fields").alias("index", "text"))
+    regular = lines.where(F.array_size("fields") == F.col("width"))
+    fields = regular.select("*", F.posexplode_outer("fields").alias("index", "text"))
     text = F.col("text")
     fitting = (
         F.when((F.col("line_no") == 0) | (text == ""), F.lit(None))
@@ -106,7 +104,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         F.bit_and("fits").alias("fits"),
         F.sum(F.when(F.col("fits").isNotNull(), F.col("count")).otherwise(0)).alias("filled_count"),
     )
-    candidates = [F.when(F.col("fits").bitwiseAND(bit) != 0, kind) for kind, bit in _TYPE_BITS.items()]
+    fits = F.col("fits")
+    candidates = [F.when(fits.bitwiseAND(bit) != 0, kind) for kind, bit in _TYPE_BITS.items()]
     return columns.select(
         "file_id",
         (F.col("index") + 1).alias("column_no"),

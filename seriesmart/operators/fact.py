@@ -48,8 +48,8 @@ def with_metrics(rows: DataFrame, series: Groups, order: Order) -> DataFrame:
 
 def measures(staging: DataFrame, *keys: str) -> DataFrame:
     """Staged values under the keys of the dimensions; ``keys`` come first."""
-    date_id, series_id = F.col("trade_date").alias("date_id"), F.col("series_name").alias("series_id")
-    return staging.select(*keys, date_id, series_id, MEASURE)
+    renamed = staging.withColumnsRenamed({"trade_date": "date_id", "series_name": "series_id"})
+    return renamed.select(*keys, "date_id", "series_id", MEASURE)
 
 
 def with_regime(rows: DataFrame, dim_date: DataFrame) -> DataFrame:

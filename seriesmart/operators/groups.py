@@ -11,10 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seriesmart.operators.ordering import Order, with_position
-
-# Groups with more rows are split; below it, splitting costs more than it saves.
-MAX_GROUP_ROWS_SETTING = "spark.seriesmart.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 250_000
+from seriesmart.sizing import block_rows, max_group_rows, task_count
+from seriesmart.sources.files import checkpointed
 
 # The bound on every broadcast here. A group outside the largest 10,000 holds less than one
 # ten-thousandth of the rows, no more than any task gets, and is processed whole.
@@ -69,10 +67,10 @@ class Groups:
 class SplitGroups(Groups):
     """The same operations for at most ``MAX_SPLIT_GROUPS`` groups of any size."""
 
-    def __init__(self, keys: Sequence[str], is_member: Column, block_rows: int):
+    def __init__(self, keys: Sequence[str], is_member: Column, size: int):
         super().__init__(keys)
         self.is_member = is_member
-        self.block_rows = block_rows
+        self.size = size
 
     def frames(
         self,
@@ -83,29 +81,47 @@ class SplitGroups(Groups):
         following: int = 0,
     ) -> DataFrame:
         """Cut the groups into blocks, and lend rows near a cut to the block beyond it."""
+        spark = rows.sparkSession
 
         def block(offset: int) -> Column:
-            return F.expr(f"(_position + {offset}) div {self.block_rows}")
+            return F.expr(f"(_position + {offset}) div {block_rows(spark)}")
 
-        placed = with_position(rows, [*self.keys, *order], "_position")
-        lent = placed.withColumn("_block", F.explode(F.sequence(block(-following), block(preceding))))
+        placed = with_position(rows, [*self.keys, *order], "_position", self.size)
+        needed_in = F.explode(F.sequence(block(-following), block(preceding)))
+        lent = placed.withColumn("_block", needed_in)
         window = Window.partitionBy("_block", *self.keys).orderBy("_position")
-        framed = lent.withColumns(columns(window))
+        spread = lent.repartition(task_count(spark, self.size), "_block")
+        framed = spread.withColumns(columns(window))
         return framed.where(F.col("_block") == block(0)).drop("_block", "_position")
 
     def numbered(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
-        placed = self.totals(with_position(rows, [*self.keys, *order], name), _first=F.min(name))
-        return placed.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
+        placed = with_position(rows, [*self.keys, *order], name, self.size)
+        anchored = self.totals(placed, _first=F.min(name))
+        return anchored.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
 
     def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        # Structs are equal where their nulls agree, so a null key is a group like any other.
-        keyed = rows.withColumn("_group", F.struct(*self.keys))
-        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        return keyed.join(F.broadcast(keyed.groupBy("_group").agg(*named)), "_group").drop("_group")
+        return self._attach(rows, self._summarise(rows, aggregates))
 
     def lookup(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
         return rows.join(F.broadcast(table.where(self.is_member)), self.keys, how)
 
+    def median(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        order = [*self.keys, column]
+        placed = with_position(rows.select(*order), order, "_position", self.size)
+        spanned = self.totals(placed, _ends=F.min("_position") + F.max("_position"))
+        middle = spanned.where(F.abs(2 * F.col("_position") - F.col("_ends")) <= 1)
+        return self._attach(rows, checkpointed(self._summarise(middle, {name: F.avg(column)})))
+
+    def _summarise(self, rows: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
+        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        summary = rows.groupBy(*self.keys).agg(*named)
+        return summary.select(F.struct(*self.keys).alias("_group"), *aggregates)
+
+    def _attach(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
+        # Structs are equal where their nulls agree, so a null key is a group like any other.
+        same_group = F.struct(*self.keys) == F.col("_group")
+        return rows.join(F.broadcast(summary), same_group).drop("_group")
+
 
 def by_group(
     rows: DataFrame, keys: Sequence[str], logic: Callable[[DataFrame, Groups], DataFrame]
@@ -114,17 +130,16 @@ def by_group(
 
     The keys are scanned once right away, so ``rows`` should be stored or cheap to compute.
     """
-    max_rows = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     # A hash collision only sends a small group along with a large one; results don't change.
     group_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(group_hash.alias("hash")).count()
-    oversized = sizes.where(F.col("count") > max_rows).orderBy(F.desc("count"))
-    hashes = [row["hash"] for row in oversized.limit(MAX_SPLIT_GROUPS).collect()]
-    if not hashes:
+    counted = rows.groupBy(group_hash).count()
+    large = counted.where(F.col("count") > max_group_rows(rows.sparkSession))
+    sizes = dict(large.orderBy(F.desc("count")).limit(MAX_SPLIT_GROUPS).collect())
+    if not sizes:
         return logic(rows, Groups(keys))
-    is_oversized = group_hash.isin(hashes)
+    is_oversized = group_hash.isin(*sizes)
     whole = logic(rows.where(~is_oversized), Groups(keys))
-    split = logic(rows.where(is_oversized), SplitGroups(keys, is_oversized, max(max_rows // 8, 1)))
+    split = logic(rows.where(is_oversized), SplitGroups(keys, is_oversized, sum(sizes.values())))
     return whole.unionByName(split)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.functions.numeric import integer_array
+from seriesmart.sizing import task_count
 from seriesmart.sources.files import checkpointed
 
 Order = Sequence[Column | str]
@@ -14,19 +15,28 @@ Order = Sequence[Column | str]
 _INDEX_BITS = 33
 
 
-def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Add the gap-free position 1..N of every row in ``order``; ties fall in any order.
+def in_order(rows: DataFrame, order: Order, size: int | None = None) -> DataFrame:
+    """Sort the rows into ranges of equal length. ``size``, their rough number, saves a count.
 
-    The rows are sorted into ranges and counted within each; a range then starts where the ones
-    before it end. The input partition is the last range key, so that even copies of one row are
-    spread over many tasks. The checkpoint pins the sampled range bounds between the two steps.
+    The input partition is the last range key, so even copies of one row fill many ranges.
     """
-    ranges = checkpointed(
+    tasks = task_count(rows.sparkSession, rows.count() if size is None else size)
+    return (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(tasks, *order, "_origin")
         .sortWithinPartitions(*order)
-        .select(*rows.columns, F.monotonically_increasing_id().alias("_slot"))
+        .drop("_origin")
     )
+
+
+def with_position(rows: DataFrame, order: Order, name: str, size: int | None = None) -> DataFrame:
+    """Add the gap-free position 1..N of every row in ``order``; ties fall in any order.
+
+    The rows are sorted into ranges and counted within each; a range then starts where the ones
+    before it end. The checkpoint pins the sampled range bounds between the two steps.
+    """
+    slot = F.monotonically_increasing_id()
+    ranges = checkpointed(in_order(rows, order, size).withColumn("_slot", slot))
     range_no = F.shiftright("_slot", _INDEX_BITS).cast("int")
     sizes = dict(ranges.groupBy(range_no).count().collect())  # one row per shuffle partition
 

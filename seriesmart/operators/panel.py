@@ -5,7 +5,7 @@ aggregate that combines before the shuffle. After it, a series has no more rows
 has months, so windows and joins by series are safe however often it was polled.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seriesmart.defaults import BASELINE_ROWS, SPAN_MONTHS
@@ -14,8 +14,7 @@ from seriesmart.functions.numeric import safe_pct
 from seriesmart.operators.fact import rolling_mean
 from seriesmart.operators.staging import drop_incomplete
 
-# The date leads because aggregation sorts by these, and series names share long prefixes.
-PANEL_KEY = ("date_id", "series_id")
+PANEL_KEY = ("series_id", "date_id")
 
 
 def observations(raw: DataFrame, *keys: str) -> DataFrame:
@@ -34,9 +33,16 @@ def version() -> Column:
     return F.struct("ingested_at", "value")
 
 
+def group_versions(versions: DataFrame) -> GroupedData:
+    """Group observations by series and month."""
+    # Comparing versions makes Spark sort by these keys. Series names share long prefixes, so a
+    # leading hash settles most comparisons sooner.
+    return versions.groupBy(F.hash("series_id"), *PANEL_KEY)
+
+
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Reduce observations to the winning version of each series and month."""
-    winners = versions.groupBy(*PANEL_KEY).agg(F.max(version()).alias("winner"))
+    winners = group_versions(versions).agg(F.max(version()).alias("winner"))
     return winners.select("series_id", "date_id", "winner.value", "winner.ingested_at")
 
 

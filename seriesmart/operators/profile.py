@@ -57,7 +57,8 @@ def series_count(raw: DataFrame) -> DataFrame:
 
 def profile_raw(raw: DataFrame) -> DataFrame:
     """Shape, missing values, period range and number of series, as one row from one scan."""
-    return raw.agg(*_shape(raw), *_missing_counts(raw, "missing_"), *_period_range(), _series_count())
+    missing = _missing_counts(raw, prefix="missing_")
+    return raw.agg(*_shape(raw), *missing, *_period_range(), _series_count())
 
 
 def series_summary(raw: DataFrame) -> DataFrame:

@@ -77,7 +77,9 @@ def grain_violations(raw: DataFrame) -> DataFrame:
     """
     keys, value = ["series_id", "period"], F.col("value")
     versions = raw.groupBy(
-        F.trim("series").alias("series_id"), "period", F.when(is_finite(value), value).alias("value")
+        F.trim("series").alias("series_id"),
+        "period",
+        F.when(is_finite(value), value).alias("value"),
     ).count()
     counted = versions.groupBy(*keys).agg(
         F.sum("count").alias("row_count"), F.count("value").alias("distinct_values")

@@ -8,7 +8,7 @@ from seriesmart.operators.groups import Groups, by_group
 from seriesmart.operators.panel import (
     PANEL_KEY,
     by_series,
-    latest_versions,
+    group_versions,
     observations,
     version,
     with_baseline,
@@ -17,7 +17,11 @@ from seriesmart.operators.panel import (
 
 def merge_panels(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The winning version of every figure in two panels; the order of merges never matters."""
-    return latest_versions(by_series(stored.unionByName(updates)))
+    # Grouped like this, the result is already placed and sorted for windows by series.
+    figures = by_series(stored.unionByName(updates)).groupBy(*PANEL_KEY)
+    return figures.agg(F.max(version()).alias("winner")).select(
+        *PANEL_KEY, "winner.value", "winner.ingested_at"
+    )
 
 
 def upsert_panel(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -43,7 +47,7 @@ def upsert_panel(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def panel_metrics(panel: DataFrame) -> DataFrame:
-    """The fact table's metrics over a panel. ``ingested_at`` stays to judge later revisions."""
+    """The fact table's metrics over a panel. ``ingested_at`` stays, to rank later revisions."""
     measures = panel.withColumnRenamed("value", MEASURE)
     return with_metrics(measures, Groups(["series_id"]), ["date_id"])
 
@@ -93,7 +97,7 @@ def panel_as_of(raw: DataFrame, cutoff: str) -> DataFrame:
     One aggregation picks both versions, and both baselines share one shuffle and sort.
     """
     known_then = F.when(F.col("ingested_at") < cutoff, version())
-    both = observations(raw).groupBy(*PANEL_KEY).agg(
+    both = group_versions(observations(raw)).agg(
         F.max(version())["value"].alias("value"), F.max(known_then)["value"].alias("value_then")
     )
     past = with_baseline(both).select(

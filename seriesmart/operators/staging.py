@@ -23,16 +23,16 @@ def drop_incomplete(raw: DataFrame) -> DataFrame:
 
 
 def standardise(raw: DataFrame, *keys: str) -> DataFrame:
-    """Give raw columns their staging names and strip outer spaces; ``keys`` come first."""
-    return raw.select(
-        *keys,
-        F.col("period").alias("trade_date"),
-        F.trim("series").alias("series_name"),
-        F.col("value").alias("value_gbp_m"),
-        F.trim("unit").alias("unit"),
-        F.trim("source").alias("source"),
-        "ingested_at",
-    )
+    """Give the raw columns present their staging names and trim them; ``keys`` come first."""
+    staged = {
+        "period": F.col("period").alias("trade_date"),
+        "series": F.trim("series").alias("series_name"),
+        "value": F.col("value").alias("value_gbp_m"),
+        "unit": F.trim("unit").alias("unit"),
+        "source": F.trim("source").alias("source"),
+        "ingested_at": F.col("ingested_at"),
+    }
+    return raw.select(*keys, *[column for name, column in staged.items() if name in raw.columns])
 
 
 def clean(raw: DataFrame, *keys: str) -> DataFrame:
@@ -43,4 +43,15 @@ def clean(raw: DataFrame, *keys: str) -> DataFrame:
 def build_staging(raw: DataFrame) -> DataFrame:
     """The staging table: the cleaned rows, numbered 1..N in ``trade_id``."""
     complete = drop_incomplete(raw.select(*RAW_COLUMNS))
-    return standardise(with_position(complete, KEY_ORDER, "trade_id"), "trade_id")
+    # Counting before the filter reads no column.
+    return standardise(with_position(complete, KEY_ORDER, "trade_id", raw.count()), "trade_id")
+
+
+def keyed_values(raw: DataFrame) -> DataFrame:
+    """``trade_id``, ``period``, ``series`` and ``value`` of the staging table's rows.
+
+    Rows that tie without their lineage are equal here, so the sort needn't carry it.
+    """
+    order = KEY_ORDER[:3]
+    keyed = with_position(drop_incomplete(raw).select(*order), order, "trade_id", raw.count())
+    return keyed.select("trade_id", *order)

@@ -57,7 +57,7 @@ def check_not_null(spark: SparkSession, data_dir: str, column: str = "value") ->
 
 
 def check_row_count(spark: SparkSession, data_dir: str, expected: int | None = None) -> DataFrame:
-    """Check ahead of a build how many facts it will give; by default a span per described series."""
+    """Check how many facts a build will give; by default, a full span per described series."""
     if expected is None:
         expected = SPAN_MONTHS * read_attributes(spark, data_dir).count()
     return quality.check_row_count(read_staged(spark, data_dir), expected)
@@ -82,7 +82,8 @@ def catalogue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each market's partner series add up to its headline total, month by month."""
-    return markets.reconcile_headlines(read_panel(spark, data_dir), read_attributes(spark, data_dir))
+    attributes = read_attributes(spark, data_dir)
+    return markets.reconcile_headlines(read_panel(spark, data_dir), attributes)
 
 
 def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

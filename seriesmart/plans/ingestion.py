@@ -62,7 +62,8 @@ def ingest_with_fallback(
 
 def ingest_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Count the records in each catalogued code's last response, and show which have none."""
-    return ingest.delivery_report(checkpointed(read_documents(spark, data_dir, folder).drop("months")))
+    documents = read_documents(spark, data_dir, folder)
+    return ingest.delivery_report(checkpointed(documents.drop("months")))
 
 
 def payload_scan(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from seriesmart.operators.fact import MEASURE, build_fact
 from seriesmart.operators.profile import table_shapes
 from seriesmart.operators.raw import union_all
 from seriesmart.operators.scenario import project
-from seriesmart.operators.staging import build_staging
+from seriesmart.operators.staging import build_staging, keyed_values, standardise
 from seriesmart.plans.build import (
     FACT,
     STAGING,
@@ -144,9 +144,9 @@ def mart_csv_export(
 
 def _fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of the raw layer, without storing any table."""
-    staging, staged = build_staging(read_raw(spark, data_dir)), read_staged(spark, data_dir)
-    series = build_dim_series(staged, read_attributes(spark, data_dir))
-    return build_fact(staging, build_dim_date(staged), series)
+    staging = standardise(keyed_values(read_raw(spark, data_dir)), "trade_id")
+    series = build_dim_series(staging, read_attributes(spark, data_dir))
+    return build_fact(staging, build_dim_date(staging), series)
 
 
 def _build(warehouse: Warehouse, raw: DataFrame | str, data_dir: str) -> bool:

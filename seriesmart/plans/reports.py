@@ -43,7 +43,7 @@ def weighted_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_deviation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of deviations per category and year, to judge the threshold by."""
+    """Estimate the spread of deviations per category and year, to see if the threshold suits it."""
     attributes = read_attributes(spark, data_dir)
     return sketches.estimate_deviation_quantiles(read_panel(spark, data_dir), attributes)
 

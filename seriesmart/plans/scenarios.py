@@ -1,4 +1,4 @@
-"""Jobs that project, explain, judge and calibrate scenarios."""
+"""Jobs that project, explain, assess and calibrate scenarios."""
 
 import logging
 from datetime import date
@@ -33,7 +33,8 @@ def scenario_panel(
     The parameters keep their calendar, so a month has the same value in any span that holds it.
     """
     warehouse = Warehouse(spark, output_root)
-    raw = warehouse.land_raw(project(*read_scenario(spark, data_dir), first_month, last_month, seed))
+    params, shocks = read_scenario(spark, data_dir)
+    raw = warehouse.land_raw(project(params, shocks, first_month, last_month, seed))
     log.info("%d series projected", warehouse.report("series_summary", series_summary(raw)))
     return raw
 

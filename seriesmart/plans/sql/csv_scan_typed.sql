@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT
         *,
         ragged
@@ -17,4 +17,4 @@ SELECT
     if(is_bad, NULL, source) AS source,
     if(is_bad, NULL, ingested_at) AS ingested_at,
     is_bad
-FROM judged
+FROM checked

@@ -13,5 +13,7 @@ SELECT
     kind,
     count(*)::INTEGER AS month_count,
     if(kind = 'spike', max(deviation_pct), min(deviation_pct)) AS peak_deviation_pct
-FROM (SELECT *, count_if(opens) OVER (PARTITION BY series_id ORDER BY date_id) AS episode FROM marked)
+FROM (
+    SELECT *, count_if(opens) OVER (PARTITION BY series_id ORDER BY date_id) AS episode FROM marked
+)
 GROUP BY series_id, kind, episode

@@ -6,7 +6,7 @@ WITH regimes AS (
         avg(value) AS mean_value,
         stddev_samp(value) AS stddev_value
     FROM $panel
-    JOIN (SELECT DISTINCT date_trunc('month', date_id)::DATE AS date_id, period_label FROM $dim_date)
+    JOIN (SELECT DISTINCT date_trunc('month', date_id) AS date_id, period_label FROM $dim_date)
         USING (date_id)
     GROUP BY series_id, period_label
 )

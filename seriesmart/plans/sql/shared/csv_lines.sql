@@ -1,6 +1,8 @@
 -- The non-empty lines of the delivered files, split into fields, beside their file's header.
 WITH files AS (
-    SELECT file_id, list_filter(regexp_split_to_array(csv_text, '\r?\n'), lambda x: x <> '') AS lines
+    SELECT
+        file_id,
+        list_filter(regexp_split_to_array(csv_text, '\r?\n'), lambda x: x <> '') AS lines
     FROM csv_files
 ),
 numbered AS (

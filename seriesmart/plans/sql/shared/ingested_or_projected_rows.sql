@@ -2,6 +2,7 @@
 WITH ingested AS $ingested_rows
 SELECT *
 FROM $projected_rows
-WHERE series IN (SELECT series FROM series_catalogue) AND series NOT IN (SELECT series FROM ingested)
+WHERE series IN (SELECT series FROM series_catalogue)
+    AND series NOT IN (SELECT series FROM ingested)
 UNION ALL BY NAME
 SELECT * FROM ingested

@@ -1,6 +1,6 @@
 -- The events with their readable dates.
 SELECT
     *,
-    CASE WHEN try_cast(start_date AS DATE)::VARCHAR = start_date THEN start_date::DATE END AS starts,
-    CASE WHEN try_cast(end_date AS DATE)::VARCHAR = end_date THEN end_date::DATE END AS ends
+    if(try_cast(start_date AS DATE)::VARCHAR = start_date, start_date::DATE, NULL) AS starts,
+    if(try_cast(end_date AS DATE)::VARCHAR = end_date, end_date::DATE, NULL) AS ends
 FROM disruption_events

@@ -1,6 +1,7 @@
 SELECT
     row_number() OVER (
-        ORDER BY period, series, value, ingested_at NULLS FIRST, unit NULLS FIRST, source NULLS FIRST
+        ORDER BY
+            period, series, value, ingested_at NULLS FIRST, unit NULLS FIRST, source NULLS FIRST
     ) AS trade_id,
     period AS trade_date,
     series_id AS series_name,

@@ -13,7 +13,7 @@ from seriesmart.functions.text import strict_date, strict_number
 from seriesmart.operators import csv_records, fact, ingest, scenario, staging
 from seriesmart.operators.dimensions import build_dim_date, build_dim_series
 from seriesmart.operators.groups import Groups, by_group, lookup_join
-from seriesmart.operators.ordering import with_position
+from seriesmart.operators.ordering import in_order
 from seriesmart.operators.panel import monthly_panel, with_baseline, with_change_pct
 from seriesmart.plans.inputs import (
     read_all_feeds,
@@ -26,7 +26,6 @@ from seriesmart.plans.inputs import (
     read_scenario,
     read_staged,
 )
-from seriesmart.sources.csv_layer import in_order
 from seriesmart.sources.payloads import decode, flatten
 from seriesmart.sources.tables import read_table
 from seriesmart.sources.warehouse import Warehouse
@@ -35,7 +34,8 @@ from seriesmart.sources.warehouse import Warehouse
 def catalogue_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the series of every fetch whose code is catalogued."""
     catalogue = read_table(spark, data_dir, "series_catalogue")
-    return read_fetches(spark, data_dir).join(catalogue, "code").select("fetch_id", "code", "series")
+    named = read_fetches(spark, data_dir).join(catalogue, "code")
+    return named.select("fetch_id", "code", "series")
 
 
 def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,16 +89,15 @@ def standardise_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the names, units and sources that staging trims, and how often each occurs."""
-    texts = read_raw(spark, data_dir).unpivot([], ["series", "unit", "source"], "column_name", "written")
+    raw = read_raw(spark, data_dir)
+    texts = raw.unpivot([], ["series", "unit", "source"], "column_name", "written")
     padded = texts.withColumn("trimmed", F.trim("written")).where("written != trimmed")
     return padded.groupBy(*padded.columns).agg(F.count("*").alias("row_count"))
 
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the period, untrimmed series and value behind each ``trade_id``."""
-    order = ["period", "series", "value"]
-    complete = drop_incomplete(spark, data_dir).select(*order)
-    return with_position(complete, order, "trade_id").select("trade_id", *order)
+    return staging.keyed_values(read_raw(spark, data_dir))
 
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.text import strict_date, strict_number
 from seriesmart.schemas import RAW_COLUMNS
+from seriesmart.sizing import task_count
 from seriesmart.sources.files import checkpointed
 
 # Fields may hold line breaks, so a file is read by one task and must stay moderate in size.
@@ -20,10 +21,8 @@ MAX_ORDERED_PARTS = 100_000
 _NULL_SPELLING = chr(0xFFFF)
 
 
-def write_csv(rows: DataFrame, path: str, order: Sequence[str] = ()) -> None:
-    """Replace the folder with the rows. With ``order``, they ascend across files in name order."""
-    if order:
-        rows = in_order(rows, order)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Replace the folder with the rows. If they are ordered, so are the files by name."""
     rows.write.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
         path,
         mode="overwrite",
@@ -35,11 +34,10 @@ def write_csv(rows: DataFrame, path: str, order: Sequence[str] = ()) -> None:
     )
 
 
-def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort the rows across no more partitions than file names can keep in order."""
-    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= MAX_ORDERED_PARTS:
-        return rows.orderBy(*order)
-    return rows.repartitionByRange(MAX_ORDERED_PARTS, *order).sortWithinPartitions(*order)
+def in_export_order(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
+    """Sort ``size`` rows by a unique key, into no more parts than file names can keep in order."""
+    parts = min(task_count(rows.sparkSession, size), MAX_ORDERED_PARTS)
+    return rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
 
 
 def read_csv(

@@ -1,13 +1,15 @@
-"""Delivered CSV files as numbered lines, each beside the header of its own file.
+"""Delivered CSV files as numbered lines, each beside the layout of its own file.
 
 Spark's CSV reader applies one header to a whole folder, but producers disagree on the column
-order. Both readers here return ``file_id``, ``line_no`` (0 for the header), ``header`` and
-``fields``. Empty lines don't count, and a file without a line gives one row of nulls.
+order. Both readers here return ``file_id``, ``line_no`` (0 for the header) and ``fields``, with the
+header's ``width`` and the ``positions`` of the raw columns in it (-1 if absent). Empty lines don't
+count, and a file without a line gives one row of nulls.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesmart.schemas import RAW_COLUMNS
 from seriesmart.sources.csv_layer import with_file_position
 
 # A long file is dealt out to the tasks in chunks of this many lines.
@@ -31,18 +33,24 @@ def lines_from_table(files: DataFrame) -> DataFrame:
     """The lines of a table that holds one whole file per row in ``csv_text``."""
     lines = F.col("lines")
     starts = F.sequence(F.lit(0), F.greatest(F.array_size(lines) - 1, F.lit(0)), F.lit(CHUNK_LINES))
-    chunks = F.transform(starts, lambda start: F.slice(lines, start + 1, CHUNK_LINES))
-    chunked = (
+
+    def chunk(start: Column) -> Column:
+        return F.struct(start, F.get(lines, 0), F.slice(lines, start + 1, CHUNK_LINES))
+
+    cut = F.inline_outer(F.transform(starts, chunk)).alias("start", "first_line", "chunk")
+    chunks = (
         files.select("file_id", F.array_remove(F.split("csv_text", r"\r?\n"), "").alias("lines"))
-        .select("file_id", split_fields(F.get(lines, 0)).alias("header"), chunks.alias("chunks"))
-        .select("file_id", "header", F.posexplode_outer("chunks").alias("chunk_no", "chunk"))
-        .repartition("file_id", "chunk_no")
+        .select("file_id", cut)
+        .repartition("file_id", "start")
+        .withColumn("header", split_fields(F.col("first_line")))
+        .select("file_id", "start", "chunk", *_layout(F.col("header")))
     )
-    return chunked.select("*", F.posexplode_outer("chunk").alias("index", "line")).select(
+    return chunks.select("*", F.posexplode_outer("chunk").alias("index", "line")).select(
         "file_id",
-        (F.col("chunk_no").cast("bigint") * CHUNK_LINES + F.col("index")).alias("line_no"),
-        "header",
+        (F.col("start").cast("bigint") + F.col("index")).alias("line_no"),
         split_fields(F.col("line")).alias("fields"),
+        "width",
+        "positions",
     )
 
 
@@ -55,12 +63,16 @@ def lines_from_folder(spark: SparkSession, path: str) -> DataFrame:
         (F.col("position") - 1).alias("line_no"),
         split_fields(F.regexp_replace("value", r"\r\z", "")).alias("fields"),
     )
-    headers = lines.where(F.col("line_no") == 0).select("file_id", F.col("fields").alias("header"))
+    headers = lines.where(F.col("line_no") == 0).select("file_id", *_layout(F.col("fields")))
     listed = spark.createDataFrame([(name,) for name in scan.inputFiles()], "path string")
     files = listed.select(_canonical_path("path").alias("file_id"))
     blank = files.join(headers, "file_id", "left_anti")
-    everything = lines.join(headers, "file_id").unionByName(blank, allowMissingColumns=True)
-    return everything.select("file_id", "line_no", "header", "fields")
+    return lines.join(headers, "file_id").unionByName(blank, allowMissingColumns=True)
+
+
+def _layout(header: Column) -> list[Column]:
+    positions = [F.array_position(header, name).cast("int") - 1 for name in RAW_COLUMNS]
+    return [F.array_size(header).alias("width"), F.array(*positions).alias("positions")]
 
 
 def _canonical_path(column: str) -> Column:

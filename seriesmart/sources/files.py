@@ -16,12 +16,12 @@ def shared_folder(spark: SparkSession) -> str:
     then gets a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="seriesmart-"))
-    return (configured or context.getCheckpointDir()).rstrip("/")
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="seriesmart-"))
+    return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession) -> str:
@@ -30,9 +30,16 @@ def fresh_folder(spark: SparkSession) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them in the shared folder, safe from the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows now and keep them in the shared folder, safe from the loss of executors.
+
+    They are kept as Parquet, so later steps read only the columns that they need and joins know
+    their real size. The new folder is removed when the application ends.
+    """
+    spark, path = rows.sparkSession, fresh_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seriesmart.sizing import shuffle_partitions
 from seriesmart.sources.files import checkpointed, exists, read_note, write_note
 from seriesmart.sources.warehouse import with_row_counter
 
@@ -35,9 +36,10 @@ class KeyedTable:
         return exists(self.spark, self._state_path)
 
     def create(self, rows: DataFrame, buckets: int | None = None) -> None:
-        """Replace the table in full. By default it has one bucket for each core of the cluster."""
-        buckets = buckets or self.spark.sparkContext.defaultParallelism
-        self._write_buckets(rows, buckets, self.path)
+        """Replace the table in full. By default it has up to one bucket for each core."""
+        tasks, cores = shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism
+        buckets = buckets or max(count for count in range(1, cores + 1) if tasks % count == 0)
+        _overwrite(self._bucketed(rows, buckets), self.path, "bucket", "static")
         state = {"buckets": buckets, "schema": rows.schema.toNullable().jsonValue()}
         write_note(self.spark, self._state_path, state | {"change_id": None, "pending": False})
 
@@ -60,10 +62,11 @@ class KeyedTable:
         touched = [bucket for (bucket,) in buckets.collect()]  # one row per bucket
         if not touched:
             return
-        stored = self._scan(state, self.path).where(F.col("bucket").isin(touched)).drop("bucket")
-        renewed = combine(stored.join(keys, self.key, "left_semi"), changes)
-        merged = stored.join(keys, self.key, "left_anti").unionByName(renewed)
-        self._write_buckets(merged, state["buckets"], self._pending_path)
+        stored = self._scan(state, self.path).where(F.col("bucket").isin(touched))
+        renewed = combine(stored.join(keys, self.key, "left_semi").drop("bucket"), changes)
+        kept = stored.join(keys, self.key, "left_anti")
+        merged = kept.unionByName(self._bucketed(renewed, state["buckets"]))
+        _overwrite(merged, self._pending_path, "bucket", "static")
         state |= {"change_id": change_id, "pending": True}
         write_note(self.spark, self._state_path, state)
         self._copy_pending(state)
@@ -77,16 +80,18 @@ class KeyedTable:
         return state
 
     def _copy_pending(self, state: dict) -> None:
-        _overwrite_partitions(self._scan(state, self._pending_path), self.path, "bucket")
+        _overwrite(self._scan(state, self._pending_path), self.path, "bucket", "dynamic")
         write_note(self.spark, self._state_path, state | {"pending": False})
 
     def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(buckets)).cast("int")
+        return F.pmod(F.hash(self.key), F.lit(buckets))
 
-    def _write_buckets(self, rows: DataFrame, buckets: int, path: str) -> None:
-        bucketed = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
-        writer = bucketed.write.option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite", partitionBy="bucket")
+    def _bucketed(self, rows: DataFrame, buckets: int) -> DataFrame:
+        """Add the bucket, and place the rows so that a task writes to few buckets."""
+        if shuffle_partitions(self.spark) % buckets:
+            return rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
+        # Buckets use the hash of Spark's shuffles, so rows already grouped by key needn't move.
+        return rows.repartition(self.key).withColumn("bucket", self._bucket(buckets))
 
     def _scan(self, state: dict, path: str) -> DataFrame:
         schema = StructType.fromJson(state["schema"]).add("bucket", "integer")
@@ -95,22 +100,22 @@ class KeyedTable:
 
 def store_by_year(rows: DataFrame, path: str) -> None:
     """Replace a table in full, with one folder per value of its ``year`` column."""
-    writer = rows.hint("rebalance", "year").write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy="year")
+    _overwrite(rows, path, "year", "static")
 
 
 def replace_year(rows: DataFrame, path: str, year: int) -> None:
     """Replace one year of such a table with that year's rows; other years' files stay."""
     chosen = rows.where(F.col("year") == year)
     counted, count = with_row_counter(chosen)
-    _overwrite_partitions(counted, path, "year")
+    _overwrite(counted, path, "year", "dynamic")
     if count.get["rows"] == 0:
         # A dynamic overwrite leaves a folder alone if it has no rows for it.
         chosen.limit(0).drop("year").write.parquet(f"{path}/year={year}", mode="overwrite")
 
 
-def _overwrite_partitions(rows: DataFrame, path: str, column: str) -> None:
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+def _overwrite(rows: DataFrame, path: str, column: str, mode: str) -> None:
+    """Replace all folders of a table (``static``), or those that the rows fill (``dynamic``)."""
+    writer = rows.write.option("partitionOverwriteMode", mode)
     writer.parquet(path, mode="overwrite", partitionBy=column)
 
 

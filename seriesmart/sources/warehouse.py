@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmart.sources.csv_layer import read_csv, read_raw_csv, write_csv
+from seriesmart.sources.csv_layer import in_export_order, read_csv, read_raw_csv, write_csv
 from seriesmart.sources.files import exists, fresh_folder
 
 log = logging.getLogger(__name__)
@@ -67,15 +67,13 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a stored table in full, log its row count and return it."""
-        counted, count = with_row_counter(rows)
-        counted.write.parquet(self.table_path(name), mode="overwrite")
-        log.info("table %s: %d rows", name, count.get["rows"])
-        return self.spark.read.schema(rows.schema).parquet(self.table_path(name))
+        stored, _ = self._store(name, rows)
+        return stored
 
     def publish(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Replace a stored table and its CSV export, and return the table."""
-        stored = self.replace(name, rows)
-        write_csv(stored, self.export_path(name), order)
+        stored, size = self._store(name, rows)
+        write_csv(in_export_order(stored, order, size) if order else stored, self.export_path(name))
         return stored
 
     def has(self, name: str) -> bool:
@@ -97,6 +95,13 @@ class Warehouse:
         log.info("report %s: %d rows", self.report_path(name), count.get["rows"])
         return count.get["rows"]
 
+    def _store(self, name: str, rows: DataFrame) -> tuple[DataFrame, int]:
+        counted, count = with_row_counter(rows)
+        counted.write.parquet(self.table_path(name), mode="overwrite")
+        size = count.get["rows"]
+        log.info("table %s: %d rows", name, size)
+        return self.spark.read.schema(rows.schema).parquet(self.table_path(name)), size
+
 
 def with_row_counter(rows: DataFrame) -> tuple[DataFrame, Observation]:
     """Count rows while they are written, instead of scanning them again."""

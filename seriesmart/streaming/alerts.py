@@ -1,4 +1,4 @@
-"""Incoming figures judged against the stored history of their series."""
+"""Incoming figures compared with the stored history of their series."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,8 @@ def raise_alerts(
     return (
         lookup_join(figures, history, ["series_id"], "inner")
         .withColumn("earlier", earlier)
-        .select("update_id", "series_id", "date_id", "value", (total / (used + 1)).alias("baseline"))
+        .withColumn("baseline", total / (used + 1))
+        .select("update_id", "series_id", "date_id", "value", "baseline")
         .withColumn("deviation_pct", safe_pct(F.col("value"), F.col("baseline")))
         .where(F.abs("deviation_pct") > threshold)
     )

@@ -76,7 +76,7 @@ def stream_disruption_alerts(
     """Store one alert for each update that lies far from the baseline of its series."""
     warehouse = Warehouse(spark, output_root)
     panel = monthly_panel(read_table(spark, data_dir, "raw_trade"))
-    # The history is fixed by the first run, so that a resumed stream judges as it did before.
+    # The history is fixed by the first run, so that a resumed stream alerts as it did before.
     if not warehouse.has("alert_history"):
         warehouse.replace("alert_history", histories(panel))
     history = warehouse.read("alert_history")

@@ -17,6 +17,7 @@ SELECT
     count(*) FILTER (failed) AS failed_count,
     last(failed ORDER BY moment, fetch_id) AS ended_failed
 FROM (
-    SELECT *, count_if(opens) OVER (PARTITION BY code ORDER BY moment, fetch_id) AS burst FROM marked
+    SELECT *, count_if(opens) OVER (PARTITION BY code ORDER BY moment, fetch_id) AS burst
+    FROM marked
 )
 GROUP BY code, burst

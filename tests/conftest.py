@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from seriesmart.operators.groups import MAX_GROUP_ROWS_SETTING
 from seriesmart.session import create_session
+from seriesmart.sizing import MAX_GROUP_ROWS_SETTING
 from tests.awkward_data import awkward_tables
 from tests.support import settings, write_tables
 

@@ -36,7 +36,7 @@ def test_fetched_responses_can_be_ingested(spark, data_dir, tmp_path):
     main(["fetch", data_dir, tmp_path.as_uri() + "/{code}.json", "--connections", "2"])
     main(["ingest_payloads", data_dir, "--save", str(tmp_path / "saved")])
     saved = spark.read.parquet(str(tmp_path / "saved"))
-    assert rows_of(saved, "series", "period", "value") == [("uk_imports_total_goods", month(0), 4.5)]
+    assert [row[:3] for row in rows_of(saved)] == [(month(0), 4.5, "uk_imports_total_goods")]
 
 
 def test_options_are_typed_like_the_parameters_of_the_job(spark, data_dir, tmp_path):

@@ -46,14 +46,16 @@ def test_a_repeated_change_is_skipped(table, change):
 
 
 def test_a_merge_that_dies_while_copying_is_completed_later(spark, table, change, monkeypatch):
-    overwrite = incremental._overwrite_partitions
+    overwrite = incremental._overwrite
 
-    def die_halfway(rows, path, column):
-        overwrite(rows.limit(1), path, column)
+    def die_halfway(rows, path, *how):
+        if path != table.path:
+            return overwrite(rows, path, *how)
+        overwrite(rows.limit(1), path, *how)
         raise ConnectionError("lost the cluster")
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(incremental, "_overwrite_partitions", die_halfway)
+        patch.setattr(incremental, "_overwrite", die_halfway)
         table.merge(change, add_up, change_id=0)
     assert spark.read.parquet(table.path).count() < 40
 
@@ -94,7 +96,7 @@ def test_a_year_can_be_replaced_by_nothing(spark, tmp_path):
 
 
 def cluster_session(**conf):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=str)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=conf, sparkContext=context)
 
 

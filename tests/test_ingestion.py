@@ -42,7 +42,7 @@ def test_ingested_rows_match_sql_and_share_one_utc_time(spark, data_dirs, job, s
     assert timedelta(0) < age < timedelta(minutes=10)
 
 
-def test_ingestion_reports_what_it_filled_in_and_what_is_missing(spark, data_dirs, tmp_path, caplog):
+def test_ingestion_reports_what_is_filled_in_or_missing(spark, data_dirs, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "seriesmart"):
         raw = ingestion.ingest_with_fallback(spark, data_dirs["awkward"], tmp_path)
     assert f"{raw.count()} rows, 2019-01-01 to 2024-12-01" in caplog.text

@@ -104,7 +104,8 @@ def test_clusters_are_tight_and_settled(spark, data_dirs):
 
 
 def test_clusters_ignore_size_and_cope_with_few_series(spark):
-    series = {"up": STEPS, "up big": 1024 * STEPS, "down": -STEPS, "flat": [0.1] * 72, "cut": [1, 2]}
+    series = {"up": STEPS, "up big": 1024 * STEPS, "down": -STEPS}
+    series |= {"flat": [0.1] * 72, "cut": [1, 2]}
     found = {row.series_id: row for row in cluster_series(panel_of(spark, series)).collect()}
     assert found.keys() == {"up", "up big", "down"}
     assert found["up"].cluster_no == found["up big"].cluster_no != found["down"].cluster_no
@@ -173,7 +174,8 @@ def test_categories_are_predicted_from_the_other_series(spark, data_dirs):
 
 
 def test_no_prediction_uses_the_own_description(spark, data_dirs):
-    staged, attributes = (read(spark, data_dirs["awkward"]) for read in (read_staged, read_attributes))
+    staged = read_staged(spark, data_dirs["awkward"])
+    attributes = read_attributes(spark, data_dirs["awkward"])
 
     def predictions(described):
         return dict(rows_of(classify_series(staged, described), "series_id", "predicted_category"))

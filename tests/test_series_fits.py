@@ -115,7 +115,8 @@ def test_calibration_finds_no_noise_in_a_large_smooth_series(spark):
 def test_event_shocks_beat_a_fine_grid(spark, data_dir):
     events = [row for row in run_sql("typed_events", data_dir).to_pylist() if row["starts"]]
     windows = {}
-    for event, (name, (steps, values)) in itertools.product(events, sql_histories(data_dir).items()):
+    histories = sql_histories(data_dir)
+    for event, (name, (steps, values)) in itertools.product(events, histories.items()):
         age = steps - step(event["starts"])
         window = values[(age >= -12) & (age < 12)]
         if len(window) == 24:

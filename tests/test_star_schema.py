@@ -57,7 +57,7 @@ def inputs(spark, data_dirs):
 
 
 def test_staging_numbers_rows_before_it_trims_them(spark):
-    raw = [raw_row("a", 1, 31.0), raw_row("a", 1, 30.0), raw_row("a", 0, 1.0), raw_row(" b ", 0, 2.0)]
+    raw = [raw_row(*row) for row in [("a", 1, 31.0), ("a", 1, 30.0), ("a", 0, 1), (" b ", 0, 2)]]
     staging = build_staging(frame(spark, "raw_trade", [*raw, raw_row("a", 2, None)]))
     assert rows_of(staging, "trade_id", "series_name", "value_gbp_m") == [
         (1, "b", 2.0),
@@ -89,7 +89,8 @@ def test_a_build_stores_five_tables_and_a_second_one_replaces_them(
         expected = run_sql(name, data_dirs["awkward"])
         assert_same_table(later_session.read(name), expected)
         kinds = later_session.read(name).dtypes
-        exported = later_session.read_export(name).select([F.col(c).cast(kind) for c, kind in kinds])
+        casts = [F.col(column).cast(kind) for column, kind in kinds]
+        exported = later_session.read_export(name).select(casts)
         assert_same_table(exported, expected)
         assert f"table {name}: {expected.num_rows} rows" in caplog.messages
     warnings = [record.message for record in caplog.records if record.levelno == logging.WARNING]
@@ -185,7 +186,7 @@ def test_every_check_counts_towards_the_verdict(spark, change, observed, all_pas
 
 def test_a_repeat_that_hides_a_gap_is_found(spark):
     months = [month(t) for t in range(72) if t != 5] + [month(6)]
-    staged = spark.createDataFrame([("a", day) for day in months], "series_name string, trade_date date")
+    staged = spark.createDataFrame([("a", day) for day in months], ["series_name", "trade_date"])
     assert rows_of(quality.series_completeness(staged)) == [("a", 72, True, 71, 1, True)]
     assert rows_of(quality.key_violations(staged, staged.columns)) == [
         ("a", date(2019, 7, 1), "duplicate", 2)

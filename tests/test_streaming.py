@@ -73,7 +73,8 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(
 
 def test_a_late_fetch_joins_two_sessions(spark, tmp_path):
     def fetch(number, minutes, status):
-        return number, "A", datetime(2025, 2, 1, tzinfo=UTC) + timedelta(minutes=minutes), status, ""
+        moment = datetime(2025, 2, 1, tzinfo=UTC) + timedelta(minutes=minutes)
+        return number, "A", moment, status, ""
 
     def sessions():
         stored = jobs.stream_fetch_sessions(spark, data_dir, tmp_path / "mart")
