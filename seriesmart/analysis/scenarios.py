@@ -5,28 +5,19 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.numeric import floor_at
 from seriesmart.operators.groups import with_rank
-from seriesmart.operators.panel import PANEL_KEY
-from seriesmart.operators.scenario import components, is_projectable
+from seriesmart.operators.scenario import components, components_at, is_projectable
 from seriesmart.sources.files import checkpointed
 
 
 def projection_errors(panel: DataFrame, params: DataFrame, shocks: DataFrame) -> DataFrame:
     """Bias, mean absolute error and root mean squared error of each noise-free projection."""
-    projected = components(params.where(is_projectable()), shocks).select(
-        F.col("series").alias("series_id"),
-        F.col("period").alias("date_id"),
-        floor_at(F.col("level")).alias("projected"),
-    )
-    error = F.col("value") - F.col("projected")
-    return (
-        panel.join(projected, list(PANEL_KEY))
-        .groupBy("series_id")
-        .agg(
-            F.count("*").alias("month_count"),
-            F.avg(error).alias("bias"),
-            F.avg(F.abs(error)).alias("mae"),
-            F.sqrt(F.avg(error * error)).alias("rmse"),
-        )
+    months = components_at(panel, params.where(is_projectable()), shocks)
+    error = F.col("value") - floor_at(F.col("level"))
+    return months.groupBy("series_id").agg(
+        F.count("*").alias("month_count"),
+        F.avg(error).alias("bias"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
     )
 
 

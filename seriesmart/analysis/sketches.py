@@ -67,6 +67,7 @@ def estimate_heavy_series(staged: DataFrame, share: float = 0.01) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
+    # With a constant key, no rows give no sketch rather than an untyped one.
     merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {size})").alias("sketch"),
         F.sum("rows").alias("total_rows"),

@@ -63,7 +63,7 @@ def score_anomalies(panel: DataFrame, attributes: DataFrame) -> DataFrame:
         )
     )
     clipped = {name: _clipped(F.col(name), _CLIP) for name in SIGNALS}
-    patterns = rows.groupBy("commodity_category").agg(
+    moments = rows.groupBy("commodity_category").agg(
         *[F.avg(clipped[name]).alias(f"mean_{name}") for name in SIGNALS],
         *[
             F.covar_pop(clipped[first], clipped[second]).alias(f"{first}_{second}")
@@ -72,14 +72,14 @@ def score_anomalies(panel: DataFrame, attributes: DataFrame) -> DataFrame:
             if first <= second
         ],
     )
-    patterns = patterns.select(
+    patterns = moments.select(
         "commodity_category", *[f"mean_{name}" for name in SIGNALS], _precision().alias("precision")
     )
     offsets = [F.col(name) - F.col(f"mean_{name}") for name in SIGNALS]
     products = [left * right for left in offsets for right in offsets]
     squared = sum(F.get("precision", index) * product for index, product in enumerate(products))
     return (
-        rows.join(patterns, "commodity_category")
+        rows.join(checkpointed(patterns), "commodity_category")
         .select(*rows.columns, F.sqrt(F.abs(squared)).alias("anomaly_score"))
         .withColumn("is_anomaly", F.col("anomaly_score") > ANOMALY_SCORE)
     )

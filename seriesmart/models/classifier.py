@@ -46,7 +46,7 @@ def classify_series(staged: DataFrame, attributes: DataFrame) -> DataFrame:
     category = F.col("known_category").alias("category")
     sizes = labelled.groupBy(category).agg(F.count("*").alias("category_size"))
     counts = mentions.groupBy("trait", category).agg(F.count("*").alias("hits"))
-    model = (
+    model = checkpointed(
         counts.join(sizes, "category")
         .groupBy("trait")
         .agg(F.collect_list(F.struct("category", "category_size", "hits")).alias("evidence"))

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmart.defaults import API_SOURCE
+from seriesmart.defaults import API_SOURCE, SPAN_MONTHS
 from seriesmart.functions.text import parse_month, parse_number
 from seriesmart.operators.raw import stamp_lineage
+from seriesmart.sizing import task_count
 from seriesmart.sources.payloads import decode, flatten
 
 
@@ -17,7 +18,10 @@ def latest_documents(fetches: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     fetch = F.struct("fetched_at", "fetch_id", "http_status", "body")
     latest = fetches.groupBy("code").agg(F.max(fetch).alias("fetch")).select("code", "fetch.*")
-    documents = decode(catalogue.join(latest, "code", "left"))
+    tasks = task_count(catalogue.sparkSession, catalogue.count() * SPAN_MONTHS)
+    # Bodies compress so well that Spark could take them for small enough to broadcast.
+    catalogued = catalogue.join(latest.hint("merge"), "code", "left")
+    documents = decode(catalogued.repartition(tasks, "code"))
     return documents.select("code", "series", "fetch_id", "months", "month_count")
 
 

@@ -19,13 +19,15 @@ from seriesmart.functions.numeric import (
     round_half_even,
 )
 from seriesmart.operators.raw import stamp_lineage
+from seriesmart.sizing import task_count
 
 _LEVEL_PARAMS = ("base", "trend", "seasonal_amp")
 
 
 def is_projectable() -> Column:
     """Whether a row of parameters has everything that a level needs."""
-    return F.least(*[is_finite(F.col(name)) for name in _LEVEL_PARAMS])
+    base, trend, amplitude = (is_finite(F.col(name)) for name in _LEVEL_PARAMS)
+    return base & trend & amplitude
 
 
 def month_spine(rows: DataFrame, first: date = FIRST_MONTH, last: date = LAST_MONTH) -> DataFrame:
@@ -50,6 +52,8 @@ def shock_curves(shocks: DataFrame, steps: Sequence[int]) -> DataFrame:
         .groupBy("series")
         .agg(Summarizer.sum(F.col("curve")).alias("curve"))
         .withColumn("curve", vector_to_array(F.col("curve")))
+        # Spark sizes an array as one element, and would broadcast far too many curves.
+        .hint("merge")
     )
 
 
@@ -58,12 +62,31 @@ def components(
 ) -> DataFrame:
     """Per series and month, add ``trend_level``, ``seasonal``, ``shocks`` and their sum ``level``.
 
-    A missing parameter makes its part and the level null. Series are expanded into months after
-    the only join, so no monthly row is shuffled.
+    A missing parameter makes its part and the level null. Series are spread over the tasks by
+    the size of the result and only then expanded, so no monthly row is shuffled.
     """
-    steps, t = step_range(first, last), F.col("t")
+    steps = step_range(first, last)
+    tasks = task_count(params.sparkSession, params.count() * len(steps))
+    series = _with_curves(params, shocks, steps).repartition(tasks, "series")
+    return _with_parts(month_spine(series, first, last), steps)
+
+
+def components_at(panel: DataFrame, params: DataFrame, shocks: DataFrame) -> DataFrame:
+    """The panel rows that the scenario covers, with its :func:`components` in those months."""
+    steps = step_range(FIRST_MONTH, LAST_MONTH)
+    series = _with_curves(params, shocks, steps).withColumnRenamed("series", "series_id")
+    months = panel.withColumn("t", month_step("date_id"))
+    in_span = months.where(F.col("t").between(steps[0], steps[-1]))
+    return _with_parts(in_span.join(series.hint("merge"), "series_id"), steps)
+
+
+def _with_curves(params: DataFrame, shocks: DataFrame, steps: range) -> DataFrame:
+    return params.join(shock_curves(shocks, steps), "series", "left")
+
+
+def _with_parts(months: DataFrame, steps: range) -> DataFrame:
+    t = F.col("t")
     base, trend, amplitude = (nan_to_null(F.col(name)) for name in _LEVEL_PARAMS)
-    months = month_spine(params.join(shock_curves(shocks, steps), "series", "left"), first, last)
     parts = {
         "trend_level": linear_trend(t, base, trend),
         "seasonal": amplitude * annual_wave(t),

@@ -26,6 +26,7 @@ from seriesmart.plans.inputs import (
     read_scenario,
     read_staged,
 )
+from seriesmart.sources.files import checkpointed
 from seriesmart.sources.payloads import decode, flatten
 from seriesmart.sources.tables import read_table
 from seriesmart.sources.warehouse import Warehouse
@@ -67,7 +68,7 @@ def strict_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cast the records of accepted CSV files as strictly as the build does; a misfit raises."""
     lines = read_lines(spark, data_dir)
     verdicts = csv_records.file_verdicts(csv_records.bind_lines(lines))
-    accepted = verdicts.where(F.col("status") == "ok")
+    accepted = checkpointed(verdicts.where(F.col("status") == "ok").select("file_id"))
     records = lines.where(F.col("line_no") > 0).join(accepted, "file_id", "left_semi")
     return records.select(
         "file_id",

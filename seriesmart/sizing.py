@@ -25,7 +25,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def task_count(spark: SparkSession, rows: int) -> int:
     """A fixed number of partitions for so many rows.
 
-    Adaptive execution merges partitions by their compressed size. The versions and copies of a
-    hot key compress to almost nothing, so it would put them back into a single task.
+    Adaptive execution merges partitions by their compressed size. That would overload a task
+    with the copies of a hot key, which compress to almost nothing, or with rows about to expand.
     """
     return max(min(rows // block_rows(spark), shuffle_partitions(spark)), 1)

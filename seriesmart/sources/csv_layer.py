@@ -69,8 +69,8 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 def with_file_position(scan: DataFrame, name: str, per_file: bool = False) -> DataFrame:
     """Number the rows of a file scan from 1 as they lie on disk, and add their ``file_path``.
 
-    Numbers run through the files in name order, or restart in each with ``per_file``. Only one
-    summary row per file split is shuffled to find out where each split begins.
+    Numbers run through the files in name order, or restart in each with ``per_file``. Nothing
+    is sorted but one summary row per file split, which tells where that split begins.
     """
     split = ["file_path", "_split_start"]
     located = checkpointed(
@@ -84,6 +84,6 @@ def with_file_position(scan: DataFrame, name: str, per_file: bool = False) -> Da
     splits = located.groupBy(*split).agg(F.min("_slot").alias("first"), F.count("*").alias("size"))
     so_far = Window.partitionBy(*(["file_path"] if per_file else [])).orderBy(*split)
     before = F.sum("size").over(so_far) - F.col("size")
-    shifts = splits.select(*split, (before + 1 - F.col("first")).alias("_shift"))
+    shifts = checkpointed(splits.select(*split, (before + 1 - F.col("first")).alias("_shift")))
     position = F.col("_slot") + F.col("_shift")
     return located.join(shifts, split).select(*scan.columns, "file_path", position.alias(name))

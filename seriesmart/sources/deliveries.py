@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.schemas import RAW_COLUMNS
 from seriesmart.sources.csv_layer import with_file_position
+from seriesmart.sources.files import checkpointed
 
 # A long file is dealt out to the tasks in chunks of this many lines.
 CHUNK_LINES = 4096
@@ -63,7 +64,8 @@ def lines_from_folder(spark: SparkSession, path: str) -> DataFrame:
         (F.col("position") - 1).alias("line_no"),
         split_fields(F.regexp_replace("value", r"\r\z", "")).alias("fields"),
     )
-    headers = lines.where(F.col("line_no") == 0).select("file_id", *_layout(F.col("fields")))
+    first_lines = lines.where(F.col("line_no") == 0)
+    headers = checkpointed(first_lines.select("file_id", *_layout(F.col("fields"))))
     listed = spark.createDataFrame([(name,) for name in scan.inputFiles()], "path string")
     files = listed.select(_canonical_path("path").alias("file_id"))
     blank = files.join(headers, "file_id", "left_anti")

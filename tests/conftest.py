@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 
 from seriesmart.session import create_session
-from seriesmart.sizing import MAX_GROUP_ROWS_SETTING
 from tests.awkward_data import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import MANY_TASKS, SPLIT_GROUPS, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,17 +36,11 @@ def data_dirs(tmp_path_factory):
 
 @pytest.fixture
 def split_groups(spark):
-    """Treat every group of more than 20 rows as oversized."""
-    with settings(spark, {MAX_GROUP_ROWS_SETTING: "20"}):
+    with settings(spark, SPLIT_GROUPS):
         yield
 
 
 @pytest.fixture
 def many_tasks(spark):
-    """Keep small shuffles spread over all partitions, and join by shuffle, as with large data."""
-    overrides = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, overrides):
+    with settings(spark, MANY_TASKS):
         yield

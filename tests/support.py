@@ -14,6 +14,16 @@ import pyarrow.parquet as pq
 
 from seriesmart.plain_sql import plain_sql
 from seriesmart.schemas import INPUT_SCHEMAS
+from seriesmart.sizing import MAX_GROUP_ROWS_SETTING
+
+# Treat every group of more than 20 rows as oversized.
+SPLIT_GROUPS = {MAX_GROUP_ROWS_SETTING: "20"}
+
+# Keep small shuffles spread over all partitions, and join by shuffle, as with large data.
+MANY_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 ARROW_TYPES = {
     "bigint": pa.int64(),

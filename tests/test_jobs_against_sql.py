@@ -1,29 +1,41 @@
-"""Every job whose result SQL can state gives that result."""
+"""Every job whose result SQL can state gives that result, and every job copes with no rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from seriesmart.jobs import JOBS
 from seriesmart.plain_sql import has_plain_sql
-from tests.support import assert_same_table, run_sql, settings
+from tests.support import MANY_TASKS, SPLIT_GROUPS, assert_same_table, run_sql
+
+# The odd rows go through the plans for large data, in a zone with daylight saving time.
+SETTINGS = {"awkward": SPLIT_GROUPS | MANY_TASKS | {"spark.sql.session.timeZone": "Europe/London"}}
+
 
-STATED = [name for name in JOBS if has_plain_sql(name)]
-UNSTATED = [name for name in JOBS if not has_plain_sql(name)]
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    """The selected jobs' future results. Small jobs mostly wait, so several run at once."""
 
+    def run(name: str, data: str):
+        session = spark.newSession()
+        for key, value in SETTINGS.get(data, {}).items():
+            session.conf.set(key, value)
+        return JOBS[name](session, data_dirs[data]).toArrow()
 
-@pytest.mark.parametrize("data", ["medium", "empty"])
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, data_dirs, name, data):
-    assert_same_table(JOBS[name](spark, data_dirs[data]), run_sql(name, data_dirs[data]))
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("split_groups", "many_tasks")
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql_on_odd_rows_with_the_plans_for_large_data(spark, data_dirs, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Europe/London"}):
-        result = JOBS[name](spark, data_dirs["awkward"])
-        assert_same_table(result, run_sql(name, data_dirs["awkward"]))
+@pytest.mark.parametrize("data", ["medium", "awkward", "empty"])
+@pytest.mark.parametrize("name", [name for name in JOBS if has_plain_sql(name)])
+def test_job_matches_its_sql(results, data_dirs, name, data):
+    assert_same_table(results[name, data].result(), run_sql(name, data_dirs[data]))
 
 
-@pytest.mark.parametrize("name", UNSTATED)
-def test_other_jobs_return_nothing_for_empty_tables(spark, data_dirs, name):
-    assert JOBS[name](spark, data_dirs["empty"]).collect() == []
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize("name", [name for name in JOBS if not has_plain_sql(name)])
+def test_other_jobs_return_nothing_for_no_rows(results, name, data):
+    assert results[name, data].result().num_rows == 0

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from seriesmart.jobs import JOBS
+from tests.support import settings
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -80,6 +81,12 @@ def test_a_scenario_is_expanded_into_months_after_its_last_shuffle(plan_of):
     assert "Exchange" not in operators[operators.index("Generate") :]
 
 
+@pytest.mark.parametrize("name", ["scenario_vs_actual", "shock_overlay", "stamp_lineage"])
+def test_rows_that_spark_would_underestimate_are_not_broadcast(spark, plan_of, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10MB"}):
+        assert "Broadcast" not in plan_of(name)
+
+
 @pytest.mark.parametrize("name", ["payload_scan", "payload_rejects", "stamp_lineage"])
 def test_documents_are_parsed_once_with_one_fallback(plan_of, name):
     assert plan_of(name).count("from_json(") == 2
