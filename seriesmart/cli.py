@@ -7,19 +7,20 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from seriesmart.defaults import SPAN_MONTHS
 from seriesmart.jobs import JOBS
 from seriesmart.operators.profile import head_sample, profile_raw, series_spellings
 from seriesmart.plans.audits import ARRIVAL_ORDER
-from seriesmart.plans.build import build_star_schema
+from seriesmart.plans.build import TABLES, build_star_schema
 from seriesmart.plans.inputs import read_attributes, read_events
 from seriesmart.presets import write_starter_tables
 from seriesmart.session import create_session
 from seriesmart.sources.api import fetch_payloads
 from seriesmart.sources.csv_layer import read_raw_csv
 from seriesmart.sources.tables import read_table, table_path
+from seriesmart.sources.warehouse import Warehouse
 
 
 def fetch(spark: SparkSession, data_dir: str, url_template: str, connections: int = 8) -> None:
@@ -49,7 +50,21 @@ def build(
     build_star_schema(raw_csv, attributes, events, output_root, rows_per_series)
 
 
-COMMANDS = {"init": write_starter_tables, "fetch": fetch, "inspect": inspect_raw, "build": build}
+def query(spark: SparkSession, output_root: str, sql: str) -> DataFrame:
+    """Run Spark SQL over the five stored tables of a mart, which it can use by name."""
+    warehouse = Warehouse(spark, output_root)
+    for name in filter(warehouse.has, TABLES):
+        warehouse.read(name).createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
+COMMANDS = {
+    "init": write_starter_tables,
+    "fetch": fetch,
+    "inspect": inspect_raw,
+    "build": build,
+    "query": query,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -74,7 +89,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=text)
         command.set_defaults(function=function)
         _add_parameters(command, function)
-        if name in JOBS:
+        if inspect.signature(function).return_annotation is DataFrame:
             command.add_argument("--save", help="write the result to this new Parquet folder")
     return parser
 

@@ -64,9 +64,9 @@ def warning_examples(panel: DataFrame, threshold: float = DISRUPTION_PCT) -> Dat
         F.sqrt("disrupted_share"),
         F.col("just_disrupted"),
     ]
-    return known.where("follows").select(
-        "series_id", "date_id", "disrupted", F.array(*features).alias("features")
-    )
+    # One series whose sums overflow must not stop the training for all others.
+    usable = F.array(*[F.nanvl(feature, F.lit(0.0)) for feature in features]).alias("features")
+    return known.where("follows").select("series_id", "date_id", "disrupted", usable)
 
 
 def predict_disruptions(panel: DataFrame, cutoff: date) -> DataFrame:

@@ -58,7 +58,7 @@ def _blocks(paths: DataFrame, count: int, blocks: int, seed: int) -> DataFrame:
     """Each path once per order, with the ``block`` into which that order puts it."""
     if blocks <= 1:
         return paths.withColumn("block", F.lit(0))
-    orders = 2 + math.ceil(1.5 * math.log2(blocks))
+    orders = 2 + math.ceil(math.log2(blocks))
     signatures = _signatures(paths, orders, seed)
     signed = paths.select("*", F.posexplode(signatures).alias("order_no", "signature"))
     placed = with_position(signed, ["order_no", "signature", "series_id"], "position")

@@ -9,6 +9,8 @@ from seriesmart.functions.curves import annual_wave, linear_trend
 from seriesmart.functions.dates import month_step
 from seriesmart.models.histories import fit_each_series
 from seriesmart.operators.groups import Groups
+from seriesmart.operators.quality import OUTLIER_SCORE, with_spread
+from seriesmart.operators.scenario import overlay_shocks
 
 # Enough halvings to narrow a range of slopes to the precision of a double.
 _BISECTIONS = 60
@@ -81,3 +83,14 @@ def calibrate(panel: DataFrame, min_months: int = 24, months: int = SPAN_MONTHS)
         .groupBy("series_id", "month_count", "base", "trend", "seasonal_amp")
         .agg(F.sqrt(F.sum(residual * residual) / (F.count("*") - 3)).alias("noise_scale"))
     )
+
+
+def calibrate_beside_shocks(panel: DataFrame, shocks: DataFrame) -> DataFrame:
+    """Like :func:`calibrate`, for what is left of each series without its shocks and slips.
+
+    A plain calibration absorbs past shocks into level and trend, so a scenario that adds them
+    as well would count them twice.
+    """
+    calm = overlay_shocks(panel, shocks).withColumn("value", F.col("value") - F.col("shocks"))
+    usual = F.col("distance") <= OUTLIER_SCORE * F.col("mad")
+    return calibrate(with_spread(calm, Groups(["series_id"])).where(usual))

@@ -7,7 +7,7 @@ ordinary groups, and with :class:`SplitGroups` over the oversized ones. Both giv
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seriesmart.operators.ordering import Order, with_position
@@ -27,6 +27,10 @@ class Groups:
     def __init__(self, keys: Sequence[str]):
         self.keys = list(keys)
 
+    def subgroups(self, rows: DataFrame, *keys: str) -> GroupedData:
+        """Group by further keys within the groups."""
+        return rows.repartition(*self.keys).groupBy(*self.keys, *keys)
+
     def frames(
         self,
         rows: DataFrame,
@@ -72,6 +76,9 @@ class SplitGroups(Groups):
         self.is_member = is_member
         self.size = size
 
+    def subgroups(self, rows: DataFrame, *keys: str) -> GroupedData:
+        return rows.groupBy(*self.keys, *keys)
+
     def frames(
         self,
         rows: DataFrame,

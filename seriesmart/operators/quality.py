@@ -14,6 +14,9 @@ from seriesmart.functions.numeric import is_finite
 from seriesmart.operators.groups import Groups, by_group
 from seriesmart.operators.raw import union_all
 
+# A value this many median absolute deviations from its median is taken for a slip.
+OUTLIER_SCORE = 10.0
+
 
 def _check(rows: DataFrame, name: str, observed: Column, expected: int) -> DataFrame:
     return rows.agg(observed.alias("observed")).select(
@@ -131,17 +134,19 @@ def catalogue_coverage(staged: DataFrame, catalogue: DataFrame, attributes: Data
     return names.withColumn("status", status)
 
 
-def value_outliers(staged: DataFrame, max_score: float = 10.0) -> DataFrame:
+def with_spread(rows: DataFrame, series: Groups) -> DataFrame:
+    """Add the series' ``median_value``, the ``distance`` from it and its median, ``mad``."""
+    centred = series.median(rows, "value", "median_value")
+    distance = F.abs(F.col("value") - F.col("median_value"))
+    return series.median(centred.withColumn("distance", distance), "distance", "mad")
+
+
+def value_outliers(staged: DataFrame, max_score: float = OUTLIER_SCORE) -> DataFrame:
     """Staged values more than ``max_score`` median absolute deviations from their series' median.
 
     Both medians are exact and count repeated rows. A series without spread has no outliers.
     """
     offset, mad = F.col("value") - F.col("median_value"), F.col("mad")
-
-    def with_spread(rows: DataFrame, series: Groups) -> DataFrame:
-        centred = series.median(rows, "value", "median_value")
-        return series.median(centred.withColumn("distance", F.abs(offset)), "distance", "mad")
-
     values = staged.select(
         F.col("series_name").alias("series_id"),
         F.col("trade_date").alias("period"),

@@ -73,7 +73,7 @@ def revision_history(raw: DataFrame) -> DataFrame:
         return {"valid_to": F.lead("valid_from").over(window)}
 
     def versions(rows: DataFrame, figures: Groups) -> DataFrame:
-        loads = rows.groupBy(*PANEL_KEY, *order).agg(F.max("value").alias("value"))
+        loads = figures.subgroups(rows, *order).agg(F.max("value").alias("value"))
         compared = figures.frames(loads, order, previous, preceding=1)
         changes = compared.where(~F.col("value").eqNullSafe(F.col("previous")))
         numbered = figures.numbered(changes, order, "version_no")

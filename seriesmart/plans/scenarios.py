@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from seriesmart.analysis.scenarios import projection_errors, rank_stress
 from seriesmart.defaults import FIRST_MONTH, LAST_MONTH, SEED
 from seriesmart.functions.numeric import floor_at
-from seriesmart.models.trend import calibrate
+from seriesmart.models.shocks import discover_shocks
+from seriesmart.models.trend import calibrate, calibrate_beside_shocks
 from seriesmart.operators.profile import series_summary
 from seriesmart.operators.scenario import components, overlay_shocks, project
 from seriesmart.plans.inputs import read_attributes, read_panel, read_scenario
@@ -66,7 +67,25 @@ def scenario_calibration(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """Learn each series' parameters from its history, and store them as ``scenario_params``."""
-    fitted = checkpointed(calibrate(read_panel(spark, data_dir)))
+    return _store_params(Warehouse(spark, output_root), calibrate(read_panel(spark, data_dir)))
+
+
+def scenario_from_history(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Learn a whole scenario, shocks included, that retraces each series; return its parameters.
+
+    The stored ``tables`` folder then serves as the data folder of ``scenario_panel``.
+    """
+    warehouse = Warehouse(spark, output_root)
+    panel = checkpointed(read_panel(spark, data_dir).drop("ingested_at"))
+    in_span = panel.where(F.col("date_id").between(FIRST_MONTH, LAST_MONTH))
+    shocks = warehouse.replace("scenario_shocks", discover_shocks(in_span))
+    return _store_params(warehouse, calibrate_beside_shocks(in_span, shocks))
+
+
+def _store_params(warehouse: Warehouse, calibrated: DataFrame) -> DataFrame:
+    fitted = checkpointed(calibrated)
     params = fitted.withColumnRenamed("series_id", "series").drop("month_count")
-    Warehouse(spark, output_root).replace("scenario_params", params)
+    warehouse.replace("scenario_params", params)
     return fitted

@@ -1,5 +1,8 @@
 """A Spark session tuned for the mart. The library gives the same results in any session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -15,8 +18,24 @@ SETTINGS = {
 
 
 def create_session(
-    master: str | None = None, settings: dict[str, str] | None = None
+    master: str | None = None, overrides: dict[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, that of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("seriesmart").config(map=SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("seriesmart").config(map=SETTINGS | (overrides or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, overrides: dict[str, str]) -> Iterator[None]:
+    """Change settings of a session for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in overrides}
+    for key, value in overrides.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

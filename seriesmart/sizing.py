@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 # Groups with more rows are split; below it, splitting costs more than it saves.
 MAX_GROUP_ROWS_SETTING = "spark.seriesmart.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 250_000
+DEFAULT_MAX_GROUP_ROWS = 100_000
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -14,7 +14,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def block_rows(spark: SparkSession) -> int:
     """The smallest piece into which rows are split."""
-    return max(max_group_rows(spark) // 8, 1)
+    return max(max_group_rows(spark) // 4, 1)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seriesmart.sizing import shuffle_partitions
-from seriesmart.sources.files import checkpointed, exists, read_note, write_note
+from seriesmart.sources.files import exists, read_note, temporary_copy, write_note
 from seriesmart.sources.warehouse import with_row_counter
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -56,17 +56,17 @@ class KeyedTable:
         state = self._settled_state()
         if change_id is not None and change_id == state["change_id"]:
             return
-        changes = checkpointed(changes)
-        keys = changes.select(self.key).distinct()
-        buckets = changes.select(self._bucket(state["buckets"])).distinct()
-        touched = [bucket for (bucket,) in buckets.collect()]  # one row per bucket
-        if not touched:
-            return
-        stored = self._scan(state, self.path).where(F.col("bucket").isin(touched))
-        renewed = combine(stored.join(keys, self.key, "left_semi").drop("bucket"), changes)
-        kept = stored.join(keys, self.key, "left_anti")
-        merged = kept.unionByName(self._bucketed(renewed, state["buckets"]))
-        _overwrite(merged, self._pending_path, "bucket", "static")
+        with temporary_copy(changes) as saved:
+            buckets = saved.select(self._bucket(state["buckets"])).distinct()
+            touched = [bucket for (bucket,) in buckets.collect()]  # one row per bucket
+            if not touched:
+                return
+            keys = saved.select(self.key).distinct()
+            stored = self._scan(state, self.path).where(F.col("bucket").isin(touched))
+            renewed = combine(stored.join(keys, self.key, "left_semi").drop("bucket"), saved)
+            kept = stored.join(keys, self.key, "left_anti")
+            merged = kept.unionByName(self._bucketed(renewed, state["buckets"]))
+            _overwrite(merged, self._pending_path, "bucket", "static")
         state |= {"change_id": change_id, "pending": True}
         write_note(self.spark, self._state_path, state)
         self._copy_pending(state)
@@ -126,9 +126,10 @@ def append_unseen(rows: DataFrame, path: str, key: str) -> None:
     stored keys within the range of the new ones are read, which skips most files if keys grow.
     """
     spark = rows.sparkSession
-    unseen = checkpointed(rows.dropDuplicates([key]))
-    if exists(spark, path):
-        low, high = unseen.agg(F.min(key), F.max(key)).first()
-        stored = spark.read.schema(rows.schema).parquet(path).where(F.col(key).between(low, high))
-        unseen = unseen.join(stored, key, "left_anti").select(*rows.columns)
-    unseen.write.parquet(path, mode="append")
+    with temporary_copy(rows.dropDuplicates([key])) as distinct:
+        unseen = distinct
+        if exists(spark, path):
+            in_range = F.col(key).between(*distinct.agg(F.min(key), F.max(key)).first())
+            stored = spark.read.schema(rows.schema).parquet(path).where(in_range)
+            unseen = distinct.join(stored, key, "left_anti").select(*rows.columns)
+        unseen.write.parquet(path, mode="append")

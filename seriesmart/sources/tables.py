@@ -9,7 +9,7 @@ BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where an input table lies."""
+    """Where a table of a data folder lies."""
     return f"{data_dir}/{name}.parquet"
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.sources.csv_layer import in_export_order, read_csv, read_raw_csv, write_csv
 from seriesmart.sources.files import exists, fresh_folder
+from seriesmart.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -18,7 +19,7 @@ class Warehouse:
     ::
 
         raw/trade_timeseries/   the raw layer, as CSV
-        tables/<name>/          stored tables, as Parquet
+        tables/<name>.parquet/  stored tables, laid out like a data folder
         staging/, marts/        CSV exports, one folder per table
         reports/<name>/         lists too long for a log, as CSV
         progress/<name>         what builds and streams need to resume
@@ -32,7 +33,7 @@ class Warehouse:
         self.raw_path = f"{self.root}/raw/trade_timeseries"
 
     def table_path(self, name: str) -> str:
-        return f"{self.root}/tables/{name}"
+        return table_path(f"{self.root}/tables", name)
 
     def export_path(self, name: str) -> str:
         return f"{self.root}/{'staging' if name.startswith('stg_') else 'marts'}/{name}"

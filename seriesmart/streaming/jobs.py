@@ -1,6 +1,7 @@
 """Streaming jobs. Each takes in the files that have landed and returns its stored table.
 
-Run a job again with the same ``output_root`` to resume from its saved progress.
+Run a job again with the same ``output_root`` to resume from its saved progress, or give
+``poll_seconds`` to keep it running.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,20 @@ from seriesmart.operators.ingest import monthly_entries
 from seriesmart.operators.panel import monthly_panel
 from seriesmart.operators.revisions import merge_panels, refresh_metrics
 from seriesmart.operators.staging import clean
+from seriesmart.plans.inputs import read_panel
 from seriesmart.sources.payloads import decode
 from seriesmart.sources.tables import read_table, stream_table
 from seriesmart.sources.warehouse import Warehouse
-from seriesmart.streaming import monitoring, sinks
+from seriesmart.streaming import monitoring
 from seriesmart.streaming.alerts import raise_alerts
+from seriesmart.streaming.sinks import TableSink
 
 
 def stream_payload_ingest(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Append the months of every usable, catalogued API response to a raw table."""
     documents = decode(stream_table(spark, data_dir, "api_payloads"))
@@ -26,43 +32,48 @@ def stream_payload_ingest(
     rows = monthly_entries(named, "fetch_id", "series", "fetched_at").select(
         "fetch_id", "entry_no", "series", "period", "value", "fetched_at"
     )
-    return sinks.append(rows, Warehouse(spark, output_root), "raw_fetched_months")
+    return TableSink(spark, "raw_fetched_months", output_root, poll_seconds).append(rows)
 
 
-def stream_staging(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def stream_staging(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    poll_seconds: int | None = None,
+) -> DataFrame:
     """Clean the update feed into a staging table, dropping redeliveries however late they come."""
-    return sinks.append_once(
+    return TableSink(spark, "stg_updates", output_root, poll_seconds).append_once(
         stream_table(spark, data_dir, "trade_updates"),
-        Warehouse(spark, output_root),
-        "stg_updates",
         prepare=lambda batch: clean(batch, "update_id"),
         key="update_id",
     )
 
 
 def stream_latest_values(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the current value of every series and month, from the raw layer and then the updates."""
-    return sinks.merge(
+    return TableSink(spark, "latest_values", output_root, poll_seconds).merge(
         stream_table(spark, data_dir, "trade_updates"),
-        Warehouse(spark, output_root),
-        "latest_values",
         prepare=monthly_panel,
         key="series_id",
         combine=merge_panels,
-        initial=monthly_panel(read_table(spark, data_dir, "raw_trade")),
+        initial=read_panel(spark, data_dir),
     )
 
 
 def stream_fact_metrics(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the window metrics current, correcting later months when a figure is late or revised."""
-    metrics = sinks.merge(
+    metrics = TableSink(spark, "live_metrics", output_root, poll_seconds).merge(
         stream_table(spark, data_dir, "raw_trade"),
-        Warehouse(spark, output_root),
-        "live_metrics",
         prepare=monthly_panel,
         key="series_id",
         combine=refresh_metrics,
@@ -71,48 +82,55 @@ def stream_fact_metrics(
 
 
 def stream_disruption_alerts(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Store one alert for each update that lies far from the baseline of its series."""
     warehouse = Warehouse(spark, output_root)
-    panel = monthly_panel(read_table(spark, data_dir, "raw_trade"))
     # The history is fixed by the first run, so that a resumed stream alerts as it did before.
     if not warehouse.has("alert_history"):
-        warehouse.replace("alert_history", histories(panel))
+        warehouse.replace("alert_history", histories(read_panel(spark, data_dir)))
     history = warehouse.read("alert_history")
-    return sinks.append_once(
+    return TableSink(spark, "disruption_alerts", warehouse.root, poll_seconds).append_once(
         stream_table(spark, data_dir, "trade_updates"),
-        warehouse,
-        "disruption_alerts",
         prepare=lambda batch: raise_alerts(batch, history),
         key="update_id",
     )
 
 
 def stream_load_monitor(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep running counts of received, incomplete and late rows per day of loading."""
     counts = monitoring.daily_load_counts(stream_table(spark, data_dir, "raw_trade"))
-    return sinks.keep_totals(counts, Warehouse(spark, output_root), "load_monitor")
+    return TableSink(spark, "load_monitor", output_root, poll_seconds).keep_totals(counts)
 
 
 def stream_fetch_health(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the failure rate of API fetches in three-hour windows that start every hour."""
     health = monitoring.fetch_health(stream_table(spark, data_dir, "api_payloads"))
-    return sinks.keep_totals(health, Warehouse(spark, output_root), "fetch_health")
+    return TableSink(spark, "fetch_health", output_root, poll_seconds).keep_totals(health)
 
 
 def stream_fetch_sessions(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Group each code's fetches into bursts, and tell which bursts ended in a failure."""
-    sessions = sinks.merge(
+    sessions = TableSink(spark, "fetch_sessions", output_root, poll_seconds).merge(
         stream_table(spark, data_dir, "api_payloads"),
-        Warehouse(spark, output_root),
-        "fetch_sessions",
         prepare=monitoring.session_fragments,
         key="code",
         combine=monitoring.stitch_sessions,

@@ -2,79 +2,98 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from seriesmart.session import settings
 from seriesmart.sources.files import exists
 from seriesmart.sources.incremental import Combine, KeyedTable, append_unseen
 from seriesmart.sources.warehouse import Warehouse
 
 Step = Callable[[DataFrame], DataFrame]
 
-
-def append(stream: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
-    """Append a stateless stream to a table through Spark's transactional file sink."""
-    path = warehouse.table_path(name)
-    _catch_up(stream.writeStream.format("parquet").option("path", path), warehouse, name)
-    return _stored(stream, path)
-
-
-def append_once(
-    stream: DataFrame, warehouse: Warehouse, name: str, prepare: Step, key: str
-) -> DataFrame:
-    """Append each prepared batch, leaving out rows whose key was delivered before."""
-    path = warehouse.table_path(name)
-
-    def store(batch: DataFrame, _: int) -> None:
-        append_unseen(prepare(batch), path, key)
-
-    _catch_up(stream.writeStream.foreachBatch(store), warehouse, name)
-    return _stored(prepare(_no_rows(stream)), path)
-
-
-def keep_totals(totals: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
-    """Replace a table with a small streaming aggregate after every batch."""
-
-    def store(batch: DataFrame, _: int) -> None:
-        batch.write.parquet(warehouse.table_path(name), mode="overwrite")
-
-    _catch_up(totals.writeStream.outputMode("complete").foreachBatch(store), warehouse, name)
-    return _stored(totals, warehouse.table_path(name))
-
-
-def merge(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    prepare: Step,
-    key: str,
-    combine: Combine,
-    initial: DataFrame | None = None,
-) -> DataFrame:
-    """Merge each prepared batch into a keyed table, which starts as ``initial`` or empty."""
-    path = warehouse.table_path(name)
-    table = KeyedTable(warehouse.spark, path, key)
-    if not table.exists():
-        nothing = prepare(_no_rows(stream))
-        table.create(combine(nothing, nothing) if initial is None else initial)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        KeyedTable(batch.sparkSession, path, key).merge(prepare(batch), combine, batch_id)
-
-    _catch_up(stream.writeStream.foreachBatch(store), warehouse, name)
-    return table.read()
-
-
-def _catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
-    """Process whatever has arrived since the saved progress, in bounded batches, and stop."""
-    writer = writer.option("checkpointLocation", warehouse.progress_path(name))
-    writer.trigger(availableNow=True).start().awaitTermination()
+# Every shuffle partition keeps a state store and saves it after each batch. Totals by day or
+# hour need few, however large the cluster.
+STATE_PARTITIONS = 4
+
+
+class TableSink:
+    """A table of a warehouse that a stream fills. Each method runs the stream and returns it.
+
+    The stream resumes from its saved progress, and ends when it has caught up. With
+    ``poll_seconds`` it looks for new files at that interval instead, until it is stopped.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        output_root: str | None = None,
+        poll_seconds: int | None = None,
+    ):
+        warehouse = Warehouse(spark, output_root)
+        self.spark = spark
+        self.path = warehouse.table_path(name)
+        self.progress_path = warehouse.progress_path(name)
+        self.poll_seconds = poll_seconds
+
+    def append(self, stream: DataFrame) -> DataFrame:
+        """Append a stateless stream through Spark's transactional file sink."""
+        writer = stream.writeStream.format("parquet").option("path", self.path)
+        self._start(writer).awaitTermination()
+        return self._stored(like=stream)
+
+    def append_once(self, stream: DataFrame, prepare: Step, key: str) -> DataFrame:
+        """Append each prepared batch, leaving out rows whose key was delivered before."""
+
+        def store(batch: DataFrame, _: int) -> None:
+            append_unseen(prepare(batch), self.path, key)
+
+        self._start(stream.writeStream.foreachBatch(store)).awaitTermination()
+        return self._stored(like=prepare(_no_rows(stream)))
+
+    def keep_totals(self, totals: DataFrame) -> DataFrame:
+        """Replace the table with a small streaming aggregate after every batch."""
+
+        def store(batch: DataFrame, _: int) -> None:
+            batch.write.parquet(self.path, mode="overwrite")
+
+        with settings(self.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+            query = self._start(totals.writeStream.outputMode("complete").foreachBatch(store))
+        query.awaitTermination()
+        return self._stored(like=totals)
+
+    def merge(
+        self,
+        stream: DataFrame,
+        prepare: Step,
+        key: str,
+        combine: Combine,
+        initial: DataFrame | None = None,
+    ) -> DataFrame:
+        """Merge each prepared batch into a keyed table, which starts as ``initial`` or empty."""
+        table = KeyedTable(self.spark, self.path, key)
+        if not table.exists():
+            nothing = prepare(_no_rows(stream))
+            table.create(combine(nothing, nothing) if initial is None else initial)
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            KeyedTable(batch.sparkSession, self.path, key).merge(prepare(batch), combine, batch_id)
+
+        self._start(stream.writeStream.foreachBatch(store)).awaitTermination()
+        return table.read()
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        writer = writer.option("checkpointLocation", self.progress_path)
+        if self.poll_seconds is None:
+            return writer.trigger(availableNow=True).start()
+        return writer.trigger(processingTime=f"{self.poll_seconds} seconds").start()
+
+    def _stored(self, like: DataFrame) -> DataFrame:
+        if not exists(self.spark, self.path):
+            return _no_rows(like)
+        return self.spark.read.schema(like.schema).parquet(self.path)
 
 
 def _no_rows(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.createDataFrame([], stream.schema).limit(0)
-
-
-def _stored(like: DataFrame, path: str) -> DataFrame:
-    spark = like.sparkSession
-    return spark.read.schema(like.schema).parquet(path) if exists(spark, path) else _no_rows(like)

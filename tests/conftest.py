@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from seriesmart.session import create_session
+from seriesmart.session import create_session, settings
 from tests.awkward_data import awkward_tables
-from tests.support import MANY_TASKS, SPLIT_GROUPS, settings, write_tables
+from tests.support import MANY_TASKS, SPLIT_GROUPS, write_tables
 
 
 @pytest.fixture(scope="session")

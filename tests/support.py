@@ -3,7 +3,6 @@
 import math
 import uuid
 from collections import defaultdict
-from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -60,10 +59,11 @@ def arrow_table(name: str, rows) -> pa.Table:
 
 
 def land(data_dir, name: str, rows) -> None:
-    """Add one file to an input table."""
+    """Add one file to an input table. It is hidden from streams until it is complete."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(arrow_table(name, rows), folder / ".landing")
+    (folder / ".landing").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(data_dir, **tables) -> str:
@@ -124,21 +124,6 @@ def assert_same_table(actual, expected) -> None:
         assert got == wanted or all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 
 
-@contextmanager
-def settings(spark, overrides: dict[str, str]):
-    before = {key: spark.conf.get(key, None) for key in overrides}
-    for key, value in overrides.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _comparable(result) -> pa.Table:
     """An Arrow table with nullable columns and UTC times without zone."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

@@ -29,6 +29,9 @@ def test_the_starter_scenario_builds_a_mart_that_passes_its_checks(
     assert max(record.levelno for record in caplog.records) == logging.INFO
     assert "uk_imports_manufactured" in capsys.readouterr().out
 
+    main(["query", mart.root, "SELECT max(event_name) FROM dim_event"])
+    assert "Supply Chain Crunch" in capsys.readouterr().out
+
 
 def test_fetched_responses_can_be_ingested(spark, data_dir, tmp_path):
     # The response is made up for the test.

@@ -77,7 +77,7 @@ def test_applying_the_updates_again_changes_nothing(spark, data_dirs, tmp_path,
 
 def test_a_backfill_leaves_the_files_of_other_years_alone(spark, data_dirs, tmp_path):
     maintenance.fact_year_backfill(spark, data_dirs["awkward"], tmp_path)
-    path = tmp_path / "tables" / "baselines_by_year"
+    path = tmp_path / "tables" / "baselines_by_year.parquet"
     before = part_files(path)
     stored = maintenance.fact_year_backfill(spark, data_dirs["awkward"], tmp_path, year=2023)
 

@@ -7,6 +7,7 @@ import pytest
 
 from seriesmart.operators.ingest import classify_fetches
 from seriesmart.plans import ingestion, marts, steps
+from seriesmart.session import settings
 from seriesmart.sources import api, deliveries
 from seriesmart.sources.csv_layer import read_csv, read_raw_csv
 from seriesmart.sources.warehouse import Warehouse
@@ -18,7 +19,6 @@ from tests.support import (
     part_files,
     rows_of,
     run_sql,
-    settings,
     write_tables,
 )
 

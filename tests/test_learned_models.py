@@ -90,6 +90,13 @@ def test_a_warning_uses_only_earlier_months(spark, data_dirs, cutoff):
     assert_same_table(through_march(tripled_from(panel, 62)), original)
 
 
+def test_a_series_that_overflows_does_not_stop_the_learning(spark):
+    series = {"up": STEPS, "down": -STEPS, "wave": np.sin(STEPS), "absurd": STEPS * 2e306}
+    panel = panel_of(spark, series)
+    assert cluster_series(panel).count() == 3
+    assert predict_disruptions(panel, month(60)).where("probability <= 1").count() == 4 * 12
+
+
 def test_clusters_are_tight_and_settled(spark, data_dirs):
     paths = complete_paths(data_dirs["medium"]).T.sort_index()
     found = modelling.series_clusters(spark, data_dirs["medium"]).toArrow().to_pandas()

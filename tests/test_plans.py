@@ -5,7 +5,7 @@ import re
 import pytest
 
 from seriesmart.jobs import JOBS
-from tests.support import settings
+from seriesmart.session import settings
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 

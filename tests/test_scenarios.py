@@ -9,7 +9,16 @@ from seriesmart.plans import scenarios, steps
 from seriesmart.plans.inputs import read_scenario
 from seriesmart.sources.csv_layer import read_csv
 from tests.awkward_data import PARAMS
-from tests.support import assert_same_table, frame, month, rows_of, run_sql, step
+from tests.support import (
+    assert_same_table,
+    frame,
+    month,
+    raw_row,
+    rows_of,
+    run_sql,
+    step,
+    write_tables,
+)
 
 
 def test_a_noise_free_projection_worked_out_by_hand(spark):
@@ -65,3 +74,20 @@ def test_the_scenario_job_keeps_incomplete_series_and_reports_each(spark, data_d
     assert reported.keys() == {series for series, *_ in PARAMS}
     assert reported["never_imports_seen"] == [6, 5.0, 5.0, 5.0]
     assert reported["north_imports_tea"] == [0, None, None, None]
+
+
+def test_a_scenario_learned_from_a_projection_retraces_it(spark, tmp_path):
+    params = [("hit", 1000.0, 2.0, 50.0, 3.0), ("calm", 400.0, -1.0, 20.0, 3.0)]
+    shocks = [("hit", 14, -300.0, 0.12), ("hit", 45, 150.0, 0.0)]
+    truth = frame(spark, "scenario_params", params), frame(spark, "scenario_shocks", shocks)
+    slip = raw_row("calm", 30, 400_000.0, "2999-01-01T00:00:00")
+    data_dir = write_tables(tmp_path / "data", raw_trade=[*rows_of(project(*truth)), slip])
+
+    learned = scenarios.scenario_from_history(spark, data_dir, tmp_path / "mart")
+
+    assert rows_of(learned, "series_id", "month_count") == [("calm", 71), ("hit", 72)]
+    assert [row.noise_scale for row in learned.collect()] == pytest.approx([3, 3], rel=0.25)
+    retraced = scenarios.scenario_components(spark, f"{tmp_path}/mart/tables")
+    columns = "series", "period", "value"
+    exact = [value for *_, value in rows_of(project(*truth, seed=None), *columns)]
+    assert [value for *_, value in rows_of(retraced, *columns)] == pytest.approx(exact, abs=6)

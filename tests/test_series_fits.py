@@ -102,7 +102,7 @@ def test_calibration(spark, data_dir, tmp_path):
             expected[name,] = len(t), *weights, np.sqrt(error / (len(t) - 3))
     fitted = scenarios.scenario_calibration(spark, data_dir, tmp_path)
     assert_same_numbers(fitted, 1, expected, abs=1e-7)
-    stored = spark.read.parquet(f"{tmp_path}/tables/scenario_params")
+    stored = spark.read.parquet(f"{tmp_path}/tables/scenario_params.parquet")
     assert ", ".join(map(" ".join, stored.dtypes)) == INPUT_SCHEMAS["scenario_params"]
     assert rows_of(stored) == rows_of(fitted.drop("month_count"))
 

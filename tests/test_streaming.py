@@ -1,6 +1,8 @@
 """Streams end in the same table however their input is ordered, cut, stopped and replayed."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -8,7 +10,7 @@ import pytest
 from seriesmart.sources import tables
 from seriesmart.streaming import jobs, sinks
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_table, land, rows_of, run_sql, write_tables
+from tests.support import assert_same_table, land, rows_of, run_sql, update_row, write_tables
 
 SOURCES = {
     jobs.stream_payload_ingest: "api_payloads",
@@ -84,3 +86,19 @@ def test_a_late_fetch_joins_two_sessions(spark, tmp_path):
     assert sessions() == [(1, 0, False), (1, 1, True)]
     land(data_dir, "api_payloads", [fetch(3, 30, 200)])
     assert sessions() == [(3, 1, True)]
+
+
+def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", trade_updates=[update_row(1, "a", 0, 1.0)])
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(jobs.stream_staging, spark, data_dir, poll_seconds=1)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.05)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            land(data_dir, "trade_updates", [update_row(n, "a", 0, 1.0) for n in (1, 2)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result(), "update_id") == [(1,), (2,)]
