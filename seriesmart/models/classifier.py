@@ -44,7 +44,8 @@ def classify_series(staged: DataFrame, attributes: DataFrame) -> DataFrame:
     mentions = series.select("series_id", "known_category", F.explode("traits").alias("trait"))
     labelled = series.dropna(subset="known_category")
     category = F.col("known_category").alias("category")
-    sizes = labelled.groupBy(category).agg(F.count("*").alias("category_size"))
+    sizes = checkpointed(labelled.groupBy(category).agg(F.count("*").alias("category_size")))
+    total = sizes.agg(F.sum("category_size")).scalar()
     counts = mentions.groupBy("trait", category).agg(F.count("*").alias("hits"))
     model = checkpointed(
         counts.join(sizes, "category")
@@ -64,9 +65,7 @@ def classify_series(staged: DataFrame, attributes: DataFrame) -> DataFrame:
             "category",
             without_own(F.col("hits"), is_own).alias("hits"),
             without_own(F.col("category_size"), is_own).alias("peers"),
-            without_own(
-                labelled.agg(F.count("*")).scalar(), F.col("known_category").isNotNull()
-            ).alias("others"),
+            without_own(total, F.col("known_category").isNotNull()).alias("others"),
         )
         .where(F.col("peers") > 0)
     )

@@ -9,42 +9,27 @@ from pyspark.sql import functions as F
 from seriesmart.defaults import BASELINE_ROWS
 from seriesmart.functions.dates import step_date, step_range
 from seriesmart.models.histories import fit_each_series
-from seriesmart.models.shocks import (
-    SEASON,
-    fit_shock_model,
-    least_squares,
-    smooth_columns,
-    without_slips,
-)
-
-RECENT_MONTHS = 6
+from seriesmart.models.shocks import fit_shock_model, without_slips
 
 
 def forecast_year(panel: DataFrame, year: int, min_months: int = 24) -> DataFrame:
     """Forecast a year from the months before it alone; ``actual`` is filled where it is known.
 
-    The forecast is the median of three views: that past shocks keep fading, that the recent
-    level holds, and that the series returns to its long-run line. None alone beats the baseline
-    reliably, but they rarely err in the same direction.
+    The forecast is the mean of two views, both with the series' season: that its trend goes on
+    while past shocks fade, and that its median level of the last year holds. Their errors partly
+    cancel.
     """
     first = date(year, 1, 1)
     horizon = np.array(step_range(first, date(year, 12, 1)))
 
     def fit(steps: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
-        ahead = np.tile(horizon, (len(values), 1))
-        past, future, cleaned = smooth_columns(steps), smooth_columns(ahead), without_slips(values)
+        ahead, cleaned = np.tile(horizon, (len(values), 1)), without_slips(values)
         model = fit_shock_model(steps, cleaned)
-        season = model.smooth[:, SEASON]
-        adjusted = cleaned - np.matvec(past[..., SEASON], season)
-        recent_level = adjusted[:, -RECENT_MONTHS:].mean(axis=1, keepdims=True)
-        views = [
-            model.predict(ahead),
-            recent_level + np.matvec(future[..., SEASON], season),
-            np.matvec(future, least_squares(past, cleaned)),
-        ]
-        owner = np.arange(len(values)).repeat(len(horizon))
+        last_year = (cleaned - model.season(steps))[:, -BASELINE_ROWS:]
+        steady = np.median(last_year, axis=1, keepdims=True) + model.season(ahead)
         baseline = values[:, -BASELINE_ROWS:].mean(axis=1)
-        return owner, ahead, np.median(views, axis=0), baseline[owner]
+        owner = np.arange(len(values)).repeat(len(horizon))
+        return owner, ahead, (model.predict(ahead) + steady) / 2, baseline[owner]
 
     columns = {"t": "int", "forecast": "double", "baseline": "double"}
     history = panel.where(F.col("date_id") < F.lit(first))

@@ -15,7 +15,7 @@ from seriesmart.sizing import block_rows, max_group_rows, task_count
 from seriesmart.sources.files import checkpointed
 
 # The bound on every broadcast here. A group outside the largest 10,000 holds less than one
-# ten-thousandth of the rows, no more than any task gets, and is processed whole.
+# ten-thousandth of the rows, and is processed whole.
 MAX_SPLIT_GROUPS = 10_000
 
 FrameColumns = Callable[[WindowSpec], dict[str, Column]]

@@ -4,7 +4,7 @@ import json
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,32 +62,31 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def write_note(spark: SparkSession, path: str, content: dict) -> None:
+    """Save a small JSON object twice, so that one copy is whole whenever the writer dies.
+
+    Renaming a draft would do the same only where renames are atomic, and object stores' aren't.
+    """
+    for copy in (f"{path}.spare", path):
+        file_system, location = _locate(spark, copy)
+        with closing(file_system.create(location, True)) as stream:
+            stream.write(json.dumps(content).encode())
+
+
 def read_note(spark: SparkSession, path: str) -> dict | None:
     """The content of a note written by :func:`write_note`, or None if there is none."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return None
-    stream = file_system.open(location)
-    try:
-        return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
 
+    def read(copy: str) -> dict:
+        file_system, location = _locate(spark, copy)
+        with closing(file_system.open(location)) as stream:
+            return json.loads(bytes(stream.readAllBytes()))
 
-def write_note(spark: SparkSession, path: str, content: dict) -> None:
-    """Save a small JSON object through a draft file, so that no reader sees half of it."""
-    file_system, location = _locate(spark, path)
-    draft = location.suffix(".draft")
-    stream = file_system.create(draft, True)
+    if not exists(spark, path):
+        return None
     try:
-        stream.write(json.dumps(content).encode())
-    finally:
-        stream.close()
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-    context.rename(draft, location, options)
+        return read(path)
+    except json.JSONDecodeError:
+        return read(f"{path}.spare")
 
 
 def _locate(spark: SparkSession, path: str):

@@ -1,11 +1,13 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from seriesmart.plans import maintenance
+from seriesmart.session import settings
 from seriesmart.sources import incremental
-from seriesmart.sources.files import shared_folder
+from seriesmart.sources.files import checkpointed, exists, shared_folder, temporary_copy
 from seriesmart.sources.incremental import KeyedTable
 from tests.support import assert_same_table, part_files, rows_of, run_sql
 
@@ -63,6 +65,28 @@ def test_a_merge_that_dies_while_copying_is_completed_later(spark, table, change
     assert rows_of(table.read()) == [(key, 11 if key == 7 else 1) for key in range(40)]
 
 
+def test_a_state_note_cut_off_by_a_crash_loses_nothing(table, change):
+    table.merge(change, add_up, change_id=0)
+    Path(table.path, "_merge", "state.json").write_bytes(b"")
+    assert table.exists()
+    table.merge(change, add_up, change_id=0)
+    assert dict(rows_of(table.read()))[7] == 11
+
+
+def test_buckets_need_not_divide_the_shuffle_partitions(spark, table, change):
+    with settings(spark, {"spark.sql.shuffle.partitions": "5"}):
+        table.merge(change, add_up)
+    assert rows_of(table.read()) == [(key, 11 if key == 7 else 1) for key in range(40)]
+
+
+def test_a_temporary_copy_removes_only_its_own_folder(spark):
+    kept = checkpointed(spark.range(3))
+    with temporary_copy(kept) as copy:
+        folder = copy.inputFiles()[0].rpartition("/")[0]
+        assert copy.count() == 3
+    assert not exists(spark, folder) and kept.count() == 3
+
+
 def test_a_table_must_be_created_first(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         KeyedTable(spark, str(tmp_path), "key").read()

@@ -81,6 +81,7 @@ def test_a_document_cut_off_anywhere_is_malformed(spark):
 
 @pytest.fixture
 def landed(tmp_path):
+    """A good response and an error page, both made up for the tests."""
     folder = tmp_path / "landed"
     (folder / "monday").mkdir(parents=True)
     pretty = json.dumps({"months": [entry("2019 JAN", "4.5")]}, indent=2)

@@ -36,8 +36,9 @@ def tripled_from(panel, t):
     return panel.withColumn("value", F.col("value") * factor)
 
 
-def test_the_forecast_beats_the_baseline_on_the_held_back_year(spark, data_dirs):
-    rows = modelling.trade_forecast(spark, data_dirs["medium"]).toArrow().to_pandas().dropna()
+@pytest.mark.parametrize("year", [2022, 2023, 2024])
+def test_the_forecast_beats_the_baseline_on_a_held_back_year(spark, data_dirs, year):
+    rows = modelling.trade_forecast(spark, data_dirs["medium"], year).toArrow().to_pandas().dropna()
 
     def error(guess):
         return ((guess - rows.actual).abs() / (guess.abs() + rows.actual.abs())).fillna(0).mean()
