@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per month or per category and year: a few hundred groups, not 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # A build generates more than the default of 100 classes, and would compile them over again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

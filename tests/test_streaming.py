@@ -98,6 +98,8 @@ def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
         try:
             query.processAllAvailable()
             land(data_dir, "trade_updates", [update_row(n, "a", 0, 1.0) for n in (1, 2)])
+            # The first wait may end with a poll that began before the file landed.
+            query.processAllAvailable()
             query.processAllAvailable()
         finally:
             query.stop()
