@@ -33,8 +33,8 @@ EXPORT_ORDERS = {
 }
 TABLES = tuple(EXPORT_ORDERS)
 
-# These depend on the raw layer alone, so a restart can keep them once that is known to be the same.
-_RESUMABLE = (STAGING, "dim_date")
+# A note that says whether an unfinished build got past staging, its costliest step.
+_PROGRESS = "build.json"
 
 
 def build_star_schema(
@@ -64,36 +64,33 @@ def build_tables(
 ) -> dict[str, DataFrame]:
     """Store and export the tables up to ``stop_after``, and return them by name.
 
-    Progress is saved after each table. If the last build never finished, its costly first steps
-    are kept, provided that the stored staging table holds exactly the rows of ``raw``.
+    If the last build never finished, its staging table is kept, provided that it holds exactly
+    the rows of ``raw``. Everything else is always built anew.
     """
-    stored: dict[str, DataFrame] = {}
+    staging = _resumable_staging(warehouse, raw)
+    if staging is None:
+        staging = publish(warehouse, STAGING, build_staging(raw))
+        _save_progress(warehouse, resumable=True)
+    stored = {STAGING: staging}
     recipes = {
-        STAGING: lambda: build_staging(raw),
-        "dim_date": lambda: build_dim_date(stored[STAGING]),
-        "dim_series": lambda: build_dim_series(stored[STAGING], attributes),
+        "dim_date": lambda: build_dim_date(staging),
+        "dim_series": lambda: build_dim_series(staging, attributes),
         "dim_event": lambda: accepted_events(events),
-        FACT: lambda: build_fact(stored[STAGING], stored["dim_date"], stored["dim_series"]),
+        FACT: lambda: build_fact(staging, stored["dim_date"], stored["dim_series"]),
     }
-    progress_path = warehouse.progress_path("build.json")
-
-    def save_progress() -> None:
-        resumable = [] if FACT in stored else [name for name in stored if name in _RESUMABLE]
-        write_note(warehouse.spark, progress_path, {"resumable": resumable})
-
-    kept = (read_note(warehouse.spark, progress_path) or {}).get("resumable")
-    if kept and fingerprint(warehouse.read(STAGING).drop("trade_id")) == fingerprint(clean(raw)):
-        log.info("resuming an unfinished build after %s", kept[-1])
-        stored |= {name: warehouse.read(name) for name in kept}
-    save_progress()
-    for name in TABLES[len(stored) : TABLES.index(stop_after) + 1]:
-        stored[name] = publish(warehouse, name, recipes[name]())
-        save_progress()
+    for name, recipe in recipes.items():
+        if stop_after in stored:
+            log.warning("build stopped after %s", stop_after)
+            return stored
+        stored[name] = publish(warehouse, name, recipe())
+    _save_progress(warehouse, resumable=False)
     return stored
 
 
 def publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Replace one of the five tables and its export."""
+    if name == STAGING:
+        _save_progress(warehouse, resumable=False)
     return warehouse.publish(name, rows, EXPORT_ORDERS[name])
 
 
@@ -114,3 +111,18 @@ def run_checks(fact: DataFrame, series_count: int, rows_per_series: int) -> Data
         level = logging.INFO if passed else logging.WARNING
         log.log(level, "check %s: observed %d, expected %d", name, observed, expected)
     return report
+
+
+def _save_progress(warehouse: Warehouse, resumable: bool) -> None:
+    write_note(warehouse.spark, warehouse.progress_path(_PROGRESS), {"resumable": resumable})
+
+
+def _resumable_staging(warehouse: Warehouse, raw: DataFrame) -> DataFrame | None:
+    progress = read_note(warehouse.spark, warehouse.progress_path(_PROGRESS))
+    if not (progress and progress["resumable"]):
+        return None
+    staging = warehouse.read(STAGING)
+    if fingerprint(staging.drop("trade_id")) != fingerprint(clean(raw)):
+        return None
+    log.info("resuming an unfinished build from its staging table")
+    return staging

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seriesmart.operators import csv_records, ingest, raw
 from seriesmart.operators.scenario import project
 from seriesmart.operators.staging import build_staging
-from seriesmart.plans.build import STAGING
+from seriesmart.plans.build import STAGING, publish
 from seriesmart.plans.inputs import (
     FEEDS,
     read_documents,
@@ -113,4 +113,4 @@ def csv_to_staging(
     refused = checkpointed(verdicts.where(~F.col("status").isin(*csv_records.ACCEPTED_STATUSES)))
     warehouse.report("refused_files", refused)
     accepted = csv_records.typed_records(bound).join(refused, "file_id", "left_anti")
-    return warehouse.replace(STAGING, build_staging(accepted))
+    return publish(warehouse, STAGING, build_staging(accepted))

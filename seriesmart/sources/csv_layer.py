@@ -53,6 +53,7 @@ def read_csv(
         sep=delimiter,
         header=True,
         enforceSchema=False,
+        mode="FAILFAST",
         inferSchema=infer_types,
         multiLine=True,
         escape='"',
@@ -61,7 +62,7 @@ def read_csv(
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw layer in either column order. A malformed date or number fails the job."""
+    """Read a raw layer in either column order. A malformed record fails the job."""
     typed = {"period": strict_date(F.col("period")), "value": strict_number(F.col("value"))}
     return read_csv(spark, path).select(*RAW_COLUMNS).withColumns(typed)
 

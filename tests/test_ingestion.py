@@ -131,6 +131,13 @@ def test_raw_csv_binds_columns_by_name_and_refuses_a_mixed_folder(spark, tmp_pat
         read_raw_csv(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("record", ["2019-01-01,a,1,234.5,u,s,t", "2019-01-01,a,12"])
+def test_a_ragged_raw_record_fails_rather_than_giving_a_wrong_value(spark, tmp_path, record):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{record}\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_raw_csv(spark, str(tmp_path)).collect()
+
+
 def test_csv_types_can_be_inferred_with_any_delimiter(spark, tmp_path):
     (tmp_path / "a.csv").write_text("period;value;series\n2019-01-01;1.5;a\n;;\n")
     inferred = read_csv(spark, str(tmp_path), infer_types=True, delimiter=";")

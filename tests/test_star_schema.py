@@ -150,6 +150,17 @@ def test_a_restart_on_other_data_starts_from_the_beginning(spark, inputs, tmp_pa
     assert fact.where(F.col("value_gbp_m") == 123.457).count() == 300
 
 
+def test_a_restart_keeps_nothing_stale_if_another_job_replaced_staging(spark, inputs, tmp_path):
+    raw, *described = inputs
+    warehouse = Warehouse(spark, tmp_path / "mart")
+    build.build_tables(warehouse, raw, *described, stop_after="dim_date")
+    other = write_tables(tmp_path / "other", raw_trade=[raw_row("a", 200, 1.0)])
+    marts.stg_trade(spark, other, warehouse.root)
+
+    stored = build.build_tables(warehouse, read_raw(spark, other), *described)
+    assert rows_of(stored["dim_date"], "date_id") == [(month(200),)]
+
+
 @pytest.mark.parametrize(
     ("second", "fault"),
     [
