@@ -1,5 +1,6 @@
 """Portable CSV: a header in every file, quotes doubled, nulls as empty fields, nothing trimmed."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,9 +17,9 @@ RECORDS_PER_FILE = 2_000_000
 # Part numbers have five digits; with more parts, name order would no longer be row order.
 MAX_ORDERED_PARTS = 100_000
 
-# Spark reads a quoted empty field as null unless null has a spelling of its own. This one is a
-# Unicode noncharacter, which no text contains. Unquoted empty fields still read as null.
-_NULL_SPELLING = chr(0xFFFF)
+# Spark reads a quoted empty field as null unless null has a spelling of its own. This one is
+# random, so no field holds it. Unquoted empty fields still read as null.
+_NULL_SPELLING = uuid.uuid4().hex
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -57,6 +58,8 @@ def read_csv(
         inferSchema=infer_types,
         multiLine=True,
         escape='"',
+        # Left unset, this makes the parser drop NUL characters inside quotes.
+        charToEscapeQuoteEscaping='"',
         nullValue=_NULL_SPELLING,
     )
 
