@@ -12,17 +12,16 @@ from seriesmart.defaults import COMMODITY_CATEGORIES
 from seriesmart.functions.dates import quarter_label
 from seriesmart.operators.dimensions import or_unknown, with_attributes
 from seriesmart.operators.groups import with_group_totals
-from seriesmart.operators.panel import by_series
+from seriesmart.operators.panel import by_series, only_series
 from seriesmart.sources.files import checkpointed
 
 
 def _in_markets(panel: DataFrame, attributes: DataFrame, *categories: str) -> DataFrame:
     """The panel rows of the categories that have a market and a direction."""
-    return with_attributes(panel, attributes).where(
-        F.col("market").isNotNull()
-        & F.col("trade_direction").isNotNull()
-        & F.col("commodity_category").isin(*categories)
-    )
+    in_categories = F.col("commodity_category").isin(*categories)
+    chosen = attributes.where(F.col("market").isNotNull() & in_categories)
+    described = with_attributes(only_series(panel, chosen), chosen)
+    return described.where(F.col("trade_direction").isNotNull())
 
 
 def _is_import() -> Column:

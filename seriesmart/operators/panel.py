@@ -51,6 +51,14 @@ def monthly_panel(raw: DataFrame) -> DataFrame:
     return latest_versions(observations(raw))
 
 
+def only_series(panel: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The panel rows of the names in a table's ``series`` column.
+
+    If the table is small enough to broadcast, Spark moves this ahead of the panel's shuffle.
+    """
+    return panel.join(chosen.select(F.col("series").alias("series_id")), "series_id", "left_semi")
+
+
 def by_series(panel: DataFrame) -> DataFrame:
     """Bring each series together, so that later steps per series share this one shuffle."""
     return panel.repartition("series_id")

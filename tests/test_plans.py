@@ -72,6 +72,12 @@ def test_the_panel_prunes_filters_and_combines_before_it_shuffles(plan_of):
     assert operators.index("SortAggregate") < operators.index("Exchange")
 
 
+def test_a_few_chosen_series_are_picked_before_the_panel_is_reduced(spark, plan_of):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10MB"}):
+        operators = nodes(plan_of("trade_balance"))
+    assert operators.index("BroadcastHashJoin") < operators.index("SortAggregate")
+
+
 def test_top_movers_are_cut_to_their_leaders_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of("top_movers"))
 
