@@ -60,11 +60,14 @@ def _blocks(paths: DataFrame, count: int, blocks: int, seed: int) -> DataFrame:
         return paths.withColumn("block", F.lit(0))
     orders = 2 + math.ceil(math.log2(blocks))
     signatures = _signatures(paths, orders, seed)
-    signed = paths.select("*", F.posexplode(signatures).alias("order_no", "signature"))
-    placed = with_position(signed, ["order_no", "signature", "series_id"], "position")
+    # Only the names are sorted. The paths, which are far larger, join them afterwards.
+    signed = paths.select(F.posexplode(signatures).alias("order_no", "signature"), "series_id")
+    placed = with_position(signed, signed.columns, "position", count * orders)
     index = (F.col("position") - 1) % count
     block = F.col("order_no").cast("bigint") * blocks + F.floor(index / count * blocks)
-    return placed.select(*paths.columns, block.alias("block"))
+    memberships = placed.groupBy("series_id").agg(F.collect_list(block).alias("blocks"))
+    members = paths.join(memberships, "series_id")
+    return members.select(*paths.columns, F.explode("blocks").alias("block"))
 
 
 def _signatures(paths: DataFrame, orders: int, seed: int) -> Column:

@@ -18,9 +18,10 @@ def latest_documents(fetches: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     fetch = F.struct("fetched_at", "fetch_id", "http_status", "body")
     latest = fetches.groupBy("code").agg(F.max(fetch).alias("fetch")).select("code", "fetch.*")
-    tasks = task_count(catalogue.sparkSession, catalogue.count() * SPAN_MONTHS)
     # Bodies compress so well that Spark could take them for small enough to broadcast.
     catalogued = catalogue.join(latest.hint("merge"), "code", "left")
+    # A document expands into about one span of months.
+    tasks = task_count(catalogue.sparkSession, catalogue.count() * SPAN_MONTHS)
     documents = decode(catalogued.repartition(tasks, "code"))
     return documents.select("code", "series", "fetch_id", "months", "month_count")
 
