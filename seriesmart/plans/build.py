@@ -67,6 +67,8 @@ def build_tables(
     If the last build never finished, its staging table is kept, provided that it holds exactly
     the rows of ``raw``. Everything else is always built anew.
     """
+    if stop_after not in TABLES:
+        raise ValueError(f"stop_after must be one of {', '.join(TABLES)}")
     staging = _resumable_staging(warehouse, raw)
     if staging is None:
         staging = publish(warehouse, STAGING, build_staging(raw))

@@ -139,6 +139,11 @@ def test_a_restart_keeps_the_finished_steps_and_equals_an_unbroken_build(
         assert_same_table(warehouse.read_export(name), unbroken.read_export(name))
 
 
+def test_a_build_cannot_stop_after_an_unknown_table(spark, inputs, tmp_path):
+    with pytest.raises(ValueError, match="stop_after"):
+        build.build_tables(Warehouse(spark, tmp_path), *inputs, stop_after="dim_day")
+
+
 def test_a_restart_on_other_data_starts_from_the_beginning(spark, inputs, tmp_path):
     raw, *described = inputs
     warehouse = Warehouse(spark, tmp_path)
