@@ -62,6 +62,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The URI that Spark takes a path to mean, so that it means the same on every machine."""
+    return _locate(spark, path)[1].toUri().toString()
+
+
 def write_note(spark: SparkSession, path: str, content: dict) -> None:
     """Save a small JSON object twice, so that one copy is whole whenever the writer dies.
 
