@@ -1,12 +1,13 @@
-"""Toxicity as the log-likelihood ratio of two interpolated Kneser-Ney language models.
+"""Toxicity from the log-likelihoods of two interpolated Kneser-Ney language models.
 
-Each class, toxic and ordinary, predicts a word from the word before it. What its discounts free
-goes to continuation counts (after how many different words a word was seen), and from there to a
-model of spelling counted over different words. A rare or unseen insult is thus judged by the words
-that it resembles. The chain ends in short character n-grams whose counts both classes share.
+Each class, toxic and ordinary, predicts a word from the word before it, backs off to the word
+alone, and from there to its spelling. Counts are continuation counts (after how many different
+words an expression was seen), so a thousand copies of a text teach no more than one. On every level,
+what the discount takes from the two classes forms backoff counts that they share. An expression
+too rare to belong to a class is thus about equally likely in both, and an unseen insult is judged
+by the words that begin like it.
 
-Spark counts all labelled documents. The model that travels with the tasks is bounded: where a level
-has too many n-grams, the rarest hand their whole mass to the level below.
+Spark counts all labelled documents. Only the model is bounded, by its most frequent words and pairs.
 """
 
 import math
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from seriesmart.llm.joins import spread_join
 from seriesmart.llm.words import (
     CHUNK_BYTES,
+    Splitter,
     Words,
     chain,
     factorise,
@@ -28,109 +30,150 @@ from seriesmart.llm.words import (
     map_words,
     per_text,
 )
-from seriesmart.sources.files import checkpointed
+from seriesmart.sources.files import checkpointed, temporary_copy
 
 CLASSES = ("ordinary", "toxic")
-DISCOUNT = 0.75
-SHARED_ORDERS = (1, 2, 3)
-CLASS_ORDERS = (5, 7)
-
-# Most words of a toxic text are ordinary ones: this is the weight of each class' own estimate,
-# and the rest comes from the other class.
-_OWN_WEIGHTS = (1 - 1e-5, 0.1)
+PAIR_DISCOUNT, WORD_DISCOUNT, SHARED_DISCOUNT = 2, 1, 0.75
+# By order of the character n-grams. The short ones are discounted away, and so wholly shared.
+SPELLING_DISCOUNTS = {1: math.inf, 2: math.inf, 4: math.inf, 12: 2}
+# A word counts at most this often towards spelling, which is a model of rare words.
+_SPELLING_WEIGHT = 8
+
+# A word's log-likelihood ratio counts fully within this range. Below it, it mostly reflects topic
+# and sampling noise, and above it one word would decide a long text; there it counts a little.
+_TRUSTED_RATIOS, _DOUBTED_WEIGHT = (2.5, 5.5), 0.005
 # Short texts are measured as if they had this many more words that favour neither class.
 _NEUTRAL_WORDS = 50
-# The mean log-likelihood ratio counts as evidence from this many words.
-_EVIDENCE_WORDS = 200
-_UNSEEN_CHARACTER = 1e-3
-_COUNTS = "context long, gram long, ordinary long, toxic long"
+# The mean ratio that scores one half, about one clear insult in 350 words; and the logistic's scale.
+_EVEN_RATIO, _RATIO_SCALE = 0.0085, 0.0025
+
+_UNSEEN_CHARACTER, _LEAST_PROBABILITY = 1e-3, 1e-150
+# Words are numbered from 1 by falling frequency. 0 is any other word, and also the empty context.
+_ID_BITS = 20
 
 
 @dataclass(frozen=True)
-class _Level:
-    """One order of the two models. Rows follow the keys, and one more stands for unseen keys."""
+class Level:
+    """One order of both models: by entry its own probability, by context the weight of the rest.
 
-    grams: pd.Index
-    discounted: np.ndarray
+    Arrays have a column per class, and a last row for keys that were never seen.
+    """
+
+    entries: pd.Index
+    own: np.ndarray
     contexts: pd.Index
     backoff: np.ndarray
 
-    def smooth(self, contexts: np.ndarray, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        own = self.discounted.take(self.grams.get_indexer(chain(contexts, grams)), axis=0)
+    @classmethod
+    def estimate(cls, counts: pa.Table, discount: float) -> "Level":
+        """From rows of ``context``, ``entry`` and a count per class.
+
+        A null entry holds the counts that were pruned from its context; they all back off.
+        """
+        contexts, numbers = np.unique(counts["context"].to_numpy(), return_inverse=True)
+        kept = counts["entry"].is_valid().to_numpy()
+        seen = np.column_stack([counts[name].to_numpy() for name in CLASSES]).astype(float)
+
+        def shares(parts: np.ndarray, wholes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            totals, given = np.zeros((2, len(contexts), parts.shape[1]))
+            np.add.at(totals, numbers, wholes)
+            np.add.at(given, numbers, parts)
+            return parts / totals.clip(1)[numbers], 1 - given / totals.clip(1)
+
+        class_mass = np.maximum(seen - discount, 0) * kept[:, None]
+        by_class, freed = shares(class_mass, seen)
+        pooled = (seen - class_mass).sum(axis=1, keepdims=True)
+        shared, freed_again = shares(np.maximum(pooled - SHARED_DISCOUNT, 0) * kept[:, None], pooled)
+        return cls(
+            pd.Index(counts["entry"].drop_null().to_numpy()),
+            np.vstack([(by_class + freed[numbers] * shared)[kept], [0, 0]], dtype=np.float32),
+            pd.Index(contexts),
+            np.vstack([freed * freed_again, [1, 1]], dtype=np.float32),
+        )
+
+    def smooth(self, contexts: np.ndarray, entries: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """The entries' probabilities in their contexts, given those of the level below."""
+        own = self.own.take(self.entries.get_indexer(entries), axis=0)
         return own + self.backoff.take(self.contexts.get_indexer(contexts), axis=0) * lower
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The levels of both models, and the log-odds of the toxic class among the documents."""
+    """The hashes of the known words by falling frequency, and the levels of both models."""
 
-    spelling: dict[int, _Level]
-    continuations: _Level
-    pairs: _Level
-    prior_log_odds: float
+    vocabulary: pd.Index
+    spelling: dict[int, Level]
+    words: Level
+    pairs: Level
 
-    def probabilities(self, words: Words) -> np.ndarray:
-        """The probability of each word after the one before it, with a column per class."""
+    def log_likelihoods(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """For each different pair of words in a text: the text, and by class log P(second | first)."""
         distinct, numbers = factorise(words.hashes)
         offsets, openings, firsts = words.spelled(distinct)
         by_character = np.float64(_UNSEEN_CHARACTER)
         for order, level in self.spelling.items():
             by_character = level.smooth(*_ngrams(words, offsets, openings, order), by_character)
-        spelled = np.multiply.reduceat(by_character, firsts) + np.finfo(float).tiny ** 0.5
-        hashes = words.hashes[distinct]
-        alone = self.continuations.smooth(np.zeros_like(hashes), hashes, spelled)
-        return self.pairs.smooth(_predecessors(words), words.hashes, alone.take(numbers, axis=0))
+        spelled = np.multiply.reduceat(by_character, firsts) + _LEAST_PROBABILITY
+        ids = self.vocabulary.get_indexer(words.hashes[distinct]) + 1
+        alone = self.words.smooth(np.zeros_like(ids), ids, spelled)
+
+        at, _ = factorise(chain(words.owners.view(np.uint64), _before(words, words.hashes), words.hashes))
+        first, second = _before(words, ids[numbers])[at], numbers[at]
+        in_context = self.pairs.smooth(first, first << _ID_BITS | ids[second], alone.take(second, axis=0))
+        return words.owners[at], np.log(in_context)
 
     def mean_log_ratios(self, words: Words) -> np.ndarray:
-        """Per text, the toxic less the ordinary log-likelihood, normalised by length."""
-        estimates, own = self.probabilities(words), np.array(_OWN_WEIGHTS)
-        ordinary, toxic = (own * estimates + (1 - own) * estimates[:, ::-1]).T
-        sums = np.bincount(words.owners, np.log(toxic / ordinary), len(words.counts))
-        return sums / (words.counts + _NEUTRAL_WORDS)
+        """Per text, the toxic less the ordinary log-likelihood, made robust and normalised by length."""
+        owners, by_class = self.log_likelihoods(words)
+        ratios = by_class[:, 1] - by_class[:, 0]
+        evidence = ratios.clip(*_TRUSTED_RATIOS) - _TRUSTED_RATIOS[0] + _DOUBTED_WEIGHT * ratios
+        lengths = np.bincount(owners, minlength=len(words.counts))
+        return np.bincount(owners, evidence, len(lengths)) / (lengths + _NEUTRAL_WORDS)
 
     def score(self, text: Column) -> Column:
-        """From 0 to 1, higher where toxic is likelier. A text without words gets the prior."""
+        """From 0 to 1, higher where toxic is likelier. Null and wordless texts get about 0.03."""
 
         def measure(words: Words) -> pa.Array:
-            log_odds = self.prior_log_odds + _EVIDENCE_WORDS * self.mean_log_ratios(words)
+            log_odds = (self.mean_log_ratios(words) - _EVEN_RATIO) / _RATIO_SCALE
             return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
         return per_text(text, letters_and_digits, measure, "double")
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_ngrams: int = 250_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_words: int = 2**17,
+    phrase_words: int = 2**12,
+    max_pairs: int = 2**18,
+) -> ToxicityModel:
     """Count both models on all documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    Each level keeps at most ``max_ngrams`` n-grams. Null ids and labels are ignored, a document
-    labelled both ways is toxic, and repeated documents count each time. Without any labels, every
-    text scores one half.
+    The model knows up to ``max_words`` words; others are scored by their spelling. It knows up to
+    ``max_pairs`` pairs of the ``phrase_words`` commonest words, which say little on their own.
+    Null ids and labels are ignored, and a document labelled both ways is toxic. Without any labels,
+    every text scores like an empty one.
     """
+    if max_words >= 2**_ID_BITS:
+        raise ValueError(f"max_words must be below {2**_ID_BITS}")
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
-    verdicts = checkpointed(known.agg((F.max("toxic") == 1).alias("is_toxic")))
+    verdicts = checkpointed(known.agg(F.max("toxic").cast("long").alias("toxic")))
     labelled = spread_join(docs.select("doc_id", "text"), verdicts, "doc_id", F.xxhash64("text"))
-    present = verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    sizes = dict(present.groupBy("is_toxic").count().collect())
 
-    sums = [F.sum(name).alias(name) for name in CLASSES]
-    seen = [F.count_if(F.col(name) > 0).alias(name) for name in CLASSES]
-    pairs = map_words(labelled, letters_and_digits, _count_pairs, _COUNTS, 2 * CHUNK_BYTES)
-    pairs = checkpointed(pairs.repartition("context", "gram").groupBy("context", "gram").agg(*sums))
-    continuations = pairs.groupBy("gram").agg(*seen).withColumn("context", F.lit(0).cast("long"))
-
-    schema = "text string, ordinary long, toxic long"
-    vocabulary = map_words(labelled, letters_and_digits, _count_words, schema, 2 * CHUNK_BYTES)
-    vocabulary = vocabulary.groupBy("text").agg(*sums)
-    ngrams = map_words(vocabulary, letters_and_digits, _count_spellings, f"size int, {_COUNTS}")
-    ngrams = checkpointed(ngrams.groupBy("size", "context", "gram").agg(*sums))
+    spellings = _frequent_words(labelled, max_words)
+    chunks = Splitter(letters_and_digits).chunks(spellings, CHUNK_BYTES // 8)
+    spelled = [words for _, words in chunks]
+    vocabulary = pd.Index(np.concatenate([np.empty(0, np.uint64), *(w.hashes for w in spelled)]))
 
+    with temporary_copy(_continuation_counts(labelled, vocabulary, phrase_words)) as counts:
+        is_word = F.col("context") == 0
+        word_counts = counts.where(is_word).withColumn("entry", F.nullifzero("entry")).toArrow()
+        pair_counts = _pruned(counts.where(~is_word), max_pairs)
     return ToxicityModel(
-        {
-            order: _estimate(ngrams.where(F.col("size") == order), max_ngrams)
-            for order in SHARED_ORDERS + CLASS_ORDERS
-        },
-        _estimate(checkpointed(continuations), max_ngrams),
-        _estimate(pairs, max_ngrams),
-        math.log((sizes.get(True, 0) + 1) / (sizes.get(False, 0) + 1)),
+        vocabulary,
+        _spelling_levels(spelled, word_counts.drop_null().sort_by("entry")),
+        Level.estimate(word_counts, WORD_DISCOUNT),
+        Level.estimate(pair_counts, PAIR_DISCOUNT),
     )
 
 
@@ -145,88 +188,82 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
     return docs.where(model.score(F.col("text")) < threshold)
 
 
-def _predecessors(words: Words) -> np.ndarray:
-    """For each word, a 32-bit hash of the one before it; 0 at the start of a text."""
-    before = np.roll(words.hashes, 1) >> 32
-    before[words.bounds[:-1][words.counts > 0]] = 0
-    return before
+def _before(words: Words, values: np.ndarray) -> np.ndarray:
+    """For each word, the value of the word before it; 0 at the start of a text."""
+    shifted = np.roll(values, 1)
+    shifted[words.bounds[:-1][words.counts > 0]] = 0
+    return shifted
 
 
 def _ngrams(words: Words, offsets: np.ndarray, openings: np.ndarray, order: int) -> tuple:
-    """For each character, hashes of those before it in its word, and of itself."""
+    """For each character, hashes of the n-gram that it ends, without it and with it."""
     starts = np.maximum(offsets - order + 1, openings)
-    return words.hash_between(starts, offsets), words.hash_between(offsets, offsets + 1)
-
-
-def _tally(keys: np.ndarray, weights: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, dict]:
-    """One position of each distinct key, and the sums of its weights by class."""
-    positions, numbers = factorise(keys)
-    sums = (np.bincount(numbers, of_class).astype(np.int64) for of_class in weights)
-    return positions, dict(zip(CLASSES, sums, strict=True))
-
+    return words.hash_between(starts, offsets), words.hash_between(starts, offsets + 1)
 
-def _class_flags(chunk: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    is_toxic = chunk["is_toxic"].to_numpy(zero_copy_only=False)[words.owners]
-    return ~is_toxic, is_toxic
 
+def _is_frequent(rows: DataFrame, frequency: Column, most: int) -> Column:
+    """True from the least frequency that no more than ``most`` rows reach."""
+    # There are fewer different frequencies than the square root of twice their sum.
+    for value, number in sorted(rows.groupBy(frequency).count().collect(), reverse=True):
+        most -= number
+        if most < 0:
+            return frequency > value
+    return F.lit(True)
 
-def _count_grams(contexts: np.ndarray, grams: np.ndarray, weights: tuple) -> dict:
-    at, counts = _tally(chain(contexts, grams), weights)
-    return {"context": contexts[at].view(np.int64), "gram": grams[at].view(np.int64)} | counts
 
-
-def _count_pairs(chunk: pa.RecordBatch, words: Words) -> dict:
-    return _count_grams(_predecessors(words), words.hashes, _class_flags(chunk, words))
-
-
-def _count_words(chunk: pa.RecordBatch, words: Words) -> dict:
-    at, counts = _tally(words.hashes, _class_flags(chunk, words))
-    spans = zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)
-    spellings = [words.joined[start:end].lower() for start, end in spans]
-    return {"text": pa.array(spellings, pa.string())} | counts
-
-
-def _count_spellings(vocabulary: pa.RecordBatch, words: Words) -> dict:
-    """Character n-grams, counted once for each class that uses a word."""
-    offsets, openings, _ = words.spelled(np.arange(len(words.hashes)))
-    owners = np.repeat(words.owners, words.ends - words.starts + 1)
-    by_class = tuple((vocabulary[name].to_numpy() > 0)[owners] for name in CLASSES)
-    shared = (np.ones(len(owners)),) * len(CLASSES)
-    parts = []
-    for order in SHARED_ORDERS + CLASS_ORDERS:
-        weights = shared if order in SHARED_ORDERS else by_class
-        counts = _count_grams(*_ngrams(words, offsets, openings, order), weights)
-        parts.append({"size": np.full(len(counts["gram"]), order, dtype=np.int32)} | counts)
-    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
-
-
-def _estimate(counts: DataFrame, max_ngrams: int) -> _Level:
-    """Discount the most frequent n-grams of a level against the full totals of their contexts."""
-    frequency = F.col("ordinary") + F.col("toxic")
-    least, room = 1, max_ngrams
-    # There are fewer different frequencies than the square root of twice the number of words.
-    for value, number in sorted(counts.groupBy(frequency).count().collect(), reverse=True):
-        room -= number
-        if room < 0:
-            least = value + 1
-            break
-    by_context = counts.groupBy("context").agg(
-        *(F.sum(name).alias(name) for name in CLASSES), F.max(frequency).alias("highest")
-    )
-    totals = by_context.where(F.col("highest") >= least).toArrow()
-    kept = counts.where(frequency >= least).toArrow()
-
-    def keys(table: pa.Table, name: str) -> np.ndarray:
-        return table[name].to_numpy().view(np.uint64)
-
-    contexts = pd.Index(keys(totals, "context"))
-    of_gram = contexts.get_indexer(keys(kept, "context"))
-    discounted = np.zeros((len(kept) + 1, len(CLASSES)), dtype=np.float32)
-    backoff = np.ones((len(totals) + 1, len(CLASSES)), dtype=np.float32)
-    for column, name in enumerate(CLASSES):
-        mass = np.maximum(kept[name].to_numpy() - DISCOUNT, 0)
-        total = np.maximum(totals[name].to_numpy(), 1)
-        discounted[:-1, column] = mass / total[of_gram]
-        backoff[:-1, column] = 1 - np.bincount(of_gram, mass, len(totals)) / total
-    grams = pd.Index(chain(keys(kept, "context"), keys(kept, "gram")))
-    return _Level(grams, discounted, contexts, backoff)
+def _frequent_words(labelled: DataFrame, most: int) -> pa.Array:
+    def tally(_: pa.RecordBatch, words: Words) -> dict:
+        distinct, numbers = factorise(words.hashes)
+        return {"word": words.strings(distinct), "uses": np.bincount(numbers)}
+
+    tallies = map_words(labelled, letters_and_digits, tally, "word string, uses long", 2 * CHUNK_BYTES)
+    with temporary_copy(tallies.groupBy("word").agg(F.sum("uses").alias("uses"))) as totals:
+        frequent = totals.where(_is_frequent(totals, F.col("uses"), most)).toArrow()
+    return frequent.sort_by([("uses", "descending"), ("word", "ascending")])["word"].combine_chunks()
+
+
+def _continuation_counts(labelled: DataFrame, vocabulary: pd.Index, phrase_words: int) -> DataFrame:
+    """For each word and pair of common words, after how many different words each class has it."""
+
+    def list_uses(chunk: pa.RecordBatch, words: Words) -> dict:
+        ids = vocabulary.get_indexer(words.hashes) + 1
+        before, toxic = _before(words, ids), chunk["toxic"].to_numpy()[words.owners]
+        # One number holds the entry, the word before it and the class, to keep the shuffle small.
+        alone = (ids << _ID_BITS | before) << 1 | toxic
+        paired = ((before << _ID_BITS | ids) << _ID_BITS | _before(words, before)) << 1 | toxic
+        common = (np.minimum(ids, before) > 0) & (np.maximum(ids, before) <= phrase_words)
+        return {"use": np.sort(pd.unique(np.concatenate([alone, paired[common]])))}
+
+    uses = map_words(labelled, letters_and_digits, list_uses, "use long", 2 * CHUNK_BYTES)
+    by_entry = uses.distinct().groupBy(F.shiftright("use", _ID_BITS + 1).alias("entry"))
+    counts = (F.count_if(F.col("use") % 2 == flag).alias(name) for flag, name in enumerate(CLASSES))
+    return by_entry.agg(*counts).withColumn("context", F.shiftright("entry", _ID_BITS))
+
+
+def _pruned(counts: DataFrame, most: int) -> pa.Table:
+    """The most frequent entries, and the sum of the others of each context under a null entry."""
+    entry = F.when(_is_frequent(counts, F.col("ordinary") + F.col("toxic"), most), F.col("entry"))
+    sums = (F.sum(name).alias(name) for name in CLASSES)
+    return counts.groupBy("context", entry.alias("entry")).agg(*sums).toArrow()
+
+
+def _spelling_levels(vocabulary: list[Words], word_counts: pa.Table) -> dict[int, Level]:
+    """Character n-gram models of the known words, whose counts are given in the same order."""
+    weights = {name: word_counts[name].to_numpy().clip(max=_SPELLING_WEIGHT) for name in CLASSES}
+    schema = pa.schema({"context": "uint64", "entry": "uint64"} | dict.fromkeys(CLASSES, "int64"))
+
+    def summed(counts: pa.Table) -> pa.Table:
+        groups = counts.group_by(["context", "entry"], use_threads=False)
+        return groups.aggregate([(name, "sum") for name in CLASSES]).rename_columns(schema.names)
+
+    def level(order: int, discount: float) -> Level:
+        parts, first = [schema.empty_table()], 0
+        for words in vocabulary:
+            offsets, openings, _ = words.spelled(words.owners)
+            owners = first + np.repeat(words.owners, words.ends - words.starts + 1)
+            columns = [*_ngrams(words, offsets, openings, order), *(weights[c][owners] for c in CLASSES)]
+            parts.append(summed(pa.table(columns, schema)))
+            first += len(words.owners)
+        return Level.estimate(summed(pa.concat_tables(parts)), discount)
+
+    return {order: level(order, discount) for order, discount in SPELLING_DISCOUNTS.items()}

@@ -88,9 +88,9 @@ def decoded(texts: pa.Array) -> list[str]:
 
 @dataclass
 class Words:
-    """The words of some texts. Offsets count code points of ``joined``, which holds them all."""
+    """The words of some texts. Offsets point into ``symbols``, which has one per code point."""
 
-    joined: str
+    symbols: np.ndarray
     text_starts: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
@@ -108,6 +108,12 @@ class Words:
         """Hashes of the symbols between pairs of offsets, the same wherever they stand."""
         return scramble((self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts])
 
+    def strings(self, words: np.ndarray) -> pa.Array:
+        """Some words as lower-case text, for alphabets whose symbols are code points."""
+        text = self.symbols.tobytes().decode("utf-32-le")
+        spans = zip(self.starts[words].tolist(), self.ends[words].tolist(), strict=True)
+        return pa.array([text[start:end] for start, end in spans], pa.string())
+
     def spelled(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Lay out the characters of some words, each word followed by a separator.
 
@@ -143,7 +149,7 @@ class Splitter:
         np.multiply(symbols + 1, self._powers[:size], out=sums[1:])
         np.cumsum(sums, out=sums)
         text_starts = np.cumsum([1, *(len(string) + 1 for string in strings)])
-        return Words(joined, text_starts, edges[0::2], edges[1::2], sums, self._inverse_powers)
+        return Words(symbols, text_starts, edges[0::2], edges[1::2], sums, self._inverse_powers)
 
     def chunks(self, texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, Words]]:
         """Consecutive slices of whole texts, about ``size`` bytes each, with their words."""
