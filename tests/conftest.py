@@ -24,16 +24,25 @@ def spark():
     return session
 
 
+class _Folders(dict):
+    def __missing__(self, name: str):
+        pytest.skip(f"TEST_DATA_DIR has no {name} tables")
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
-    """Folders of input tables by name: two given sizes, hand-made odd rows, and no rows."""
+    """Folders of input tables by name: three given ones, hand-made odd rows, and no rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
     given = Path(os.environ["TEST_DATA_DIR"])
-    return {
+    folders = _Folders({"odd": str(given / "odd")} if (given / "odd").is_dir() else {})
+    folders |= {
         "small": str(given / "sf0.001"),
         "medium": str(given / "sf0.01"),
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
+    return folders
 
 
 @pytest.fixture
