@@ -18,17 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seriesmart.sizing import shuffle_partitions
 from seriesmart.sources.files import checkpointed
 
 # The last two make the key unique: no two records lie in the same place.
-SORT_KEY = ("url_key", "captured_at", "id_key", "archive", "offset")
+SORT_KEY = ("url_key", "captured_at", "page_id", "archive", "offset")
 
 _SAMPLES_PER_RANGE = 32
 
 
 def url_key(url: Column) -> Column:
-    """A key that sorts a site together: ``https://www.Example.org/a/?y&x`` is ``org,example)/a?x&y``.
+    """A key that sorts a site together: ``http://Example.org/a/?y&x`` is ``org,example)/a?x&y``.
 
     Letter case, scheme, user, ``www``, the ports 80 and 443, a final slash, the order of parameters
     and the fragment don't count. Anything that isn't such a URL is only lower-cased; null is empty.
@@ -78,15 +77,18 @@ def build_capture_index(
 
     Adds ``url_key``, the ``position`` in the whole index from 0, and ``capture_number``, the place
     in the history of the URL key from 1. Equal times are ordered by ``page_id`` and then by place
-    in the archives; null URLs, times and ids come first. A task holds ``run_rows`` captures to sort,
-    or about ``range_rows`` at most to merge.
+    in the archives; null URLs, times and ids come first. A task holds ``run_rows`` captures to
+    sort, or about ``range_rows`` at most to merge.
     """
-    captures = captures.drop("position", "capture_number").withColumns({
-        "url_key": url_key(F.col("url")),
-        "captured_at": F.coalesce("captured_at", F.lit("")),
-        "id_key": F.coalesce("page_id", F.lit(-(2**63))),
-    })
-    captures = checkpointed(captures)
+    keyed = captures.drop("url_key", "position", "capture_number").select(
+        F.struct("*").alias("capture"),
+        url_key(F.col("url")).alias("url_key"),
+        F.coalesce("captured_at", F.lit("")).alias("captured_at"),
+        F.coalesce("page_id", F.lit(-(2**63))).alias("page_id"),
+        "archive",
+        "offset",
+    )
+    captures = checkpointed(keyed)
     splitters = _splitters(captures, range_rows)
     pieces = captures.mapInArrow(
         lambda batches: _cut_runs(batches, run_rows, splitters),
@@ -95,10 +97,11 @@ def build_capture_index(
     pieces = checkpointed(pieces)
     openings = _openings(pieces, splitters)
 
-    schema = StructType(captures.drop("id_key").schema.fields[:])
+    schema = StructType([captures.schema["capture"], captures.schema["url_key"]]).toNullable()
     schema.add("position", "long").add("capture_number", "long")
     ranges = pieces.repartition(2 * len(splitters) + 1, "range").groupBy("range")
-    return ranges.applyInArrow(lambda key, own: _merge(own, *openings[key[0].as_py()]), schema)
+    merged = ranges.applyInArrow(lambda key, own: _merge(own, *openings[key[0].as_py()]), schema)
+    return merged.select("capture.*", "url_key", "position", "capture_number")
 
 
 def _splitters(captures: DataFrame, range_rows: int) -> list[tuple]:
@@ -133,7 +136,7 @@ def _runs(batches: Iterator[pa.RecordBatch], run_rows: int) -> Iterator[pa.Table
 def _cut_runs(
     batches: Iterator[pa.RecordBatch], run_rows: int, splitters: list[tuple]
 ) -> Iterator[pa.RecordBatch]:
-    """Each piece is packed into one row. ``continuing`` counts captures of the next splitter's URL."""
+    """Pack each piece into a row. ``continuing`` counts captures of the next splitter's URL."""
     for run in _runs(batches, run_rows):
         keys, pieces = _keys(run), []
         cuts = [0, *(bisect_left(keys, splitter) for splitter in splitters), len(keys)]
@@ -177,5 +180,5 @@ def _merge(pieces: pa.Table, position: int, open_key: str | None, earlier: int)
     numbers = rows - np.maximum.accumulate(rows * is_first) + 1
     if earlier:
         numbers += earlier * pc.equal(keys, open_key).to_numpy()
-    ordered = merged.drop_columns("id_key").append_column("position", [position + rows])
+    ordered = merged.select(["capture", "url_key"]).append_column("position", [position + rows])
     return ordered.append_column("capture_number", [numbers])
