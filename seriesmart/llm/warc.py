@@ -60,7 +60,8 @@ class Record:
     def to_bytes(self) -> bytes:
         """The record as it stands in an archive, before compression."""
         block = _head("HTTP/1.1 200 OK", self.http_headers) + self.payload
-        return _head("WARC/1.1", self.headers | {"Content-Length": len(block)}) + block + b"\r\n\r\n"
+        head = _head("WARC/1.1", self.headers | {"Content-Length": len(block)})
+        return head + block + b"\r\n\r\n"
 
     @classmethod
     def parse(cls, data: bytes) -> "Record":
@@ -90,7 +91,8 @@ def write_archives(
     are responses too, and a null id is the smallest. Null html is an empty payload, a null URL is
     ``about:blank``, and a null time is the start of 1970.
     """
-    in_utc = F.to_utc_timestamp(F.coalesce(captured_at, F.timestamp_seconds(F.lit(0))), F.current_timezone())
+    moment = F.coalesce(captured_at, F.timestamp_seconds(F.lit(0)))
+    in_utc = F.timestamp_add("SECOND", F.unix_seconds(moment), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(
         F.col("page_id").cast("long"),
@@ -100,7 +102,8 @@ def write_archives(
         payload.alias("payload"),
     )
     eligible = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
-    latest = eligible.agg(F.max(F.struct("page_id", "url", "date")).alias("original"), F.count("*").alias("n"))
+    original = F.max(F.struct("page_id", "url", "date")).alias("original")
+    latest = eligible.agg(original, F.count("*").alias("n"))
     originals = checkpointed(latest.where(F.col("n") > 1).drop("n"))
     location = full_path(pages.sparkSession, folder)
 
@@ -165,7 +168,8 @@ def fetch_record(folder: str, archive: str, offset: int, length: int) -> Record:
 
 
 def _head(first_line: str, headers: dict) -> bytes:
-    lines = [first_line, *(f"{name}: {value}" for name, value in headers.items() if value is not None)]
+    fields = (f"{name}: {value}" for name, value in headers.items() if value is not None)
+    lines = [first_line, *fields]
     return "\r\n".join([*lines, "", ""]).encode()
 
 
@@ -194,7 +198,10 @@ def _record_of(page: dict) -> Record:
         "Page-ID": page["page_id"],
         "Content-Type": "application/http; msgtype=response",
     }
-    http_headers = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(page["payload"])}
+    http_headers = {
+        "Content-Type": "text/html; charset=utf-8",
+        "Content-Length": len(page["payload"]),
+    }
     if original is None or original["page_id"] == page["page_id"]:
         return Record(headers, http_headers, page["payload"])
     headers |= {
