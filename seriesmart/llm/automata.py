@@ -53,7 +53,8 @@ def learn_automaton(strings: Iterable[str], significance: float = 0.01) -> Autom
         if state not in settled
     ]:
         parent, symbol, state = max(frontier, key=lambda edge: edge[2].visits)
-        twin = next((old for old in (parent, *settled) if _compatible(old, state, confidence)), None)
+        compatible = (old for old in (parent, *settled) if _compatible(old, state, confidence))
+        twin = next(compatible, None)
         if twin is None:
             settled[state] = len(settled)
         else:
@@ -91,7 +92,9 @@ def _compatible(old: _State, new: _State, confidence: float) -> bool:
         for symbol in old.counts.keys() | new.counts.keys():
             if abs(old.counts[symbol] / old.visits - new.counts[symbol] / new.visits) > allowed:
                 return False
-        pairs += [(old.after[symbol], new.after[symbol]) for symbol in new.after if symbol in old.after]
+        pairs += [
+            (old.after[symbol], new.after[symbol]) for symbol in new.after if symbol in old.after
+        ]
     return True
 
 

@@ -125,7 +125,8 @@ def find_overlaps(
         return {name: chunk[name].take(owners) for name in ("doc_id", "text_hash")} | seeds
 
     schema = "doc_id long, text_hash long, seed long, start long, end long, context binary"
-    hits = checkpointed(map_words(identified(docs), letters_and_digits, probe, schema, _CHUNK_BYTES))
+    probed = map_words(identified(docs), letters_and_digits, probe, schema, _CHUNK_BYTES)
+    hits = checkpointed(probed)
     paired = spread_join(hits, item_seeds, "seed", F.xxhash64("doc_id", "text_hash", "start"))
     agreement = method.agreement(F.col("context"), F.col("item_context"))
     confirmed = paired.where(agreement >= F.col("needed"))

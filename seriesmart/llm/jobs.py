@@ -76,7 +76,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_source_mix(docs: DataFrame) -> Mix:
     """A mix as large as the corpus, with ``SOURCE_WEIGHTS`` dealt out to the sources in order."""
-    return fit_mix(docs, {"source": dict(zip(column_values(docs, "source"), cycle(SOURCE_WEIGHTS)))})
+    weights = dict(zip(column_values(docs, "source"), cycle(SOURCE_WEIGHTS)))
+    return fit_mix(docs, {"source": weights})
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """For every twentieth id, the ``k`` other embeddings with the highest quantised inner product."""
+    """For every twentieth id, the ``k`` embeddings with the highest quantised inner product."""
     vector = quantise(F.col("embedding"), 64).alias("vector")
     forest = build_forest(read_corpus_table(spark, data_dir, "embeddings").select("vec_id", vector))
     return forest.search(forest.vectors.where(F.col("vec_id") % 20 == 0), k)
@@ -150,11 +151,28 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with pseudonyms for its personal data, and how many values were replaced."""
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, PUBLIC_TRIAL_KEY)
     if key == PUBLIC_TRIAL_KEY:
-        warnings.warn(f"anyone can undo these pseudonyms; set {PSEUDONYM_KEY_SETTING}", stacklevel=2)
+        warnings.warn(f"anyone can undo this result; set {PSEUDONYM_KEY_SETTING}", stacklevel=2)
     replaced = pseudonymise(read_corpus_table(spark, data_dir).select("doc_id", "text"), key)
     return replaced.withColumn("n_replaced", sum(F.col(f"n_{name}") for name in FORMATS))
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        near_duplicates,
+        document_languages,
+        shard_assignment,
+        benchmark_contamination,
+        source_mix,
+        toxicity_scores,
+        nearest_embeddings,
+        secret_findings,
+        page_archive,
+        pseudonymised_documents,
+    )
+}
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Folds follow the checksum of the id, so they stay as the corpus grows. Null is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -86,7 +86,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
     Each further language must add ``penalty`` times the logarithm of the text's length to the
     log-likelihood. ``lang_pred`` is the largest of the chosen ones, and ties go to the first name.
     ``score`` is its share, times its probability against the languages that weren't chosen. A text
-    that is null or has no letter, or any text under a model of no language, is ``und`` with score 0.
+    that is null or has no letter, or any text under a model of no language, is ``und`` with score
+    0.
     """
 
     def identify(words: Words) -> pa.Array:
@@ -106,7 +107,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
 
 
 def _ngram_buckets(words: Words, chosen: np.ndarray, buckets: int) -> tuple[list, np.ndarray]:
-    """By order, the n-grams that end at each character of some words; and where each word begins."""
+    """By order, the n-grams that end at each character of some words; and where each begins."""
     offsets, openings, firsts = words.spelled(chosen)
     ends = offsets + 1
     hashes = (words.hash_between(np.maximum(ends - order, openings), ends) for order in ORDERS)
@@ -188,6 +189,7 @@ def _describe(shares: np.ndarray, scores: np.ndarray, languages: tuple[str, ...]
     numbers = numbers[np.lexsort((-shares[texts, numbers], texts))]
     bounds = np.searchsorted(texts, np.arange(len(shares) + 1))
     largest = np.append(numbers, len(languages))[np.where(np.diff(bounds), bounds[:-1], -1)]
-    parts = pa.StructArray.from_arrays([names.take(numbers), shares[texts, numbers]], ["lang", "share"])
+    fields = [names.take(numbers), shares[texts, numbers]]
+    parts = pa.StructArray.from_arrays(fields, ["lang", "share"])
     columns = [names.take(largest), scores, pa.ListArray.from_arrays(bounds, parts)]
     return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "languages"])

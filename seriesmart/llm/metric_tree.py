@@ -46,7 +46,7 @@ def quantise(embedding: Column, scale: int) -> Column:
 
 @dataclass(frozen=True)
 class MetricForest:
-    """Stored M-trees: the indexed ``vectors`` (``row``, ``vec_id``, ``vector``) and the ``pages``."""
+    """Stored M-trees: the indexed ``vectors`` (row, vec_id, vector) and the ``pages``."""
 
     vectors: DataFrame
     pages: DataFrame
@@ -66,7 +66,8 @@ class MetricForest:
         queries = checkpointed(_usable(queries, own_row.alias("row"), number))
         blocks = math.ceil(queries.count() / block_rows) or 1
 
-        asked = queries.withColumns({"block": F.col("query") % blocks, "tree": _each_of(self.trees)})
+        own_block = F.col("query") % blocks
+        asked = queries.withColumns({"block": own_block, "tree": _each_of(self.trees)})
         offered = self.pages.withColumn("block", _each_of(blocks))
         tasks = min(4 * blocks * self.trees, shuffle_partitions(queries.sparkSession))
         left, right = (
@@ -118,7 +119,8 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
 
 def bulk_load(block: pa.Table, leaf_rows: int) -> pa.Table:
     """The pages of one tree, from the top down; page 0 is the root."""
-    vectors, rows, ids = _matrix(block["vector"]), block["row"].to_numpy(), block["vec_id"].to_numpy()
+    vectors = _matrix(block["vector"])
+    rows, ids = block["row"].to_numpy(), block["vec_id"].to_numpy()
     squares = np.square(vectors).sum(axis=1)
     sphere = math.sqrt(squares.max(initial=1))
     points = np.column_stack([vectors, np.sqrt(squares.max(initial=1) - squares)]) / sphere

@@ -127,7 +127,8 @@ def fit_mix(
     }
 
     wanted = np.array([targets[column][value] for column, value in values])
-    rate = F.least(F.exp(_tilt(_solve_dual(cells, wanted, len(weights), max_copies))), F.lit(max_copies))
+    multipliers = _solve_dual(cells, wanted, len(weights), max_copies)
+    rate = F.least(F.exp(_tilt(multipliers)), F.lit(max_copies))
     plan = _round_rates(checkpointed(cells.withColumn("rate", rate)), measured)
     return Mix(sizes, targets, measured, checkpointed(plan), seed)
 
@@ -195,7 +196,8 @@ def _dual_terms(
     places = product(range(columns), repeat=2)
     pairs = F.stack(F.lit(columns**2), *(F.col("cell")[place] for two in places for place in two))
     tilted = cells.withColumn("tilt", _tilt(multipliers)).where(tilt > -math.inf)
-    sums = tilted.select("tilt", "words", pairs.alias("row", "column")).groupBy("row", "column").agg(
+    entries = tilted.select("tilt", "words", pairs.alias("row", "column"))
+    sums = entries.groupBy("row", "column").agg(
         F.sum(taken * (1 + F.greatest(tilt - ceiling, F.lit(0.0)))).alias("potential"),
         F.sum(taken).alias("taken"),
         F.sum(taken * F.when(tilt > ceiling, _CAPPED_CURVATURE).otherwise(1)).alias("curvature"),

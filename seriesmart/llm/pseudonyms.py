@@ -152,7 +152,10 @@ def _first_of_class(character: Column) -> Column:
 
 
 def _email(value: Column, symbols: Column) -> Column:
-    characters = F.zip_with(_mailbox(value), symbols, lambda old, new: F.char(_first_of_class(old) + new))
+    def character(old: Column, symbol: Column) -> Column:
+        return F.char(_first_of_class(old) + symbol)
+
+    characters = F.zip_with(_mailbox(value), symbols, character)
     return _interleave(F.split(value, "[A-Za-z0-9](?=.*@)"), characters)
 
 
@@ -162,7 +165,7 @@ FORMATS = {
         r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9][A-Za-z0-9.-]{0,250}\.[A-Za-z]{2,24}",
         lambda value: ~F.substring_index(value, "@", -1).contains(".."),
         lambda value: F.transform(_mailbox(value), lambda own: F.ascii(own) - _first_of_class(own)),
-        lambda value: F.transform(_mailbox(value), lambda own: F.when(own >= "A", 26).otherwise(10)),
+        lambda value: F.transform(_mailbox(value), lambda c: F.when(c >= "A", 26).otherwise(10)),
         _email,
     ),
     "card": Format(
@@ -210,7 +213,9 @@ _ANY_VALUE = (
 )
 
 
-def feistel(symbols: Column, radices: Column, tweak: Column, key: str, inverse: bool = False) -> Column:
+def feistel(
+    symbols: Column, radices: Column, tweak: Column, key: str, inverse: bool = False
+) -> Column:
     """Permute an array of symbols, each below its radix, or undo that.
 
     The halves are the even and the odd places. In turn, each has added to it a keyed hash of the
@@ -274,7 +279,8 @@ def _permute_values(docs: DataFrame, key: str, inverse: bool) -> DataFrame:
         return it.withField("symbols", feistel(it.symbols, it.radices, it.kind, key, inverse))
 
     def decode(it: Column) -> Column:
-        return F.coalesce(_by_format(it.kind, lambda own: own.rewrite(it.value, it.symbols)), it.value)
+        pseudonym = _by_format(it.kind, lambda own: own.rewrite(it.value, it.symbols))
+        return F.coalesce(pseudonym, it.value)
 
     # Most texts have no digit and no at sign, which is much quicker to see than the full pattern.
     text, found = F.col("row.text"), F.col("found")
@@ -287,5 +293,6 @@ def _permute_values(docs: DataFrame, key: str, inverse: bool) -> DataFrame:
     columns = {name: F.col("row")[name] for name in docs.columns}
     columns["text"] = rewritten.otherwise(text)
     for name in FORMATS:
-        columns[f"n_{name}"] = (F.size(found) - F.size(F.array_remove(found.kind, name))).cast("long")
+        others = F.array_remove(found.kind, name)
+        columns[f"n_{name}"] = (F.size(found) - F.size(others)).cast("long")
     return scanned.select(*(column.alias(name) for name, column in columns.items()))

@@ -58,7 +58,8 @@ class SecretFormats:
         """
         symbols = sum(len(own) for own in _CHARACTER_CLASSES if not set(own).isdisjoint(token))
         arbitrary = -len(token) * math.log(symbols or 1) - math.log(math.e * (len(token) + 1))
-        best = max((kind.log_likelihood(token) for kind in self.formats.values()), default=-math.inf)
+        fits = (automaton.log_likelihood(token) for automaton in self.formats.values())
+        best = max(fits, default=-math.inf)
         return best - max(arbitrary, self.ordinary.log_likelihood(token))
 
 
@@ -99,7 +100,8 @@ def scan_secrets(
     ends, and aren't in the result.
     """
     extract = F.arrow_udf(_extract, f"matches {_SPANS}, candidates {_SPANS}")
-    found = checkpointed(docs.select("doc_id", extract("text").alias("it")).select("doc_id", "it.*"))
+    extracted = docs.select("doc_id", extract("text").alias("found"))
+    found = checkpointed(extracted.select("doc_id", "found.*"))
 
     examples = found.select(F.inline(F.concat("matches", "candidates")))
     examples = examples.select(F.nullif("kind", F.lit(LEARNED)).alias("kind"), "value")
@@ -119,7 +121,7 @@ def scan_secrets(
 
 
 def _in_order(spans: Column) -> Column:
-    numbered = F.transform(spans, lambda span, place: F.struct(span.start, place, span.alias("span")))
+    numbered = F.transform(spans, lambda span, at: F.struct(span.start, at, span.alias("span")))
     return F.transform(F.sort_array(numbered), lambda entry: entry.span.dropFields("value"))
 
 

@@ -2,12 +2,12 @@
 
 Each class, toxic and ordinary, predicts a word from the word before it, backs off to the word
 alone, and from there to its spelling. Counts are continuation counts (after how many different
-words an expression was seen), so a thousand copies of a text teach no more than one. On every level,
-what the discount takes from the two classes forms backoff counts that they share. An expression
-too rare to belong to a class is thus about equally likely in both, and an unseen insult is judged
-by the words that begin like it.
+words an expression was seen), so a thousand copies of a text teach no more than one. On every
+level, what the discount takes from the two classes forms backoff counts that they share. An
+expression too rare to belong to a class is thus about equally likely in both, and an unseen insult
+is judged by the words that begin like it.
 
-Spark counts all labelled documents. Only the model is bounded, by its most frequent words and pairs.
+Spark counts all labelled documents. Only the model is bounded, to the commonest words and pairs.
 """
 
 import math
@@ -44,7 +44,7 @@ _SPELLING_WEIGHT = 8
 _TRUSTED_RATIOS, _DOUBTED_WEIGHT = (2.5, 5.5), 0.005
 # Short texts are measured as if they had this many more words that favour neither class.
 _NEUTRAL_WORDS = 50
-# The mean ratio that scores one half, about one clear insult in 350 words; and the logistic's scale.
+# The mean ratio that scores one half (one clear insult in about 350 words), and the curve's scale.
 _EVEN_RATIO, _RATIO_SCALE = 0.0085, 0.0025
 
 _UNSEEN_CHARACTER, _LEAST_PROBABILITY = 1e-3, 1e-150
@@ -83,7 +83,8 @@ class Level:
         class_mass = np.maximum(seen - discount, 0) * kept[:, None]
         by_class, freed = shares(class_mass, seen)
         pooled = (seen - class_mass).sum(axis=1, keepdims=True)
-        shared, freed_again = shares(np.maximum(pooled - SHARED_DISCOUNT, 0) * kept[:, None], pooled)
+        shared_mass = np.maximum(pooled - SHARED_DISCOUNT, 0) * kept[:, None]
+        shared, freed_again = shares(shared_mass, pooled)
         return cls(
             pd.Index(counts["entry"].drop_null().to_numpy()),
             np.vstack([(by_class + freed[numbers] * shared)[kept], [0, 0]], dtype=np.float32),
@@ -107,7 +108,7 @@ class ToxicityModel:
     pairs: Level
 
     def log_likelihoods(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """For each different pair of words in a text: the text, and by class log P(second | first)."""
+        """For each different word pair of a text: the text, and by class log P(second | first)."""
         distinct, numbers = factorise(words.hashes)
         offsets, openings, firsts = words.spelled(distinct)
         by_character = np.float64(_UNSEEN_CHARACTER)
@@ -117,13 +118,15 @@ class ToxicityModel:
         ids = self.vocabulary.get_indexer(words.hashes[distinct]) + 1
         alone = self.words.smooth(np.zeros_like(ids), ids, spelled)
 
-        at, _ = factorise(chain(words.owners.view(np.uint64), _before(words, words.hashes), words.hashes))
+        pairs = chain(words.owners.view(np.uint64), _before(words, words.hashes), words.hashes)
+        at, _ = factorise(pairs)
         first, second = _before(words, ids[numbers])[at], numbers[at]
-        in_context = self.pairs.smooth(first, first << _ID_BITS | ids[second], alone.take(second, axis=0))
+        entries = first << _ID_BITS | ids[second]
+        in_context = self.pairs.smooth(first, entries, alone.take(second, axis=0))
         return words.owners[at], np.log(in_context)
 
     def mean_log_ratios(self, words: Words) -> np.ndarray:
-        """Per text, the toxic less the ordinary log-likelihood, made robust and normalised by length."""
+        """Per text, the toxic less the ordinary log-likelihood, shrunk and divided by length."""
         owners, by_class = self.log_likelihoods(words)
         ratios = by_class[:, 1] - by_class[:, 0]
         evidence = ratios.clip(*_TRUSTED_RATIOS) - _TRUSTED_RATIOS[0] + _DOUBTED_WEIGHT * ratios
@@ -216,10 +219,12 @@ def _frequent_words(labelled: DataFrame, most: int) -> pa.Array:
         distinct, numbers = factorise(words.hashes)
         return {"word": words.strings(distinct), "uses": np.bincount(numbers)}
 
-    tallies = map_words(labelled, letters_and_digits, tally, "word string, uses long", 2 * CHUNK_BYTES)
+    schema = "word string, uses long"
+    tallies = map_words(labelled, letters_and_digits, tally, schema, 2 * CHUNK_BYTES)
     with temporary_copy(tallies.groupBy("word").agg(F.sum("uses").alias("uses"))) as totals:
         frequent = totals.where(_is_frequent(totals, F.col("uses"), most)).toArrow()
-    return frequent.sort_by([("uses", "descending"), ("word", "ascending")])["word"].combine_chunks()
+    ranked = frequent.sort_by([("uses", "descending"), ("word", "ascending")])
+    return ranked["word"].combine_chunks()
 
 
 def _continuation_counts(labelled: DataFrame, vocabulary: pd.Index, phrase_words: int) -> DataFrame:
@@ -261,7 +266,8 @@ def _spelling_levels(vocabulary: list[Words], word_counts: pa.Table) -> dict[int
         for words in vocabulary:
             offsets, openings, _ = words.spelled(words.owners)
             owners = first + np.repeat(words.owners, words.ends - words.starts + 1)
-            columns = [*_ngrams(words, offsets, openings, order), *(weights[c][owners] for c in CLASSES)]
+            by_class = (weights[name][owners] for name in CLASSES)
+            columns = [*_ngrams(words, offsets, openings, order), *by_class]
             parts.append(summed(pa.table(columns, schema)))
             first += len(words.owners)
         return Level.estimate(summed(pa.concat_tables(parts)), discount)
