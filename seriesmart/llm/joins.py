@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriesmart.sources.files import checkpointed
+
 # A table of short, fixed-width rows is broadcast up to this many of them: some tens of megabytes.
 BROADCAST_ROWS_SETTING = "spark.seriesmart.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 400_000
@@ -45,6 +47,12 @@ def spread_join(
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def with_totals(rows: DataFrame, key: str, spread_by: Column, **aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group, without bringing any group together in one task."""
+    totals = rows.groupBy(key).agg(*(column.alias(name) for name, column in aggregates.items()))
+    return spread_join(rows, checkpointed(totals), key, spread_by)
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     limit = table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
     return table.count() <= int(limit)

@@ -8,8 +8,8 @@ and every link is confirmed on the full sets. Candidate pairs are never listed:
 2. All buckets with the same least node form a *pool*. A pool is dealt into *tiles* of bounded
    size, and a task compares the sets of a tile and returns only a spanning forest.
 3. Pools of several tiles then get a second look for links between different components. A node is
-   left out if too few of its shingles occur in other components, and tiles of a pool's main
-   component aren't compared with each other. Neither shortcut can lose a link.
+   left out if a prefix filter shows that it has none, as when it only shares boilerplate, and tiles
+   of a pool's main component aren't compared with each other. Neither shortcut can lose a link.
 """
 
 import hashlib
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmart.llm.joins import identified, match_documents
+from seriesmart.llm.joins import identified, match_documents, spread_join, with_totals
 from seriesmart.llm.words import Splitter, Words, chain, factorise, map_words, non_blanks, runs
 from seriesmart.operators.components import component_roots
 from seriesmart.operators.groups import lookup_join, with_group_totals
@@ -31,6 +31,8 @@ from seriesmart.sources.files import checkpointed
 # A node weighs its shingles plus this, which also bounds the number of short texts in a tile.
 _NODE_WEIGHT = 512
 _MATRIX_CELLS = 2**22
+# So many frequent shingles travel with the tasks. Others only make the prefix filter less sharp.
+_COMMON_SHINGLES = 2**18
 
 
 @dataclass(frozen=True)
@@ -110,8 +112,8 @@ def near_duplicate_groups(docs: DataFrame, method: MinMaxHashing = MinMaxHashing
     texts = match_documents(docs.select("doc_id", "text"), checkpointed(candidates), "inner")
     texts = checkpointed(texts.select("node", "text").dropDuplicates(["node"]))
 
-    tiles = pools.groupBy("pool").agg(_tile_count(F.lit(True), method).alias("tiles"))
-    pools = checkpointed(lookup_join(pools, tiles, ["pool"], "inner"))
+    tiles = _tile_count(F.lit(True), method)
+    pools = checkpointed(with_totals(pools, "pool", F.hash("node"), tiles=tiles))
     roots = component_roots(_confirm(_first_seats(pools), texts, method))
 
     split_pools = pools.where(F.col("tiles") > 1)
@@ -195,42 +197,62 @@ def _first_seats(pools: DataFrame) -> DataFrame:
 def _still_open(
     pools: DataFrame, roots: DataFrame, texts: DataFrame, method: MinMaxHashing
 ) -> DataFrame:
-    """The pooled nodes that share enough shingles with other components to link to one.
+    """The pooled nodes that may still link to another component, each with its ``root``.
 
     Pools whose least nodes are in one component are merged, so their members meet only once.
     """
     members = pools.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    leaders = roots.select(F.col("node").alias("pool"), F.col("root").alias("merged"))
-    merged = lookup_join(members, leaders, ["pool"], "left")
-    pool = F.coalesce("merged", "pool").alias("pool")
-    members = checkpointed(merged.select(pool, "node", "root", "n_shingles").distinct())
+    leaders = members.where(F.col("node") == F.col("pool")).selectExpr("pool", "root AS merged")
+    merged = spread_join(members, checkpointed(leaders), "pool", F.hash("node"))
+    merged = merged.selectExpr("merged AS pool", "node", "root", "n_shingles")
+    members = checkpointed(merged.distinct())
 
-    def list_shingles(chunk: pa.RecordBatch, words: Words) -> dict:
-        sets = method.shingle_sets(words)
-        owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    homes = members.groupBy("node", "root").agg(F.min("pool").alias("pool"))
+    prefixes = checkpointed(_prefixes(texts.join(homes, "node").orderBy("pool", "node"), method))
+    crosses = F.min("root") < F.max("root")
+    crossing = with_totals(prefixes, "shingle", F.hash("node"), crosses=crosses).where("crosses")
+    return checkpointed(members.join(crossing.select("node").distinct(), "node"))
+
+
+def _prefixes(texts: DataFrame, method: MinMaxHashing) -> DataFrame:
+    """Of each node's shingles, one more than a linked set may lack.
+
+    All nodes take theirs in the same order, so linked ones must share one (Chaudhuri, Ganti and
+    Kaushik, 2006). Shingles that many neighbouring rows have come last in that order.
+    """
+
+    def count_repeats(_: pa.RecordBatch, words: Words) -> dict:
+        shingles, uses = np.unique(np.concatenate(method.shingle_sets(words)), return_counts=True)
+        return {"shingle": shingles[uses > 3].view(np.int64), "uses": uses[uses > 3]}
+
+    texts = checkpointed(texts)
+    repeats = map_words(texts, non_blanks, count_repeats, "shingle long, uses long")
+    ranked = repeats.groupBy("shingle").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"))
+    listed = ranked.limit(_COMMON_SHINGLES).toArrow()["shingle"].to_numpy().view(np.uint64)
+    common = np.sort(np.append(listed, np.uint64(2**64 - 1)))
+
+    def prefix(shingles: np.ndarray) -> np.ndarray:
+        is_common = common[np.searchsorted(common, shingles)] == shingles
+        length = len(shingles) * (100 - method.percent) // 100 + 1
+        return shingles[np.argsort(is_common, kind="stable")[:length]]
+
+    def list_prefixes(chunk: pa.RecordBatch, words: Words) -> dict:
+        prefixes = list(map(prefix, method.shingle_sets(words)))
+        owners = np.repeat(np.arange(len(prefixes)), list(map(len, prefixes)))
         owner = {name: chunk[name].take(owners) for name in ("node", "root")}
-        return owner | {"shingle": np.concatenate(sets).view(np.int64)}
+        return owner | {"shingle": np.concatenate(prefixes).view(np.int64)}
 
-    rooted = texts.join(members.select("node", "root").distinct(), "node")
-    schema = "node long, root long, shingle long"
-    shingles = checkpointed(map_words(rooted, non_blanks, list_shingles, schema))
-    reach = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("crosses"))
-    crossing = lookup_join(shingles, reach.where("crosses"), ["shingle"], "left_semi")
-    counted = members.join(crossing.groupBy("node").count(), "node")
-    may_link = 100 * F.col("count") >= method.percent * F.col("n_shingles")
-    return checkpointed(counted.where(may_link).drop("count"))
+    return map_words(texts, non_blanks, list_prefixes, "node long, root long, shingle long")
 
 
 def _second_seats(members: DataFrame, method: MinMaxHashing) -> DataFrame:
     """Seat nodes so that each one outside its pool's main component meets the whole pool."""
     sizes = members.groupBy("pool", "root").count()
     mains = sizes.groupBy("pool").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
-    members = checkpointed(lookup_join(members, mains, ["pool"], "inner"))
+    members = spread_join(members, checkpointed(mains), "pool", F.hash("node"))
     outside = F.col("root") != F.col("main")
-    tile_counts = members.groupBy("pool").agg(
-        _tile_count(outside, method).alias("outer"), _tile_count(~outside, method).alias("inner")
-    )
-    tiled = lookup_join(members, tile_counts.where(F.col("outer") > 0), ["pool"], "inner")
+    tile_counts = {"outer": _tile_count(outside, method), "inner": _tile_count(~outside, method)}
+    tiled = with_totals(members, "pool", F.hash("node"), **tile_counts).where(F.col("outer") > 0)
 
     draw, outer, inner = F.xxhash64("node"), F.col("outer"), F.col("inner")
     tile = F.when(outside, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
@@ -308,7 +330,8 @@ def _least_ids(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     linked = nodes.select("node", "doc_id").join(roots, "node")
     below = linked.groupBy("root").agg(F.min("doc_id").alias("below"))
     own = nodes.select(F.col("node").alias("root"), "doc_id")
-    least = checkpointed(below.join(own, "root").select("root", F.least("below", "doc_id").alias("id")))
-    by_node = lookup_join(roots, least, ["root"], "inner").select("node", "id").union(least)
+    least_id = F.least("below", "doc_id").alias("id")
+    least = checkpointed(below.join(own, "root").select("root", least_id))
+    by_node = spread_join(roots, least, "root", F.hash("node")).select("node", "id").union(least)
     labelled = nodes.join(by_node, "node", "left")
     return labelled.select("digest", F.coalesce("id", "doc_id").alias("least_id"))
