@@ -75,6 +75,8 @@ def build_capture_index(
 ) -> DataFrame:
     """Put the rows of :func:`~seriesmart.llm.warc.read_archives` in order of URL key and time.
 
+    The partitions follow that order, and so do the files of a table written from them.
+
     Adds ``url_key``, the ``position`` in the whole index from 0, and ``capture_number``, the place
     in the history of the URL key from 1. Equal times are ordered by ``page_id`` and then by place
     in the archives; null URLs, times and ids come first. A task holds ``run_rows`` captures to
@@ -99,7 +101,7 @@ def build_capture_index(
 
     schema = StructType([captures.schema["capture"], captures.schema["url_key"]]).toNullable()
     schema.add("position", "long").add("capture_number", "long")
-    ranges = pieces.repartition(2 * len(splitters) + 1, "range").groupBy("range")
+    ranges = pieces.repartitionByRange(2 * len(splitters) + 1, "range").groupBy("range")
     merged = ranges.applyInArrow(lambda key, own: _merge(own, *openings[key[0].as_py()]), schema)
     return merged.select("capture.*", "url_key", "position", "capture_number")
 

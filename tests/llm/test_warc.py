@@ -109,7 +109,7 @@ def test_a_much_captured_url_is_numbered_across_runs_and_ranges(spark):
     for position, (url, *_, offset) in enumerate(sorted((url or "", *rest) for url, *rest in rows)):
         seen[url] += 1
         expected.append((position, offset, seen[url]))
-    assert rows_of(index, "position", "offset", "capture_number") == expected
+    assert index.select("position", "offset", "capture_number").collect() == expected
     assert index.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 600
 
 
