@@ -4,11 +4,14 @@ WITH RECURSIVE worded AS (
     translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
   ) AS words
   FROM documents
+), placed AS (
+  SELECT doc_id, len(words) AS length, unnest(words) AS word, unnest(range(len(words))) AS place
+  FROM worded
 ), shingles AS (
-  SELECT doc_id, unnest(list_distinct(
-    [array_to_string(words[i + 1:i + 5], ' ') FOR i IN range(greatest(len(words) - 4, 1))]
-  )) AS shingle
-  FROM worded WHERE len(words) > 0
+  SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+    PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+  ) AS shingle
+  FROM placed QUALIFY place < greatest(length - 4, 1)
 ), sizes AS (
   SELECT doc_id, count(shingle) AS n_shingles
   FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
