@@ -23,10 +23,9 @@ _NULL_SPELLING = uuid.uuid4().hex
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the folder with the rows. If they are ordered, so are the files by name."""
+    """Write the rows to a new folder. If they are ordered, so are the files by name."""
     rows.write.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
         path,
-        mode="overwrite",
         header=True,
         escape='"',
         lineSep="\n",
@@ -35,10 +34,15 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def in_export_order(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
-    """Sort ``size`` rows by a unique key, into no more parts than file names can keep in order."""
+def in_export_ranges(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
+    """Cut ``size`` rows into ranges of a key, no more than file names can keep in order."""
     parts = min(task_count(rows.sparkSession, size), MAX_ORDERED_PARTS)
-    return rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    return rows.repartitionByRange(parts, *order)
+
+
+def in_export_order(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
+    """Sort ``size`` rows by a unique key, so that the names of their files are in order too."""
+    return in_export_ranges(rows, order, size).sortWithinPartitions(*order)
 
 
 def read_csv(

@@ -45,17 +45,32 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`checkpointed`, but the new folder is removed after the ``with`` block."""
-    spark, path = rows.sparkSession, fresh_folder(rows.sparkSession)
-    rows.write.parquet(path)
+def temporary_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+    """A new path, by default in the shared folder. What the block leaves there is removed."""
+    path = f"{parent}/{uuid.uuid4().hex}" if parent else fresh_folder(spark)
     try:
-        yield spark.read.schema(rows.schema).parquet(path)
+        yield path
     finally:
         file_system, location = _locate(spark, path)
         file_system.delete(location, True)
 
 
+@contextmanager
+def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`checkpointed`, but the new folder is removed after the ``with`` block."""
+    with temporary_folder(rows.sparkSession) as path:
+        rows.write.parquet(path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that is still free, creating the folders above it."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)

@@ -1,13 +1,16 @@
 """The folders that the jobs write to, under one root."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmart.sources.csv_layer import in_export_order, read_csv, read_raw_csv, write_csv
-from seriesmart.sources.files import exists, fresh_folder
+from seriesmart.sources.files import exists, fresh_folder, move, temporary_folder
 from seriesmart.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -23,6 +26,11 @@ class Warehouse:
         staging/, marts/        CSV exports, one folder per table
         reports/<name>/         lists too long for a log, as CSV
         progress/<name>         what builds and streams need to resume
+        incoming/               replacements that are still being written
+        replaced/               earlier versions, by the time they were replaced
+
+    A replacement is written in full before two renames put it in place, so one that fails leaves
+    the last good version. Earlier versions are never deleted; prune them as you see fit.
 
     Without a root, a new folder under ``spark.checkpoint.dir`` is used.
     """
@@ -53,18 +61,18 @@ class Warehouse:
             F.min("period").cast("string").alias("first"),
             F.max("period").cast("string").alias("last"),
         )
-        write_csv(measured, self.raw_path)
+        self._write_csv(measured, self.raw_path)
         facts = {"path": self.raw_path, **extent.get}
         log.info("raw layer %(path)s: %(rows)d rows, %(first)s to %(last)s", facts)
         return self.read_raw().select(*raw.columns)
 
     def has_raw(self) -> bool:
         """Whether a raw layer was landed completely."""
-        return exists(self.spark, f"{self.raw_path}/_SUCCESS")
+        return exists(self.spark, f"{self._current(self.raw_path)}/_SUCCESS")
 
     def read_raw(self) -> DataFrame:
         """The raw layer, typed."""
-        return read_raw_csv(self.spark, self.raw_path)
+        return read_raw_csv(self.spark, self._current(self.raw_path))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a stored table in full, log its row count and return it."""
@@ -74,35 +82,87 @@ class Warehouse:
     def publish(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Replace a stored table and its CSV export, and return the table."""
         stored, size = self._store(name, rows)
-        write_csv(in_export_order(stored, order, size) if order else stored, self.export_path(name))
+        self.export(name, in_export_order(stored, order, size) if order else stored)
+        return stored
+
+    def publish_ordered(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like :meth:`publish` for rows that are already in order; they aren't shuffled again."""
+        rows.persist(StorageLevel.DISK_ONLY)
+        try:
+            stored = self.replace(name, rows)
+            self.export(name, rows)
+        finally:
+            rows.unpersist()
         return stored
 
+    def export(self, name: str, rows: DataFrame) -> None:
+        """Replace a table's CSV export."""
+        self._write_csv(rows, self.export_path(name))
+
     def has(self, name: str) -> bool:
         """Whether a table was stored completely."""
-        return exists(self.spark, f"{self.table_path(name)}/_SUCCESS")
+        return exists(self.spark, f"{self._current(self.table_path(name))}/_SUCCESS")
 
     def read(self, name: str) -> DataFrame:
         """A stored table, written by this session or an earlier one."""
-        return self.spark.read.parquet(self.table_path(name))
+        return self.spark.read.parquet(self._current(self.table_path(name)))
+
+    def register(self, names: Sequence[str]) -> None:
+        """Make stored tables available to ``spark.sql`` by name. Missing ones raise, by name."""
+        if missing := [name for name in names if not self.has(name)]:
+            raise FileNotFoundError(f"not stored under {self.root}: {', '.join(missing)}")
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
 
     def read_export(self, name: str) -> DataFrame:
         """A table's CSV export, as text columns."""
-        return read_csv(self.spark, self.export_path(name))
+        return read_csv(self.spark, self._current(self.export_path(name)))
 
     def report(self, name: str, rows: DataFrame) -> int:
         """Replace a report, log where it is and return its row count."""
         counted, count = with_row_counter(rows)
-        write_csv(counted, self.report_path(name))
+        self._write_csv(counted, self.report_path(name))
         log.info("report %s: %d rows", self.report_path(name), count.get["rows"])
         return count.get["rows"]
 
     def _store(self, name: str, rows: DataFrame) -> tuple[DataFrame, int]:
         counted, count = with_row_counter(rows)
-        counted.write.parquet(self.table_path(name), mode="overwrite")
+        with self._replacing(self.table_path(name)) as draft:
+            counted.write.parquet(draft)
         size = count.get["rows"]
         log.info("table %s: %d rows", name, size)
         return self.spark.read.schema(rows.schema).parquet(self.table_path(name)), size
 
+    def _write_csv(self, rows: DataFrame, path: str) -> None:
+        with self._replacing(path) as draft:
+            write_csv(rows, draft)
+
+    @contextmanager
+    def _replacing(self, path: str) -> Iterator[str]:
+        """A new folder that takes the place of ``path`` if the block succeeds."""
+        with temporary_folder(self.spark, f"{self.root}/incoming") as draft:
+            yield draft
+            if exists(self.spark, self._ready(path)):
+                self._switch(path)
+            move(self.spark, draft, self._ready(path))
+        self._switch(path)
+
+    def _switch(self, path: str) -> None:
+        if exists(self.spark, path):
+            place = path.removeprefix(self.root)
+            moment = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+            move(self.spark, path, f"{self.root}/replaced{place}/{moment}")
+        move(self.spark, self._ready(path), path)
+
+    def _ready(self, path: str) -> str:
+        """Where a complete replacement waits for the switch."""
+        return f"{self.root}/incoming/ready{path.removeprefix(self.root).replace('/', '-')}"
+
+    def _current(self, path: str) -> str:
+        """The path itself, unless a writer died between the two renames of a switch."""
+        interrupted = not exists(self.spark, path) and exists(self.spark, self._ready(path))
+        return self._ready(path) if interrupted else path
+
 
 def with_row_counter(rows: DataFrame) -> tuple[DataFrame, Observation]:
     """Count rows while they are written, instead of scanning them again."""
