@@ -88,10 +88,10 @@ def adjust_seasonally(panel: DataFrame) -> DataFrame:
 
 def latest_snapshot(panel: DataFrame, attributes: DataFrame) -> DataFrame:
     """Each series' latest month, and how far it lags the latest month of any series."""
-    newest = panel.agg(F.max("date_id")).scalar()
     measured = with_change_pct(with_baseline(panel))
     is_latest = F.lead("date_id").over(series_timeline()).isNull()
-    latest = measured.withColumn("is_latest", is_latest).where("is_latest")
+    latest = checkpointed(measured.withColumn("is_latest", is_latest).where("is_latest"))
+    newest = latest.agg(F.max("date_id")).scalar()
     return with_attributes(latest, attributes).withColumn("newest", newest).select(
         "series_id",
         "series_label",

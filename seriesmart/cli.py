@@ -13,14 +13,13 @@ from seriesmart.defaults import SPAN_MONTHS
 from seriesmart.jobs import JOBS
 from seriesmart.operators.profile import head_sample, profile_raw, series_spellings
 from seriesmart.plans.audits import ARRIVAL_ORDER
-from seriesmart.plans.build import TABLES, build_star_schema
+from seriesmart.plans.build import build_star_schema, open_star_schema
 from seriesmart.plans.inputs import read_attributes, read_events
 from seriesmart.presets import write_starter_tables
 from seriesmart.session import create_session
 from seriesmart.sources.api import fetch_payloads
 from seriesmart.sources.csv_layer import read_raw_csv
 from seriesmart.sources.tables import read_table, table_path
-from seriesmart.sources.warehouse import Warehouse
 
 
 def fetch(spark: SparkSession, data_dir: str, url_template: str, connections: int = 8) -> None:
@@ -52,9 +51,7 @@ def build(
 
 def query(spark: SparkSession, output_root: str, sql: str) -> DataFrame:
     """Run Spark SQL over the five stored tables of a mart, which it can use by name."""
-    warehouse = Warehouse(spark, output_root)
-    for name in filter(warehouse.has, TABLES):
-        warehouse.read(name).createOrReplaceTempView(name)
+    open_star_schema(spark, output_root)
     return spark.sql(sql)
 
 
@@ -67,9 +64,9 @@ COMMANDS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, commands: dict[str, Callable] | None = None) -> None:
     """Run one command or job. A job's result is previewed, or saved whole with ``--save``."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(commands or COMMANDS | JOBS).parse_args(argv))
     function, save = options.pop("function"), options.pop("save", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("seriesmart").setLevel(logging.INFO)
@@ -80,10 +77,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(functions: dict[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("seriesmart", description="Monthly trade series on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in (COMMANDS | JOBS).items():
+    for name, function in functions.items():
         text = inspect.getdoc(function).replace("``", "")
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)

@@ -4,13 +4,14 @@ Frames count rows, not months: after a gap, the previous row is the last month p
 frames at the start of a series are averaged as they are, and a frame includes its own row.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seriesmart.defaults import BASELINE_ROWS
 from seriesmart.functions.numeric import round_half_away, safe_pct
 from seriesmart.operators.groups import Groups, by_group
 from seriesmart.operators.ordering import Order
+from seriesmart.sources.csv_layer import in_export_ranges
 
 MEASURE = "value_gbp_m"
 METRICS = ("mom_change_pct", "rolling_3m_avg", "rolling_12m_avg", "deviation_from_12m_avg_pct")
@@ -62,13 +63,18 @@ def with_regime(rows: DataFrame, dim_date: DataFrame) -> DataFrame:
 def build_fact(staging: DataFrame, dim_date: DataFrame, dim_series: DataFrame) -> DataFrame:
     """One fact row per staging row, with the metrics and the attributes of both dimensions.
 
-    Events stay out: they overlap, so joining them would multiply rows.
+    The rows come in order of series and ``ROW_ORDER``: one shuffle into ranges serves the windows,
+    the series' attributes and the export. Events stay out, as they overlap and would multiply rows.
     """
-    attributes = dim_series.select("series_id", *SERIES_ATTRIBUTES)
-
-    def measure(rows: DataFrame, series: Groups) -> DataFrame:
-        return series.lookup(with_metrics(rows, series, ROW_ORDER), attributes)
-
-    keyed = measures(staging, "trade_id")
-    fact = with_regime(by_group(keyed, ["series_id"], measure), dim_date)
-    return fact.select(*keyed.columns, *METRICS, "period_label", *SERIES_ATTRIBUTES)
+    attributes = dim_series.select("series_id", F.struct(*SERIES_ATTRIBUTES).alias("attributes"))
+
+    def cut(rows: DataFrame, series: Groups) -> DataFrame:
+        return series.headed(series.blocks(rows, ROW_ORDER, BASELINE_ROWS - 1), attributes)
+
+    keyed, blocks = measures(staging, "trade_id"), Groups(["series_id", "_block"])
+    ranges = in_export_ranges(by_group(keyed, ["series_id"], cut), blocks.keys, keyed.count())
+    block = Window.partitionBy(*blocks.keys).orderBy(*ROW_ORDER)
+    of_first_row = F.first("attributes").over(block.rowsBetween(Window.unboundedPreceding, 0))
+    measured = with_metrics(ranges.withColumn("described", of_first_row), blocks, ROW_ORDER)
+    fact = with_regime(measured.where("_own"), dim_date)
+    return fact.select(*keyed.columns, *METRICS, "period_label", "described.*")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seriesmart.operators.ordering import Order, with_position
-from seriesmart.sizing import block_rows, max_group_rows, task_count
+from seriesmart.sizing import block_rows, max_group_rows, shuffle_partitions, task_count
 from seriesmart.sources.files import checkpointed
 
 # The bound on every broadcast here. A group outside the largest 10,000 holds less than one
@@ -42,6 +42,20 @@ class Groups:
         """Add window columns that look at most so many rows back and ahead."""
         return rows.withColumns(columns(self._window().orderBy(*order)))
 
+    def blocks(
+        self, rows: DataFrame, order: Order, preceding: int, following: int = 0
+    ) -> DataFrame:
+        """Add a ``_block`` within which frames are complete; rows lent to it aren't ``_own``."""
+        return rows.withColumns({"_block": F.lit(0).cast("bigint"), "_own": F.lit(True)})
+
+    def headed(self, blocks: DataFrame, table: DataFrame) -> DataFrame:
+        """Have the first row of every block carry its group's row of a table, without a join.
+
+        The table's rows are added, with nulls in the order columns so that they sort first.
+        """
+        heads = table.withColumns({"_block": F.lit(0), "_own": F.lit(False)})
+        return blocks.unionByName(heads, allowMissingColumns=True)
+
     def numbered(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
         """Add each row's position in its group, from 1."""
         position = F.row_number().over(self._window().orderBy(*order))
@@ -86,20 +100,27 @@ class SplitGroups(Groups):
         columns: FrameColumns,
         preceding: int,
         following: int = 0,
+    ) -> DataFrame:
+        lent = self.blocks(rows, order, preceding, following)
+        spread = lent.repartition(task_count(rows.sparkSession, self.size), "_block")
+        window = Window.partitionBy("_block", *self.keys).orderBy("_position")
+        return spread.withColumns(columns(window)).where("_own").drop("_block", "_own", "_position")
+
+    def blocks(
+        self, rows: DataFrame, order: Order, preceding: int, following: int = 0
     ) -> DataFrame:
         """Cut the groups into blocks, and lend rows near a cut to the block beyond it."""
-        spark = rows.sparkSession
 
         def block(offset: int) -> Column:
-            return F.expr(f"(_position + {offset}) div {block_rows(spark)}")
+            return F.expr(f"(_position + {offset}) div {block_rows(rows.sparkSession)}")
 
         placed = with_position(rows, [*self.keys, *order], "_position", self.size)
         needed_in = F.explode(F.sequence(block(-following), block(preceding)))
         lent = placed.withColumn("_block", needed_in)
-        window = Window.partitionBy("_block", *self.keys).orderBy("_position")
-        spread = lent.repartition(task_count(spark, self.size), "_block")
-        framed = spread.withColumns(columns(window))
-        return framed.where(F.col("_block") == block(0)).drop("_block", "_position")
+        return lent.withColumn("_own", F.col("_block") == block(0))
+
+    def headed(self, blocks: DataFrame, table: DataFrame) -> DataFrame:
+        return self.lookup(blocks, table).drop("_position")
 
     def numbered(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
         placed = with_position(rows, [*self.keys, *order], name, self.size)
@@ -137,17 +158,41 @@ def by_group(
 
     The keys are scanned once right away, so ``rows`` should be stored or cheap to compute.
     """
+    split = oversized_groups(rows, keys)
+    if split is None:
+        return logic(rows, Groups(keys))
+    whole = logic(rows.where(~split.is_member), Groups(keys))
+    return whole.unionByName(logic(rows.where(split.is_member), split))
+
+
+def oversized_groups(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> SplitGroups | None:
+    """The groups too large for one task, if any; a row is the work of ``weight`` plain ones."""
     # A hash collision only sends a small group along with a large one; results don't change.
     group_hash = F.xxhash64(*keys)
     counted = rows.groupBy(group_hash).count()
-    large = counted.where(F.col("count") > max_group_rows(rows.sparkSession))
+    large = counted.where(F.col("count") * weight > max_group_rows(rows.sparkSession))
     sizes = dict(large.orderBy(F.desc("count")).limit(MAX_SPLIT_GROUPS).collect())
-    if not sizes:
-        return logic(rows, Groups(keys))
-    is_oversized = group_hash.isin(*sizes)
-    whole = logic(rows.where(~is_oversized), Groups(keys))
-    split = logic(rows.where(is_oversized), SplitGroups(keys, is_oversized, sum(sizes.values())))
-    return whole.unionByName(split)
+    return SplitGroups(keys, group_hash.isin(*sizes), sum(sizes.values())) if sizes else None
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    hot: SplitGroups | None,
+    spread_by: str,
+    how: str = "inner",
+) -> DataFrame:
+    """Join while dealing the rows of the ``hot`` groups over all tasks, by another column.
+
+    Unlike :func:`lookup_join`, this reads the rows once, so they may be costly or a stream.
+    """
+    if hot is None:
+        return rows.join(table, list(keys), how)
+    salts = F.when(hot.is_member, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:

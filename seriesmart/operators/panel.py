@@ -1,8 +1,8 @@
 """The monthly panel: the current value of every series and month.
 
-The raw layer may hold any number of versions of a figure. The panel keeps one, picked by an
-aggregate that combines before the shuffle. After it, a series has no more rows than the calendar
-has months, so windows and joins by series are safe however often it was polled.
+The raw layer may hold any number of versions of a figure. The panel keeps one, and the versions of
+a much-polled series are combined before any shuffle. After that, a series has no more rows than the
+calendar has months, so windows and joins by series are safe however often it was polled.
 """
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
@@ -12,6 +12,7 @@ from seriesmart.defaults import BASELINE_ROWS, SPAN_MONTHS
 from seriesmart.functions.dates import month_start, month_step, step_date
 from seriesmart.functions.numeric import safe_pct
 from seriesmart.operators.fact import rolling_mean
+from seriesmart.operators.groups import oversized_groups
 from seriesmart.operators.staging import drop_incomplete
 
 PANEL_KEY = ("series_id", "date_id")
@@ -51,6 +52,20 @@ def monthly_panel(raw: DataFrame) -> DataFrame:
     return latest_versions(observations(raw))
 
 
+def panel_by_series(raw: DataFrame) -> DataFrame:
+    """The :func:`monthly_panel` in a single shuffle, which also serves later steps per series.
+
+    The series names are scanned right away. Only the oversized series are reduced beforehand; the
+    others have few versions, so sorting them twice would cost more than it saves.
+    """
+    versions = observations(raw)
+    if hot := oversized_groups(raw.select(F.trim("series").alias("series_id")), ["series_id"]):
+        reduced = latest_versions(versions.where(hot.is_member))
+        versions = versions.where(~hot.is_member).unionByName(reduced)
+    winners = by_series(versions).groupBy(*PANEL_KEY).agg(F.max(version()).alias("winner"))
+    return winners.select(*PANEL_KEY, "winner.value", "winner.ingested_at")
+
+
 def only_series(panel: DataFrame, chosen: DataFrame) -> DataFrame:
     """The panel rows of the names in a table's ``series`` column.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.defaults import SPAN_MONTHS
 from seriesmart.functions.dates import month_step
-from seriesmart.functions.numeric import is_finite
+from seriesmart.functions.numeric import is_finite, nan_to_null
 from seriesmart.operators.groups import Groups, by_group
 from seriesmart.operators.raw import union_all
 
@@ -18,18 +18,27 @@ from seriesmart.operators.raw import union_all
 OUTLIER_SCORE = 10.0
 
 
-def _check(rows: DataFrame, name: str, observed: Column, expected: int) -> DataFrame:
-    return rows.agg(observed.alias("observed")).select(
+def _outcome(name: str, observed: Column, expected: int) -> Column:
+    return F.struct(
         F.lit(name).alias("check_name"),
-        "observed",
+        observed.alias("observed"),
         F.lit(expected).cast("bigint").alias("expected"),
-        (F.col("observed") == expected).alias("passed"),
+        (observed == expected).alias("passed"),
     )
 
 
+def _check(rows: DataFrame, name: str, observed: Column, expected: int) -> DataFrame:
+    return rows.agg(_outcome(name, observed, expected).alias("check")).select("check.*")
+
+
+def _count_missing(rows: DataFrame, column: str) -> Column:
+    has_nan = dict(rows.dtypes)[column] in ("double", "float")
+    return F.count_if(F.isnull(nan_to_null(F.col(column)) if has_nan else column))
+
+
 def check_not_null(rows: DataFrame, column: str, name: str = "no_null_values") -> DataFrame:
-    """Count the nulls in a column; passes at none."""
-    return _check(rows, name, F.count_if(F.col(column).isNull()), 0)
+    """Count the missing values of a column, null or NaN; passes at none."""
+    return _check(rows, name, _count_missing(rows, column), 0)
 
 
 def check_group_size(
@@ -58,14 +67,17 @@ def quality_report(checks: Iterable[DataFrame]) -> DataFrame:
 
 
 def check_fact(fact: DataFrame, series_count: int, rows_per_series: int = SPAN_MONTHS) -> DataFrame:
-    """The post-build report: no null measure, complete series and the expected total."""
-    return quality_report(
-        [
-            check_not_null(fact, "value_gbp_m"),
-            check_group_size(fact, ["series_id"], rows_per_series),
-            check_row_count(fact, series_count * rows_per_series),
-        ]
+    """The post-build report in one pass: no missing measure, complete series, the right total."""
+    series = fact.groupBy("series_id").agg(
+        F.count("*").alias("rows"), _count_missing(fact, "value_gbp_m").alias("missing")
+    )
+    checks = F.array(
+        _outcome("no_null_values", F.zeroifnull(F.sum("missing")), 0),
+        _outcome("series_row_count", F.count_if(F.col("rows") != rows_per_series), 0),
+        _outcome("fact_row_count", F.zeroifnull(F.sum("rows")), series_count * rows_per_series),
     )
+    together = series.agg(checks.alias("checks"))
+    return together.select(F.inline("checks"), F.array_min("checks.passed").alias("all_passed"))
 
 
 def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from seriesmart.defaults import SPAN_MONTHS
 from seriesmart.operators.dimensions import (
@@ -12,9 +12,9 @@ from seriesmart.operators.dimensions import (
     build_dim_series,
     validate_events,
 )
-from seriesmart.operators.fact import ROW_ORDER, build_fact
+from seriesmart.operators.fact import build_fact
 from seriesmart.operators.quality import check_fact, fingerprint
-from seriesmart.operators.staging import build_staging, clean
+from seriesmart.operators.staging import build_staging, clean, keyed_values, standardise
 from seriesmart.sources.csv_layer import read_raw_csv
 from seriesmart.sources.files import checkpointed, read_note, write_note
 from seriesmart.sources.warehouse import Warehouse
@@ -23,15 +23,9 @@ log = logging.getLogger(__name__)
 
 STAGING, FACT = "stg_trade", "fact_trade_monthly"
 
-# The tables in the order in which they are built, each with the row order of its export.
-EXPORT_ORDERS = {
-    STAGING: (),
-    "dim_date": ("date_id",),
-    "dim_series": ("series_id",),
-    "dim_event": ("event_id",),
-    FACT: ("series_id", *ROW_ORDER),
-}
-TABLES = tuple(EXPORT_ORDERS)
+# The tables in the order in which they are built.
+TABLES = (STAGING, "dim_date", "dim_series", "dim_event", FACT)
+_DIMENSION_KEYS = {"dim_date": ["date_id"], "dim_series": ["series_id"], "dim_event": ["event_id"]}
 
 # A note that says whether an unfinished build got past staging, its costliest step.
 _PROGRESS = "build.json"
@@ -89,11 +83,24 @@ def build_tables(
     return stored
 
 
+def fact_from_raw(raw: DataFrame, attributes: DataFrame) -> DataFrame:
+    """The fact table of a raw layer, without storing any other table."""
+    staging = standardise(keyed_values(raw), "trade_id")
+    return build_fact(staging, build_dim_date(staging), build_dim_series(staging, attributes))
+
+
 def publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Replace one of the five tables and its export."""
+    """Replace one of the five tables and its export. Facts must be in order, as they are built."""
     if name == STAGING:
         _save_progress(warehouse, resumable=False)
-    return warehouse.publish(name, rows, EXPORT_ORDERS[name])
+    if name == FACT:
+        return warehouse.publish_ordered(name, rows)
+    return warehouse.publish(name, rows, _DIMENSION_KEYS.get(name, ()))
+
+
+def open_star_schema(spark: SparkSession, output_root: str) -> None:
+    """Make the five stored tables available to ``spark.sql`` by name, in any session."""
+    Warehouse(spark, output_root).register(TABLES)
 
 
 def accepted_events(events: DataFrame) -> DataFrame:

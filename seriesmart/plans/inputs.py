@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesmart.operators.ingest import latest_documents
-from seriesmart.operators.panel import monthly_panel
+from seriesmart.operators.panel import panel_by_series
 from seriesmart.operators.raw import union_all
 from seriesmart.operators.staging import clean
 from seriesmart.schemas import RAW_COLUMNS
@@ -31,7 +31,7 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw layer's current value per series and month."""
-    return monthly_panel(read_raw(spark, data_dir))
+    return panel_by_series(read_raw(spark, data_dir))
 
 
 def read_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

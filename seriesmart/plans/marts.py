@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmart.defaults import SPAN_MONTHS
+from seriesmart.defaults import DISRUPTION_PCT, SPAN_MONTHS, UNKNOWN
 from seriesmart.operators.dimensions import build_dim_date, build_dim_series
-from seriesmart.operators.fact import MEASURE, build_fact
+from seriesmart.operators.fact import MEASURE, measures
 from seriesmart.operators.profile import table_shapes
 from seriesmart.operators.raw import union_all
 from seriesmart.operators.scenario import project
-from seriesmart.operators.staging import build_staging, keyed_values, standardise
+from seriesmart.operators.staging import build_staging
 from seriesmart.plans.build import (
     FACT,
     STAGING,
@@ -17,6 +17,8 @@ from seriesmart.plans.build import (
     accepted_events,
     build_star_schema,
     build_tables,
+    fact_from_raw,
+    open_star_schema,
     publish,
     run_checks,
 )
@@ -33,6 +35,38 @@ from seriesmart.sources.csv_layer import with_file_position
 from seriesmart.sources.files import checkpointed
 from seriesmart.sources.warehouse import Warehouse
 
+# Facts are totalled per series, day and source first, so that a much-polled series is small before
+# it meets its dimension. Events are expanded into months, which makes their join an equi-join.
+TRADE_UNDER_EVENTS = """
+WITH daily AS (
+    SELECT series_id, date_id, source,
+        count(*) AS row_count,
+        sum(fact.value_gbp_m) AS total_value,
+        count_if(abs(deviation_from_12m_avg_pct) > :threshold) AS disrupted_count
+    FROM fact_trade_monthly AS fact JOIN stg_trade USING (trade_id)
+    GROUP BY ALL
+), covered AS (
+    SELECT event_id,
+        explode(sequence(year(start_date) * 12 + month(start_date),
+                         year(end_date) * 12 + month(end_date))) AS month_no
+    FROM dim_event
+    WHERE start_date <= end_date
+)
+SELECT event_id, year,
+    coalesce(commodity_category, :unknown) AS commodity_category,
+    coalesce(trade_direction, :unknown) AS trade_direction,
+    sum(row_count) AS row_count,
+    count(DISTINCT series_id) AS series_count,
+    count(DISTINCT source) AS source_count,
+    sum(total_value) AS total_value,
+    sum(disrupted_count) AS disrupted_count
+FROM daily
+JOIN dim_series USING (series_id)
+JOIN dim_date USING (date_id)
+JOIN covered ON month_no = year * 12 + month_num
+GROUP BY ALL
+"""
+
 
 def stg_trade(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store and export the cleaned raw rows under a gap-free surrogate key."""
@@ -61,7 +95,8 @@ def fact_trade_monthly(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """Store and export every observation with its change, rolling means and deviation."""
-    return publish(Warehouse(spark, output_root), FACT, _fact_rows(spark, data_dir))
+    fact = fact_from_raw(read_raw(spark, data_dir), read_attributes(spark, data_dir))
+    return publish(Warehouse(spark, output_root), FACT, fact)
 
 
 def quality_report(
@@ -70,11 +105,13 @@ def quality_report(
     rows_per_series: int = SPAN_MONTHS,
     series_count: int | None = None,
 ) -> DataFrame:
-    """Build the fact table and check it. By default, every described series is expected."""
+    """Run the post-build checks. By default, every described series is expected.
+
+    The fact table has one row for each staged row, so those are counted and nothing is built.
+    """
     if series_count is None:
         series_count = read_attributes(spark, data_dir).count()
-    measures = checkpointed(_fact_rows(spark, data_dir).select("series_id", MEASURE))
-    return run_checks(measures, series_count, rows_per_series)
+    return run_checks(measures(read_staged(spark, data_dir)), series_count, rows_per_series)
 
 
 def star_schema(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -96,7 +133,7 @@ def payloads_to_fact(
     """
     warehouse = Warehouse(spark, output_root)
     ingested = ingest_payloads(spark, data_dir, warehouse.root)
-    _build(warehouse, warehouse.raw_path if warehouse.has_raw() else ingested, data_dir)
+    _build(warehouse, warehouse.read_raw() if warehouse.has_raw() else ingested, data_dir)
     return warehouse.read(FACT)
 
 
@@ -142,11 +179,16 @@ def mart_csv_export(
     return with_file_position(records, "record_no").select("record_no", *records.columns)
 
 
-def _fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table of the raw layer, without storing any table."""
-    staging = standardise(keyed_values(read_raw(spark, data_dir)), "trade_id")
-    series = build_dim_series(staging, read_attributes(spark, data_dir))
-    return build_fact(staging, build_dim_date(staging), series)
+def stored_star_query(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Total the trade under each event by SQL over the stored tables, built if there are none."""
+    warehouse = Warehouse(spark, output_root)
+    if not any(map(warehouse.has, TABLES)):
+        attributes, events = read_attributes(spark, data_dir), read_events(spark, data_dir)
+        build_tables(warehouse, read_raw(spark, data_dir), attributes, events)
+    open_star_schema(spark, warehouse.root)
+    return spark.sql(TRADE_UNDER_EVENTS, {"unknown": UNKNOWN, "threshold": DISRUPTION_PCT})
 
 
 def _build(warehouse: Warehouse, raw: DataFrame | str, data_dir: str) -> bool:

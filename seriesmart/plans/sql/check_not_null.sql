@@ -1,6 +1,6 @@
 SELECT
     'no_null_values' AS check_name,
-    count(*) - count(value) AS observed,
+    count(*) FILTER (value IS NULL OR isnan(value)) AS observed,
     0::BIGINT AS expected,
     observed = expected AS passed
 FROM raw_trade

@@ -139,6 +139,29 @@ def test_a_restart_keeps_the_finished_steps_and_equals_an_unbroken_build(
         assert_same_table(warehouse.read_export(name), unbroken.read_export(name))
 
 
+def test_another_session_opens_the_tables_by_name_or_learns_which_are_missing(
+    spark, inputs, tmp_path
+):
+    warehouse, analyst = Warehouse(spark, tmp_path), spark.newSession()
+    build.build_tables(warehouse, *inputs, stop_after="dim_series")
+    with pytest.raises(FileNotFoundError, match="dim_event, fact_trade_monthly"):
+        build.open_star_schema(analyst, tmp_path)
+
+    stored, files = build.build_tables(warehouse, *inputs), part_files(tmp_path)
+    assert not marts.stored_star_query(analyst, "no such folder", tmp_path).isEmpty()
+    assert all(analyst.table(name).count() == rows.count() for name, rows in stored.items())
+    assert part_files(tmp_path) == files
+
+
+@pytest.mark.usefixtures("split_groups", "many_tasks")
+def test_the_facts_of_a_much_polled_series_are_built_by_many_tasks(spark, tmp_path):
+    raw = [raw_row("polled", number % 3, float(number % 7)) for number in range(2000)]
+    data_dir = write_tables(tmp_path, raw_trade=raw)
+    fact = marts.fact_trade_monthly(spark, data_dir)
+    assert max(size for _, size in fact.groupBy(F.input_file_name()).count().collect()) < 400
+    assert_same_table(fact, run_sql(build.FACT, data_dir))
+
+
 def test_a_build_cannot_stop_after_an_unknown_table(spark, inputs, tmp_path):
     with pytest.raises(ValueError, match="stop_after"):
         build.build_tables(Warehouse(spark, tmp_path), *inputs, stop_after="dim_day")
@@ -209,3 +232,10 @@ def test_a_repeat_that_hides_a_gap_is_found(spark):
     ]
     assert not quality.check_primary_key(staged, staged.columns).first().passed
     assert quality.check_primary_key(staged.distinct(), staged.columns).first().passed
+
+
+def test_nan_counts_as_missing_in_numbers_but_not_in_text(spark):
+    rows = spark.sql(
+        "SELECT * FROM VALUES (double('NaN'), 'NaN'), (NULL, NULL), (1, '') AS t (x, y)"
+    )
+    assert [quality.check_not_null(rows, column).first().observed for column in "xy"] == [2, 1]
