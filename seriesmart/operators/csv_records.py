@@ -11,7 +11,9 @@ from seriesmart.functions.text import (
     parse_date,
     parse_number,
 )
+from seriesmart.operators.groups import lookup_join
 from seriesmart.schemas import RAW_COLUMNS
+from seriesmart.sources.files import checkpointed
 
 ACCEPTED_STATUSES = ("ok", "no_records")
 
@@ -80,6 +82,12 @@ def file_verdicts(bound: DataFrame) -> DataFrame:
     )
 
 
+def strict_load(bound: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From stored lines, the records of the accepted files and the verdicts on the refused ones."""
+    refused = checkpointed(file_verdicts(bound).where(~F.col("status").isin(*ACCEPTED_STATUSES)))
+    return lookup_join(typed_records(bound), refused, ["file_id"], "left_anti"), refused
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and column, the first type that fits every filled field, else ``string``.
 

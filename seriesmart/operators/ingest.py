@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.defaults import API_SOURCE, SPAN_MONTHS
 from seriesmart.functions.text import parse_month, parse_number
+from seriesmart.operators.groups import oversized_groups, salted_join
 from seriesmart.operators.raw import stamp_lineage
 from seriesmart.sizing import task_count
 from seriesmart.sources.payloads import decode, flatten
@@ -26,6 +27,15 @@ def latest_documents(fetches: DataFrame, catalogue: DataFrame) -> DataFrame:
     return documents.select("code", "series", "fetch_id", "months", "month_count")
 
 
+def with_series(rows: DataFrame, catalogue: DataFrame, landed: DataFrame, how: str) -> DataFrame:
+    """Join fetches, or a stream of them, to the catalogue.
+
+    Codes that fill a large part of the ``landed`` fetches are spread over all tasks.
+    """
+    hot = oversized_groups(landed, ["code"], weight=SPAN_MONTHS)
+    return salted_join(rows, catalogue, ["code"], hot, "fetch_id", how)
+
+
 def monthly_entries(documents: DataFrame, *keys: str) -> DataFrame:
     """The flattened documents with a typed ``period`` and ``value`` beside their text."""
     return flatten(documents, *keys).withColumns(
@@ -62,7 +72,7 @@ def classify_fetches(fetches: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The status of every fetch, with its series if the code is catalogued."""
     # Decoding comes first, so that a code fetched all the time shuffles no bodies.
     statuses = decode(fetches).select("fetch_id", "code", "status", "month_count")
-    named = statuses.join(catalogue, "code", "left")
+    named = with_series(statuses, catalogue, fetches, "left")
     return named.select("fetch_id", "code", "series", "status", "month_count")
 
 

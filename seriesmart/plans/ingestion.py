@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seriesmart.operators import csv_records, ingest, raw
 from seriesmart.operators.scenario import project
@@ -36,17 +35,16 @@ def ingest_payloads(
     warehouse = Warehouse(spark, output_root)
     documents = checkpointed(read_documents(spark, data_dir, folder))
     warehouse.report("series_without_data", ingest.series_without_data(documents))
-    rows = ingest.raw_rows(documents)
-    if rows.isEmpty():
-        log.error("no series has data; the raw layer is left as it is")
-        return rows
-    return warehouse.land_raw(rows)
+    return _land_if_any(warehouse, ingest.raw_rows(documents))
 
 
 def ingest_with_fallback(
     spark: SparkSession, data_dir: str, output_root: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Ingest the responses, standing in the noise-free scenario for series left without data."""
+    """Ingest the responses, standing in the noise-free scenario for series left without data.
+
+    If there are neither data nor stand-ins, the old raw layer stays and no rows are returned.
+    """
     warehouse = Warehouse(spark, output_root)
     documents = checkpointed(read_documents(spark, data_dir, folder))
     params, shocks = read_scenario(spark, data_dir)
@@ -57,7 +55,7 @@ def ingest_with_fallback(
 
     now = raw.load_time()
     projected = project(stand_ins, shocks, seed=None, ingested_at=now)
-    return warehouse.land_raw(projected.unionByName(ingest.raw_rows(documents, now)))
+    return _land_if_any(warehouse, projected.unionByName(ingest.raw_rows(documents, now)))
 
 
 def ingest_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -109,8 +107,13 @@ def csv_to_staging(
     """Replace the staging table with the delivered files; one bad record refuses its whole file."""
     warehouse = Warehouse(spark, output_root)
     bound = checkpointed(csv_records.bind_lines(read_lines(spark, data_dir, folder)))
-    verdicts = csv_records.file_verdicts(bound)
-    refused = checkpointed(verdicts.where(~F.col("status").isin(*csv_records.ACCEPTED_STATUSES)))
+    accepted, refused = csv_records.strict_load(bound)
     warehouse.report("refused_files", refused)
-    accepted = csv_records.typed_records(bound).join(refused, "file_id", "left_anti")
     return publish(warehouse, STAGING, build_staging(accepted))
+
+
+def _land_if_any(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    if rows.isEmpty():
+        log.error("no series has data; the raw layer is left as it is")
+        return rows
+    return warehouse.land_raw(rows)

@@ -35,7 +35,8 @@ from seriesmart.sources.warehouse import Warehouse
 def catalogue_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the series of every fetch whose code is catalogued."""
     catalogue = read_table(spark, data_dir, "series_catalogue")
-    named = read_fetches(spark, data_dir).join(catalogue, "code")
+    fetches = read_fetches(spark, data_dir)
+    named = ingest.with_series(fetches, catalogue, fetches, "inner")
     return named.select("fetch_id", "code", "series")
 
 
@@ -64,12 +65,21 @@ def union_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_all_feeds(spark, data_dir)
 
 
-def strict_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cast the records of accepted CSV files as strictly as the build does; a misfit raises."""
-    lines = read_lines(spark, data_dir)
-    verdicts = csv_records.file_verdicts(csv_records.bind_lines(lines))
-    accepted = checkpointed(verdicts.where(F.col("status") == "ok").select("file_id"))
-    records = lines.where(F.col("line_no") > 0).join(accepted, "file_id", "left_semi")
+def strict_cast(
+    spark: SparkSession, data_dir: str, files: str = "accepted", folder: str | None = None
+) -> DataFrame:
+    """Cast delivered records as strictly as the build does.
+
+    ``files`` is ``accepted`` for those that pass validation, or ``all`` to raise at a misfit.
+    """
+    if files not in ("accepted", "all"):
+        raise ValueError("files must be accepted or all")
+    lines = checkpointed(read_lines(spark, data_dir, folder))
+    records = lines.where(F.col("line_no") > 0)
+    if files == "accepted":
+        verdicts = csv_records.file_verdicts(csv_records.bind_lines(lines))
+        accepted = checkpointed(verdicts.where(F.col("status") == "ok").select("file_id"))
+        records = lookup_join(records, accepted, ["file_id"], "left_semi")
     return records.select(
         "file_id",
         F.col("line_no").alias("record_no"),

@@ -9,6 +9,7 @@ count, and a file without a line gives one row of nulls.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesmart.operators.groups import lookup_join
 from seriesmart.schemas import RAW_COLUMNS
 from seriesmart.sources.csv_layer import with_file_position
 from seriesmart.sources.files import checkpointed
@@ -69,7 +70,8 @@ def lines_from_folder(spark: SparkSession, path: str) -> DataFrame:
     listed = spark.createDataFrame([(name,) for name in scan.inputFiles()], "path string")
     files = listed.select(_canonical_path("path").alias("file_id"))
     blank = files.join(headers, "file_id", "left_anti")
-    return lines.join(headers, "file_id").unionByName(blank, allowMissingColumns=True)
+    laid_out = lookup_join(lines, headers, ["file_id"], "inner")
+    return laid_out.unionByName(blank, allowMissingColumns=True)
 
 
 def _layout(header: Column) -> list[Column]:

@@ -1,9 +1,15 @@
 """API responses: one JSON document per fetch, holding a series' history in ``months``."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MONTHS_TYPE = "array<struct<date:string,value:string>>"
+_MONTH_TYPE = "struct<date:string,value:string>"
+MONTHS_TYPE = f"array<{_MONTH_TYPE}>"
+
+# The key of the envelope around a body. It is random, so no body can close or forge the envelope.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -39,40 +45,51 @@ def decode(fetches: DataFrame) -> DataFrame:
 
     The status is ``failed``, ``malformed`` (no well-formed JSON object), ``empty`` or ``ok``.
     Most documents fit the declared schema and are parsed once. The others are parsed again with
-    ``months`` left untyped, so that one odd element doesn't cost the whole document.
+    ``months`` left untyped, so that one odd element doesn't cost the whole document; and if that
+    fails on a repeated key, once more element by element.
     """
     body = F.when(~fetch_failed(), F.col("body"))
-    misfit = F.col("_typed.unparsed").isNotNull()
-    parsed = fetches.withColumn("_typed", _parse(body, MONTHS_TYPE)).withColumn(
-        "_untyped", F.when(misfit, _parse(body, "variant"))
+
+    def retry(attempt: str, months_type: str) -> Column:
+        return F.when(F.col(attempt)["unparsed"].isNotNull(), _parse(body, months_type))
+
+    parsed = (
+        fetches.withColumn("_typed", _parse(body, MONTHS_TYPE))
+        .withColumn("_untyped", retry("_typed", "variant"))
+        .withColumn("_text", retry("_untyped", "string"))
+    )
+    typed, untyped, text = (_document(F.col(name)) for name in ("_typed", "_untyped", "_text"))
+    elements = F.from_json(text["months"], "array<string>")
+    months = F.coalesce(
+        typed["months"],
+        F.try_variant_get(untyped["months"], "$", MONTHS_TYPE),
+        F.transform(elements, lambda element: F.from_json(element, _MONTH_TYPE)),
     )
-    typed, untyped = _document(F.col("_typed")), _document(F.col("_untyped"))
-    months = F.coalesce(typed["months"], F.try_variant_get(untyped["months"], "$", MONTHS_TYPE))
     month_count = F.coalesce(F.array_size("months"), F.lit(0)).cast("bigint")
     status = (
         F.when(fetch_failed(), "failed")
-        .when(typed.isNull() & untyped.isNull(), "malformed")
+        .when(typed.isNull() & untyped.isNull() & text.isNull(), "malformed")
         .when(month_count == 0, "empty")
         .otherwise("ok")
     )
     return (
         parsed.withColumn("months", months)
         .withColumns({"month_count": month_count, "status": status})
-        .drop("body", "_typed", "_untyped")
+        .drop("body", "_typed", "_untyped", "_text")
     )
 
 
 def _parse(body: Column, months_type: str) -> Column:
     # from_json stops after the first value. Inside an envelope, trailing text is an error too.
-    envelope = F.concat(F.lit('{"documents":['), body, F.lit('],"closed":true}'))
-    schema = f"documents array<struct<months:{months_type}>>, closed boolean, unparsed string"
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} array<struct<months:{months_type},{_SEAL}:boolean>>, unparsed string"
     return F.from_json(envelope, schema, _STRICT_JSON)
 
 
 def _document(envelope: Column) -> Column:
-    intact = envelope["unparsed"].isNull() & envelope["closed"]
-    documents = envelope["documents"]
-    return F.when(intact & (F.array_size(documents) == 1), F.get(documents, 0))
+    """The body's object, if the envelope's list holds just that and then the seal."""
+    listed = envelope[_SEAL]
+    return F.when(envelope["unparsed"].isNull() & F.get(listed, 1)[_SEAL], F.get(listed, 0))
 
 
 def flatten(decoded: DataFrame, *keys: str) -> DataFrame:

@@ -10,6 +10,7 @@ from seriesmart.plans import ingestion, marts, steps
 from seriesmart.session import settings
 from seriesmart.sources import api, deliveries
 from seriesmart.sources.csv_layer import read_csv, read_raw_csv
+from seriesmart.sources.payloads import decode
 from seriesmart.sources.warehouse import Warehouse
 from tests.awkward_data import CSV_TEXTS, HEADER, SWAPPED, document, entry
 from tests.support import (
@@ -169,3 +170,35 @@ def test_refused_files_are_listed_with_their_reason(spark, data_dirs, tmp_path):
         (10, "no_header", None),
         (11, "no_header", None),
     ]
+
+
+def test_a_body_counts_only_if_it_alone_is_one_object(spark):
+    entry = '{"date":"2020 JAN","value":"1"}'
+    # These bodies are made up to break out of a wrapper, or to combine an odd element with a
+    # repeat.
+    expected = {
+        f'{{"months":[{entry}]}}],"x":[1': ("malformed", 0),
+        f'1],"documents":[{{"months":[{entry}]}}': ("malformed", 0),
+        f'{{"months":[{entry}]}}],"closed":true}}': ("malformed", 0),
+        f'{{"months":[{entry}]}},{{}}': ("malformed", 0),
+        '{"months":[7,{"date":"2020 JAN","value":"1","n":1,"n":2}]}': ("ok", 2),
+        '{"months":{"n":1,"n":2}}': ("empty", 0),
+    }
+    fetches = [(number, "A", None, 200, body) for number, body in enumerate(expected)]
+    decoded = decode(frame(spark, "api_payloads", fetches)).orderBy("fetch_id").collect()
+    assert [(row.status, row.month_count) for row in decoded] == list(expected.values())
+    assert decoded[4].months[1] == ("2020 JAN", "1")
+
+
+def test_an_outage_without_stand_ins_keeps_the_raw_layer(spark, data_dirs, tmp_path):
+    landed = ingestion.ingest_with_fallback(spark, data_dirs["awkward"], tmp_path).count()
+    assert ingestion.ingest_with_fallback(spark, data_dirs["empty"], tmp_path).isEmpty()
+    assert Warehouse(spark, tmp_path).read_raw().count() == landed > 0
+
+
+def test_a_strict_cast_of_all_files_raises_at_a_misfit(spark, tmp_path):
+    text = "period,series,value,unit,source,ingested_at\n2020-01-01,a,1d,,,"
+    data_dir = write_tables(tmp_path, csv_files=[(1, "a.csv", text)])
+    assert steps.strict_cast(spark, data_dir).isEmpty()
+    with pytest.raises(Exception, match="not a number: 1d"):
+        steps.strict_cast(spark, data_dir, files="all").collect()
