@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from seriesmart.defaults import BASELINE_ROWS
 from seriesmart.operators.fact import MEASURE, with_metrics
 from seriesmart.operators.groups import Groups, by_group
 from seriesmart.operators.panel import (
@@ -10,40 +11,28 @@ from seriesmart.operators.panel import (
     by_series,
     group_versions,
     observations,
+    series_timeline,
     version,
     with_baseline,
 )
 
 
-def merge_panels(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The winning version of every figure in two panels; the order of merges never matters."""
-    # Grouped like this, the result is already placed and sorted for windows by series.
-    figures = by_series(stored.unionByName(updates)).groupBy(*PANEL_KEY)
-    return figures.agg(F.max(version()).alias("winner")).select(
-        *PANEL_KEY, "winner.value", "winner.ingested_at"
-    )
+def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rows of a panel of updates that are new, or ahead of the stored version."""
+    return _ahead_of_stored(stored, updates).select(*updates.columns)
 
 
-def upsert_panel(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge two panels, marking rows as ``inserted`` or ``updated`` in ``action``.
+def upserted_rows(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The winning updates, with their ``action`` on the panel as it was first stored."""
+    was_there = F.col("action").isin("kept", "updated")
+    action = F.when(was_there, "updated").otherwise("inserted").alias("action")
+    return _ahead_of_stored(stored, updates, "action").select(*updates.columns, action)
 
-    A stored row that no update beats keeps its action too, so repeating a merge changes nothing.
-    """
-    ours = stored.select(*PANEL_KEY, version().alias("stored"), "action")
-    theirs = updates.select(*PANEL_KEY, version().alias("update"))
-    action = (
-        F.when(F.col("stored").isNull(), "inserted")
-        .when(F.col("update") > F.col("stored"), "updated")
-        .otherwise(F.col("action"))
-    )
-    winner = F.greatest("stored", "update")
-    return ours.join(theirs, list(PANEL_KEY), "full").select(
-        "series_id",
-        "date_id",
-        winner["value"].alias("value"),
-        winner["ingested_at"].alias("ingested_at"),
-        action.alias("action"),
-    )
+
+def _ahead_of_stored(stored: DataFrame, updates: DataFrame, *carried: str) -> DataFrame:
+    ours = stored.select(*PANEL_KEY, version().alias("stored"), *carried)
+    paired = updates.join(ours, list(PANEL_KEY), "left")
+    return paired.where(F.col("stored").isNull() | (version() > F.col("stored")))
 
 
 def panel_metrics(panel: DataFrame) -> DataFrame:
@@ -52,10 +41,19 @@ def panel_metrics(panel: DataFrame) -> DataFrame:
     return with_metrics(measures, Groups(["series_id"]), ["date_id"])
 
 
-def refresh_metrics(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Recompute stored :func:`panel_metrics` of whole series with a panel of updates merged in."""
-    panel = stored.withColumnRenamed(MEASURE, "value").select(*updates.columns)
-    return panel_metrics(merge_panels(panel, updates))
+def changed_metrics(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rows of whole series' :func:`panel_metrics` that a panel of updates adds or affects.
+
+    Those are the winning updates, and the rows whose baseline reaches back to one.
+    """
+    ours = stored.withColumnRenamed(MEASURE, "value").select(*updates.columns)
+    both = ours.withColumn("as_stored", F.lit(True)).union(updates.select("*", F.lit(False)))
+    # Grouped like this, the result is already placed and sorted for the windows.
+    winner = F.max(F.struct(version().alias("version"), "as_stored")).alias("winner")
+    merged = by_series(both).groupBy(*PANEL_KEY).agg(winner)
+    metrics = panel_metrics(merged.select(*PANEL_KEY, "winner.version.*", "winner.as_stored"))
+    unaffected = F.bool_and("as_stored").over(series_timeline().rowsBetween(1 - BASELINE_ROWS, 0))
+    return metrics.withColumn("as_stored", unaffected).where(~F.col("as_stored")).drop("as_stored")
 
 
 def revision_history(raw: DataFrame) -> DataFrame:

@@ -9,27 +9,31 @@ from pyspark.sql import functions as F
 from seriesmart.defaults import LAST_MONTH
 from seriesmart.operators import revisions
 from seriesmart.operators.fact import MEASURE
-from seriesmart.operators.panel import monthly_panel
+from seriesmart.operators.panel import PANEL_KEY, monthly_panel, panel_by_series
 from seriesmart.plans.inputs import read_all_feeds, read_panel, read_raw
-from seriesmart.sources.incremental import Combine, KeyedTable, replace_year, store_by_year
+from seriesmart.sources.incremental import KeyedTable, replace_year, store_by_year
 from seriesmart.sources.tables import read_table
 from seriesmart.sources.warehouse import Warehouse
 
 
 def panel_upsert(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Merge the update feed into the stored panel, and mark what it inserted and updated."""
-    initial = read_panel(spark, data_dir).withColumn("action", F.lit("kept"))
-    path = Warehouse(spark, output_root).table_path("panel")
-    return _apply_updates(data_dir, path, initial, revisions.upsert_panel)
+    table = KeyedTable(spark, Warehouse(spark, output_root).table_path("panel"), PANEL_KEY)
+    if not table.exists():
+        table.create(read_panel(spark, data_dir).withColumn("action", F.lit("kept")))
+    table.merge(_updates(spark, data_dir), revisions.upserted_rows)
+    return table.read()
 
 
 def fact_incremental_refresh(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """Bring the stored window metrics up to date, recomputing only the series with updates."""
-    initial = revisions.panel_metrics(read_panel(spark, data_dir))
-    path = Warehouse(spark, output_root).table_path("panel_metrics")
-    return _apply_updates(data_dir, path, initial, revisions.refresh_metrics).drop("ingested_at")
+    table = KeyedTable(spark, Warehouse(spark, output_root).table_path("panel_metrics"), PANEL_KEY)
+    if not table.exists():
+        table.create(revisions.panel_metrics(read_panel(spark, data_dir)))
+    table.merge(_updates(spark, data_dir), revisions.changed_metrics)
+    return table.read().drop("ingested_at")
 
 
 def fact_year_backfill(
@@ -57,16 +61,11 @@ def panel_as_of(spark: SparkSession, data_dir: str, cutoff: str = "2023-01-01")
     return revisions.panel_as_of(read_raw(spark, data_dir), cutoff)
 
 
-def _apply_updates(data_dir: str, path: str, initial: DataFrame, combine: Combine) -> DataFrame:
-    spark = initial.sparkSession
-    table = KeyedTable(spark, path, "series_id")
-    if not table.exists():
-        table.create(initial)
-    table.merge(monthly_panel(read_table(spark, data_dir, "trade_updates")), combine)
-    return table.read()
+def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_panel(read_table(spark, data_dir, "trade_updates"))
 
 
 def _baselines(raw: DataFrame) -> DataFrame:
-    return revisions.panel_metrics(monthly_panel(raw)).select(
+    return revisions.panel_metrics(panel_by_series(raw)).select(
         "series_id", "date_id", F.year("date_id").alias("year"), MEASURE, "rolling_12m_avg"
     )

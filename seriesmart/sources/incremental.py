@@ -4,98 +4,139 @@ Every change can be repeated after a failure without losing or doubling rows. A
 writer at a time.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seriesmart.sizing import shuffle_partitions
 from seriesmart.sources.files import exists, read_note, temporary_copy, write_note
 from seriesmart.sources.warehouse import with_row_counter
 
+# From the stored rows of some groups and the changes to them, the rows that are new or different.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# An optional column of such rows; where it is true, the stored row with that key goes.
+DELETED = "_deleted"
+
+# A read scans no more segments than this.
+MAX_SEGMENTS = 8
+
 
 class KeyedTable:
-    """A table split into folders by the hash of a key, so that a merge rewrites only some.
+    """A table with a unique key, to which a merge adds only the rows that it changes.
 
-    A merge first saves its result beside the table and then copies it in. If the application
-    dies while copying, the next use of the table copies it again.
+    The first key column names a group, such as a series, whose rows depend on each other. The
+    table is a short list of Parquet *segments*, and a key's row in the latest one counts. A segment
+    becomes part of the table when the manifest is rewritten, so a merge that dies changes nothing.
+    The folders of segments that left the list are written over by later ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.spark = spark
         self.path = path
-        self.key = key
-        self._state_path = f"{path}/_merge/state.json"
-        self._pending_path = f"{path}/_merge/rows"
+        self.keys = list(keys)
+        self._manifest_path = f"{path}/_manifest.json"
 
     def exists(self) -> bool:
         """Whether the table was created completely."""
-        return exists(self.spark, self._state_path)
+        return exists(self.spark, self._manifest_path)
 
-    def create(self, rows: DataFrame, buckets: int | None = None) -> None:
-        """Replace the table in full. By default it has up to one bucket for each core."""
-        tasks, cores = shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism
-        buckets = buckets or max(count for count in range(1, cores + 1) if tasks % count == 0)
-        _overwrite(self._bucketed(rows, buckets), self.path, "bucket", "static")
-        state = {"buckets": buckets, "schema": rows.schema.toNullable().jsonValue()}
-        write_note(self.spark, self._state_path, state | {"change_id": None, "pending": False})
+    def create(self, rows: DataFrame) -> None:
+        """Start the table with these rows."""
+        if self.exists():
+            raise FileExistsError(f"there is a keyed table at {self.path} already")
+        manifest = {"schema": rows.schema.toNullable().jsonValue(), "stream": None, "batch": None}
+        self._commit(manifest, [self._write(rows, in_use=[])])
 
     def read(self) -> DataFrame:
-        """The table's rows."""
-        return self._scan(self._settled_state(), self.path).drop("bucket")
+        """The table's rows, valid until the next merge."""
+        manifest = self._manifest()
+        return _live(self._latest(manifest, manifest["segments"]))
 
-    def merge(self, changes: DataFrame, combine: Combine, change_id: int | None = None) -> None:
-        """Replace the rows of the keys in ``changes`` with ``combine(those rows, changes)``.
+    def merge(
+        self, changes: DataFrame, combine: Combine, batch: tuple[str, int] | None = None
+    ) -> None:
+        """Store ``combine(rows of the groups in changes, changes)``; other groups never reach it.
 
-        Rows of other keys never reach ``combine``, which must keep at least one row per key. If
-        it isn't idempotent, give a ``change_id``: a repeat of the last change is then skipped.
+        If it isn't idempotent, give ``batch``: a stream's id and the number of its batch. A
+        repeated batch is then skipped, and a batch of any other stream is refused.
         """
-        state = self._settled_state()
-        if change_id is not None and change_id == state["change_id"]:
-            return
-        with temporary_copy(changes) as saved:
-            buckets = saved.select(self._bucket(state["buckets"])).distinct()
-            touched = [bucket for (bucket,) in buckets.collect()]  # one row per bucket
-            if not touched:
+        manifest = self._manifest()
+        if batch:
+            stream, number = batch
+            if manifest["stream"] not in (None, stream):
+                raise ValueError(f"{self.path} is fed by another stream, whose progress is missing")
+            if manifest["batch"] is not None and number <= manifest["batch"]:
                 return
-            keys = saved.select(self.key).distinct()
-            stored = self._scan(state, self.path).where(F.col("bucket").isin(touched))
-            renewed = combine(stored.join(keys, self.key, "left_semi").drop("bucket"), saved)
-            kept = stored.join(keys, self.key, "left_anti")
-            merged = kept.unionByName(self._bucketed(renewed, state["buckets"]))
-            _overwrite(merged, self._pending_path, "bucket", "static")
-        state |= {"change_id": change_id, "pending": True}
-        write_note(self.spark, self._state_path, state)
-        self._copy_pending(state)
-
-    def _settled_state(self) -> dict:
-        state = read_note(self.spark, self._state_path)
-        if state is None:
-            raise FileNotFoundError(f"no keyed table at {self.path}")
-        if state["pending"]:
-            self._copy_pending(state)
-        return state
+            manifest |= {"stream": stream, "batch": number}
+        segments = manifest["segments"]
+        with temporary_copy(changes) as saved:
+            touched = _live(self._latest(manifest, segments, saved.select(self.keys[0]).distinct()))
+            added = self._write(combine(touched, saved), segments)
+        if added["rows"]:
+            segments = self._compacted(manifest, [*segments, added])
+        self._commit(manifest, segments)
+
+    def _compacted(self, manifest: dict, segments: list[dict]) -> list[dict]:
+        """If there are too many segments, rewrite the newest as one.
 
-    def _copy_pending(self, state: dict) -> None:
-        _overwrite(self._scan(state, self._pending_path), self.path, "bucket", "dynamic")
-        write_note(self.spark, self._state_path, state | {"pending": False})
+        An older segment joins in only once those after it have caught up with its size, so the bulk
+        of the table is rewritten only after as many rows have changed.
+        """
+        if len(segments) <= MAX_SEGMENTS:
+            return segments
+        sizes, first = [segment["rows"] for segment in segments], len(segments) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        rows = self._latest(manifest, segments[first:])
+        return [*segments[:first], self._write(rows if first else _live(rows), segments)]
+
+    def _latest(
+        self, manifest: dict, segments: list[dict], groups: DataFrame | None = None
+    ) -> DataFrame:
+        """Each key's last row or deletion in some segments, for all groups or the given ones."""
+        schema = StructType.fromJson(manifest["schema"]).add(DELETED, "boolean")
+
+        def scan(segment: dict) -> DataFrame:
+            rows = self.spark.read.schema(schema).parquet(self._folder(segment["slot"]))
+            return rows if groups is None else rows.join(groups, self.keys[0], "left_semi")
+
+        oldest, *later = map(scan, segments)
+        if not later:
+            return oldest.select(*schema.names)
+        # The oldest segment is the bulk of the table, and stays out of this shuffle.
+        aged = (rows.withColumn("_age", F.lit(-number)) for number, rows in enumerate(later))
+        by_key = reduce(DataFrame.union, aged).groupBy(*self.keys)
+        newest = by_key.agg(F.min_by(F.struct(*schema.names), "_age").alias("row")).select("row.*")
+        changed = later[0] if len(later) == 1 else newest
+        unchanged = oldest.join(changed, self.keys, "left_anti")
+        return unchanged.unionByName(changed).select(*schema.names)
+
+    def _write(self, rows: DataFrame, in_use: list[dict]) -> dict:
+        slot = next(slot for slot in count() if all(slot != segment["slot"] for segment in in_use))
+        counted, size = with_row_counter(rows)
+        counted.write.parquet(self._folder(slot), mode="overwrite")
+        return {"slot": slot, "rows": size.get["rows"]}
+
+    def _folder(self, slot: int) -> str:
+        return f"{self.path}/segment-{slot}"
+
+    def _manifest(self) -> dict:
+        manifest = read_note(self.spark, self._manifest_path)
+        if manifest is None:
+            raise FileNotFoundError(f"no keyed table at {self.path}")
+        return manifest
 
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.hash(self.key), F.lit(buckets))
+    def _commit(self, manifest: dict, segments: list[dict]) -> None:
+        filled = [segment for segment in segments if segment["rows"]]
+        write_note(self.spark, self._manifest_path, manifest | {"segments": filled or segments})
 
-    def _bucketed(self, rows: DataFrame, buckets: int) -> DataFrame:
-        """Add the bucket, and place the rows so that a task writes to few buckets."""
-        if shuffle_partitions(self.spark) % buckets:
-            return rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
-        # Buckets use the hash of Spark's shuffles, so rows already grouped by key needn't move.
-        return rows.repartition(self.key).withColumn("bucket", self._bucket(buckets))
 
-    def _scan(self, state: dict, path: str) -> DataFrame:
-        schema = StructType.fromJson(state["schema"]).add("bucket", "integer")
-        return self.spark.read.schema(schema).parquet(path)
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
 
 
 def store_by_year(rows: DataFrame, path: str) -> None:
@@ -106,9 +147,9 @@ def store_by_year(rows: DataFrame, path: str) -> None:
 def replace_year(rows: DataFrame, path: str, year: int) -> None:
     """Replace one year of such a table with that year's rows; other years' files stay."""
     chosen = rows.where(F.col("year") == year)
-    counted, count = with_row_counter(chosen)
+    counted, size = with_row_counter(chosen)
     _overwrite(counted, path, "year", "dynamic")
-    if count.get["rows"] == 0:
+    if size.get["rows"] == 0:
         # A dynamic overwrite leaves a folder alone if it has no rows for it.
         chosen.limit(0).drop("year").write.parquet(f"{path}/year={year}", mode="overwrite")
 

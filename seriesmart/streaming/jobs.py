@@ -7,11 +7,11 @@ Run a job again with the same ``output_root`` to resume from its saved progress,
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesmart.models.histories import histories
-from seriesmart.operators.ingest import monthly_entries
-from seriesmart.operators.panel import monthly_panel
-from seriesmart.operators.revisions import merge_panels, refresh_metrics
+from seriesmart.operators.ingest import monthly_entries, with_series
+from seriesmart.operators.panel import PANEL_KEY, monthly_panel
+from seriesmart.operators.revisions import changed_metrics, winning_updates
 from seriesmart.operators.staging import clean
-from seriesmart.plans.inputs import read_panel
+from seriesmart.plans.inputs import read_fetches, read_panel
 from seriesmart.sources.payloads import decode
 from seriesmart.sources.tables import read_table, stream_table
 from seriesmart.sources.warehouse import Warehouse
@@ -28,7 +28,8 @@ def stream_payload_ingest(
 ) -> DataFrame:
     """Append the months of every usable, catalogued API response to a raw table."""
     documents = decode(stream_table(spark, data_dir, "api_payloads"))
-    named = documents.join(read_table(spark, data_dir, "series_catalogue"), "code")
+    catalogue = read_table(spark, data_dir, "series_catalogue")
+    named = with_series(documents, catalogue, read_fetches(spark, data_dir), "inner")
     rows = monthly_entries(named, "fetch_id", "series", "fetched_at").select(
         "fetch_id", "entry_no", "series", "period", "value", "fetched_at"
     )
@@ -59,9 +60,9 @@ def stream_latest_values(
     return TableSink(spark, "latest_values", output_root, poll_seconds).merge(
         stream_table(spark, data_dir, "trade_updates"),
         prepare=monthly_panel,
-        key="series_id",
-        combine=merge_panels,
-        initial=read_panel(spark, data_dir),
+        keys=PANEL_KEY,
+        combine=winning_updates,
+        initial=lambda: read_panel(spark, data_dir),
     )
 
 
@@ -75,8 +76,8 @@ def stream_fact_metrics(
     metrics = TableSink(spark, "live_metrics", output_root, poll_seconds).merge(
         stream_table(spark, data_dir, "raw_trade"),
         prepare=monthly_panel,
-        key="series_id",
-        combine=refresh_metrics,
+        keys=PANEL_KEY,
+        combine=changed_metrics,
     )
     return metrics.drop("ingested_at")
 
@@ -132,7 +133,7 @@ def stream_fetch_sessions(
     sessions = TableSink(spark, "fetch_sessions", output_root, poll_seconds).merge(
         stream_table(spark, data_dir, "api_payloads"),
         prepare=monitoring.session_fragments,
-        key="code",
+        keys=("code", "first_at"),
         combine=monitoring.stitch_sessions,
     )
     return monitoring.session_outcomes(sessions)

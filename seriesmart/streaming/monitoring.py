@@ -9,6 +9,7 @@ from seriesmart.defaults import UNKNOWN
 from seriesmart.functions.dates import month_step
 from seriesmart.functions.text import parse_date
 from seriesmart.operators.staging import is_complete
+from seriesmart.sources.incremental import DELETED
 from seriesmart.sources.payloads import fetch_failed
 
 # A figure normally arrives this many calendar months after its period.
@@ -70,24 +71,32 @@ def session_fragments(fetches: DataFrame) -> DataFrame:
 
 
 def stitch_sessions(sessions: DataFrame, fragments: DataFrame) -> DataFrame:
-    """Join sessions and new fragments that lie within the gap; a late one may bridge two."""
+    """The sessions that new fragments start or extend; a late one may bridge two.
+
+    A session is known by its first fetch, so a stored one that is absorbed is marked as deleted.
+    """
     timeline = Window.partitionBy("code").orderBy("first_at", "last_fetch")
     earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
     # Subtracting timestamps would follow the session's wall clock across daylight saving changes.
     pause = F.unix_micros("first_at") - F.max(F.unix_micros("last_fetch.fetched_at")).over(earlier)
-    return (
-        sessions.unionByName(fragments)
+    changed = (
+        sessions.withColumn("stored_as", F.col("first_at"))
+        .unionByName(fragments, allowMissingColumns=True)
         .withColumn("opens", pause > SESSION_GAP // timedelta(microseconds=1))
         .withColumn("session", F.count_if("opens").over(timeline))
         .groupBy("code", "session")
         .agg(
-            F.min("first_at").alias("first_at"),
+            F.min("first_at").alias("start"),
             F.max("last_fetch").alias("last_fetch"),
             F.sum("attempt_count").alias("attempt_count"),
             F.sum("failed_count").alias("failed_count"),
+            F.collect_list("stored_as").alias("stored_as"),
+            F.bool_or(F.col("stored_as").isNull()).alias("is_changed"),
         )
-        .drop("session")
+        .where("is_changed")
     )
+    keyed = changed.withColumn("first_at", F.explode(F.array_union("stored_as", F.array("start"))))
+    return keyed.select(*fragments.columns, (F.col("first_at") != F.col("start")).alias(DELETED))
 
 
 def session_outcomes(sessions: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """Ways to store a stream. Each gives the same table when a batch is replayed after a stop."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from seriesmart.session import settings
-from seriesmart.sources.files import exists
-from seriesmart.sources.incremental import Combine, KeyedTable, append_unseen
+from seriesmart.sources.files import exists, read_note
+from seriesmart.sources.incremental import DELETED, Combine, KeyedTable, append_unseen
 from seriesmart.sources.warehouse import Warehouse
 
 Step = Callable[[DataFrame], DataFrame]
@@ -67,18 +67,23 @@ class TableSink:
         self,
         stream: DataFrame,
         prepare: Step,
-        key: str,
+        keys: Sequence[str],
         combine: Combine,
-        initial: DataFrame | None = None,
+        initial: Callable[[], DataFrame] | None = None,
     ) -> DataFrame:
-        """Merge each prepared batch into a keyed table, which starts as ``initial`` or empty."""
-        table = KeyedTable(self.spark, self.path, key)
+        """Merge each prepared batch into a keyed table, which starts as ``initial()`` or empty.
+
+        If the stream's progress is lost, its batches can't be told from new ones and are refused.
+        """
+        table = KeyedTable(self.spark, self.path, keys)
         if not table.exists():
             nothing = prepare(_no_rows(stream))
-            table.create(combine(nothing, nothing) if initial is None else initial)
+            table.create(initial() if initial else combine(nothing, nothing).drop(DELETED))
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            KeyedTable(batch.sparkSession, self.path, key).merge(prepare(batch), combine, batch_id)
+            stream_id = read_note(self.spark, f"{self.progress_path}/metadata")["id"]
+            own_table = KeyedTable(batch.sparkSession, self.path, keys)
+            own_table.merge(prepare(batch), combine, (stream_id, batch_id))
 
         self._start(stream.writeStream.foreachBatch(store)).awaitTermination()
         return table.read()

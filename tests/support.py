@@ -75,7 +75,7 @@ def write_tables(data_dir, **tables) -> str:
 
 def part_files(path) -> set[Path]:
     """The data files of a stored table. Spark gives the files of each write new names."""
-    return set(Path(path).glob("part-*")) | set(Path(path).glob("*=*/part-*"))
+    return set(Path(path).rglob("part-*"))
 
 
 def frame(spark, name: str, rows):

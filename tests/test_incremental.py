@@ -1,25 +1,38 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from seriesmart.plans import maintenance
-from seriesmart.session import settings
 from seriesmart.sources import incremental
 from seriesmart.sources.files import checkpointed, exists, shared_folder, temporary_copy
-from seriesmart.sources.incremental import KeyedTable
-from tests.support import assert_same_table, part_files, rows_of, run_sql
+from seriesmart.sources.incremental import DELETED, KeyedTable
+from tests.support import (
+    assert_same_table,
+    land,
+    part_files,
+    raw_row,
+    rows_of,
+    run_sql,
+    update_row,
+    write_tables,
+)
 
 
 def add_up(stored, changes):
     return stored.unionByName(changes).groupBy("key").agg(F.sum("total").alias("total"))
 
 
+def rows_in(files) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 @pytest.fixture
 def table(spark, tmp_path):
-    counters = KeyedTable(spark, str(tmp_path / "counters"), "key")
-    counters.create(spark.range(40).selectExpr("id AS key", "1L AS total"), buckets=8)
+    counters = KeyedTable(spark, str(tmp_path / "counters"), ["key"])
+    counters.create(spark.range(40).selectExpr("id AS key", "1L AS total"))
     return counters
 
 
@@ -28,7 +41,7 @@ def change(spark):
     return spark.sql("SELECT 7L AS key, 10L AS total")
 
 
-def test_a_merge_sees_only_touched_keys_and_rewrites_only_their_buckets(table, change):
+def test_a_merge_sees_only_touched_keys_and_writes_only_their_rows(table, change):
     before, seen = part_files(table.path), []
 
     def spy(stored, changes):
@@ -38,47 +51,72 @@ def test_a_merge_sees_only_touched_keys_and_rewrites_only_their_buckets(table, c
     table.merge(change, spy)
     assert seen == [(7, 1)]
     assert rows_of(table.read()) == [(key, 11 if key == 7 else 1) for key in range(40)]
-    assert len({path.parent for path in before ^ part_files(table.path)}) == 1
+    assert before < part_files(table.path) and rows_in(part_files(table.path) - before) == 1
+
+
+def test_the_rows_written_follow_the_change_and_not_the_table(spark, tmp_path):
+    names, path = [
+        f"s{number}" for number in range(50)
+    ], tmp_path / "tables" / "panel_metrics.parquet"
+    raw = [raw_row(name, t, 1.0) for name in names for t in range(72)]
+    data_dir = write_tables(tmp_path / "data", raw_trade=raw)
+    maintenance.fact_incremental_refresh(spark, data_dir, tmp_path)
+
+    new_month = [update_row(number, name, 72, 2.0) for number, name in enumerate(names)]
+    for updates, changed_rows in [(new_month, 50), ([update_row(99, "s0", 5, 3.0)], 12), ([], 0)]:
+        before = part_files(path)
+        land(data_dir, "trade_updates", updates)
+        refreshed = maintenance.fact_incremental_refresh(spark, data_dir, tmp_path)
+        assert rows_in(part_files(path) - before) == changed_rows
+        assert_same_table(refreshed, run_sql("fact_incremental_refresh", data_dir))
+
+
+def test_compaction_spares_the_bulk_until_as_much_has_changed(spark, table, change, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_SEGMENTS", 2)
+    bulk = set(table.read().inputFiles())
+    table.merge(
+        change.selectExpr("3L AS key"), lambda stored, _: stored.withColumn(DELETED, F.lit(True))
+    )
+    for _ in range(3):
+        table.merge(change, add_up)
+    expected = {key: 31 if key == 7 else 1 for key in range(40) if key != 3}
+    assert dict(rows_of(table.read())) == expected and bulk < set(table.read().inputFiles())
 
+    table.merge(spark.range(40, 80).selectExpr("id AS key", "1L AS total"), add_up)
+    assert dict(rows_of(table.read())) == expected | dict.fromkeys(range(40, 80), 1)
+    assert bulk.isdisjoint(table.read().inputFiles())
+    assert len(list(Path(table.path).glob("segment-*"))) == 4
 
-def test_a_repeated_change_is_skipped(table, change):
-    for change_id in (0, 0, 1):
-        table.merge(change, add_up, change_id)
-    assert dict(rows_of(table.read()))[7] == 21
 
+def test_a_repeated_batch_is_skipped_and_another_stream_is_refused(table, change):
+    for number in (0, 0, 1):
+        table.merge(change, add_up, ("stream", number))
+    with pytest.raises(ValueError, match="another stream"):
+        table.merge(change, add_up, ("restarted", 1))
+    assert dict(rows_of(table.read()))[7] == 21
 
-def test_a_merge_that_dies_while_copying_is_completed_later(spark, table, change, monkeypatch):
-    overwrite = incremental._overwrite
 
-    def die_halfway(rows, path, *how):
-        if path != table.path:
-            return overwrite(rows, path, *how)
-        overwrite(rows.limit(1), path, *how)
+def test_a_merge_that_dies_before_its_commit_changes_nothing(spark, table, change, monkeypatch):
+    def die(*_):
         raise ConnectionError("lost the cluster")
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(incremental, "_overwrite", die_halfway)
-        table.merge(change, add_up, change_id=0)
-    assert spark.read.parquet(table.path).count() < 40
+        patch.setattr(incremental, "write_note", die)
+        table.merge(change, add_up, ("stream", 0))
+    assert rows_of(table.read()) == [(key, 1) for key in range(40)]
 
-    KeyedTable(spark, table.path, "key").merge(change, add_up, change_id=0)
+    KeyedTable(spark, table.path, ["key"]).merge(change, add_up, ("stream", 0))
     assert rows_of(table.read()) == [(key, 11 if key == 7 else 1) for key in range(40)]
 
 
-def test_a_state_note_cut_off_by_a_crash_loses_nothing(table, change):
-    table.merge(change, add_up, change_id=0)
-    Path(table.path, "_merge", "state.json").write_bytes(b"")
+def test_a_manifest_cut_off_by_a_crash_loses_nothing(table, change):
+    table.merge(change, add_up, ("stream", 0))
+    Path(table.path, "_manifest.json").write_bytes(b"")
     assert table.exists()
-    table.merge(change, add_up, change_id=0)
+    table.merge(change, add_up, ("stream", 0))
     assert dict(rows_of(table.read()))[7] == 11
 
 
-def test_buckets_need_not_divide_the_shuffle_partitions(spark, table, change):
-    with settings(spark, {"spark.sql.shuffle.partitions": "5"}):
-        table.merge(change, add_up)
-    assert rows_of(table.read()) == [(key, 11 if key == 7 else 1) for key in range(40)]
-
-
 def test_a_temporary_copy_removes_only_its_own_folder(spark):
     kept = checkpointed(spark.range(3))
     with temporary_copy(kept) as copy:

@@ -2,11 +2,14 @@
 
 import random
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from seriesmart.plans import ingestion, steps
 from seriesmart.sources import tables
 from seriesmart.streaming import jobs, sinks
 from tests.awkward_data import awkward_tables
@@ -88,6 +91,17 @@ def test_a_late_fetch_joins_two_sessions(spark, tmp_path):
     assert sessions() == [(3, 1, True)]
 
 
+def test_a_stream_that_lost_its_progress_is_refused_rather_than_skipped(
+    spark, tmp_path, monkeypatch
+):
+    data_dir = write_tables(tmp_path / "data", trade_updates=[update_row(1, "a", 0, 1.0)])
+    jobs.stream_latest_values(spark, data_dir, tmp_path / "mart")
+    land(data_dir, "trade_updates", [update_row(2, "b", 0, 1.0)])
+    monkeypatch.setattr(sinks.Warehouse, "progress_path", lambda *_: str(tmp_path / "blank"))
+    with pytest.raises(Exception, match="another stream"):
+        jobs.stream_latest_values(spark, data_dir, tmp_path / "mart")
+
+
 def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", trade_updates=[update_row(1, "a", 0, 1.0)])
     with ThreadPoolExecutor(1) as background:
@@ -104,3 +118,19 @@ def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
         finally:
             query.stop()
     assert rows_of(running.result(), "update_id") == [(1,), (2,)]
+
+
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize(
+    "job", [jobs.stream_payload_ingest, ingestion.payload_scan, steps.catalogue_lookup]
+)
+def test_a_code_with_a_third_of_the_fetches_spreads_over_the_tasks(spark, tmp_path, job):
+    codes, moment = [
+        f"c{number % 999 if number % 3 else 0}" for number in range(6000)
+    ], datetime.now(UTC)
+    fetches = [(number, code, moment, 200, '{"months":[{}]}') for number, code in enumerate(codes)]
+    catalogue = [(code, code) for code in set(codes)]
+    rows = job(spark, write_tables(tmp_path, api_payloads=fetches, series_catalogue=catalogue))
+    task = F.input_file_name() if job is jobs.stream_payload_ingest else F.spark_partition_id()
+    tasks = Counter(own for series, own in rows.select("series", task).collect() if series == "c0")
+    assert tasks.total() == 2000 and max(tasks.values()) < 700
