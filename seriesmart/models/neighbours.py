@@ -1,8 +1,9 @@
-"""The series whose paths are most alike, across all markets, without comparing all of them.
+"""The series whose paths are most alike, across all markets, with a bound on what is missed.
 
-Paths are sorted by a signature that similar paths tend to share, and compared only within blocks
-of that order. Several independent orders make up for neighbours that one of them separates. The
-work is linear in the number of series, and blocks are equally large whatever the data holds.
+A correlation is the cosine of the angle between two standardised paths, and angles obey the
+triangle inequality. Paths are ordered by their nearest pivot and their angle to it, and cut into
+*rings* of equal size (after iDistance, Jagadish et al., 2005). A series searches its own ring
+first, and then every ring whose range of angles leaves room for a better neighbour than it has.
 """
 
 import math
@@ -14,99 +15,123 @@ from pyspark.sql import functions as F
 
 from seriesmart.defaults import SEED
 from seriesmart.models.histories import as_matrix, standard_paths
-from seriesmart.operators.ordering import with_position
+from seriesmart.operators.groups import by_group
 from seriesmart.sources.files import checkpointed
 
-BLOCK_SERIES = 2048
-SIGNATURE_BITS = 48
+RING_SERIES = 2048
+# Pivots only decide how much can be skipped, never what is found.
+MAX_PIVOTS = 4096
 
-# The planes that make up a signature are drawn from this many paths.
-PIVOTS = 256
+_PAIRS = "series_id string, neighbour_id string, correlation double"
 
 
 def nearest_series(
-    panel: DataFrame, neighbours: int = 5, block_series: int = BLOCK_SERIES, seed: int = SEED
+    panel: DataFrame,
+    neighbours: int = 5,
+    tolerance: float = 0.01,
+    ring_series: int = RING_SERIES,
+    seed: int = SEED,
 ) -> DataFrame:
     """For each complete series, the ``neighbours`` most correlated others, by ``place``.
 
-    Correlations are exact. So is the choice of neighbours while all series fit one block; beyond
-    that it is approximate, and the number of orders grows with the logarithm of the blocks.
+    Correlations are exact, and at every place at most ``tolerance`` below the best possible one.
+    The work is near linear where paths form tight families, and quadratic where they are all noise.
     """
-    if block_series < 2 * (neighbours + 1):
-        raise ValueError("half a block must hold a series and all its neighbours")
-    schema = "series_id string, neighbour_id string, correlation double"
     paths = checkpointed(standard_paths(panel))
-    count = paths.count()
-
-    def compare(block: pa.Table) -> pa.Table:
-        return _best_in_block(block, neighbours)
-
-    blocks = _blocks(paths, count, math.ceil(count / block_series), seed)
-    candidates = blocks.groupBy("block").applyInArrow(compare, schema)
-    ranking = Window.partitionBy("series_id").orderBy(F.desc("correlation"), "neighbour_id")
-    return (
-        candidates.repartition("series_id")
-        .groupBy("series_id", "neighbour_id")
-        .agg(F.max("correlation").alias("correlation"))
-        .withColumn("place", F.row_number().over(ranking))
-        .select("series_id", "place", "neighbour_id", "correlation")
-        .where(F.col("place") <= neighbours)
+    pivot_count = min(math.ceil(paths.count() / ring_series) + 1, MAX_PIVOTS)
+    chosen = paths.orderBy(F.xxhash64(F.lit(seed), "series_id")).limit(pivot_count).toArrow()
+    if not chosen:
+        return _best(panel.sparkSession.createDataFrame([], _PAIRS), neighbours)
+    pivots = _unit_rows(chosen["path"])
+
+    members = checkpointed(_in_rings(paths, pivots, ring_series))
+    rings = members.groupBy("ring")
+    at_home = rings.applyInArrow(lambda ring: _compare(ring, ring, neighbours), _PAIRS)
+    at_home = checkpointed(at_home)
+    weakest = F.when(F.count("*") == neighbours, F.min("correlation")).alias("weakest")
+    seekers = members.join(at_home.groupBy("series_id").agg(weakest), "series_id", "left")
+    to_beat = F.coalesce(F.col("weakest") + tolerance, F.lit(-math.inf))
+    promising = F.array_remove(_promising_rings(members, pivots, to_beat), F.col("ring"))
+    seekers = checkpointed(seekers.select("series_id", "path", promising.alias("rings")))
+    return _best(at_home.union(_visit(seekers, members, neighbours, ring_series)), neighbours)
+
+
+def _unit_rows(paths: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    matrix = as_matrix(paths)
+    centred = matrix - matrix.mean(axis=1, keepdims=True)
+    return centred / np.linalg.norm(centred, axis=1, keepdims=True)
+
+
+def _angles(paths: pa.Array, pivots: np.ndarray) -> np.ndarray:
+    return np.arccos((_unit_rows(paths) @ pivots.T).clip(-1, 1))
+
+
+def _in_rings(paths: DataFrame, pivots: np.ndarray, ring_series: int) -> DataFrame:
+    """Add each path's ``pivot``, its ``angle`` to that, and its ``ring``."""
+
+    def place(batch: pa.Array) -> pa.Array:
+        angles = _angles(batch, pivots)
+        return pa.StructArray.from_arrays([angles.argmin(1), angles.min(1)], ["pivot", "angle"])
+
+    nearest = F.arrow_udf(place, "pivot long, angle double")("path").alias("nearest")
+    placed = checkpointed(paths.select("*", nearest).select(*paths.columns, "nearest.*"))
+    order = ["angle", "series_id"]
+    numbered = by_group(placed, ["pivot"], lambda rows, cells: cells.numbered(rows, order, "place"))
+    ring = F.expr(f"(place - 1) div {ring_series}") * len(pivots) + F.col("pivot")
+    return numbered.select(*placed.columns, ring.alias("ring"))
+
+
+def _promising_rings(members: DataFrame, pivots: np.ndarray, to_beat: Column) -> Column:
+    """The rings in which a correlation with ``path`` could exceed ``to_beat``."""
+    summary = members.groupBy("ring", "pivot").agg(F.min("angle"), F.max("angle")).toArrow()
+    rings, pivot_of, inner, outer = (column.to_numpy() for column in summary)
+
+    def choose(batch: pa.Array, bars: pa.Array) -> pa.Array:
+        def of_one(angles: np.ndarray, bar: float) -> np.ndarray:
+            gaps = angles[pivot_of] - angles[pivot_of].clip(inner, outer)
+            return rings[np.cos(gaps) > bar]
+
+        return pa.array(map(of_one, _angles(batch, pivots), bars.to_numpy()), pa.list_(pa.int64()))
+
+    return F.arrow_udf(choose, "array<long>")("path", to_beat)
+
+
+def _visit(seekers: DataFrame, members: DataFrame, neighbours: int, party_size: int) -> DataFrame:
+    """Compare seekers with their rings. A much-visited ring is copied for each party of them."""
+    visits = seekers.select("series_id", "path", F.explode("rings").alias("ring"))
+    parties = visits.groupBy("ring").agg(F.ceil(F.count("*") / party_size).alias("parties"))
+    parties = checkpointed(parties)
+    party = F.pmod(F.xxhash64("series_id"), "parties")
+    visitors = visits.join(parties, "ring").withColumn("party", party)
+    each_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
+    hosts = members.join(parties, "ring").withColumn("party", each_party)
+    left, right = (
+        side.select("ring", "party", "series_id", "path").groupBy("ring", "party")
+        for side in (visitors, hosts)
     )
-
-
-def _blocks(paths: DataFrame, count: int, blocks: int, seed: int) -> DataFrame:
-    """Each path once per order, with the ``block`` into which that order puts it."""
-    if blocks <= 1:
-        return paths.withColumn("block", F.lit(0))
-    orders = 2 + math.ceil(math.log2(blocks))
-    signatures = _signatures(paths, orders, seed)
-    # Only the names are sorted. The paths, which are far larger, join them afterwards.
-    signed = paths.select(F.posexplode(signatures).alias("order_no", "signature"), "series_id")
-    placed = with_position(signed, signed.columns, "position", count * orders)
-    index = (F.col("position") - 1) % count
-    block = F.col("order_no").cast("bigint") * blocks + F.floor(index / count * blocks)
-    memberships = placed.groupBy("series_id").agg(F.collect_list(block).alias("blocks"))
-    members = paths.join(memberships, "series_id")
-    return members.select(*paths.columns, F.explode("blocks").alias("block"))
-
-
-def _signatures(paths: DataFrame, orders: int, seed: int) -> Column:
-    """Per order, the bits that tell on which side of each of its planes a path lies.
-
-    A plane stands across the line between two paths and halves the pivots, so planes follow the
-    directions in which the data really varies.
-    """
-    chosen = paths.orderBy(F.xxhash64(F.lit(seed), "series_id")).limit(PIVOTS)
-    pivots = np.array([row["path"] for row in chosen.collect()])
-    pairs = np.random.default_rng(seed).integers(len(pivots), size=(2, orders * SIGNATURE_BITS))
-    normals = (pivots[pairs[0]] - pivots[pairs[1]]).T
-    offsets = np.median(pivots @ normals, axis=0)
-
-    def sign(batch: pa.Array) -> pa.Array:
-        sides = (as_matrix(batch) @ normals > offsets).reshape(-1, SIGNATURE_BITS)
-        starts = np.arange(0, len(sides) + 1, orders, dtype=np.int32)
-        return pa.ListArray.from_arrays(starts, sides @ (1 << np.arange(SIGNATURE_BITS)))
-
-    return F.arrow_udf(sign, "array<bigint>")("path")
-
-
-def _best_in_block(block: pa.Table, neighbours: int) -> pa.Table:
-    paths = as_matrix(block["path"])
-    paths = paths - paths.mean(axis=1, keepdims=True)
-    paths /= np.linalg.norm(paths, axis=1, keepdims=True)
-    correlations = paths @ paths.T
-    np.fill_diagonal(correlations, -np.inf)
-    wanted = min(neighbours, len(paths) - 1)
-    rows = np.arange(len(paths))
-    best, strength = np.empty((wanted, len(rows)), int), np.empty((wanted, len(rows)))
-    for place in range(wanted):
-        best[place] = correlations.argmax(axis=1)
-        strength[place] = correlations[rows, best[place]]
-        correlations[rows, best[place]] = -np.inf
+    meetings = left.cogroup(right)
+    return meetings.applyInArrow(lambda own, ring: _compare(own, ring, neighbours), _PAIRS)
+
+
+def _compare(seekers: pa.Table, ring: pa.Table, neighbours: int) -> pa.Table:
+    """Each seeker's best members of a ring. A ring that searches itself leaves out equal rows."""
+    correlations = _unit_rows(seekers["path"]) @ _unit_rows(ring["path"]).T
+    if seekers is ring:
+        np.fill_diagonal(correlations, -np.inf)
+    wanted = min(neighbours, len(ring) - (seekers is ring))
+    best = np.argpartition(-correlations, wanted - 1, axis=1)[:, :wanted].ravel()
+    rows = np.arange(len(seekers)).repeat(wanted)
     return pa.table(
         {
-            "series_id": block["series_id"].take(np.tile(rows, wanted)),
-            "neighbour_id": block["series_id"].take(best.ravel()),
-            "correlation": strength.ravel().clip(-1, 1),
+            "series_id": seekers["series_id"].take(rows),
+            "neighbour_id": ring["series_id"].take(best),
+            "correlation": correlations[rows, best].clip(-1, 1),
         }
     )
+
+
+def _best(pairs: DataFrame, neighbours: int) -> DataFrame:
+    ranking = Window.partitionBy("series_id").orderBy(F.desc("correlation"), "neighbour_id")
+    ranked = pairs.withColumn("place", F.row_number().over(ranking))
+    leading = ranked.where(F.col("place") <= neighbours)
+    return leading.select("series_id", "place", "neighbour_id", "correlation")
