@@ -1,20 +1,22 @@
 """Which series of a market move together, by the correlation of their monthly changes.
 
-An exact answer has to compare all series of a market. No self-join does that here: a market is
-hashed into tiles of bounded size, and a task compares two tiles with a few matrix products.
+No self-join compares the series of a market. It is cut into tiles of bounded size, and a task
+compares two tiles with a few matrix products.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesmart.functions.numeric import round_half_even
 from seriesmart.models.histories import histories
 from seriesmart.operators.components import component_roots
 from seriesmart.operators.dimensions import with_attributes
-from seriesmart.operators.groups import with_group_totals
+from seriesmart.operators.groups import by_group, with_group_totals
+from seriesmart.operators.ordering import Order
 from seriesmart.operators.panel import with_monthly_change
 from seriesmart.sources.files import checkpointed
 
@@ -23,6 +25,11 @@ TILE_SERIES = 512
 
 # Below this share of its sum of squares, a variance from sums has lost too many digits.
 _WELL_CONDITIONED = 1e-4
+_PAIRS_AT_ONCE = 4096
+_SIGNATURE_BITS = 32
+_ANGLE_SLACK = 1e-6
+
+Compare = Callable[[pa.Table], pa.Table]
 
 
 def correlate_series(
@@ -34,23 +41,41 @@ def correlate_series(
     """One row per comparable pair in a market: enough shared months, and neither constant there.
 
     The result grows with the square of a market's size. Pairs below ``min_correlation`` never
-    leave their task, so set it for large markets.
+    leave their task, so set it for large markets, or use :func:`closest_partners`.
     """
 
     def pairs(block: pa.Table) -> pa.Table:
-        first, second, months, correlation = _compare(block, min_correlation)
-        return pa.table(
-            {
-                "market": block["market"].take(first),
-                "series_a": block["series_id"].take(first),
-                "series_b": block["series_id"].take(second),
-                "month_count": months,
-                "correlation": correlation,
-            }
-        )
+        return _pair_table(block, *_compare(block, min_correlation), "series_a", "series_b")
 
     schema = "market string, series_a string, series_b string, month_count long, correlation double"
-    return _map_tile_pairs(panel, attributes, tile_series, pairs, schema)
+    return _meet(_with_all_tiles(_comparable_series(panel, attributes), tile_series), pairs, schema)
+
+
+def closest_partners(
+    panel: DataFrame, attributes: DataFrame, partners: int = 3, tile_series: int = TILE_SERIES
+) -> DataFrame:
+    """For each series, the most correlated others of its market by ``place``.
+
+    Correlations that agree to nine decimals tie, and the lesser name then comes first.
+    """
+
+    def leaders(block: pa.Table) -> pa.Table:
+        first, second, months, correlation = _compare(block, -1.0)
+        both_ways = np.r_[first, second], np.r_[second, first]
+        own, other, _, strength = columns = *both_ways, np.tile(months, 2), np.tile(correlation, 2)
+        order = np.lexsort((other, -np.rint(strength * 1e9), own))
+        place = np.arange(len(order)) - np.searchsorted(own[order], own[order])
+        best = (column[order[place < partners]] for column in columns)
+        return _pair_table(block, *best, "series_id", "partner_id")
+
+    schema = (
+        "market string, series_id string, partner_id string, month_count long, correlation double"
+    )
+    seats = _with_all_tiles(_comparable_series(panel, attributes), tile_series)
+    found = _meet(seats, leaders, schema)
+    strength = round_half_even(F.col("correlation"), 9)
+    ranking = Window.partitionBy("series_id").orderBy(strength.desc(), "partner_id")
+    return found.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= partners)
 
 
 def comovement_groups(
@@ -61,70 +86,159 @@ def comovement_groups(
 ) -> DataFrame:
     """Group series connected by chains of strong correlation; a group's id is its least name.
 
-    Each task reduces its links to one per series before any leaves it. That settles a market of
-    one tile; the pieces of larger ones are then joined as connected components.
+    First, similar series share a tile and each tile meets only the next, which is linear work and
+    finds most links. Markets of several tiles are then tiled again by the groups found so far. Two
+    tiles meet unless they lie in one group or their angles rule a link out, so none is lost.
     """
 
-    def local_roots(block: pa.Table) -> pa.Table:
-        first, second, _, _ = _compare(block, min_correlation)
-        roots = _least_connected(len(block), first, second)
-        linked = np.flatnonzero(roots != np.arange(len(block)))
-        return pa.table(
-            {
-                "node": block["series_id"].take(linked),
-                "root": block["series_id"].take(roots[linked]),
-                "tiles": block["tiles"].take(linked),
-            }
-        )
-
-    schema = "node string, root string, tiles long"
-    links = checkpointed(_map_tile_pairs(panel, attributes, tile_series, local_roots, schema))
-    is_settled = F.col("tiles") == 1
-    settled, partial = (links.where(part).drop("tiles") for part in (is_settled, ~is_settled))
-    roots = settled.unionByName(component_roots(partial)).withColumnRenamed("node", "series_id")
-    members = panel.select("series_id").distinct().join(roots, "series_id", "left")
+    def links_among(seats: DataFrame) -> DataFrame:
+        def link(block: pa.Table) -> pa.Table:
+            first, second, _, _ = _compare(block, min_correlation)
+            roots, names = _least_connected(len(block), first, second), block["series_id"]
+            linked = np.flatnonzero(roots != np.arange(len(block)))
+            return pa.table({"node": names.take(linked), "root": names.take(roots[linked])})
+
+        return _meet(seats, link, "node string, root string")
+
+    series = _comparable_series(panel, attributes)
+    is_small = F.col("members") <= tile_series
+    roots = links_among(_with_all_tiles(series.where(is_small), tile_series))
+    large = series.where(~is_small)
+    if not large.isEmpty():
+        signed = checkpointed(large.withColumn("signature", _signature()))
+        next_door = F.sequence(F.col("tile") - 1, F.col("tile") + 1)
+        tiled = _tiled(signed, ["market"], ["signature"], tile_series)
+        chained = tiled.withColumn("others", next_door)
+        early = component_roots(links_among(chained))
+        late = links_among(_with_open_tiles(signed, early, min_correlation, tile_series))
+        roots = roots.union(component_roots(early.union(late)))
+
+    by_series = roots.withColumnRenamed("node", "series_id")
+    members = panel.select("series_id").distinct().join(by_series, "series_id", "left")
     named = members.select("series_id", F.coalesce("root", "series_id").alias("group_id"))
     return with_group_totals(checkpointed(named), ["group_id"], group_size=F.count("*"))
 
 
-def _map_tile_pairs(
-    panel: DataFrame,
-    attributes: DataFrame,
-    tile_series: int,
-    compare: Callable[[pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Call ``compare`` on each tile, and each two tiles, of a market, sorted by series name."""
+def _comparable_series(panel: DataFrame, attributes: DataFrame) -> DataFrame:
+    """The histories of changes that are long enough, with their market's number of ``members``."""
     changes = histories(with_monthly_change(panel).dropna(subset="change"), "change")
     series = checkpointed(
         with_attributes(changes, attributes)
         .where(F.col("market").isNotNull() & (F.array_size("steps") >= MIN_SHARED_MONTHS))
         .select("market", *changes.columns)
     )
-    meetings = (
-        with_group_totals(series, ["market"], members=F.count("*"))
-        .withColumn("tiles", F.ceil(F.col("members") / tile_series))
-        .withColumn("tile", F.pmod(F.xxhash64("series_id"), "tiles"))
-        .repartition("market", "tile")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+    return with_group_totals(series, ["market"], members=F.count("*"))
+
+
+def _with_all_tiles(series: DataFrame, tile_series: int) -> DataFrame:
+    """Deal each market into tiles by hash; every ``tile`` is to meet all ``others``."""
+    tiles = F.ceil(F.col("members") / tile_series)
+    dealt = series.withColumn("tile", F.pmod(F.xxhash64("series_id"), tiles))
+    return dealt.repartition("market", "tile").withColumn("others", F.sequence(F.lit(0), tiles - 1))
+
+
+def _tiled(series: DataFrame, keys: list[str], order: Order, tile_series: int) -> DataFrame:
+    """Cut each group, in the given order, into tiles numbered from 0."""
+    order = [*order, "series_id"]
+    numbered = by_group(series, keys, lambda rows, groups: groups.numbered(rows, order, "tile"))
+    return numbered.withColumn("tile", F.expr(f"(tile - 1) div {tile_series}"))
+
+
+def _signature() -> Column:
+    """The sides of random planes on which a history lies; correlated ones tend to agree."""
+
+    def sign(steps: pa.Array, values: pa.Array) -> pa.Array:
+        months, changes = _by_month(steps, values)
+        seeds = months.view(np.uint32)
+        planes = [np.random.default_rng(seed).normal(size=_SIGNATURE_BITS) for seed in seeds]
+        sides = np.nan_to_num(changes) @ np.array(planes) > 0
+        return pa.array(sides @ (1 << np.arange(_SIGNATURE_BITS)))
+
+    return F.arrow_udf(sign, "long")("steps", "values")
+
+
+def _with_open_tiles(
+    series: DataFrame, roots: DataFrame, min_correlation: float, tile_series: int
+) -> DataFrame:
+    """Tile markets by their known groups, and list the ``others`` that may hold a new link."""
+    rooted = series.join(roots.withColumnRenamed("node", "series_id"), "series_id", "left")
+    rooted = checkpointed(rooted.withColumn("root", F.coalesce("root", "series_id")))
+    sized = with_group_totals(rooted, ["root"], size=F.count("*"))
+    # Groups too small for tiles of their own share tiles, under a null root.
+    is_large = 8 * F.col("size") > tile_series
+    grouped = checkpointed(sized.withColumn("root", F.when(is_large, F.col("root"))))
+    cut = _tiled(grouped, ["market", "root"], [F.hash("steps"), "signature"], tile_series)
+    cut = checkpointed(cut.withColumn("name", F.struct("market", "root", "tile")).drop("tile"))
+
+    schema = "series_id string, centre array<double>, radius double"
+    cones = cut.groupBy("name").applyInArrow(_cone, schema)
+    cones = cones.join(cut.select("series_id", "name", "market", "root", "steps"), "series_id")
+    cones = checkpointed(_tiled(checkpointed(cones), ["market"], [], 1))
+    earlier = cones.select("market", F.struct("*").alias("a"), F.col("tile").alias("low"))
+    up_to_own = F.explode(F.sequence(F.lit(0), "tile")).alias("low")
+    later = cones.select("market", F.struct("*").alias("b"), up_to_own)
+
+    a, b = F.col("a"), F.col("b")
+    products = F.zip_with(a.centre, b.centre, lambda x, y: x * y)
+    cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    gap = F.acos(F.greatest(F.least(cosine, F.lit(1.0)), F.lit(-1.0))) - a.radius - b.radius
+    too_far = (a.steps == b.steps) & (gap > np.arccos(min_correlation) + _ANGLE_SLACK)
+    is_settled = ((a.root == b.root) | too_far).eqNullSafe(True)
+    pairs = earlier.join(later, ["market", "low"]).where(~is_settled)
+    ends = pairs.select(F.stack(F.lit(2), a["name"], a.tile, b.tile, b["name"], b.tile, a.tile))
+    ends = ends.toDF("name", "tile", "other").groupBy("name", "tile")
+    return cut.join(ends.agg(F.collect_set("other").alias("others")), "name")
+
+
+def _cone(tile: pa.Table) -> pa.Table:
+    """A direction, and the angle around it that holds all histories of a tile.
+
+    Correlations are cosines only over equal months, so a tile with mixed ones has no bound.
+    """
+    _, changes = _by_month(tile["steps"].combine_chunks(), tile["values"].combine_chunks())
+    with np.errstate(all="ignore"):
+        changes -= changes.mean(axis=1, keepdims=True)
+        changes /= np.linalg.norm(changes, axis=1, keepdims=True)
+        centre = changes.sum(axis=0) / np.linalg.norm(changes.sum(axis=0))
+        radius = np.nan_to_num(np.arccos((changes @ centre).clip(-1, 1)).max(), nan=np.inf)
+    return pa.table({"series_id": tile["series_id"][:1], "centre": [centre], "radius": [radius]})
+
+
+def _meet(seats: DataFrame, compare: Compare, schema: str) -> DataFrame:
+    """Call ``compare`` on each ``tile`` together with each of its ``others``, sorted by name."""
+    columns = "market", "series_id", "steps", "values", "tile"
+    meetings = seats.select(*columns, F.explode("others").alias("other")).select(
+        *columns, F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")
     )
+    blocks = meetings.groupBy("market", "low", "high")
+    return blocks.applyInArrow(lambda block: compare(block.sort_by("series_id")), schema)
 
-    def run(block: pa.Table) -> pa.Table:
-        return compare(block.sort_by("series_id"))
 
-    return meetings.groupBy("market", "low", "high").applyInArrow(run, schema)
+def _pair_table(
+    block: pa.Table,
+    first: np.ndarray,
+    second: np.ndarray,
+    months: np.ndarray,
+    correlation: np.ndarray,
+    *names: str,
+) -> pa.Table:
+    pair = block["series_id"].take(first), block["series_id"].take(second)
+    columns = [block["market"].take(first), *pair, months, correlation]
+    return pa.table(columns, ["market", *names, "month_count", "correlation"])
 
 
-def _compare(block: pa.Table, min_correlation: float) -> tuple[np.ndarray, ...]:
-    """Lesser row, greater row, shared months and correlation of the block's qualifying pairs."""
-    steps, values = block["steps"].combine_chunks(), block["values"].combine_chunks()
+def _by_month(steps: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The months of some histories, and a matrix of their changes with NaN for the missing."""
     months, column = np.unique(steps.flatten().to_numpy(), return_inverse=True)
-    changes = np.full((len(block), len(months)), np.nan)
+    changes = np.full((len(steps), len(months)), np.nan)
     changes[steps.value_parent_indices().to_numpy(), column] = values.flatten().to_numpy()
     # Centring on the median keeps sums small despite outliers, and makes constants exactly 0.
-    changes -= np.nanmedian(changes, axis=1, keepdims=True)
+    return months, changes - np.nanmedian(changes, axis=1, keepdims=True)
 
+
+def _compare(block: pa.Table, min_correlation: float) -> tuple[np.ndarray, ...]:
+    """Lesser row, greater row, shared months and correlation of the block's qualifying pairs."""
+    _, changes = _by_month(block["steps"].combine_chunks(), block["values"].combine_chunks())
     tile, low, high = block["tile"].to_numpy(), block["low"][0].as_py(), block["high"][0].as_py()
     left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
     shared, correlation = _correlations(changes[left], changes[right])
@@ -145,13 +259,21 @@ def _correlations(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.n
         spread_x, spread_y = squares_x - sum_x**2 / shared, squares_y - sum_y**2 / shared
         correlation = (x @ y - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
         precise = np.minimum(spread_x / squares_x, spread_y / squares_y) > _WELL_CONDITIONED
-    for i, j in zip(*np.nonzero(comparable & ~precise), strict=True):
-        pair = np.stack([left[i], right[j]])[:, has_x[i] * has_y[:, j] > 0]
-        varies = np.ptp(pair, axis=1).all()
-        correlation[i, j] = np.corrcoef(pair - pair[:, :1])[0, 1] if varies else np.nan
+        doubtful = np.argwhere(comparable & ~precise)
+        for start in range(0, len(doubtful), _PAIRS_AT_ONCE):
+            i, j = doubtful[start : start + _PAIRS_AT_ONCE].T
+            correlation[i, j] = _row_correlations(np.stack([left[i], right[j]]))
     return shared, np.where(comparable, correlation.clip(-1, 1), np.nan)
 
 
+def _row_correlations(pairs: np.ndarray) -> np.ndarray:
+    """Row by row between two matrices, centred on the shared months; NaN if either is constant."""
+    pairs[:, np.isnan(pairs).any(axis=0)] = np.nan
+    pairs -= np.nanmax(pairs, axis=2, keepdims=True)
+    x, y = np.nan_to_num(pairs - np.nanmean(pairs, axis=2, keepdims=True))
+    return np.vecdot(x, y) / np.sqrt(np.vecdot(x, x) * np.vecdot(y, y))
+
+
 def _least_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """For each of ``count`` rows, the least row that the links connect it to."""
     roots = np.arange(count)
