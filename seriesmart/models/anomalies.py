@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmart.functions.numeric import relative_gap
+from seriesmart.defaults import BASELINE_ROWS
 from seriesmart.operators.dimensions import or_unknown, with_attributes
-from seriesmart.operators.panel import series_timeline, whole_series, with_baseline
+from seriesmart.operators.panel import series_timeline, whole_series
 from seriesmart.sources.files import checkpointed
 
 SIGNALS = ("change_z", "deviation_z", "season_z")
@@ -20,28 +20,44 @@ _MAD_TO_SIGMA = 1.4826
 # Floors that keep flat series, and categories of them, from dividing by zero.
 _MIN_SCALE = 1e-3
 _MIN_VARIANCE = 0.01
+# Below this share of a series' usual size, its scale turns from logarithmic to linear.
+_LINEAR_SHARE = 0.25
+# A change is a return if it undoes the one before to within this share.
+_RETURN_SHARE = 0.2
 
 
 def anomaly_signals(panel: DataFrame) -> DataFrame:
     """Three signals per panel row, each in robust standard deviations of its own series.
 
-    They are the change since the previous row, the gap to the trailing baseline, and how far
-    that gap is from the one that the series has in this month of its other years.
+    They are the change since the previous row, the gap to the trailing median, and how far that
+    gap is from the one that the series has in this month of its other years. Medians keep one
+    slipped value from tainting other months, and the return from it is no change of its own.
+    Values are compared on a logarithmic scale that passes through zero, so nothing saturates.
     """
-    value, gap = F.col("value"), F.col("deviation_z")
-    previous = F.coalesce(F.lag(value).over(series_timeline()), value)
-    gaps = with_baseline(panel).withColumn("previous", previous).withColumns(
-        {
-            "change_z": relative_gap(value, F.col("previous")),
-            "deviation_z": relative_gap(value, F.col("baseline")),
-            "month": F.month("date_id"),
-        }
+    timeline, level, gap = series_timeline(), F.col("level"), F.col("deviation_z")
+    size = F.median(F.nullifzero(F.abs("value"))).over(whole_series())
+    levels = panel.withColumn("level", F.zeroifnull(F.asinh(F.col("value") / size / _LINEAR_SHARE)))
+
+    # The first rows of a series have too few before them, and look ahead for the rest.
+    nearby = F.collect_list(level).over(timeline.rowsBetween(1 - BASELINE_ROWS, BASELINE_ROWS - 1))
+    earlier = {
+        f"back_{rows}": F.coalesce(*(look(level, rows).over(timeline) for look in (F.lag, F.lead)))
+        for rows in (1, 2)
+    }
+    frame = F.sort_array(F.slice(nearby, 1, BASELINE_ROWS))
+    framed = levels.withColumns({"frame": frame, **earlier})
+
+    baseline = _middle(F.col("frame"))
+    step, stride = (level - F.coalesce(name, baseline) for name in earlier)
+    is_return = F.abs(stride) < _RETURN_SHARE * F.abs(step)
+    gaps = framed.withColumns(
+        {"change_z": F.when(is_return, stride).otherwise(step), "deviation_z": level - baseline}
     )
-    same_month = Window.partitionBy("series_id", "month")
-    # A slip in one year must not make the same month of all other years look odd.
-    tame = _clipped(gap, 0.3)
-    usual = F.try_divide(F.sum(tame).over(same_month) - tame, F.count("*").over(same_month) - 1)
-    signals = gaps.withColumn("season_z", gap - F.coalesce(usual, F.lit(0.0)))
+    same_month = Window.partitionBy("series_id", F.month("date_id"))
+    years = F.collect_list(F.struct(gap, "date_id")).over(same_month)
+    others = F.array_remove(F.sort_array(years), F.struct(gap, "date_id"))["deviation_z"]
+    usual = F.when(F.array_size("others") > 2, _middle(F.col("others"))).otherwise(0.0)
+    signals = gaps.withColumn("others", others).withColumn("season_z", gap - usual)
 
     def standardised(name: str) -> Column:
         scale = _MAD_TO_SIGMA * F.median(F.abs(name)).over(whole_series())
@@ -85,6 +101,12 @@ def score_anomalies(panel: DataFrame, attributes: DataFrame) -> DataFrame:
     )
 
 
+def _middle(ordered: Column) -> Column:
+    """The median of a sorted array."""
+    count = F.array_size(ordered)
+    return (F.get(ordered, F.shiftright(count - 1, 1)) + F.get(ordered, F.shiftright(count, 1))) / 2
+
+
 def _clipped(number: Column, limit: float) -> Column:
     return F.greatest(F.least(number, F.lit(limit)), F.lit(-limit))
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from seriesmart.models import anomalies, comovement
+from seriesmart.models import anomalies, comovement, neighbours
 from seriesmart.models.classifier import classify_series
 from seriesmart.models.clusters import cluster_series
 from seriesmart.models.early_warning import predict_disruptions
@@ -15,7 +15,17 @@ from seriesmart.models.forecast import forecast_year
 from seriesmart.models.neighbours import nearest_series
 from seriesmart.plans import modelling
 from seriesmart.plans.inputs import read_attributes, read_panel, read_staged
-from tests.support import assert_same_table, frame, month, panel_of, rows_of, run_sql, sql_histories
+from tests.support import (
+    assert_same_table,
+    frame,
+    month,
+    panel_of,
+    raw_row,
+    rows_of,
+    run_sql,
+    sql_histories,
+    write_tables,
+)
 
 STEPS = np.arange(72)
 
@@ -121,31 +131,48 @@ def test_clusters_ignore_size_and_cope_with_few_series(spark):
 
 
 @pytest.mark.parametrize(
-    ("data", "block_series", "allowed_loss"),
-    [("awkward", 2048, 1e-9), ("medium", 2048, 1e-9), ("medium", 24, 0.01)],
+    ("data", "ring_series", "tolerance"),
+    [("awkward", 2048, 0), ("medium", 24, 0), ("medium", 24, 0.01), ("medium", 2048, 0.01)],
 )
-def test_neighbours_are_close_to_the_best(spark, data_dirs, data, block_series, allowed_loss):
+def test_no_neighbour_is_worse_than_the_tolerance(spark, data_dirs, data, ring_series, tolerance):
     exact = complete_paths(data_dirs[data]).corr()
-    neighbours = defaultdict(list)
+    found = defaultdict(list)
     panel = read_panel(spark, data_dirs[data])
-    for name, *neighbour in rows_of(nearest_series(panel, block_series=block_series)):
-        neighbours[name].append(neighbour)
+    for name, *neighbour in rows_of(nearest_series(panel, 5, tolerance, ring_series)):
+        found[name].append(neighbour)
 
-    assert neighbours.keys() == set(exact)
-    losses = []
-    for name, rows in neighbours.items():
+    assert found.keys() == set(exact)
+    for name, rows in found.items():
         places, others, correlations = map(list, zip(*rows, strict=True))
         assert places == [1, 2, 3, 4, 5] and len(set(others) - {name}) == 5
         assert correlations == sorted(correlations, reverse=True)
         assert correlations == pytest.approx(list(exact[name][others]), abs=1e-9)
-        losses.append(exact[name].drop(name).nlargest(5).mean() - np.mean(correlations))
-    assert np.mean(losses) < allowed_loss
+        assert max(exact[name].drop(name).nlargest(5) - correlations) < tolerance + 1e-9
+
+
+def families(count: int, size: int, noise: float) -> dict[str, np.ndarray]:
+    chance = np.random.default_rng(4)
+    shapes = chance.normal(size=(count, 72)).repeat(size, axis=0)
+    return {f"s{n}": shape + chance.normal(0, noise, 72) for n, shape in enumerate(shapes)}
+
+
+def test_tight_families_search_few_rings(spark, monkeypatch):
+    visit, shares = neighbours._visit, []
+
+    def spy(seekers, members, *rest):
+        visited = seekers.agg(F.avg(F.size("rings"))).first()[0]
+        shares.append(visited / members.select("ring").distinct().count())
+        return visit(seekers, members, *rest)
+
+    monkeypatch.setattr(neighbours, "_visit", spy)
+    found = nearest_series(panel_of(spark, families(10, 100, 0.2)), tolerance=0, ring_series=25)
+    assert found.where("correlation > 0.9").count() == 5000 and shares[0] < 0.2
 
 
 @pytest.mark.parametrize(("copies", "expected"), [(1, 0), (3, 3 * 2), (100, 100 * 5)])
 def test_copies_of_one_path_all_get_their_neighbours(spark, copies, expected):
     panel = panel_of(spark, {f"copy{number}": STEPS for number in range(copies)})
-    found = rows_of(nearest_series(panel, block_series=12), "correlation")
+    found = rows_of(nearest_series(panel, ring_series=12), "correlation")
     assert found == [(pytest.approx(1),)] * expected
 
 
@@ -155,10 +182,35 @@ def test_tiling_a_market_changes_neither_correlations_nor_groups(spark, data_dir
     inputs = read_panel(spark, data_dir), read_attributes(spark, data_dir)
     pairs = comovement.correlate_series(*inputs, tile_series=4)
     assert_same_table(pairs, run_sql("series_correlation", data_dir))
+    partners = comovement.closest_partners(*inputs, tile_series=4)
+    assert_same_table(partners, run_sql("closest_partners", data_dir))
     groups = comovement.comovement_groups(*inputs, tile_series=4)
     assert_same_table(groups, run_sql("comovement_groups", data_dir))
 
 
+def test_a_clustered_market_skips_most_tile_pairs_and_loses_no_link(spark, tmp_path, monkeypatch):
+    series = families(8, 60, 0.15)
+    series |= {"bridge": series["s0"] + series["s60"], "short": series["s200"][:40]}
+    series |= {
+        f"lone{n}": path for n, path in enumerate(np.random.default_rng(5).normal(size=(12, 72)))
+    }
+    raw = [raw_row(name, t, value) for name, path in series.items() for t, value in enumerate(path)]
+    attributes = [(name, None, None, None, "m") for name in series]
+    data_dir = write_tables(tmp_path, raw_trade=raw, series_attributes=attributes)
+    open_tiles, meetings = comovement._with_open_tiles, []
+
+    def spy(*arguments):
+        seats = open_tiles(*arguments)
+        meetings.append(seats.select("tile", F.explode("others")).distinct().count())
+        return seats
+
+    monkeypatch.setattr(comovement, "_with_open_tiles", spy)
+    inputs = read_panel(spark, data_dir), read_attributes(spark, data_dir)
+    groups = comovement.comovement_groups(*inputs, tile_series=16)
+    assert_same_table(groups, run_sql("comovement_groups", data_dir))
+    assert meetings[0] < (len(series) / 16) ** 2 / 4
+
+
 def test_correlation_looks_at_the_shared_months_alone(spark):
     wiggle = np.random.default_rng(1).integers(-9, 9, 30)
     series = {
@@ -205,7 +257,21 @@ def test_planted_anomalies_stand_out_but_a_strong_season_does_not(spark):
     scores = anomalies.score_anomalies(panel_of(spark, series), one_market(spark, series))
     flagged = set(rows_of(scores.where("is_anomaly"), "series_id", "date_id"))
     assert flagged >= {("s0", month(40)), ("s1", month(41)), ("s2", month(39))}
-    assert sum(name not in ("s0", "s1", "s2") for name, _ in flagged) < 0.01 * 37 * 72
+    assert len(flagged) < 0.01 * 40 * 72
+
+
+def test_a_slip_tops_its_series_and_taints_no_later_month(spark):
+    chance, season = np.random.default_rng(3), 1 + 0.1 * np.sin(2 * np.pi * STEPS / 12)
+    series = {f"s{n}": 50 * (season + chance.uniform(-0.02, 0.02, 72)) for n in range(40)}
+    slips = {"s0": (40, 1000), "s1": (25, 0.001), "s2": (0, 1000), "s3": (1, 1000), "s4": (50, -1)}
+    for name, (t, factor) in slips.items():
+        series[name][t] *= factor
+    scores = anomalies.score_anomalies(panel_of(spark, series), one_market(spark, series))
+    by_series = scores.toArrow().sort_by("date_id").to_pandas().groupby("series_id")
+    for name, (t, _) in slips.items():
+        own = by_series.get_group(name)
+        assert own.anomaly_score.argmax() == t and own.is_anomaly.iloc[t]
+        assert not own.is_anomaly.iloc[t + 1 : t + 13].any()
 
 
 def test_anomaly_scores_are_mahalanobis_distances(spark, data_dirs):
