@@ -12,12 +12,14 @@ from seriesmart.models.histories import fit_each_series
 from seriesmart.models.shocks import fit_shock_model, without_slips
 
 
-def forecast_year(panel: DataFrame, year: int, min_months: int = 24) -> DataFrame:
+def forecast_year(
+    panel: DataFrame, year: int, outcomes: DataFrame | None = None, min_months: int = 24
+) -> DataFrame:
     """Forecast a year from the months before it alone; ``actual`` is filled where it is known.
 
     The forecast is the mean of two views, both with the series' season: that its trend goes on
     while past shocks fade, and that its median level of the last year holds. Their errors partly
-    cancel.
+    cancel. A separate panel of ``outcomes`` lets each of the two scans skip the other's months.
     """
     first = date(year, 1, 1)
     horizon = np.array(step_range(first, date(year, 12, 1)))
@@ -36,7 +38,7 @@ def forecast_year(panel: DataFrame, year: int, min_months: int = 24) -> DataFram
     forecasts = fit_each_series(history, fit, columns, min_months).select(
         "series_id", step_date("t").alias("date_id"), "forecast", "baseline"
     )
-    actuals = panel.where(F.year("date_id") == year).select(
+    actuals = (panel if outcomes is None else outcomes).where(F.year("date_id") == year).select(
         "series_id", "date_id", F.col("value").alias("actual")
     )
     return forecasts.join(actuals, ["series_id", "date_id"], "left")

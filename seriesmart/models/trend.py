@@ -89,8 +89,8 @@ def calibrate_beside_shocks(panel: DataFrame, shocks: DataFrame) -> DataFrame:
     """Like :func:`calibrate`, for what is left of each series without its shocks and slips.
 
     A plain calibration absorbs past shocks into level and trend, so a scenario that adds them
-    as well would count them twice.
+    as well would count them twice. Four months are enough for three parameters and the noise.
     """
     calm = overlay_shocks(panel, shocks).withColumn("value", F.col("value") - F.col("shocks"))
     usual = F.col("distance") <= OUTLIER_SCORE * F.col("mad")
-    return calibrate(with_spread(calm, Groups(["series_id"])).where(usual))
+    return calibrate(with_spread(calm, Groups(["series_id"])).where(usual), min_months=4)

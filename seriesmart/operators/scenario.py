@@ -118,10 +118,16 @@ def project(
     return stamp_lineage(rows, PROJECTION_SOURCE, ingested_at)
 
 
-def overlay_shocks(panel: DataFrame, shocks: DataFrame) -> DataFrame:
-    """Add each series' ``shocks`` to its observed months, giving a ``shocked_value`` from 0 up."""
+def overlay_shocks(
+    panel: DataFrame, shocks: DataFrame, dates: DataFrame | None = None
+) -> DataFrame:
+    """Add each series' ``shocks`` to its observed months, giving a ``shocked_value`` from 0 up.
+
+    The months are listed right away, from ``dates`` if that is a cheaper source of ``date_id``.
+    """
     t = month_step("date_id")
-    steps = sorted(step for (step,) in panel.select(t).distinct().collect())  # one row per month
+    months = (panel if dates is None else dates).select(t).distinct()
+    steps = sorted(step for (step,) in months.collect())
     curves = shock_curves(shocks, steps or [0]).withColumnRenamed("series", "series_id")
     index = F.array_position(integer_array(steps), t.cast("bigint")).cast("int") - 1
     shocked = panel.join(curves, "series_id", "left").select(

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from seriesmart.analysis.scenarios import projection_errors, rank_stress
 from seriesmart.defaults import FIRST_MONTH, LAST_MONTH, SEED
 from seriesmart.functions.numeric import floor_at
-from seriesmart.models.shocks import discover_shocks
+from seriesmart.models.shocks import discover_shocks, too_short_for_shocks
 from seriesmart.models.trend import calibrate, calibrate_beside_shocks
 from seriesmart.operators.profile import series_summary
+from seriesmart.operators.panel import observations
 from seriesmart.operators.scenario import components, overlay_shocks, project
-from seriesmart.plans.inputs import read_attributes, read_panel, read_scenario
+from seriesmart.plans.inputs import read_attributes, read_panel, read_raw, read_scenario
 from seriesmart.sources.files import checkpointed
 from seriesmart.sources.tables import read_table
 from seriesmart.sources.warehouse import Warehouse
@@ -50,7 +51,8 @@ def scenario_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def shock_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the scenario's shocks over the observed monthly values."""
     shocks = read_table(spark, data_dir, "scenario_shocks")
-    return overlay_shocks(read_panel(spark, data_dir), shocks)
+    dates = observations(read_raw(spark, data_dir))
+    return overlay_shocks(read_panel(spark, data_dir), shocks, dates)
 
 
 def scenario_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +82,7 @@ def scenario_from_history(
     warehouse = Warehouse(spark, output_root)
     panel = checkpointed(read_panel(spark, data_dir).drop("ingested_at"))
     in_span = panel.where(F.col("date_id").between(FIRST_MONTH, LAST_MONTH))
+    warehouse.report("too_short_for_shocks", too_short_for_shocks(in_span))
     shocks = warehouse.replace("scenario_shocks", discover_shocks(in_span))
     return _store_params(warehouse, calibrate_beside_shocks(in_span, shocks))
 

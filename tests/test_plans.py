@@ -5,6 +5,8 @@ import re
 import pytest
 
 from seriesmart.jobs import JOBS
+from seriesmart.operators import quality
+from seriesmart.plans import marts
 from seriesmart.session import settings
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -30,13 +32,13 @@ def nodes(plan: str) -> list[str]:
         ("rolling_12m_avg", 1),
         ("value_outliers", 1),
         ("payload_rejects", 0),
-        ("disruption_episodes", 2),
-        ("month_spine_fill", 2),
+        ("disruption_episodes", 1),
+        ("month_spine_fill", 1),
         ("panel_as_of", 2),
-        ("regime_comparison", 2),
-        ("seasonal_adjustment", 2),
-        ("structural_breaks", 2),
-        ("yoy_change", 2),
+        ("regime_comparison", 1),
+        ("seasonal_adjustment", 1),
+        ("structural_breaks", 1),
+        ("yoy_change", 1),
     ],
 )
 def test_steps_per_series_share_one_scan_and_their_shuffles(plan_of, name, shuffles):
@@ -64,14 +66,30 @@ def test_no_single_task_no_nested_loop_and_no_python(plan_of, name):
     assert not re.search("SinglePartition|NestedLoop|Cartesian|Python|InArrow", plan_of(name))
 
 
-def test_the_panel_prunes_filters_and_combines_before_it_shuffles(plan_of):
+def test_the_panel_prunes_and_filters_at_the_scan_and_sorts_once(plan_of):
     plan = plan_of("disruption_flags")
     assert "struct<period:date,series:string,value:double,ingested_at:string>" in plan
     assert re.search(r"PushedFilters: .*IsNotNull\(period\).*LessThan\(value,Infinity\)", plan)
-    operators = nodes(plan)
+    assert [nodes(plan).count(name) for name in ("Exchange", "Sort")] == [1, 1]
+
+
+@pytest.mark.usefixtures("split_groups")
+def test_the_versions_of_an_oversized_series_combine_before_they_shuffle(plan_of):
+    operators = nodes(plan_of("disruption_flags"))
     assert operators.index("SortAggregate") < operators.index("Exchange")
 
 
+def test_the_quality_report_is_one_scan_without_a_sort_or_a_copy(plan_of, monkeypatch):
+    monkeypatch.setattr(marts, "run_checks", quality.check_fact)
+    plan = plan_of("quality_report")
+    assert "raw_trade" in plan and [nodes(plan).count(name) for name in ("Scan", "Sort")] == [1, 0]
+
+
+def test_each_scan_of_the_forecast_skips_the_months_of_the_other(plan_of):
+    plan = plan_of("trade_forecast")
+    assert "LessThan(period,2024-01-01)" in plan and "GreaterThanOrEqual(period,2024-01-01)" in plan
+
+
 def test_a_few_chosen_series_are_picked_before_the_panel_is_reduced(spark, plan_of):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10MB"}):
         operators = nodes(plan_of("trade_balance"))
@@ -94,5 +112,5 @@ def test_rows_that_spark_would_underestimate_are_not_broadcast(spark, plan_of, n
 
 
 @pytest.mark.parametrize("name", ["payload_scan", "payload_rejects", "stamp_lineage"])
-def test_documents_are_parsed_once_with_one_fallback(plan_of, name):
-    assert plan_of(name).count("from_json(") == 2
+def test_documents_are_parsed_once_in_each_of_three_ways_at_most(plan_of, name):
+    assert plan_of(name).count("from_json(StructField(seal_") == 3

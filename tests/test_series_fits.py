@@ -8,7 +8,7 @@ import pytest
 
 from seriesmart.models.breaks import segment
 from seriesmart.models.event_effects import fit_event_shocks
-from seriesmart.models.shocks import discover_shocks
+from seriesmart.models.shocks import discover_shocks, too_short_for_shocks
 from seriesmart.models.trend import calibrate, robust_trend
 from seriesmart.plans import modelling, scenarios
 from seriesmart.schemas import INPUT_SCHEMAS
@@ -187,8 +187,27 @@ def test_gaps_slips_and_flat_series_are_not_shocks(spark):
         "zero": [0] * 72,
         "yearly": {12 * year: 5 + year for year in range(-20, 6)},
         "slipped": [7] * 30 + [7000] + [7] * 20 + [-7] + [7] * 20,
-        "short": shock(5, 9, 0)[:23],
+        "short": shock(5, 9, 0)[:8],
         "gappy": {t: value for t, value in stepped.items() if t % 7 != 3},
     }
     [found] = discover_shocks(panel_of(spark, series)).collect()
     assert found[:5] == ("gappy", 30, pytest.approx(-40), pytest.approx(0.1), month(30))
+    assert rows_of(too_short_for_shocks(panel_of(spark, series))) == [("short", 8)]
+
+
+@pytest.mark.parametrize(
+    ("months", "planted"),
+    [
+        (72, [(5 + 9 * n, (-1) ** n * (40 + 5 * n), 0.3) for n in range(7)]),
+        (72, [(30, -60, 1.0)]),
+        (18, [(8, 45, 0.2)]),
+    ],
+)
+def test_many_shocks_brief_shocks_and_short_series_are_recovered(spark, months, planted):
+    noise = np.random.default_rng(6).normal(0, 0.2, 72)
+    values = 300 + 0.2 * STEPS + 8 * WAVE + noise + sum(shock(*one) for one in planted)
+    found = discover_shocks(panel_of(spark, {"a": values[:months]}))
+    assert rows_of(found, "start_idx") == [one[:1] for one in planted]
+    assert rows_of(found, "start_idx", "magnitude", "decay") == [
+        pytest.approx(one, rel=0.1) for one in planted
+    ]
