@@ -8,11 +8,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmart.defaults import COMMODITY_CATEGORIES
+from seriesmart.defaults import COMMODITY_CATEGORIES, DISRUPTION_PCT
 from seriesmart.functions.dates import quarter_label
+from seriesmart.functions.numeric import round_half_away
 from seriesmart.operators.dimensions import or_unknown, with_attributes
-from seriesmart.operators.groups import with_group_totals
-from seriesmart.operators.panel import by_series, only_series
+from seriesmart.operators.groups import by_group, oversized_groups, salted_join, with_group_totals
+from seriesmart.operators.panel import by_series, only_series, with_baseline
 from seriesmart.sources.files import checkpointed
 
 
@@ -52,6 +53,42 @@ def reconcile_headlines(
     )
 
 
+def attribute_disruptions(
+    panel: DataFrame, attributes: DataFrame, threshold: float = DISRUPTION_PCT
+) -> DataFrame:
+    """Break each disrupted month of a headline down by partners, and again by commodities.
+
+    A part contributes its own distance from its baseline, in percent of the headline's baseline.
+    Place 1 goes to the part that pushed furthest in the direction of the disruption.
+    """
+    flow, category = ["market", "trade_direction", "date_id"], F.col("commodity_category")
+    categories = "headline", "geographic", *COMMODITY_CATEGORIES
+    described = _in_markets(with_baseline(panel), attributes, *categories)
+    columns = *flow, "series_id", category, "value", "baseline", "deviation_pct"
+    measured = checkpointed(described.select(*columns))
+    disrupted = measured.where((category == "headline") & (F.abs("deviation_pct") > threshold))
+    headlines = disrupted.select(
+        *flow, F.col("series_id").alias("headline_id"), "baseline", "deviation_pct"
+    )
+    parts = measured.where(category != "headline").select(
+        *flow,
+        "series_id",
+        F.when(category == "geographic", "partner").otherwise("commodity").alias("breakdown"),
+        (F.col("value") - F.col("baseline")).alias("excess"),
+    )
+    paired = salted_join(parts, headlines, flow, oversized_groups(parts, flow), "series_id")
+    points = (F.col("excess") / F.col("baseline") * 100).alias("contribution_points")
+    names = "headline_id", "date_id", "series_id", "market", "breakdown", "deviation_pct"
+    # Rounding keeps the last bits of a flat series' baseline from deciding a tie.
+    share = round_half_away(F.col("contribution_points") / F.col("deviation_pct"), 12)
+    ranked = by_group(
+        checkpointed(paired.select(*names, points)),
+        ["headline_id", "date_id", "breakdown"],
+        lambda rows, groups: groups.numbered(rows, [share.desc(), "series_id"], "place"),
+    )
+    return ranked.withColumn("place", F.col("place").cast("int"))
+
+
 def trade_balance(panel: DataFrame, attributes: DataFrame) -> DataFrame:
     """Headline exports minus imports per market and month, and summed over the year so far."""
     flows = (

@@ -2,10 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesmart.analysis import markets, sketches
+from seriesmart.analysis import feeds, markets, sketches
 from seriesmart.defaults import SPAN_MONTHS
-from seriesmart.operators import profile, quality
-from seriesmart.plans.inputs import FEEDS, read_attributes, read_panel, read_raw, read_staged
+from seriesmart.operators import csv_records, ingest, profile, quality
+from seriesmart.plans.inputs import (
+    FEEDS,
+    read_all_feeds,
+    read_attributes,
+    read_documents,
+    read_lines,
+    read_panel,
+    read_raw,
+    read_staged,
+)
+from seriesmart.sources.files import checkpointed
 from seriesmart.sources.tables import read_table, table_path
 
 ARRIVAL_ORDER = ("ingested_at", "period", "series", "value", "unit", "source")
@@ -52,7 +62,7 @@ def head_sample(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame
 
 
 def check_not_null(spark: SparkSession, data_dir: str, column: str = "value") -> DataFrame:
-    """Check ahead of a build that a raw column has no nulls."""
+    """Check ahead of a build that a raw column has no missing values, null or NaN."""
     return quality.check_not_null(read_raw(spark, data_dir), column)
 
 
@@ -86,6 +96,19 @@ def headline_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.reconcile_headlines(read_panel(spark, data_dir), attributes)
 
 
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the raw layer against the last API responses and the accepted CSV files."""
+    fetched = ingest.raw_rows(read_documents(spark, data_dir))
+    bound = checkpointed(csv_records.bind_lines(read_lines(spark, data_dir)))
+    delivered, _ = csv_records.strict_load(bound)
+    return feeds.reconcile_feeds(read_raw(spark, data_dir), api=fetched, csv=delivered)
+
+
+def source_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each source by how late it first delivers a figure and how much that is revised."""
+    return feeds.score_sources(read_all_feeds(spark, data_dir))
+
+
 def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find values far outside their series' usual range, such as unit or sign slips."""
     return quality.value_outliers(read_staged(spark, data_dir))

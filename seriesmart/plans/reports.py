@@ -37,6 +37,14 @@ def unexplained_disruptions(
     return events.unexplained(flags, read_events(spark, data_dir))
 
 
+def disruption_attribution(
+    spark: SparkSession, data_dir: str, threshold: float = DISRUPTION_PCT
+) -> DataFrame:
+    """Explain each disrupted month of a headline by the partners and commodities behind it."""
+    attributes = read_attributes(spark, data_dir)
+    return markets.attribute_disruptions(read_panel(spark, data_dir), attributes, threshold)
+
+
 def weighted_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each market's monthly supply risk from the risk-weighted deviations of its series."""
     return disruptions.market_risk(read_panel(spark, data_dir), read_attributes(spark, data_dir))

@@ -29,13 +29,13 @@ def results(request, spark, data_dirs):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["medium", "awkward", "empty"])
+@pytest.mark.parametrize("data", ["medium", "odd", "awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if has_plain_sql(name)])
 def test_job_matches_its_sql(results, data_dirs, name, data):
     assert_same_table(results[name, data].result(), run_sql(name, data_dirs[data]))
 
 
-@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize("data", ["odd", "empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if not has_plain_sql(name)])
-def test_other_jobs_return_nothing_for_no_rows(results, name, data):
-    assert results[name, data].result().num_rows == 0
+def test_other_jobs_return_rows_only_if_there_are_any(results, name, data):
+    assert (results[name, data].result().num_rows == 0) == (data == "empty")
