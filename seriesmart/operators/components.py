@@ -1,21 +1,26 @@
 """Connected components by the large-star and small-star steps of Kiveris et al. (2014)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.operators.groups import with_group_totals
 from seriesmart.sources.files import checkpointed
 
+# Adds aggregates of each row's group, given the rows, the keys and the aggregates by name.
+Totals = Callable[..., DataFrame]
+
 
-def component_roots(links: DataFrame) -> DataFrame:
+def component_roots(links: DataFrame, totals: Totals = with_group_totals) -> DataFrame:
     """Turn links from a ``node`` to a lesser ``root`` into links to its component's least node.
 
     That least node has no row. The number of passes grows with the logarithm of the longest
-    chain, and a node with very many links is handled as a split group.
+    chain, and ``totals`` decides how a node with very many links is spread over tasks.
     """
     links = checkpointed(links.distinct())
     while not _are_stars(links):
-        links = checkpointed(_small_star(checkpointed(_large_star(links))))
+        links = checkpointed(_small_star(checkpointed(_large_star(links, totals)), totals))
     return links
 
 
@@ -23,17 +28,17 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.stack(F.lit(2), "node", "root", "root", "node").alias("centre", "other"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, totals: Totals) -> DataFrame:
     """Link every node's greater neighbours to the least of it and its neighbours."""
-    around = with_group_totals(_both_ways(links), ["centre"], lowest=F.min("other"))
+    around = totals(_both_ways(links), ["centre"], lowest=F.min("other"))
     greater = around.where(F.col("other") > F.col("centre"))
     root = F.least("centre", "lowest")
     return greater.select(F.col("other").alias("node"), root.alias("root")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, totals: Totals) -> DataFrame:
     """Link every node and its lesser neighbours to the least of those."""
-    around = with_group_totals(links, ["node"], lowest=F.min("root"))
+    around = totals(links, ["node"], lowest=F.min("root"))
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return around.select(node.alias("node"), F.col("lowest").alias("root")).distinct()
 
