@@ -127,7 +127,7 @@ def find_overlaps(
     schema = "doc_id long, text_hash long, seed long, start long, end long, context binary"
     probed = map_words(identified(docs), letters_and_digits, probe, schema, _CHUNK_BYTES)
     hits = checkpointed(probed)
-    paired = spread_join(hits, item_seeds, "seed", F.xxhash64("doc_id", "text_hash", "start"))
+    paired = spread_join(hits, item_seeds, ["seed"], F.xxhash64("doc_id", "text_hash", "start"))
     agreement = method.agreement(F.col("context"), F.col("item_context"))
     confirmed = paired.where(agreement >= F.col("needed"))
     return confirmed.groupBy("doc_id", "text_hash", "item_id").agg(

@@ -33,7 +33,7 @@ def match_documents(docs: DataFrame, marks: DataFrame, how: str) -> DataFrame:
 
 
 def spread_join(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: Column, how: str = "inner"
+    rows: DataFrame, table: DataFrame, keys: list[str], spread_by: Column, how: str = "inner"
 ) -> DataFrame:
     """An inner or left join to a stored table, where one key may hold a large share of the rows.
 
@@ -41,16 +41,16 @@ def spread_join(
     row is copied only to the salts that its key really has.
     """
     if _fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
+        return rows.join(F.broadcast(table), keys, how)
     salted = rows.withColumn("_salt", F.pmod(spread_by, F.lit(SALTS)))
-    copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    copies = salted.select(*keys, "_salt").distinct().join(table, keys)
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def with_totals(rows: DataFrame, key: str, spread_by: Column, **aggregates: Column) -> DataFrame:
+def with_totals(rows: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, without bringing any group together in one task."""
-    totals = rows.groupBy(key).agg(*(column.alias(name) for name, column in aggregates.items()))
-    return spread_join(rows, checkpointed(totals), key, spread_by)
+    totals = rows.groupBy(*keys).agg(*(column.alias(name) for name, column in aggregates.items()))
+    return spread_join(rows, checkpointed(totals), keys, F.hash(*rows.columns))
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

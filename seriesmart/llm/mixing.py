@@ -97,7 +97,7 @@ class Mix:
         draw, cut = F.col("draw"), F.col("cut")
         extra = (draw < cut) | ((draw == cut) & (F.rand(self._seed) < F.col("share_at_cut")))
         copies = F.zeroifnull(F.col("whole") + extra.cast("int")).cast("int")
-        return spread_join(rows, self._plan, "cell", draw).withColumn("copies", copies)
+        return spread_join(rows, self._plan, ["cell"], draw).withColumn("copies", copies)
 
 
 def fit_mix(
@@ -231,7 +231,7 @@ def _round_rates(cells: DataFrame, measured: DataFrame) -> DataFrame:
     last_range = where_words_run_out(ranges.join(goals, "cell"), "part.range")
     last_range = checkpointed(last_range.select("part", "whole", "left"))
 
-    near = spread_join(measured.withColumn("part", part), last_range, "part", F.col("draw"))
+    near = spread_join(measured.withColumn("part", part), last_range, ["part"], F.col("draw"))
     draws = near.groupBy("cell", "whole", "left", "draw").agg(
         F.sum("size").alias("words"), F.count("*").alias("repeats")
     )

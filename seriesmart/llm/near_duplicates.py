@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriesmart.llm.counts import is_frequent
 from seriesmart.llm.joins import identified, match_documents, spread_join, with_totals
 from seriesmart.llm.words import Splitter, Words, chain, factorise, map_words, non_blanks, runs
 from seriesmart.operators.components import component_roots
@@ -203,14 +204,14 @@ def _still_open(
     """
     members = pools.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     leaders = members.where(F.col("node") == F.col("pool")).selectExpr("pool", "root AS merged")
-    merged = spread_join(members, checkpointed(leaders), "pool", F.hash("node"))
+    merged = spread_join(members, checkpointed(leaders), ["pool"], F.hash("node"))
     merged = merged.selectExpr("merged AS pool", "node", "root", "n_shingles")
     members = checkpointed(merged.distinct())
 
     homes = members.groupBy("node", "root").agg(F.min("pool").alias("pool"))
     prefixes = checkpointed(_prefixes(texts.join(homes, "node").orderBy("pool", "node"), method))
     crosses = F.min("root") < F.max("root")
-    crossing = with_totals(prefixes, "shingle", F.hash("node"), crosses=crosses).where("crosses")
+    crossing = with_totals(prefixes, ["shingle"], crosses=crosses).where("crosses")
     return checkpointed(members.join(crossing.select("node").distinct(), "node"))
 
 
@@ -227,9 +228,10 @@ def _prefixes(texts: DataFrame, method: MinMaxHashing) -> DataFrame:
 
     texts = checkpointed(texts)
     repeats = map_words(texts, non_blanks, count_repeats, "shingle long, uses long")
-    ranked = repeats.groupBy("shingle").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"))
-    listed = ranked.limit(_COMMON_SHINGLES).toArrow()["shingle"].to_numpy().view(np.uint64)
-    common = np.sort(np.append(listed, np.uint64(2**64 - 1)))
+    totals = checkpointed(repeats.groupBy("shingle").agg(F.sum("uses").alias("uses")))
+    listed = totals.where(is_frequent(totals, F.col("uses"), _COMMON_SHINGLES)).toArrow()
+    # The greatest possible hash ends the list, so that every search stops inside it.
+    common = np.sort(np.append(listed["shingle"].to_numpy(), -1).view(np.uint64))
 
     def prefix(shingles: np.ndarray) -> np.ndarray:
         is_common = common[np.searchsorted(common, shingles)] == shingles
@@ -249,10 +251,10 @@ def _second_seats(members: DataFrame, method: MinMaxHashing) -> DataFrame:
     """Seat nodes so that each one outside its pool's main component meets the whole pool."""
     sizes = members.groupBy("pool", "root").count()
     mains = sizes.groupBy("pool").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
-    members = spread_join(members, checkpointed(mains), "pool", F.hash("node"))
+    members = spread_join(members, checkpointed(mains), ["pool"], F.hash("node"))
     outside = F.col("root") != F.col("main")
     tile_counts = {"outer": _tile_count(outside, method), "inner": _tile_count(~outside, method)}
-    tiled = with_totals(members, "pool", F.hash("node"), **tile_counts).where(F.col("outer") > 0)
+    tiled = with_totals(members, ["pool"], **tile_counts).where(F.col("outer") > 0)
 
     draw, outer, inner = F.xxhash64("node"), F.col("outer"), F.col("inner")
     tile = F.when(outside, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
@@ -332,6 +334,6 @@ def _least_ids(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     own = nodes.select(F.col("node").alias("root"), "doc_id")
     least_id = F.least("below", "doc_id").alias("id")
     least = checkpointed(below.join(own, "root").select("root", least_id))
-    by_node = spread_join(roots, least, "root", F.hash("node")).select("node", "id").union(least)
+    by_node = spread_join(roots, least, ["root"], F.hash("node")).select("node", "id").union(least)
     labelled = nodes.join(by_node, "node", "left")
     return labelled.select("digest", F.coalesce("id", "doc_id").alias("least_id"))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriesmart.llm.counts import is_frequent
 from seriesmart.llm.joins import spread_join
 from seriesmart.llm.words import (
     CHUNK_BYTES,
@@ -161,7 +162,7 @@ def fit_toxicity(
         raise ValueError(f"max_words must be below {2**_ID_BITS}")
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     verdicts = checkpointed(known.agg(F.max("toxic").cast("long").alias("toxic")))
-    labelled = spread_join(docs.select("doc_id", "text"), verdicts, "doc_id", F.xxhash64("text"))
+    labelled = spread_join(docs.select("doc_id", "text"), verdicts, ["doc_id"], F.xxhash64("text"))
 
     spellings = _frequent_words(labelled, max_words)
     chunks = Splitter(letters_and_digits).chunks(spellings, CHUNK_BYTES // 8)
@@ -204,14 +205,14 @@ def _ngrams(words: Words, offsets: np.ndarray, openings: np.ndarray, order: int)
     return words.hash_between(starts, offsets), words.hash_between(starts, offsets + 1)
 
 
-def _is_frequent(rows: DataFrame, frequency: Column, most: int) -> Column:
-    """True from the least frequency that no more than ``most`` rows reach."""
-    # There are fewer different frequencies than the square root of twice their sum.
-    for value, number in sorted(rows.groupBy(frequency).count().collect(), reverse=True):
-        most -= number
-        if most < 0:
-            return frequency > value
-    return F.lit(True)
+def _spelling_probabilities(
+    spelling: dict[int, Level], words: Words, chosen: np.ndarray
+) -> np.ndarray:
+    offsets, openings, firsts = words.spelled(chosen)
+    by_character = np.float32(_UNSEEN_CHARACTER)
+    for order, level in spelling.items():
+        by_character = level.smooth(*_ngrams(words, offsets, openings, order), by_character)
+    return np.multiply.reduceat(by_character, firsts, dtype=float) + _LEAST_PROBABILITY
 
 
 def _frequent_words(labelled: DataFrame, most: int) -> pa.Array:
@@ -222,7 +223,7 @@ def _frequent_words(labelled: DataFrame, most: int) -> pa.Array:
     schema = "word string, uses long"
     tallies = map_words(labelled, letters_and_digits, tally, schema, 2 * CHUNK_BYTES)
     with temporary_copy(tallies.groupBy("word").agg(F.sum("uses").alias("uses"))) as totals:
-        frequent = totals.where(_is_frequent(totals, F.col("uses"), most)).toArrow()
+        frequent = totals.where(is_frequent(totals, F.col("uses"), most)).toArrow()
     ranked = frequent.sort_by([("uses", "descending"), ("word", "ascending")])
     return ranked["word"].combine_chunks()
 
@@ -247,7 +248,7 @@ def _continuation_counts(labelled: DataFrame, vocabulary: pd.Index, phrase_words
 
 def _pruned(counts: DataFrame, most: int) -> pa.Table:
     """The most frequent entries, and the sum of the others of each context under a null entry."""
-    entry = F.when(_is_frequent(counts, F.col("ordinary") + F.col("toxic"), most), F.col("entry"))
+    entry = F.when(is_frequent(counts, F.col("ordinary") + F.col("toxic"), most), F.col("entry"))
     sums = (F.sum(name).alias(name) for name in CLASSES)
     return counts.groupBy("context", entry.alias("entry")).agg(*sums).toArrow()
 

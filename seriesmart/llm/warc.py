@@ -122,7 +122,7 @@ def write_archives(
                         break
             yield pa.record_batch({"archive": [name], "records": [count], "bytes": [size]})
 
-    planned = spread_join(rows, originals, "digest", F.xxhash64("page_id", "url"), "left")
+    planned = spread_join(rows, originals, ["digest"], F.xxhash64("page_id", "url"), "left")
     planned.mapInArrow(write, MANIFEST_SCHEMA).write.parquet(f"{folder}/manifest")
     return read_manifest(pages.sparkSession, folder)
 
