@@ -45,8 +45,8 @@ _SPELLING_WEIGHT = 8
 _TRUSTED_RATIOS, _DOUBTED_WEIGHT = (2.5, 5.5), 0.005
 # Short texts are measured as if they had this many more words that favour neither class.
 _NEUTRAL_WORDS = 50
-# The mean ratio that scores one half (one clear insult in about 350 words), and the curve's scale.
-_EVEN_RATIO, _RATIO_SCALE = 0.0085, 0.0025
+# The mean ratio that scores one half (one clear insult in about 500 words), and the curve's scale.
+_EVEN_RATIO, _RATIO_SCALE = 0.0055, 0.0018
 
 _UNSEEN_CHARACTER, _LEAST_PROBABILITY = 1e-3, 1e-150
 # Words are numbered from 1 by falling frequency. 0 is any other word, and also the empty context.
@@ -69,7 +69,9 @@ class Level:
     def estimate(cls, counts: pa.Table, discount: float) -> "Level":
         """From rows of ``context``, ``entry`` and a count per class.
 
-        A null entry holds the counts that were pruned from its context; they all back off.
+        A null entry holds the counts that were pruned from its context; they all back off. The
+        larger class is discounted more, in proportion. Otherwise the smaller one would back off
+        more at every level, and every rare word would seem to belong to it.
         """
         contexts, numbers = np.unique(counts["context"].to_numpy(), return_inverse=True)
         kept = counts["entry"].is_valid().to_numpy()
@@ -81,7 +83,8 @@ class Level:
             np.add.at(given, numbers, parts)
             return parts / totals.clip(1)[numbers], 1 - given / totals.clip(1)
 
-        class_mass = np.maximum(seen - discount, 0) * kept[:, None]
+        sizes = seen.sum(axis=0).clip(1)
+        class_mass = np.maximum(seen - discount * sizes / sizes.min(), 0) * kept[:, None]
         by_class, freed = shares(class_mass, seen)
         pooled = (seen - class_mass).sum(axis=1, keepdims=True)
         shared_mass = np.maximum(pooled - SHARED_DISCOUNT, 0) * kept[:, None]
@@ -135,7 +138,7 @@ class ToxicityModel:
         return np.bincount(owners, evidence, len(lengths)) / (lengths + _NEUTRAL_WORDS)
 
     def score(self, text: Column) -> Column:
-        """From 0 to 1, higher where toxic is likelier. Null and wordless texts get about 0.03."""
+        """From 0 to 1, higher where toxic is likelier. Null and wordless texts get about 0.04."""
 
         def measure(words: Words) -> pa.Array:
             log_odds = (self.mean_log_ratios(words) - _EVEN_RATIO) / _RATIO_SCALE

@@ -47,9 +47,10 @@ def test_a_level_discounts_each_class_into_shared_counts():
     counts = {"context": [7] * 3, "entry": [1, 2, None], "ordinary": [5, 1, 2], "toxic": [0, 4, 0]}
     level = Level.estimate(pa.table(counts), discount=1)
     found = level.smooth(np.full(4, 7), np.arange(1, 5), 0.25)
-    # The shared counts are 1, 2 and 2 pruned; they keep 0.25 and 1.25 of 5, and pass on the rest.
-    shared = np.array([0.05, 0.25, 0, 0]) + 0.7 * 0.25
-    assert found[:, 0] == pytest.approx([4 / 8, 0, 0, 0] + 4 / 8 * shared)
+    # The class of twice the size is discounted by 2. That leaves shared counts of 2, 2 and 2
+    # pruned, of which the two entries keep 1.25 each.
+    shared = (np.array([1.25, 1.25, 0, 0]) + 3.5 * 0.25) / 6
+    assert found[:, 0] == pytest.approx([3 / 8, 0, 0, 0] + 5 / 8 * shared)
     assert found[:, 1] == pytest.approx([0, 3 / 4, 0, 0] + 1 / 4 * shared)
     assert found.sum(axis=0) == pytest.approx(1)
 
@@ -77,6 +78,16 @@ def test_a_pruned_model_counted_without_broadcasts_still_works(spark, training):
     assert predictions(spark, small, [text_with(rng, "grubnik", "ka lo"), text_with(rng)]) == [1, 0]
 
 
+def test_words_outside_the_vocabulary_do_not_look_toxic(spark, data_dirs):
+    docs, labels = (
+        jobs.read_corpus_table(spark, data_dirs["medium"], name) for name in ("documents", "labels")
+    )
+    scored = score_toxicity(
+        docs, fit_toxicity(docs, labels.where("doc_id % 4 > 0"), max_words=8000)
+    )
+    assert scored.join(labels, "doc_id").where("toxic = 0 AND predicted = 1").count() <= 1
+
+
 def test_odd_rows_are_kept_with_their_columns(spark, model):
     docs = with_clashes(documents(spark, [*ODD_TEXTS, "grubnik", "grubnik"], [None, 1, 1] * 3))
     kept = drop_toxic(docs, model)
