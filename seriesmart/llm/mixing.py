@@ -7,7 +7,8 @@ and Spark sums its gradient and Hessian. Targets may be set on several columns a
 source and language; documents that agree in all of them form a *cell* and share a rate.
 
 A rate becomes whole copies. Every document gets its whole part, and in a seeded random order
-documents get one copy more until the cell has its words, to within half a document.
+documents get one copy more until the cell has its words. One document of a fitting size is then
+added or left out, so that even a small cell with long documents comes close.
 """
 
 import math
@@ -28,10 +29,11 @@ from seriesmart.sources.files import checkpointed
 # The Newton system is dense, with one row per target.
 MAX_TARGETS = 2_000
 
+_MAKEWEIGHTS = 256
 _MAX_STEPS = 100
-_TOLERANCE = 1e-9
+_TOLERANCE, _ROUNDING = 1e-7, 1e-13
 # Where a rate is capped the dual is linear; a little curvature keeps the step finite.
-_CAPPED_CURVATURE = 1e-3
+_CAPPED_CURVATURE = 1e-6
 
 # By column, and then by its value as text. None is a value like any other.
 ByValue = Mapping[str, Mapping[str | None, float]]
@@ -95,7 +97,8 @@ class Mix:
 
     def _decide(self, rows: DataFrame) -> DataFrame:
         draw, cut = F.col("draw"), F.col("cut")
-        extra = (draw < cut) | ((draw == cut) & (F.rand(self._seed) < F.col("share_at_cut")))
+        in_time = (draw < cut) | ((draw == cut) & (F.rand(self._seed) < F.col("share_at_cut")))
+        extra = in_time != draw.eqNullSafe(F.col("exception"))
         copies = F.zeroifnull(F.col("whole") + extra.cast("int")).cast("int")
         return spread_join(rows, self._plan, ["cell"], draw).withColumn("copies", copies)
 
@@ -113,7 +116,7 @@ def fit_mix(
         raise ValueError(f"at most {MAX_TARGETS} weights can be balanced")
     size = per_text(F.col("text"), non_blanks, lambda words: pa.array(words.counts), "long")
     measured = checkpointed(docs.select("doc_id", size.alias("size"), _cell(weights), _draw(seed)))
-    cells = checkpointed(measured.groupBy("cell").agg(F.sum("size").alias("words")))
+    cells = checkpointed(_totals(measured, "cell"))
 
     by_target = cells.select(F.explode("cell").alias("target"), "words").groupBy("target")
     found = dict(by_target.sum("words").collect())
@@ -133,6 +136,10 @@ def fit_mix(
     return Mix(sizes, targets, measured, checkpointed(plan), seed)
 
 
+def _totals(measured: DataFrame, *keys: str | Column) -> DataFrame:
+    return measured.groupBy(*keys).agg(F.sum("size").alias("words"), F.count("*").alias("rows"))
+
+
 def _draw(seed: int) -> Column:
     return F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw")
 
@@ -165,24 +172,32 @@ def _tilt(multipliers: np.ndarray) -> Column:
 
 
 def _solve_dual(cells: DataFrame, targets: np.ndarray, columns: int, cap: int) -> np.ndarray:
-    """Damped Newton steps. A target of zero keeps a multiplier of minus infinity."""
+    """Newton steps, halved while the dual rises. A target of zero keeps a multiplier of -inf.
+
+    Misses are measured in logarithms where that leads downhill. It is the same near the minimum,
+    and further away it keeps a step from overshooting into the flat region beyond the cap.
+    """
     live = targets > 0
-    multipliers = np.where(live, 0.0, -math.inf)
-    scale = np.sqrt(targets[live])
+    multipliers, goals = np.where(live, 0.0, -math.inf), targets[live]
     least, step = math.inf, np.zeros(len(targets))
     for _ in range(_MAX_STEPS):
         trial = multipliers + step
         potential, taken, hessian = _dual_terms(cells, trial, columns, cap)
-        dual = potential - trial[live] @ targets[live]
-        if dual > least + _TOLERANCE * targets.sum():
+        dual = potential - trial[live] @ goals
+        if dual > least + _ROUNDING * potential:
             step /= 2
             continue
-        multipliers, least, gradient = trial, dual, (taken - targets)[live]
-        if np.all(np.abs(gradient) <= _TOLERANCE * targets[live]):
+        multipliers, least, taken, hessian = trial, dual, taken[live], hessian[np.ix_(live, live)]
+        if np.allclose(taken, goals, rtol=_TOLERANCE, atol=0):
             return multipliers
+        if not taken.all():
+            break
         # The targets of every column add up to the same total, so the system is singular.
-        system = hessian[np.ix_(live, live)] / np.outer(scale, scale)
-        step[live] = np.linalg.lstsq(system, -gradient / scale, rcond=1e-10)[0] / scale
+        scale = np.outer(*[np.diag(hessian) ** -0.5] * 2)
+        inverse = np.linalg.pinv(hessian * scale, rtol=1e-10, hermitian=True) * scale
+        step[live] = inverse @ (taken * np.log(goals / taken))
+        if step[live] @ (goals - taken) <= 0:
+            step[live] = inverse @ (goals - taken)
         step /= max(np.abs(step).max(), 1)
     raise ValueError("the targets can't all be met with this limit on copies")
 
@@ -227,16 +242,39 @@ def _round_rates(cells: DataFrame, measured: DataFrame) -> DataFrame:
 
     range_bits = measured.count().bit_length() // 2 + 1
     part = F.struct("cell", F.shiftright("draw", 64 - range_bits).alias("range")).alias("part")
-    ranges = measured.groupBy("cell", part).agg(F.sum("size").alias("words"))
+    ranges = _totals(measured, "cell", part)
     last_range = where_words_run_out(ranges.join(goals, "cell"), "part.range")
     last_range = checkpointed(last_range.select("part", "whole", "left"))
 
     near = spread_join(measured.withColumn("part", part), last_range, ["part"], F.col("draw"))
-    draws = near.groupBy("cell", "whole", "left", "draw").agg(
-        F.sum("size").alias("words"), F.count("*").alias("repeats")
-    )
-    share = F.round(F.col("left") / F.col("words") * F.col("repeats")) / F.col("repeats")
-    cuts = where_words_run_out(draws, "draw").select(
-        "cell", "whole", F.col("draw").alias("cut"), share.alias("share_at_cut")
-    )
-    return cells.select("cell", "rate").join(cuts, "cell", "left")
+    cuts = where_words_run_out(_totals(near, "cell", "whole", "left", "draw"), "draw")
+    endings = _best_endings(cuts, _makeweights(cells, measured))
+    return cells.select("cell", "rate").join(endings, "cell", "left")
+
+
+def _makeweights(cells: DataFrame, measured: DataFrame) -> DataFrame:
+    """A few hundred draws of each cell with their words, to even out its total with."""
+    sized = spread_join(measured, cells.select("cell", "rows"), ["cell"], F.col("draw"))
+    some = sized.where(F.pmod("draw", "rows") < _MAKEWEIGHTS)
+    return _totals(some, "cell", "draw").selectExpr("cell", "draw AS other", "words AS other_words")
+
+
+def _best_endings(cuts: DataFrame, makeweights: DataFrame) -> DataFrame:
+    """Round the rows at the cut, or else take all or none of them and make one ``exception``."""
+    left, words, other = F.col("left"), F.col("words"), F.col("other")
+
+    def ending(share: Column, exception: Column, its_words: Column) -> Column:
+        miss = F.abs(share * words + its_words - left)
+        choice = F.struct(
+            miss.alias("miss"), exception.alias("exception"), share.alias("share_at_cut")
+        )
+        return F.when(miss.isNotNull(), choice)
+
+    rounded = ending(F.round(left / words * F.col("rows")) / F.col("rows"), F.lit(None), F.lit(0))
+    # With the rows at the cut, an earlier draw is left out; without them, a later one is added.
+    is_earlier = F.when(other != F.col("draw"), other < F.col("draw")).cast("double")
+    evened = ending(is_earlier, other, (1 - 2 * is_earlier) * F.col("other_words"))
+    paired = cuts.join(makeweights, "cell", "left")
+    options = paired.groupBy("cell", "whole", F.col("draw").alias("cut"))
+    best = options.agg(F.min(F.least(rounded, evened)).alias("best"))
+    return best.select("cell", "whole", "cut", "best.exception", "best.share_at_cut")

@@ -1,10 +1,11 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seriesmart.llm import jobs
+from seriesmart.llm import jobs, mixing
 from seriesmart.llm.mixing import capped_targets, fit_mix
 from seriesmart.session import settings
 from tests.llm.support import AS_IF_LARGE, ODD_TEXTS, documents, given_rows, with_clashes
@@ -26,18 +27,20 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, data_dir
     mix, by_source = jobs.source_mix(spark, data_dirs["odd"]), defaultdict(list)
     for row in mix.collect():
         assert row.size == len((docs[row.doc_id]["text"] or "").encode().split())
-        assert row.taken == row.copies * row.size and abs(
-            row.copies - row.rate
-        ) < 1 and row.copies <= 3
+        assert row.taken == row.copies * row.size
+        assert abs(row.copies - row.rate) < 1 and row.copies <= 3
         by_source[docs[row.doc_id]["source"]].append(row)
 
     sizes = {source: sum(row.size for row in rows) for source, rows in by_source.items()}
     in_order = [*sorted(sizes.keys() - {None}), None]
     weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(in_order)}
+    misses = []
     for source, target in capped_targets(sizes, weights, sum(sizes.values()), 3).items():
         rows = by_source[source]
         assert {(row.source_size, row.target) for row in rows} == {(sizes[source], target)}
         assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows) / 2 + 1
+        misses.append(abs(sum(row.taken for row in rows) / target - 1))
+    assert max(misses) < 0.05 and sum(misses) / len(misses) < 0.01
     with settings(spark, AS_IF_LARGE):
         assert rows_of(jobs.source_mix(spark, data_dirs["odd"])) == rows_of(mix)
 
@@ -59,6 +62,12 @@ def test_two_columns_are_balanced_at_once_by_a_product_of_tilts(spark):
     assert words_by(capped.apply(docs), "lang") == pytest.approx(capped.targets["lang"], abs=21)
 
 
+def test_a_tiny_source_just_below_its_cap_converges_beside_a_huge_one(spark):
+    cells = spark.createDataFrame([([0], 1000), ([1], 10**13)], "cell array<int>, words long")
+    multipliers = mixing._solve_dual(cells, np.array([2999, 10**12]), columns=1, cap=3)
+    assert np.exp(multipliers) == pytest.approx([2.999, 0.1])
+
+
 def test_contradictory_targets_are_refused(spark):
     docs = documents(spark, ["w", "w"], source=["a", "b"], lang=["x", "y"])
     with pytest.raises(ValueError, match="can't all be met"):
