@@ -7,7 +7,7 @@ URL spreads over as many tasks as it needs.
 """
 
 import math
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from itertools import count, pairwise
 
@@ -92,11 +92,11 @@ def build_capture_index(
     )
     captures = checkpointed(keyed)
     splitters = _splitters(captures, range_rows)
-    pieces = captures.mapInArrow(
-        lambda batches: _cut_runs(batches, run_rows, splitters),
-        "range long, rows long, continuing long, piece binary",
-    )
-    pieces = checkpointed(pieces)
+    marks = StructType([*captures.schema]).toNullable().add("range", "long").add("run", "long")
+    marks.add("continuing", "boolean")
+    runs = captures.mapInArrow(lambda batches: _cut_runs(batches, run_rows, splitters), marks)
+    run = F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("run")
+    pieces = checkpointed(runs.withColumns({"run": run, "place": F.monotonically_increasing_id()}))
     openings = _openings(pieces, splitters)
 
     schema = StructType([captures.schema["capture"], captures.schema["url_key"]]).toNullable()
@@ -138,30 +138,22 @@ def _runs(batches: Iterator[pa.RecordBatch], run_rows: int) -> Iterator[pa.Table
 def _cut_runs(
     batches: Iterator[pa.RecordBatch], run_rows: int, splitters: list[tuple]
 ) -> Iterator[pa.RecordBatch]:
-    """Pack each piece into a row. ``continuing`` counts captures of the next splitter's URL."""
-    for run in _runs(batches, run_rows):
-        keys, pieces = _keys(run), []
-        cuts = [0, *(bisect_left(keys, splitter) for splitter in splitters), len(keys)]
-        for number, (start, end) in enumerate(pairwise(cuts)):
-            if start == end:
-                continue
-            is_last = number == len(splitters)
-            url_start = end if is_last else bisect_left(keys, splitters[number][:1], start, end)
-            packed = pa.BufferOutputStream()
-            with pa.ipc.new_stream(packed, run.schema) as writer:
-                writer.write_table(run[start:end])
-            pieces.append({
-                "range": number,
-                "rows": end - start,
-                "continuing": end - url_start,
-                "piece": packed.getvalue().to_pybytes(),
-            })
-        yield pa.RecordBatch.from_pylist(pieces)
+    """Mark each capture's ``run`` and ``range``, and whether its URL goes on in the next range."""
+    following = pa.array([*(key for key, *_ in splitters), None], pa.string())
+    for number, run in enumerate(_runs(batches, run_rows)):
+        ranges = pa.array([bisect_right(splitters, key) for key in _keys(run)])
+        marks = {
+            "range": ranges,
+            "run": pa.repeat(number, len(run)),
+            "continuing": pc.equal(run["url_key"], following.take(ranges)),
+        }
+        columns = dict(zip(run.column_names, run.columns, strict=True))
+        yield from pa.table(columns | marks).to_batches()
 
 
 def _openings(pieces: DataFrame, splitters: list[tuple]) -> list[tuple[int, str | None, int]]:
     """For each range: the captures before it, its splitter's URL key, and that key's among them."""
-    totals = pieces.groupBy("range").sum("rows", "continuing").collect()
+    totals = pieces.groupBy("range").agg(F.count("*"), F.count_if("continuing")).collect()
     by_range = {number: (rows, continuing) for number, rows, continuing in totals}
     openings = [(0, None, 0)]
     for number, (key, *_) in enumerate(splitters):
@@ -172,10 +164,12 @@ def _openings(pieces: DataFrame, splitters: list[tuple]) -> list[tuple[int, str
 
 
 def _merge(pieces: pa.Table, position: int, open_key: str | None, earlier: int) -> pa.Table:
-    runs = [pa.ipc.open_stream(piece.as_buffer()).read_all() for piece in pieces["piece"]]
-    firsts = np.cumsum([0, *map(len, runs)]).tolist()
-    numbered = [zip(_keys(run), count(first)) for run, first in zip(runs, firsts, strict=False)]
-    merged = pa.concat_tables(runs).take([row for _, row in merge_runs(numbered)])
+    # A shuffle doesn't promise to keep the order of a run; its row numbers restore that.
+    pieces = pieces.sort_by("place")
+    firsts = np.flatnonzero(np.diff(pieces["run"], prepend=-1)).tolist()
+    numbered = list(zip(_keys(pieces), count()))
+    runs = [numbered[start:end] for start, end in pairwise([*firsts, len(pieces)])]
+    merged = pieces.take([row for _, row in merge_runs(runs)])
 
     rows, keys = np.arange(len(merged)), merged["url_key"]
     is_first = np.append(True, pc.not_equal(keys[1:], keys[:-1]).to_numpy())
