@@ -7,6 +7,7 @@ belong to the archive, so a lost or repeated task can neither damage nor double
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -108,7 +109,7 @@ def write_archives(
     location = full_path(pages.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(location)
+        files, root = _open_store(location)
         slices = (batch[at : at + 256] for batch in batches for at in range(0, len(batch), 256))
         records = (_record_of(page).to_bytes() for part in slices for page in part.to_pylist())
         members = (zlib.compress(record, compression_level, _GZIP) for record in records)
@@ -141,7 +142,7 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = False)
     location = full_path(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(location)
+        files, root = _open_store(location)
         rows, size = [], 0
         for name in chain.from_iterable(batch["archive"].to_pylist() for batch in batches):
             with files.open_input_stream(f"{root}/{name}", None, buffer_size=2**20) as stream:
@@ -162,11 +163,16 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = False)
 
 def fetch_record(folder: str, archive: str, offset: int, length: int) -> Record:
     """The one record that an index row points to. The folder is a URI or an absolute path."""
-    files, root = FileSystem.from_uri(folder)
+    files, root = _open_store(folder)
     with files.open_input_file(f"{root}/{archive}") as stream:
         return Record.parse(zlib.decompress(stream.read_at(length, offset), _GZIP))
 
 
+def _open_store(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path behind a URI. Hadoop and Arrow name S3 differently."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _head(first_line: str, headers: dict) -> bytes:
     fields = (f"{name}: {value}" for name, value in headers.items() if value is not None)
     lines = [first_line, *fields]
