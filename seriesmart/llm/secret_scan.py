@@ -16,10 +16,11 @@ from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.llm.automata import Automaton, learn_automaton
+from seriesmart.llm.joins import with_totals
 from seriesmart.llm.words import decoded
 from seriesmart.sources.files import checkpointed
 
@@ -69,19 +70,16 @@ def learn_formats(examples: DataFrame, max_examples: int = 2000) -> SecretFormat
     Of each kind, up to ``max_examples`` different values are chosen by hash.
     """
     short = examples.select("kind", "value").where(F.length("value").between(1, MAX_EXAMPLE_LENGTH))
-    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
-    # Choosing within slices first keeps a frequent kind from filling one task.
-    by_slice = Window.partitionBy("kind", F.pmod(F.hash("value"), F.lit(256)))
-    early_place = F.row_number().over(by_slice.orderBy(F.xxhash64("value"), "value"))
-    sample = short.distinct()
-    for rank, most in ((early_place, max_examples // 64 + 16), (place, max_examples)):
-        sample = sample.withColumn("place", rank).where(F.col("place") <= most)
+    distinct, draw = short.distinct().withColumn("group", F.struct("kind")), F.xxhash64("value")
+    sized = with_totals(distinct, ["group"], size=F.count("*"))
+    sample = sized.where(F.pmod(draw, "size") < max_examples).select(draw, "value", "kind")
 
     by_kind = defaultdict(list)
-    for kind, value, _ in sample.collect():
+    for _, value, kind in sorted(sample.collect(), key=lambda row: row[:2]):
         by_kind[kind].append(value)
-    ordinary = learn_automaton(by_kind.pop(None, []))
-    return SecretFormats({kind: learn_automaton(own) for kind, own in by_kind.items()}, ordinary)
+    automata = {kind: learn_automaton(own[:max_examples]) for kind, own in by_kind.items()}
+    ordinary = automata.pop(None, None) or learn_automaton([])
+    return SecretFormats(automata, ordinary)
 
 
 def scan_secrets(
