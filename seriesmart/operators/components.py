@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.operators.groups import with_group_totals
-from seriesmart.sources.files import checkpointed
+from seriesmart.sources.files import checkpointed_slim
 
 # Adds aggregates of each row's group, given the rows, the keys and the aggregates by name.
 Totals = Callable[..., DataFrame]
@@ -18,9 +18,10 @@ def component_roots(links: DataFrame, totals: Totals = with_group_totals) -> Dat
     That least node has no row. The number of passes grows with the logarithm of the longest
     chain, and ``totals`` decides how a node with very many links is spread over tasks.
     """
-    links = checkpointed(links.distinct())
+    links = checkpointed_slim(links.distinct())
     while not _are_stars(links):
-        links = checkpointed(_small_star(checkpointed(_large_star(links, totals)), totals))
+        for step in (_large_star, _small_star):
+            links = checkpointed_slim(step(links, totals))
     return links
 
 

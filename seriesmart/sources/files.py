@@ -8,6 +8,8 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seriesmart.sizing import shuffle_partitions
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -44,6 +46,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed_slim(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, for shuffled rows that hold only a few keys or numbers.
+
+    Shuffle partitions are sized for whole rows, and a file for each would be tiny. So a task works
+    through several of them, one after another, as long as every core still has a task.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // 16)
+    return checkpointed(rows.coalesce(tasks))
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
     """A new path, by default in the shared folder. What the block leaves there is removed."""
