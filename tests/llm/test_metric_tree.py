@@ -56,9 +56,8 @@ def test_deep_trees_find_what_brute_force_finds(spark, largest):
 
 def test_outside_queries_get_all_candidates_if_there_are_few(spark):
     forest = build_forest(vectors_of(spark, [(2, [1, 0]), (1, [0, 1])]))
-    assert rows_of(
-        forest.search(vectors_of(spark, [(1, [3, 3])]), 20)
-    ) == [(1, 1, 1, 3), (1, 2, 2, 3)]
+    found = forest.search(vectors_of(spark, [(1, [3, 3])]), 20)
+    assert rows_of(found) == [(1, 1, 1, 3), (1, 2, 2, 3)]
 
 
 def test_the_bounds_spare_most_inner_products_on_clustered_vectors():

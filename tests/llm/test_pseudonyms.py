@@ -70,9 +70,8 @@ def test_equal_values_stay_linked_however_they_are_written(spark):
     found = replaced(spark, texts)
     card, spaced_card, phone, local_phone = (re.sub(r"\D", "", text) for text in found[:4])
     assert card == spaced_card and card[0] == "4" and phone == f"1{local_phone}"
-    assert sum(
-        sum(divmod(int(digit) * (2 - at % 2), 10)) for at, digit in enumerate(card)
-    ) % 10 == 0
+    weighted = (int(digit) * (2 - place % 2) for place, digit in enumerate(card))
+    assert sum(number // 10 + number for number in weighted) % 10 == 0
     layouts = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%Y-%m-%dT08:00"]
     assert len(set(map(datetime.strptime, found[4:], layouts))) == 1
     assert set(found).isdisjoint(replaced(spark, texts, "another key"))
