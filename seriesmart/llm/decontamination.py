@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.llm.joins import identified, match_documents, spread_join
 from seriesmart.llm.words import Words, chain, letters_and_digits, map_words
-from seriesmart.sources.files import checkpointed
+from seriesmart.sources.files import checkpointed, checkpointed_slim
 
 # The filter has a 64-bit cell for each seed, up to 32 MiB. A fuller one only lets more seeds
 # through to the exact join.
@@ -144,7 +144,7 @@ def flag_contaminated(
     """
     overlaps = find_overlaps(docs, benchmark, method).groupBy("doc_id", "text_hash")
     earliest = F.min(F.struct("start", "end", "item_id")).alias("earliest")
-    marks = checkpointed(overlaps.agg(F.count("*").alias("n_items"), earliest))
+    marks = checkpointed_slim(overlaps.agg(F.count("*").alias("n_items"), earliest))
     return match_documents(docs.select("doc_id", "text"), marks, "left").select(
         "doc_id",
         F.isnotnull("n_items").alias("contaminated"),
@@ -160,7 +160,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents that overlap no item, with all their columns."""
     marks = find_overlaps(docs, benchmark, method).select("doc_id", "text_hash").distinct()
-    return match_documents(docs, checkpointed(marks), "left_anti")
+    return match_documents(docs, checkpointed_slim(marks), "left_anti")
 
 
 def _item_seeds(benchmark: DataFrame, method: SpacedSeeds) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmart.sources.files import checkpointed
+from seriesmart.sources.files import checkpointed_slim
 
 # A table of short, fixed-width rows is broadcast up to this many of them: some tens of megabytes.
 BROADCAST_ROWS_SETTING = "spark.seriesmart.maxBroadcastRows"
@@ -50,7 +50,7 @@ def spread_join(
 def with_totals(rows: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, without bringing any group together in one task."""
     totals = rows.groupBy(*keys).agg(*(column.alias(name) for name, column in aggregates.items()))
-    return spread_join(rows, checkpointed(totals), keys, F.hash(*rows.columns))
+    return spread_join(rows, checkpointed_slim(totals), keys, F.hash(*rows.columns))
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

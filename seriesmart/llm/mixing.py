@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.llm.joins import spread_join
 from seriesmart.llm.words import non_blanks, per_text
-from seriesmart.sources.files import checkpointed
+from seriesmart.sources.files import checkpointed, checkpointed_slim
 
 # The Newton system is dense, with one row per target.
 MAX_TARGETS = 2_000
@@ -116,7 +116,7 @@ def fit_mix(
         raise ValueError(f"at most {MAX_TARGETS} weights can be balanced")
     size = per_text(F.col("text"), non_blanks, lambda words: pa.array(words.counts), "long")
     measured = checkpointed(docs.select("doc_id", size.alias("size"), _cell(weights), _draw(seed)))
-    cells = checkpointed(_totals(measured, "cell"))
+    cells = checkpointed_slim(_totals(measured, "cell"))
 
     by_target = cells.select(F.explode("cell").alias("target"), "words").groupBy("target")
     found = dict(by_target.sum("words").collect())
@@ -133,7 +133,7 @@ def fit_mix(
     multipliers = _solve_dual(cells, wanted, len(weights), max_copies)
     rate = F.least(F.exp(_tilt(multipliers)), F.lit(max_copies))
     plan = _round_rates(checkpointed(cells.withColumn("rate", rate)), measured)
-    return Mix(sizes, targets, measured, checkpointed(plan), seed)
+    return Mix(sizes, targets, measured, checkpointed_slim(plan), seed)
 
 
 def _totals(measured: DataFrame, *keys: str | Column) -> DataFrame:
@@ -244,7 +244,7 @@ def _round_rates(cells: DataFrame, measured: DataFrame) -> DataFrame:
     part = F.struct("cell", F.shiftright("draw", 64 - range_bits).alias("range")).alias("part")
     ranges = _totals(measured, "cell", part)
     last_range = where_words_run_out(ranges.join(goals, "cell"), "part.range")
-    last_range = checkpointed(last_range.select("part", "whole", "left"))
+    last_range = checkpointed_slim(last_range.select("part", "whole", "left"))
 
     near = spread_join(measured.withColumn("part", part), last_range, ["part"], F.col("draw"))
     cuts = where_words_run_out(_totals(near, "cell", "whole", "left", "draw"), "draw")

@@ -27,7 +27,7 @@ from seriesmart.llm.joins import identified, match_documents, spread_join, with_
 from seriesmart.llm.words import Splitter, Words, chain, factorise, map_words, non_blanks, runs
 from seriesmart.operators.components import component_roots
 from seriesmart.operators.groups import lookup_join, with_group_totals
-from seriesmart.sources.files import checkpointed
+from seriesmart.sources.files import checkpointed, checkpointed_slim
 
 # A node weighs its shingles plus this, which also bounds the number of short texts in a tile.
 _NODE_WEIGHT = 512
@@ -107,20 +107,21 @@ def near_duplicate_groups(docs: DataFrame, method: MinMaxHashing = MinMaxHashing
     least, unless its group has no other.
     """
     signed = checkpointed(_sign(docs, method))
-    nodes = checkpointed(_distinct_sets(signed))
-    pools = checkpointed(_pools(nodes))
+    nodes = checkpointed_slim(_distinct_sets(signed))
+    pools = checkpointed_slim(_pools(nodes))
     candidates = nodes.join(pools, "node", "left_semi").select("node", "doc_id", "text_hash")
-    texts = match_documents(docs.select("doc_id", "text"), checkpointed(candidates), "inner")
+    texts = match_documents(docs.select("doc_id", "text"), checkpointed_slim(candidates), "inner")
     texts = checkpointed(texts.select("node", "text").dropDuplicates(["node"]))
 
     tiles = _tile_count(F.lit(True), method)
-    pools = checkpointed(with_totals(pools, "pool", F.hash("node"), tiles=tiles))
+    pools = checkpointed_slim(with_totals(pools, ["pool"], tiles=tiles))
     roots = component_roots(_confirm(_first_seats(pools), texts, method))
 
     split_pools = pools.where(F.col("tiles") > 1)
     if not split_pools.isEmpty():
         seats = _second_seats(_still_open(split_pools, roots, texts, method), method)
-        roots = component_roots(roots.unionByName(_confirm(checkpointed(seats), texts, method)))
+        late_links = _confirm(checkpointed_slim(seats), texts, method)
+        roots = component_roots(roots.unionByName(late_links))
 
     labelled = lookup_join(signed.drop("buckets"), _least_ids(nodes, roots), ["digest"], "left")
     component_id = F.coalesce("least_id", "doc_id")
@@ -137,7 +138,7 @@ def drop_near_duplicates(docs: DataFrame, method: MinMaxHashing = MinMaxHashing(
     """The kept document of each group, once and with all its columns. Blank texts all stay."""
     groups = near_duplicate_groups(docs, method).where(F.col("n_shingles") > 0)
     counted = groups.groupBy("doc_id", "text_hash", "kept").count()
-    surplus = checkpointed(counted.where(~F.col("kept") | (F.col("count") > 1)))
+    surplus = checkpointed_slim(counted.where(~F.col("kept") | (F.col("count") > 1)))
     single, repeated = match_documents(docs, surplus, "left_anti"), surplus.where("kept")
     if repeated.isEmpty():
         return single
@@ -204,15 +205,15 @@ def _still_open(
     """
     members = pools.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     leaders = members.where(F.col("node") == F.col("pool")).selectExpr("pool", "root AS merged")
-    merged = spread_join(members, checkpointed(leaders), ["pool"], F.hash("node"))
+    merged = spread_join(members, checkpointed_slim(leaders), ["pool"], F.hash("node"))
     merged = merged.selectExpr("merged AS pool", "node", "root", "n_shingles")
-    members = checkpointed(merged.distinct())
+    members = checkpointed_slim(merged.distinct())
 
     homes = members.groupBy("node", "root").agg(F.min("pool").alias("pool"))
     prefixes = checkpointed(_prefixes(texts.join(homes, "node").orderBy("pool", "node"), method))
     crosses = F.min("root") < F.max("root")
     crossing = with_totals(prefixes, ["shingle"], crosses=crosses).where("crosses")
-    return checkpointed(members.join(crossing.select("node").distinct(), "node"))
+    return checkpointed_slim(members.join(crossing.select("node").distinct(), "node"))
 
 
 def _prefixes(texts: DataFrame, method: MinMaxHashing) -> DataFrame:
@@ -228,7 +229,7 @@ def _prefixes(texts: DataFrame, method: MinMaxHashing) -> DataFrame:
 
     texts = checkpointed(texts)
     repeats = map_words(texts, non_blanks, count_repeats, "shingle long, uses long")
-    totals = checkpointed(repeats.groupBy("shingle").agg(F.sum("uses").alias("uses")))
+    totals = checkpointed_slim(repeats.groupBy("shingle").agg(F.sum("uses").alias("uses")))
     listed = totals.where(is_frequent(totals, F.col("uses"), _COMMON_SHINGLES)).toArrow()
     # The greatest possible hash ends the list, so that every search stops inside it.
     common = np.sort(np.append(listed["shingle"].to_numpy(), -1).view(np.uint64))
@@ -251,7 +252,7 @@ def _second_seats(members: DataFrame, method: MinMaxHashing) -> DataFrame:
     """Seat nodes so that each one outside its pool's main component meets the whole pool."""
     sizes = members.groupBy("pool", "root").count()
     mains = sizes.groupBy("pool").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
-    members = spread_join(members, checkpointed(mains), ["pool"], F.hash("node"))
+    members = spread_join(members, checkpointed_slim(mains), ["pool"], F.hash("node"))
     outside = F.col("root") != F.col("main")
     tile_counts = {"outer": _tile_count(outside, method), "inner": _tile_count(~outside, method)}
     tiled = with_totals(members, ["pool"], **tile_counts).where(F.col("outer") > 0)
@@ -333,7 +334,7 @@ def _least_ids(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     below = linked.groupBy("root").agg(F.min("doc_id").alias("below"))
     own = nodes.select(F.col("node").alias("root"), "doc_id")
     least_id = F.least("below", "doc_id").alias("id")
-    least = checkpointed(below.join(own, "root").select("root", least_id))
+    least = checkpointed_slim(below.join(own, "root").select("root", least_id))
     by_node = spread_join(roots, least, ["root"], F.hash("node")).select("node", "id").union(least)
     labelled = nodes.join(by_node, "node", "left")
     return labelled.select("digest", F.coalesce("id", "doc_id").alias("least_id"))

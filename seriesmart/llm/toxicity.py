@@ -31,7 +31,7 @@ from seriesmart.llm.words import (
     map_words,
     per_text,
 )
-from seriesmart.sources.files import checkpointed, temporary_copy
+from seriesmart.sources.files import checkpointed_slim, temporary_copy
 
 CLASSES = ("ordinary", "toxic")
 PAIR_DISCOUNT, WORD_DISCOUNT, SHARED_DISCOUNT = 2, 1, 0.75
@@ -164,7 +164,7 @@ def fit_toxicity(
     if max_words >= 2**_ID_BITS:
         raise ValueError(f"max_words must be below {2**_ID_BITS}")
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
-    verdicts = checkpointed(known.agg(F.max("toxic").cast("long").alias("toxic")))
+    verdicts = checkpointed_slim(known.agg(F.max("toxic").cast("long").alias("toxic")))
     labelled = spread_join(docs.select("doc_id", "text"), verdicts, ["doc_id"], F.xxhash64("text"))
 
     spellings = _frequent_words(labelled, max_words)
