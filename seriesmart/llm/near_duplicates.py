@@ -113,7 +113,7 @@ def near_duplicate_groups(docs: DataFrame, method: MinMaxHashing = MinMaxHashing
     texts = match_documents(docs.select("doc_id", "text"), checkpointed_slim(candidates), "inner")
     texts = checkpointed(texts.select("node", "text").dropDuplicates(["node"]))
 
-    tiles = _tile_count(F.lit(True), method)
+    tiles = _tile_count(F.lit(True), method.tile_weight)
     pools = checkpointed_slim(with_totals(pools, ["pool"], tiles=tiles))
     roots = component_roots(_confirm(_first_seats(pools), texts, method))
 
@@ -183,9 +183,9 @@ def _pools(nodes: DataFrame) -> DataFrame:
     return pooled.where(F.col("members") > 1).select("pool", "node", "n_shingles").distinct()
 
 
-def _tile_count(belongs: Column, method: MinMaxHashing) -> Column:
+def _tile_count(belongs: Column, tile_weight: int) -> Column:
     weight = F.sum(F.when(belongs, F.col("n_shingles") + _NODE_WEIGHT).otherwise(0))
-    return F.least(F.ceil(weight / method.tile_weight), F.count_if(belongs))
+    return F.least(F.ceil(weight / tile_weight), F.count_if(belongs))
 
 
 def _first_seats(pools: DataFrame) -> DataFrame:
@@ -250,11 +250,17 @@ def _prefixes(texts: DataFrame, method: MinMaxHashing) -> DataFrame:
 
 def _second_seats(members: DataFrame, method: MinMaxHashing) -> DataFrame:
     """Seat nodes so that each one outside its pool's main component meets the whole pool."""
+
+    def tiles_for(side: Column) -> Column:
+        """A text is copied for each tile that it meets, so beyond a few tiles they grow larger."""
+        few = F.least(_tile_count(side, method.tile_weight), F.lit(8))
+        return F.greatest(few, _tile_count(side, 4 * method.tile_weight))
+
     sizes = members.groupBy("pool", "root").count()
     mains = sizes.groupBy("pool").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
     members = spread_join(members, checkpointed_slim(mains), ["pool"], F.hash("node"))
     outside = F.col("root") != F.col("main")
-    tile_counts = {"outer": _tile_count(outside, method), "inner": _tile_count(~outside, method)}
+    tile_counts = {"outer": tiles_for(outside), "inner": tiles_for(~outside)}
     tiled = with_totals(members, ["pool"], **tile_counts).where(F.col("outer") > 0)
 
     draw, outer, inner = F.xxhash64("node"), F.col("outer"), F.col("inner")
@@ -300,9 +306,12 @@ def _spanning_links(sets: dict[int, np.ndarray], percent: int) -> list[tuple[int
         return []
     nodes, sizes = list(sets), np.array([len(shingles) for shingles in sets.values()])
     shared = _intersection_sizes(np.concatenate(list(sets.values())), sizes)
-    linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+    # 100 * shared >= percent * union, with the sizes on one side to need no further matrices.
+    shared *= 100 + percent
+    shared -= percent * sizes
+    linked = shared >= percent * sizes[:, None]
 
-    labels = np.arange(len(nodes))
+    labels = np.arange(len(nodes), dtype=np.min_scalar_type(len(nodes)))
     while True:
         nearest = np.where(linked, labels, labels[:, None]).min(axis=1)
         if np.array_equal(nearest, labels):
@@ -324,7 +333,7 @@ def _intersection_sizes(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         within = (columns >= start) & (columns < end)
         incidence = np.zeros((len(sizes), end - start), dtype=np.float32)
         incidence[rows[within], columns[within] - start] = 1
-        shared += (incidence @ incidence.T).astype(np.int64)
+        np.add(shared, incidence @ incidence.T, out=shared, casting="unsafe")
     return shared
 
 
