@@ -115,13 +115,13 @@ def near_duplicate_groups(docs: DataFrame, method: MinMaxHashing = MinMaxHashing
 
     tiles = _tile_count(F.lit(True), method.tile_weight)
     pools = checkpointed_slim(with_totals(pools, ["pool"], tiles=tiles))
-    roots = component_roots(_confirm(_first_seats(pools), texts, method))
+    roots = component_roots(_confirm(_first_seats(pools), texts, method), with_totals)
 
     split_pools = pools.where(F.col("tiles") > 1)
     if not split_pools.isEmpty():
         seats = _second_seats(_still_open(split_pools, roots, texts, method), method)
         late_links = _confirm(checkpointed_slim(seats), texts, method)
-        roots = component_roots(roots.unionByName(late_links))
+        roots = component_roots(roots.unionByName(late_links), with_totals)
 
     labelled = lookup_join(signed.drop("buckets"), _least_ids(nodes, roots), ["digest"], "left")
     component_id = F.coalesce("least_id", "doc_id")
