@@ -11,12 +11,13 @@ Spark counts all labelled documents. Only the model is bounded, to the commonest
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.llm.counts import is_frequent
@@ -104,23 +105,23 @@ class Level:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the known words by falling frequency, and the levels of both models."""
+    """The hashes of the known words by falling frequency, and the levels of both models.
+
+    ``alone`` has each known word's probabilities out of context. Its row 0 holds the weights with
+    which any other word backs off to its spelling.
+    """
 
     vocabulary: pd.Index
     spelling: dict[int, Level]
-    words: Level
+    alone: np.ndarray
     pairs: Level
 
     def log_likelihoods(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """For each different word pair of a text: the text, and by class log P(second | first)."""
         distinct, numbers = factorise(words.hashes)
-        offsets, openings, firsts = words.spelled(distinct)
-        by_character = np.float64(_UNSEEN_CHARACTER)
-        for order, level in self.spelling.items():
-            by_character = level.smooth(*_ngrams(words, offsets, openings, order), by_character)
-        spelled = np.multiply.reduceat(by_character, firsts) + _LEAST_PROBABILITY
         ids = self.vocabulary.get_indexer(words.hashes[distinct]) + 1
-        alone = self.words.smooth(np.zeros_like(ids), ids, spelled)
+        alone = self.alone.take(ids, axis=0)
+        alone[ids == 0] *= _spelling_probabilities(self.spelling, words, distinct[ids == 0])
 
         pairs = chain(words.owners.view(np.uint64), _before(words, words.hashes), words.hashes)
         at, _ = factorise(pairs)
@@ -144,7 +145,7 @@ class ToxicityModel:
             log_odds = (self.mean_log_ratios(words) - _EVEN_RATIO) / _RATIO_SCALE
             return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
-        return per_text(text, letters_and_digits, measure, "double")
+        return per_text(text, letters_and_digits, measure, "double", CHUNK_BYTES // 2)
 
 
 def fit_toxicity(
@@ -167,21 +168,24 @@ def fit_toxicity(
     verdicts = checkpointed_slim(known.agg(F.max("toxic").cast("long").alias("toxic")))
     labelled = spread_join(docs.select("doc_id", "text"), verdicts, ["doc_id"], F.xxhash64("text"))
 
-    spellings = _frequent_words(labelled, max_words)
-    chunks = Splitter(letters_and_digits).chunks(spellings, CHUNK_BYTES // 8)
-    spelled = [words for _, words in chunks]
-    vocabulary = pd.Index(np.concatenate([np.empty(0, np.uint64), *(w.hashes for w in spelled)]))
+    spellings, splitter = _frequent_words(labelled, max_words), Splitter(letters_and_digits)
+
+    def per_known_word(measure: Callable[[Words], np.ndarray]) -> np.ndarray:
+        parts = (spellings[at : at + 4096] for at in range(0, len(spellings) + 1, 4096))
+        return np.concatenate([measure(splitter.split(part)) for part in parts])
+
+    vocabulary = pd.Index(per_known_word(lambda words: words.hashes))
 
     with temporary_copy(_continuation_counts(labelled, vocabulary, phrase_words)) as counts:
         is_word = F.col("context") == 0
         word_counts = counts.where(is_word).withColumn("entry", F.nullifzero("entry")).toArrow()
         pair_counts = _pruned(counts.where(~is_word), max_pairs)
-    return ToxicityModel(
-        vocabulary,
-        _spelling_levels(spelled, word_counts.drop_null().sort_by("entry")),
-        Level.estimate(word_counts, WORD_DISCOUNT),
-        Level.estimate(pair_counts, PAIR_DISCOUNT),
-    )
+    spelled = word_counts.drop_null().sort_by("entry").append_column("text", spellings)
+    spelling = _spelling_levels(docs.sparkSession.createDataFrame(spelled))
+    lower = per_known_word(lambda words: _spelling_probabilities(spelling, words, words.owners))
+    ids, by_word = np.arange(len(vocabulary) + 1), Level.estimate(word_counts, WORD_DISCOUNT)
+    alone = by_word.smooth(np.zeros_like(ids), ids, np.vstack([[1.0, 1.0], lower]))
+    return ToxicityModel(vocabulary, spelling, alone, Level.estimate(pair_counts, PAIR_DISCOUNT))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -205,7 +209,7 @@ def _before(words: Words, values: np.ndarray) -> np.ndarray:
 def _ngrams(words: Words, offsets: np.ndarray, openings: np.ndarray, order: int) -> tuple:
     """For each character, hashes of the n-gram that it ends, without it and with it."""
     starts = np.maximum(offsets - order + 1, openings)
-    return words.hash_between(starts, offsets), words.hash_between(starts, offsets + 1)
+    return tuple(words.hash_between(starts, ends).view(np.int64) for ends in (offsets, offsets + 1))
 
 
 def _spelling_probabilities(
@@ -224,7 +228,7 @@ def _frequent_words(labelled: DataFrame, most: int) -> pa.Array:
         return {"word": words.strings(distinct), "uses": np.bincount(numbers)}
 
     schema = "word string, uses long"
-    tallies = map_words(labelled, letters_and_digits, tally, schema, 2 * CHUNK_BYTES)
+    tallies = map_words(labelled, letters_and_digits, tally, schema)
     with temporary_copy(tallies.groupBy("word").agg(F.sum("uses").alias("uses"))) as totals:
         frequent = totals.where(is_frequent(totals, F.col("uses"), most)).toArrow()
     ranked = frequent.sort_by([("uses", "descending"), ("word", "ascending")])
@@ -243,7 +247,7 @@ def _continuation_counts(labelled: DataFrame, vocabulary: pd.Index, phrase_words
         common = (np.minimum(ids, before) > 0) & (np.maximum(ids, before) <= phrase_words)
         return {"use": np.sort(pd.unique(np.concatenate([alone, paired[common]])))}
 
-    uses = map_words(labelled, letters_and_digits, list_uses, "use long", 2 * CHUNK_BYTES)
+    uses = map_words(labelled, letters_and_digits, list_uses, "use long")
     by_entry = uses.distinct().groupBy(F.shiftright("use", _ID_BITS + 1).alias("entry"))
     counts = (F.count_if(F.col("use") % 2 == flag).alias(name) for flag, name in enumerate(CLASSES))
     return by_entry.agg(*counts).withColumn("context", F.shiftright("entry", _ID_BITS))
@@ -256,24 +260,31 @@ def _pruned(counts: DataFrame, most: int) -> pa.Table:
     return counts.groupBy("context", entry.alias("entry")).agg(*sums).toArrow()
 
 
-def _spelling_levels(vocabulary: list[Words], word_counts: pa.Table) -> dict[int, Level]:
-    """Character n-gram models of the known words, whose counts are given in the same order."""
-    weights = {name: word_counts[name].to_numpy().clip(max=_SPELLING_WEIGHT) for name in CLASSES}
-    schema = pa.schema({"context": "uint64", "entry": "uint64"} | dict.fromkeys(CLASSES, "int64"))
-
-    def summed(counts: pa.Table) -> pa.Table:
-        groups = counts.group_by(["context", "entry"], use_threads=False)
-        return groups.aggregate([(name, "sum") for name in CLASSES]).rename_columns(schema.names)
-
-    def level(order: int, discount: float) -> Level:
-        parts, first = [schema.empty_table()], 0
-        for words in vocabulary:
-            offsets, openings, _ = words.spelled(words.owners)
-            owners = first + np.repeat(words.owners, words.ends - words.starts + 1)
-            by_class = (weights[name][owners] for name in CLASSES)
-            columns = [*_ngrams(words, offsets, openings, order), *by_class]
-            parts.append(summed(pa.table(columns, schema)))
-            first += len(words.owners)
-        return Level.estimate(summed(pa.concat_tables(parts)), discount)
-
-    return {order: level(order, discount) for order, discount in SPELLING_DISCOUNTS.items()}
+def _spelling_levels(vocabulary: DataFrame) -> dict[int, Level]:
+    """Character n-gram models of the known words. N-grams of a single word are pruned."""
+
+    def tally(chunk: pa.RecordBatch, words: Words) -> dict:
+        offsets, openings, _ = words.spelled(words.owners)
+        lengths, parts = words.ends - words.starts + 1, []
+        for order in SPELLING_DISCOUNTS:
+            contexts, entries = _ngrams(words, offsets, openings, order)
+            at, numbers = factorise(entries)
+            part = {"size": np.full(len(at), order), "context": contexts[at], "entry": entries[at]}
+            for name in CLASSES:
+                weights = chunk[name].to_numpy().clip(max=_SPELLING_WEIGHT)
+                part[name] = np.bincount(numbers, weights.repeat(lengths))
+            parts.append(part | {"words": np.bincount(numbers)})
+        return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+    schema = "size long, context long, entry long, ordinary double, toxic double, words long"
+    tallies = map_words(vocabulary, letters_and_digits, tally, schema, CHUNK_BYTES // 8)
+    keys, sums = ["size", "context"], [F.sum(name).alias(name) for name in CLASSES]
+    kept = F.when(F.sum("words") > 1, F.col("entry")).alias("kept")
+    summed = tallies.repartition(*keys).groupBy(*keys, "entry").agg(kept, *sums)
+    pruned = summed.groupBy(*keys, F.col("kept").alias("entry")).agg(*sums)
+    in_use = pruned.withColumn("entries", F.count("entry").over(Window.partitionBy(*keys)))
+    counts = in_use.where(F.col("entries") > 0).toArrow()
+    return {
+        order: Level.estimate(counts.filter(counts["size"].to_numpy() == order), discount)
+        for order, discount in SPELLING_DISCOUNTS.items()
+    }
