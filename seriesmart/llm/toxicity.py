@@ -67,7 +67,9 @@ class Level:
     backoff: np.ndarray
 
     @classmethod
-    def estimate(cls, counts: pa.Table, discount: float) -> "Level":
+    def estimate(
+        cls, counts: pa.Table, discount: float, shared_discount: float = SHARED_DISCOUNT
+    ) -> "Level":
         """From rows of ``context``, ``entry`` and a count per class.
 
         A null entry holds the counts that were pruned from its context; they all back off. The
@@ -88,7 +90,7 @@ class Level:
         class_mass = np.maximum(seen - discount * sizes / sizes.min(), 0) * kept[:, None]
         by_class, freed = shares(class_mass, seen)
         pooled = (seen - class_mass).sum(axis=1, keepdims=True)
-        shared_mass = np.maximum(pooled - SHARED_DISCOUNT, 0) * kept[:, None]
+        shared_mass = np.maximum(pooled - shared_discount, 0) * kept[:, None]
         shared, freed_again = shares(shared_mass, pooled)
         return cls(
             pd.Index(counts["entry"].drop_null().to_numpy()),
@@ -185,7 +187,9 @@ def fit_toxicity(
     lower = per_known_word(lambda words: _spelling_probabilities(spelling, words, words.owners))
     ids, by_word = np.arange(len(vocabulary) + 1), Level.estimate(word_counts, WORD_DISCOUNT)
     alone = by_word.smooth(np.zeros_like(ids), ids, np.vstack([[1.0, 1.0], lower]))
-    return ToxicityModel(vocabulary, spelling, alone, Level.estimate(pair_counts, PAIR_DISCOUNT))
+    # A pair seen once or twice must keep no shared mass, or it would hide an insult at its end.
+    pairs = Level.estimate(pair_counts, PAIR_DISCOUNT, shared_discount=PAIR_DISCOUNT)
+    return ToxicityModel(vocabulary, spelling, alone, pairs)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
