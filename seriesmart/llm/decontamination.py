@@ -13,13 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriesmart.llm.bloom import BloomFilter
 from seriesmart.llm.joins import identified, match_documents, spread_join
 from seriesmart.llm.words import Words, chain, letters_and_digits, map_words
 from seriesmart.sources.files import checkpointed, checkpointed_slim
 
-# The filter has a 64-bit cell for each seed, up to 32 MiB. A fuller one only lets more seeds
-# through to the exact join.
-_MAX_FILTER_CELLS = 2**22
 # Every word of a chunk may be a hit under every mask and carry its surroundings.
 _CHUNK_BYTES = 2**18
 
@@ -60,7 +58,7 @@ class SpacedSeeds:
         """Offsets from a seed's first word to all words that can share a window with the seed."""
         return np.arange(min(map(len, self.masks)) - self.window, self.window)
 
-    def seeds(self, words: Words, filler: int, bloom: np.ndarray | None = None) -> dict:
+    def seeds(self, words: Words, filler: int, bloom: BloomFilter | None = None) -> dict:
         """All seeds, or those in a filter, with text number, span and surrounding words.
 
         Places beyond the ends of a text hold ``filler``, an even number that no word can equal.
@@ -71,7 +69,7 @@ class SpacedSeeds:
         for mask in self.masks:
             kept_words = (padded[offset : offset + count] for offset in _offsets(mask))
             seeds = chain(*kept_words, np.uint64(int(mask, 2)))
-            firsts = np.arange(count) if bloom is None else _passing(seeds, bloom)
+            firsts = np.arange(count) if bloom is None else np.flatnonzero(bloom.admits(seeds))
             firsts = firsts[firsts + len(mask) <= words.bounds[words.owners[firsts] + 1]]
             found.append((seeds[firsts], firsts, firsts + len(mask) - 1))
         seeds, firsts, lasts = map(np.concatenate, zip(*found, strict=True))
@@ -117,7 +115,7 @@ def find_overlaps(
     repeated rows count once, and a null id is an id like any other.
     """
     item_seeds = checkpointed(_item_seeds(benchmark, method))
-    bloom = _bloom_filter(item_seeds)
+    bloom = BloomFilter.of(item_seeds, F.col("seed"))
 
     def probe(chunk: pa.RecordBatch, words: Words) -> dict:
         seeds = method.seeds(words, 0, bloom)
@@ -179,19 +177,3 @@ def _item_seeds(benchmark: DataFrame, method: SpacedSeeds) -> DataFrame:
     needed = F.least("length", F.lit(method.window - method.substitutions))
     long_enough = seeds.where(F.col("length") >= method.min_item_words)
     return long_enough.select("item_id", "seed", "item_context", needed.alias("needed"))
-
-
-def _bloom_filter(seeds: DataFrame) -> np.ndarray:
-    """A seed's low bits pick a cell, and its two highest groups of six bits set a flag each."""
-    cells = min(1 << seeds.count().bit_length(), _MAX_FILTER_CELLS)
-    flags = F.expr("shiftleft(1L, int(seed >>> 58)) | shiftleft(1L, int(seed >>> 52) & 63)")
-    by_cell = seeds.groupBy(F.col("seed").bitwiseAND(cells - 1).alias("cell"))
-    filled = by_cell.agg(F.bit_or(flags).alias("flags")).toArrow()
-    bloom = np.zeros(cells, dtype=np.int64)
-    bloom[filled["cell"].to_numpy()] = filled["flags"].to_numpy()
-    return bloom.view(np.uint64)
-
-
-def _passing(seeds: np.ndarray, bloom: np.ndarray) -> np.ndarray:
-    cells = bloom.take(seeds.view(np.int64) & (len(bloom) - 1))
-    return np.flatnonzero((cells >> (seeds >> 58)) & (cells >> ((seeds >> 52) & 63)) & 1)

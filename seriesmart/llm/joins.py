@@ -1,8 +1,13 @@
-"""Bringing small decisions back to wide rows without overloading a task or the broadcast."""
+"""Bringing small decisions back to wide rows without overloading a task or the broadcast.
+
+Rows that a Bloom filter rules out are joined to an empty table, which Spark plans as no join at
+all. They get the columns of the others, whatever the kind of join, and aren't shuffled.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriesmart.llm.bloom import BloomFilter
 from seriesmart.sources.files import checkpointed_slim
 
 # A table of short, fixed-width rows is broadcast up to this many of them: some tens of megabytes.
@@ -25,11 +30,17 @@ def identified(docs: DataFrame) -> DataFrame:
 def match_documents(docs: DataFrame, marks: DataFrame, how: str) -> DataFrame:
     """Join documents to a stored table on ``doc_id`` and ``text_hash``.
 
-    While the table is small enough to broadcast, the texts aren't shuffled.
+    While the table is small enough to broadcast, no text is shuffled. Beyond that, only the texts
+    whose ids may be in it are.
     """
     marks = marks.withColumnsRenamed({"doc_id": "_doc_id", "text_hash": "_text_hash"})
     same = docs["doc_id"].eqNullSafe(marks["_doc_id"]) & (text_hash(docs) == marks["_text_hash"])
-    return docs.join(F.broadcast(marks) if _fits_broadcast(marks) else marks, same, how)
+    if fits_broadcast(marks):
+        return docs.join(F.broadcast(marks), same, how)
+    marked_ids = BloomFilter.of(marks, F.xxhash64(F.col("_doc_id").cast("bigint")))
+    may_match = marked_ids.condition(F.xxhash64(F.col("doc_id").cast("bigint")))
+    unmatched = docs.where(~may_match).join(marks.limit(0), same, how)
+    return docs.where(may_match).join(marks, same, how).union(unmatched)
 
 
 def spread_join(
@@ -40,19 +51,34 @@ def spread_join(
     A small table is broadcast. Otherwise rows are salted by the hash ``spread_by``, and a table
     row is copied only to the salts that its key really has.
     """
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     salted = rows.withColumn("_salt", F.pmod(spread_by, F.lit(SALTS)))
     copies = salted.select(*keys, "_salt").distinct().join(table, keys)
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def sparse_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], spread_by: Column, how: str = "inner"
+) -> DataFrame:
+    """Like :func:`spread_join`, for wide rows of which most have no partner and needn't move.
+
+    The keys must have the same types on both sides, since their hashes are compared.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    may_match = BloomFilter.of(table, F.xxhash64(*keys)).condition(F.xxhash64(*keys))
+    unmatched = rows.where(~may_match).join(table.limit(0), keys, how)
+    return spread_join(rows.where(may_match), table, keys, spread_by, how).union(unmatched)
+
+
 def with_totals(rows: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, without bringing any group together in one task."""
     totals = rows.groupBy(*keys).agg(*(column.alias(name) for name, column in aggregates.items()))
     return spread_join(rows, checkpointed_slim(totals), keys, F.hash(*rows.columns))
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table has few enough rows to be sent to every executor."""
     limit = table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
     return table.count() <= int(limit)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.llm.counts import is_frequent
-from seriesmart.llm.joins import spread_join
+from seriesmart.llm.joins import fits_broadcast, sparse_join
 from seriesmart.llm.words import (
     CHUNK_BYTES,
     Splitter,
@@ -32,7 +32,7 @@ from seriesmart.llm.words import (
     map_words,
     per_text,
 )
-from seriesmart.sources.files import checkpointed_slim, temporary_copy
+from seriesmart.sources.files import checkpointed, checkpointed_slim, temporary_copy
 
 CLASSES = ("ordinary", "toxic")
 PAIR_DISCOUNT, WORD_DISCOUNT, SHARED_DISCOUNT = 2, 1, 0.75
@@ -166,10 +166,7 @@ def fit_toxicity(
     """
     if max_words >= 2**_ID_BITS:
         raise ValueError(f"max_words must be below {2**_ID_BITS}")
-    known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
-    verdicts = checkpointed_slim(known.agg(F.max("toxic").cast("long").alias("toxic")))
-    labelled = spread_join(docs.select("doc_id", "text"), verdicts, ["doc_id"], F.xxhash64("text"))
-
+    labelled = _labelled_texts(docs, labels)
     spellings, splitter = _frequent_words(labelled, max_words), Splitter(letters_and_digits)
 
     def per_known_word(measure: Callable[[Words], np.ndarray]) -> np.ndarray:
@@ -203,6 +200,15 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
     return docs.where(model.score(F.col("text")) < threshold)
 
 
+def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The texts with their class. They are read twice, so they're stored if it took a shuffle."""
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    known = labels.where(F.col("toxic").isin(0, 1)).groupBy(doc_id)
+    verdicts = checkpointed_slim(known.agg(F.max("toxic").cast("long").alias("toxic")))
+    labelled = sparse_join(docs.select(doc_id, "text"), verdicts, ["doc_id"], F.xxhash64("text"))
+    return labelled if fits_broadcast(verdicts) else checkpointed(labelled)
+
+
 def _before(words: Words, values: np.ndarray) -> np.ndarray:
     """For each word, the value of the word before it; 0 at the start of a text."""
     shifted = np.roll(values, 1)

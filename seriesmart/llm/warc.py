@@ -21,7 +21,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmart.llm.joins import spread_join
+from seriesmart.llm.joins import sparse_join
 from seriesmart.sizing import shuffle_partitions
 from seriesmart.sources.files import checkpointed, full_path
 
@@ -123,7 +123,7 @@ def write_archives(
                         break
             yield pa.record_batch({"archive": [name], "records": [count], "bytes": [size]})
 
-    planned = spread_join(rows, originals, ["digest"], F.xxhash64("page_id", "url"), "left")
+    planned = sparse_join(rows, originals, ["digest"], F.xxhash64("page_id", "url"), "left")
     planned.mapInArrow(write, MANIFEST_SCHEMA).write.parquet(f"{folder}/manifest")
     return read_manifest(pages.sparkSession, folder)
 
