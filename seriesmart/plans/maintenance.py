@@ -11,7 +11,7 @@ from seriesmart.operators import revisions
 from seriesmart.operators.fact import MEASURE
 from seriesmart.operators.panel import PANEL_KEY, monthly_panel, panel_by_series
 from seriesmart.plans.inputs import read_all_feeds, read_panel, read_raw
-from seriesmart.sources.incremental import KeyedTable, replace_year, store_by_year
+from seriesmart.sources.incremental import KeyedTable
 from seriesmart.sources.tables import read_table
 from seriesmart.sources.warehouse import Warehouse
 
@@ -43,11 +43,11 @@ def fact_year_backfill(
     warehouse, name = Warehouse(spark, output_root), "baselines_by_year"
     path = warehouse.table_path(name)
     if not warehouse.has(name):
-        store_by_year(_baselines(read_raw(spark, data_dir)), path)
+        warehouse.replace_partitioned(name, _baselines(read_raw(spark, data_dir)), "year")
     # Later years can't matter, but after a gap the look-back may reach any earlier one.
     through_year = F.col("period") < F.make_date(F.lit(year + 1), F.lit(1), F.lit(1))
     corrected = _baselines(read_all_feeds(spark, data_dir).where(through_year))
-    replace_year(corrected, path, year)
+    warehouse.replace_partition(name, corrected, "year", year)
     return spark.read.schema(corrected.schema).parquet(path).select(*corrected.columns)
 
 

@@ -90,6 +90,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of what lies directly in a folder, in order of name."""
+    file_system, location = _locate(spark, folder)
+    return sorted(f"{folder}/{it.getPath().getName()}" for it in file_system.listStatus(location))
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """The URI that Spark takes a path to mean, so that it means the same on every machine."""
     return _locate(spark, path)[1].toUri().toString()

@@ -1,18 +1,18 @@
-"""Changing part of a stored Parquet table: by key, by year, or by appending what is new.
+"""Changing part of a stored Parquet table: by key, or by appending what is new.
 
 Every change can be repeated after a failure without losing or doubling rows. A table has one
 writer at a time.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seriesmart.sources.files import exists, read_note, temporary_copy, write_note
+from seriesmart.sources.files import children, exists, read_note, temporary_copy, write_note
 from seriesmart.sources.warehouse import with_row_counter
 
 # From the stored rows of some groups and the changes to them, the rows that are new or different.
@@ -31,7 +31,7 @@ class KeyedTable:
     The first key column names a group, such as a series, whose rows depend on each other. The
     table is a short list of Parquet *segments*, and a key's row in the latest one counts. A segment
     becomes part of the table when the manifest is rewritten, so a merge that dies changes nothing.
-    The folders of segments that left the list are written over by later ones.
+    No segment is ever changed or deleted; :meth:`unused_folders` tells which may be pruned.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
@@ -49,10 +49,10 @@ class KeyedTable:
         if self.exists():
             raise FileExistsError(f"there is a keyed table at {self.path} already")
         manifest = {"schema": rows.schema.toNullable().jsonValue(), "stream": None, "batch": None}
-        self._commit(manifest, [self._write(rows, in_use=[])])
+        self._commit(manifest, [self._write(rows)])
 
     def read(self) -> DataFrame:
-        """The table's rows, valid until the next merge."""
+        """The table's rows as they are now. Later merges don't change the frame."""
         manifest = self._manifest()
         return _live(self._latest(manifest, manifest["segments"]))
 
@@ -75,11 +75,17 @@ class KeyedTable:
         segments = manifest["segments"]
         with temporary_copy(changes) as saved:
             touched = _live(self._latest(manifest, segments, saved.select(self.keys[0]).distinct()))
-            added = self._write(combine(touched, saved), segments)
+            added = self._write(combine(touched, saved))
         if added["rows"]:
             segments = self._compacted(manifest, [*segments, added])
         self._commit(manifest, segments)
 
+    def unused_folders(self) -> list[str]:
+        """The segments that were compacted or never committed. Ask while no merge is running."""
+        in_use = {self._folder(segment["slot"]) for segment in self._manifest()["segments"]}
+        found = children(self.spark, self.path)
+        return [path for path in found if path.startswith(self._folder("")) and path not in in_use]
+
     def _compacted(self, manifest: dict, segments: list[dict]) -> list[dict]:
         """If there are too many segments, rewrite the newest as one.
 
@@ -92,7 +98,7 @@ class KeyedTable:
         while first and sizes[first - 1] <= sum(sizes[first:]):
             first -= 1
         rows = self._latest(manifest, segments[first:])
-        return [*segments[:first], self._write(rows if first else _live(rows), segments)]
+        return [*segments[:first], self._write(rows if first else _live(rows))]
 
     def _latest(
         self, manifest: dict, segments: list[dict], groups: DataFrame | None = None
@@ -115,13 +121,13 @@ class KeyedTable:
         unchanged = oldest.join(changed, self.keys, "left_anti")
         return unchanged.unionByName(changed).select(*schema.names)
 
-    def _write(self, rows: DataFrame, in_use: list[dict]) -> dict:
-        slot = next(slot for slot in count() if all(slot != segment["slot"] for segment in in_use))
+    def _write(self, rows: DataFrame) -> dict:
+        slot = uuid.uuid4().hex
         counted, size = with_row_counter(rows)
-        counted.write.parquet(self._folder(slot), mode="overwrite")
+        counted.write.parquet(self._folder(slot))
         return {"slot": slot, "rows": size.get["rows"]}
 
-    def _folder(self, slot: int) -> str:
+    def _folder(self, slot: str) -> str:
         return f"{self.path}/segment-{slot}"
 
     def _manifest(self) -> dict:
@@ -139,27 +145,6 @@ def _live(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
 
 
-def store_by_year(rows: DataFrame, path: str) -> None:
-    """Replace a table in full, with one folder per value of its ``year`` column."""
-    _overwrite(rows, path, "year", "static")
-
-
-def replace_year(rows: DataFrame, path: str, year: int) -> None:
-    """Replace one year of such a table with that year's rows; other years' files stay."""
-    chosen = rows.where(F.col("year") == year)
-    counted, size = with_row_counter(chosen)
-    _overwrite(counted, path, "year", "dynamic")
-    if size.get["rows"] == 0:
-        # A dynamic overwrite leaves a folder alone if it has no rows for it.
-        chosen.limit(0).drop("year").write.parquet(f"{path}/year={year}", mode="overwrite")
-
-
-def _overwrite(rows: DataFrame, path: str, column: str, mode: str) -> None:
-    """Replace all folders of a table (``static``), or those that the rows fill (``dynamic``)."""
-    writer = rows.write.option("partitionOverwriteMode", mode)
-    writer.parquet(path, mode="overwrite", partitionBy=column)
-
-
 def append_unseen(rows: DataFrame, path: str, key: str) -> None:
     """Append one row for each non-null ``key`` that the table doesn't have yet.
 

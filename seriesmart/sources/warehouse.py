@@ -79,6 +79,20 @@ class Warehouse:
         stored, _ = self._store(name, rows)
         return stored
 
+    def replace_partitioned(self, name: str, rows: DataFrame, column: str) -> None:
+        """Replace a stored table in full, with a folder for each value of an integer column."""
+        with self._replacing(self.table_path(name)) as draft:
+            rows.write.parquet(draft, partitionBy=column)
+
+    def replace_partition(self, name: str, rows: DataFrame, column: str, value: int) -> None:
+        """Replace one folder of such a table by the rows with that value, even if there are none.
+
+        The files of other values stay. If the writer dies between the two renames, the table lacks
+        the folder until this is repeated.
+        """
+        with self._replacing(f"{self.table_path(name)}/{column}={value:d}") as draft:
+            rows.where(F.col(column) == value).drop(column).write.parquet(draft)
+
     def publish(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Replace a stored table and its CSV export, and return the table."""
         stored, size = self._store(name, rows)

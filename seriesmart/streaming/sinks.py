@@ -31,10 +31,11 @@ class TableSink:
         output_root: str | None = None,
         poll_seconds: int | None = None,
     ):
-        warehouse = Warehouse(spark, output_root)
         self.spark = spark
-        self.path = warehouse.table_path(name)
-        self.progress_path = warehouse.progress_path(name)
+        self.name = name
+        self.warehouse = Warehouse(spark, output_root)
+        self.path = self.warehouse.table_path(name)
+        self.progress_path = self.warehouse.progress_path(name)
         self.poll_seconds = poll_seconds
 
     def append(self, stream: DataFrame) -> DataFrame:
@@ -53,10 +54,10 @@ class TableSink:
         return self._stored(like=prepare(_no_rows(stream)))
 
     def keep_totals(self, totals: DataFrame) -> DataFrame:
-        """Replace the table with a small streaming aggregate after every batch."""
+        """Replace the table with a small streaming aggregate after every batch that succeeds."""
 
         def store(batch: DataFrame, _: int) -> None:
-            batch.write.parquet(self.path, mode="overwrite")
+            self.warehouse.replace(self.name, batch)
 
         with settings(self.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
             query = self._start(totals.writeStream.outputMode("complete").foreachBatch(store))

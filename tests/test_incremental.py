@@ -73,7 +73,8 @@ def test_the_rows_written_follow_the_change_and_not_the_table(spark, tmp_path):
 
 def test_compaction_spares_the_bulk_until_as_much_has_changed(spark, table, change, monkeypatch):
     monkeypatch.setattr(incremental, "MAX_SEGMENTS", 2)
-    bulk = set(table.read().inputFiles())
+    first_version = table.read()
+    bulk = set(first_version.inputFiles())
     table.merge(
         change.selectExpr("3L AS key"), lambda stored, _: stored.withColumn(DELETED, F.lit(True))
     )
@@ -85,7 +86,13 @@ def test_compaction_spares_the_bulk_until_as_much_has_changed(spark, table, chan
     table.merge(spark.range(40, 80).selectExpr("id AS key", "1L AS total"), add_up)
     assert dict(rows_of(table.read())) == expected | dict.fromkeys(range(40, 80), 1)
     assert bulk.isdisjoint(table.read().inputFiles())
-    assert len(list(Path(table.path).glob("segment-*"))) == 4
+
+    table.merge(change, add_up)
+    assert rows_of(first_version) == [(key, 1) for key in range(40)]
+    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+    stored = {folder.name for folder in Path(table.path).glob("segment-*")}
+    assert len(in_use) == 2
+    assert {Path(folder).name for folder in table.unused_folders()} == stored - in_use
 
 
 def test_a_repeated_batch_is_skipped_and_another_stream_is_refused(table, change):
@@ -150,13 +157,6 @@ def test_a_backfill_leaves_the_files_of_other_years_alone(spark, data_dirs, tmp_
     assert_same_table(refreshed, expected)
 
 
-def test_a_year_can_be_replaced_by_nothing(spark, tmp_path):
-    rows = spark.sql("SELECT * FROM VALUES (1, 2023), (2, 2024) AS years (id, year)")
-    incremental.store_by_year(rows, str(tmp_path))
-    incremental.replace_year(rows.where("id = 1"), str(tmp_path), 2024)
-    assert rows_of(spark.read.parquet(str(tmp_path))) == [(1, 2023)]
-
-
 def cluster_session(**conf):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=conf, sparkContext=context)

@@ -55,3 +55,15 @@ def test_a_writer_that_dies_in_mid_switch_leaves_the_new_rows(spark, warehouse,
 
     warehouse.replace("t", warehouse.read("t").withColumn("value", F.col("value") + 1))
     assert rows_of(warehouse.read("t"), "value") == [(3.0,)] * 40
+
+
+def test_a_year_survives_a_failed_replacement_and_can_be_replaced_by_nothing(spark, warehouse):
+    rows = spark.range(1, 3).selectExpr("id", "int(id + 2022) AS year")
+    warehouse.replace_partitioned("t", rows, "year")
+    faulty = rows.withColumn("id", F.raise_error("disk full").cast("long"))
+    with pytest.raises(Exception, match="disk full"):
+        warehouse.replace_partition("t", faulty, "year", 2024)
+    assert rows_of(warehouse.read("t")) == [(1, 2023), (2, 2024)]
+
+    warehouse.replace_partition("t", rows.where("id = 1"), "year", 2024)
+    assert rows_of(warehouse.read("t")) == [(1, 2023)]
