@@ -154,13 +154,12 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_words: int = 2**17,
-    phrase_words: int = 2**12,
     max_pairs: int = 2**18,
 ) -> ToxicityModel:
     """Count both models on all documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     The model knows up to ``max_words`` words; others are scored by their spelling. It knows up to
-    ``max_pairs`` pairs of the ``phrase_words`` commonest words, which say little on their own.
+    ``max_pairs`` pairs of them, however rare either word is.
     Null ids and labels are ignored, and a document labelled both ways is toxic. Without any labels,
     every text scores like an empty one.
     """
@@ -175,7 +174,7 @@ def fit_toxicity(
 
     vocabulary = pd.Index(per_known_word(lambda words: words.hashes))
 
-    with temporary_copy(_continuation_counts(labelled, vocabulary, phrase_words)) as counts:
+    with temporary_copy(_continuation_counts(labelled, vocabulary)) as counts:
         is_word = F.col("context") == 0
         word_counts = counts.where(is_word).withColumn("entry", F.nullifzero("entry")).toArrow()
         pair_counts = _pruned(counts.where(~is_word), max_pairs)
@@ -245,8 +244,8 @@ def _frequent_words(labelled: DataFrame, most: int) -> pa.Array:
     return ranked["word"].combine_chunks()
 
 
-def _continuation_counts(labelled: DataFrame, vocabulary: pd.Index, phrase_words: int) -> DataFrame:
-    """For each word and pair of common words, after how many different words each class has it."""
+def _continuation_counts(labelled: DataFrame, vocabulary: pd.Index) -> DataFrame:
+    """For each word and pair of words, after how many different words each class has it."""
 
     def list_uses(chunk: pa.RecordBatch, words: Words) -> dict:
         ids = vocabulary.get_indexer(words.hashes) + 1
@@ -254,8 +253,8 @@ def _continuation_counts(labelled: DataFrame, vocabulary: pd.Index, phrase_words
         # One number holds the entry, the word before it and the class, to keep the shuffle small.
         alone = (ids << _ID_BITS | before) << 1 | toxic
         paired = ((before << _ID_BITS | ids) << _ID_BITS | _before(words, before)) << 1 | toxic
-        common = (np.minimum(ids, before) > 0) & (np.maximum(ids, before) <= phrase_words)
-        return {"use": np.sort(pd.unique(np.concatenate([alone, paired[common]])))}
+        known = np.minimum(ids, before) > 0
+        return {"use": np.sort(pd.unique(np.concatenate([alone, paired[known]])))}
 
     uses = map_words(labelled, letters_and_digits, list_uses, "use long")
     by_entry = uses.distinct().groupBy(F.shiftright("use", _ID_BITS + 1).alias("entry"))

@@ -62,6 +62,19 @@ def test_words_phrases_and_unseen_relatives_of_insults_are_caught(spark, model):
     assert predictions(spark, model, toxic + clean) == [1] * 3 + [0] * 50
 
 
+def test_a_phrase_is_caught_although_thousands_of_words_are_commoner_than_its_end(spark):
+    rng, common = random.Random(5), [f"w{number}" for number in range(5000)]
+
+    def around(phrase, words):
+        return " ".join([*rng.choices(common, k=words), phrase, *rng.choices(common, k=words)])
+
+    # The insult is made up for the test. Its last word is used 12 times, the others about 40.
+    texts = [around("you snarp" if number < 12 else "you", 250) for number in range(400)]
+    labels = labels_of(spark, [(number, int(number < 200)) for number in range(400)])
+    model = fit_toxicity(documents(spark, texts), labels)
+    assert predictions(spark, model, [around("you snarp", 20), around("you", 20)]) == [1, 0]
+
+
 def test_scores_follow_the_density_of_insults_in_the_whole_text(spark, model):
     rng = random.Random(3)
     clean, rude = (
