@@ -7,11 +7,13 @@ level, what the discount takes from the two classes forms backoff counts that th
 expression too rare to belong to a class is thus about equally likely in both, and an unseen insult
 is judged by the words that begin like it.
 
-Spark counts all labelled documents. Only the model is bounded, to the commonest words and pairs.
+Spark counts every word and pair of the labelled documents. A word's log-likelihood ratio is the sum
+of that of its spelling and of three *terms*: for the word, for the word before it as a context, and
+for the two as a pair. The terms are a stored table that grows with the input. Its frequent head
+travels with the tasks and the rest is joined, so the size of the head changes no score.
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,18 +22,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesmart.llm.bloom import BloomFilter
 from seriesmart.llm.counts import is_frequent
-from seriesmart.llm.joins import fits_broadcast, sparse_join
+from seriesmart.llm.joins import fits_broadcast, sparse_join, spread_join
 from seriesmart.llm.words import (
     CHUNK_BYTES,
-    Splitter,
     Words,
     chain,
     factorise,
     letters_and_digits,
     map_words,
-    per_text,
 )
+from seriesmart.session import settings
+from seriesmart.sizing import shuffle_partitions
 from seriesmart.sources.files import checkpointed, checkpointed_slim, temporary_copy
 
 CLASSES = ("ordinary", "toxic")
@@ -50,8 +53,9 @@ _NEUTRAL_WORDS = 50
 _EVEN_RATIO, _RATIO_SCALE = 0.0055, 0.0018
 
 _UNSEEN_CHARACTER, _LEAST_PROBABILITY = 1e-3, 1e-150
-# Words are numbered from 1 by falling frequency. 0 is any other word, and also the empty context.
-_ID_BITS = 20
+_TERM_KINDS = _WORD, _CONTEXT, _PAIR = range(3)
+# Every step stores its result, so Spark needn't keep the step's shuffle files.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -106,48 +110,117 @@ class Level:
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """The hashes of the known words by falling frequency, and the levels of both models.
+class Head:
+    """The most frequent terms of one kind, by key."""
 
-    ``alone`` has each known word's probabilities out of context. Its row 0 holds the weights with
-    which any other word backs off to its spelling.
-    """
+    entries: pd.Index
+    values: np.ndarray
 
-    vocabulary: pd.Index
-    spelling: dict[int, Level]
-    alone: np.ndarray
-    pairs: Level
+    @classmethod
+    def of(cls, terms: DataFrame) -> "Head":
+        """Collect terms. A word's value includes its spelling, which spares the tasks that work."""
+        rows = terms.select("key", (F.col("term") + F.col("spelled")).alias("value")).toArrow()
+        return cls(pd.Index(rows["key"].to_numpy()), np.append(rows["value"].to_numpy(), np.nan))
 
-    def log_likelihoods(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """For each different word pair of a text: the text, and by class log P(second | first)."""
-        distinct, numbers = factorise(words.hashes)
-        ids = self.vocabulary.get_indexer(words.hashes[distinct]) + 1
-        alone = self.alone.take(ids, axis=0)
-        alone[ids == 0] *= _spelling_probabilities(self.spelling, words, distinct[ids == 0])
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """The keys' values, or NaN."""
+        return self.values.take(self.entries.get_indexer(keys))
 
-        pairs = chain(words.owners.view(np.uint64), _before(words, words.hashes), words.hashes)
-        at, _ = factorise(pairs)
-        first, second = _before(words, ids[numbers])[at], numbers[at]
-        entries = first << _ID_BITS | ids[second]
-        in_context = self.pairs.smooth(first, entries, alone.take(second, axis=0))
-        return words.owners[at], np.log(in_context)
 
-    def mean_log_ratios(self, words: Words) -> np.ndarray:
-        """Per text, the toxic less the ordinary log-likelihood, shrunk and divided by length."""
-        owners, by_class = self.log_likelihoods(words)
-        ratios = by_class[:, 1] - by_class[:, 0]
-        evidence = ratios.clip(*_TRUSTED_RATIOS) - _TRUSTED_RATIOS[0] + _DOUBTED_WEIGHT * ratios
-        lengths = np.bincount(owners, minlength=len(words.counts))
-        return np.bincount(owners, evidence, len(lengths)) / (lengths + _NEUTRAL_WORDS)
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The heads of the terms, and all others as the stored ``tail`` with a filter of its keys.
 
-    def score(self, text: Column) -> Column:
-        """From 0 to 1, higher where toxic is likelier. Null and wordless texts get about 0.04."""
+    ``unseen`` has the weights with which the classes back off from a word to its spelling.
+    """
 
-        def measure(words: Words) -> pa.Array:
-            log_odds = (self.mean_log_ratios(words) - _EVEN_RATIO) / _RATIO_SCALE
-            return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
+    spelling: dict[int, Level]
+    unseen: np.ndarray
+    words: Head
+    contexts: Head
+    pairs: Head
+    tail: DataFrame
+    tail_keys: BloomFilter
+
+    @property
+    def vocabulary(self) -> pd.Index:
+        """The hashes of the words that tasks score without a join."""
+        return self.words.entries
+
+    def scores(self, docs: DataFrame) -> DataFrame:
+        """A stored table of each different text's hash, ``_text``, and its ``_score``."""
+        # The hot keys are in the heads, and Spark splits the partitions that are large even so.
+        found = self._lookups(docs).join(self.tail, "key", "left")
+        ratio, term = F.col("ratio").cast("double"), F.col("term")
+        terms = (F.zeroifnull(F.max(F.when(F.col("kind") == kind, term))) for kind in _TERM_KINDS)
+        by_pair = _in_fewer_tasks(found).groupBy("_text", "pair").agg(
+            F.when(F.isnull("pair"), F.sum(_gain(ratio, term))).alias("of_all_copies"),
+            F.when(F.isnotnull("pair"), _gain(F.max(ratio), sum(terms))).alias("of_one_copy"),
+            F.max("whole.evidence").alias("evidence"),
+            F.max("whole.length").alias("length"),
+            F.count("whole").alias("copies"),
+        )
+        evidence = (
+            F.max("evidence")
+            + F.zeroifnull(F.sum("of_all_copies")) / F.max("copies")
+            + F.zeroifnull(F.sum("of_one_copy"))
+        )
+        log_odds = (evidence / (F.max("length") + _NEUTRAL_WORDS) - _EVEN_RATIO) / _RATIO_SCALE
+        score = (1 / (1 + F.exp(-log_odds))).alias("_score")
+        with settings(docs.sparkSession, _FREE_SHUFFLES):
+            return checkpointed_slim(by_pair.groupBy("_text").agg(score))
 
-        return per_text(text, letters_and_digits, measure, "double", CHUNK_BYTES // 2)
+    def _lookups(self, docs: DataFrame) -> DataFrame:
+        """For each text, a row on the ``whole`` of it by the heads, and one per key to look up.
+
+        A key comes with its word pair's ``ratio`` so far. The ``pair`` is named only if it has
+        several keys, whose terms must meet before they are weighed.
+        """
+        spelling, unseen, tail_keys = self.spelling, self.unseen, self.tail_keys
+        heads = self.words, self.contexts, self.pairs
+
+        def look_up(chunk: pa.RecordBatch, words: Words) -> dict:
+            before = _before(words, words.hashes)
+            # As in training, a pair counts once for each different word before it. Repeated lines
+            # then add nothing, but a phrase that runs through a long text weighs as a word does.
+            uses = chain(_before(words, before), before, words.hashes)
+            at, _ = factorise(chain(words.owners.view(np.uint64), uses))
+            owners, first, second = words.owners[at], before[at], words.hashes[at]
+            keys = np.stack([second, ~first, (first << 1 | first >> 63) ^ second]).view(np.int64)
+            terms = np.stack([head.get(own) for head, own in zip(heads, keys, strict=True)])
+            terms[_CONTEXT:, first == 0] = 0
+            wanted = np.isnan(terms)
+
+            rare = at[wanted[_WORD]]
+            distinct, numbers = factorise(words.hashes[rare])
+            spelled = unseen * _spelling_probabilities(spelling, words, rare[distinct])
+            terms[_WORD, wanted[_WORD]] = np.log(spelled[:, 1] / spelled[:, 0])[numbers]
+            ratios, texts = np.nansum(terms, axis=0), chunk["_text"].to_numpy()
+            evidence = ratios.clip(*_TRUSTED_RATIOS) - _TRUSTED_RATIOS[0] + _DOUBTED_WEIGHT * ratios
+
+            wanted[wanted.copy()] = tail_keys.admits(keys[wanted].view(np.uint64))
+            pairs, kinds = np.nonzero(wanted.T)
+            rows, blank = len(texts) + len(pairs), np.zeros_like(texts)
+            names = uses[at[pairs]].view(np.int64)
+            single = np.concatenate([blank, wanted.sum(axis=0)[pairs]]) < 2
+            totals = (
+                np.bincount(owners, evidence, rows).astype(float),
+                np.bincount(owners, minlength=rows),
+            )
+            return {
+                "_text": np.concatenate([texts, texts[owners[pairs]]]),
+                "key": np.concatenate([texts, keys[kinds, pairs]]),
+                "ratio": np.concatenate([blank, ratios[pairs]]).astype(np.float32),
+                "pair": pa.array(np.concatenate([blank, names]), mask=single),
+                "whole": pa.StructArray.from_arrays(
+                    totals, ["evidence", "length"], mask=pa.array(np.arange(rows) >= len(texts))
+                ),
+            }
+
+        whole = "whole struct<evidence: double, length: long>"
+        schema = f"_text long, key long, ratio float, pair long, {whole}"
+        texts = _with_text_hash(docs.select("text"))
+        return map_words(texts, letters_and_digits, look_up, schema, CHUNK_BYTES // 2)
 
 
 def fit_toxicity(
@@ -158,45 +231,72 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Count both models on all documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    The model knows up to ``max_words`` words; others are scored by their spelling. It knows up to
-    ``max_pairs`` pairs of them, however rare either word is.
-    Null ids and labels are ignored, and a document labelled both ways is toxic. Without any labels,
-    every text scores like an empty one.
+    All words and pairs count. Up to ``max_words`` words and ``max_pairs`` pairs travel with the
+    tasks, and the others are joined. Null ids and labels are ignored, and a document labelled both
+    ways is toxic. Without any labels, every text scores like an empty one.
     """
-    if max_words >= 2**_ID_BITS:
-        raise ValueError(f"max_words must be below {2**_ID_BITS}")
-    labelled = _labelled_texts(docs, labels)
-    spellings, splitter = _frequent_words(labelled, max_words), Splitter(letters_and_digits)
-
-    def per_known_word(measure: Callable[[Words], np.ndarray]) -> np.ndarray:
-        parts = (spellings[at : at + 4096] for at in range(0, len(spellings) + 1, 4096))
-        return np.concatenate([measure(splitter.split(part)) for part in parts])
-
-    vocabulary = pd.Index(per_known_word(lambda words: words.hashes))
-
-    with temporary_copy(_continuation_counts(labelled, vocabulary)) as counts:
-        is_word = F.col("context") == 0
-        word_counts = counts.where(is_word).withColumn("entry", F.nullifzero("entry")).toArrow()
-        pair_counts = _pruned(counts.where(~is_word), max_pairs)
-    spelled = word_counts.drop_null().sort_by("entry").append_column("text", spellings)
-    spelling = _spelling_levels(docs.sparkSession.createDataFrame(spelled))
-    lower = per_known_word(lambda words: _spelling_probabilities(spelling, words, words.owners))
-    ids, by_word = np.arange(len(vocabulary) + 1), Level.estimate(word_counts, WORD_DISCOUNT)
-    alone = by_word.smooth(np.zeros_like(ids), ids, np.vstack([[1.0, 1.0], lower]))
-    # A pair seen once or twice must keep no shared mass, or it would hide an insult at its end.
-    pairs = Level.estimate(pair_counts, PAIR_DISCOUNT, shared_discount=PAIR_DISCOUNT)
-    return ToxicityModel(vocabulary, spelling, alone, pairs)
+    labelled, is_word = _labelled_texts(docs, labels), F.col("context") == 0
+    with (
+        settings(docs.sparkSession, _FREE_SHUFFLES),
+        temporary_copy(_continuation_counts(labelled)) as counts,
+    ):
+        by_word, weights = _estimate(counts.where(is_word), WORD_DISCOUNT, SHARED_DISCOUNT)
+        unseen = np.array(weights.select(*_by_class("backoff")).first() or [1.0, 1.0])
+        # A pair seen once or twice must keep no shared mass, or it would hide an insult at its end.
+        pairs, contexts = _estimate(counts.where(~is_word), PAIR_DISCOUNT, PAIR_DISCOUNT)
+        with temporary_copy(by_word.join(_spellings(labelled), "entry")) as vocabulary:
+            spelling = _spelling_levels(vocabulary.select("text", *CLASSES))
+            with temporary_copy(_out_of_context(vocabulary, spelling, unseen)) as words:
+                terms = checkpointed_slim(_terms(words, contexts, pairs))
+
+        heads, in_a_head = [], F.lit(False)
+        for kind, most in zip(_TERM_KINDS, (max_words, max_words, max_pairs), strict=True):
+            of_kind = F.col("kind") == kind
+            frequent = of_kind & is_frequent(terms.where(of_kind), F.col("uses"), most)
+            heads.append(Head.of(terms.where(frequent)))
+            in_a_head |= frequent
+        tail = terms.where(~in_a_head).select("key", "kind", "term")
+        return ToxicityModel(spelling, unseen, *heads, tail, BloomFilter.of(tail, F.col("key")))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """Add each whole text's ``score``, and ``predicted``: 1 from the threshold on, else 0."""
-    scored = docs.withColumn("score", model.score(F.col("text")))
+    """Add each whole text's ``score``, and ``predicted``: 1 from the threshold on, else 0.
+
+    Scores run from 0 to 1, higher where toxic is likelier. Null and wordless texts get about 0.04.
+    """
+    scores = model.scores(docs)
+    found = spread_join(_with_text_hash(docs), scores, ["_text"], F.xxhash64("doc_id"), "left")
+    scored = found.withColumn("score", F.col("_score")).drop("_text", "_score")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """The documents that score below the threshold, with all their columns."""
-    return docs.where(model.score(F.col("text")) < threshold)
+    toxic = model.scores(docs).where(F.col("_score") >= threshold)
+    found = sparse_join(_with_text_hash(docs), toxic, ["_text"], F.xxhash64("doc_id"), "left")
+    return found.where(F.isnull("_score")).drop("_text", "_score")
+
+
+def _with_text_hash(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("_text", F.xxhash64("text"))
+
+
+def _gain(ratio: Column, term: Column) -> Column:
+    """How much a word's evidence grows when a term is added to its log-likelihood ratio."""
+    low, high = map(F.lit, _TRUSTED_RATIOS)
+    after, before = (F.least(F.greatest(own, low), high) for own in (ratio + term, ratio))
+    return after - before + _DOUBTED_WEIGHT * term
+
+
+def _in_fewer_tasks(rows: DataFrame) -> DataFrame:
+    """Let a task total several shuffle partitions, so that it passes on fewer partial sums."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, shuffle_partitions(spark) // 16))
+
+
+def _by_class(prefix: str) -> list[Column]:
+    return [F.col(f"{prefix}_{name}") for name in CLASSES]
 
 
 def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -231,46 +331,130 @@ def _spelling_probabilities(
     return np.multiply.reduceat(by_character, firsts, dtype=float) + _LEAST_PROBABILITY
 
 
-def _frequent_words(labelled: DataFrame, most: int) -> pa.Array:
-    def tally(_: pa.RecordBatch, words: Words) -> dict:
-        distinct, numbers = factorise(words.hashes)
-        return {"word": words.strings(distinct), "uses": np.bincount(numbers)}
+def _spellings(labelled: DataFrame) -> DataFrame:
+    """Every different word as ``text``, with its hash as ``entry``."""
+
+    def list_words(_: pa.RecordBatch, words: Words) -> dict:
+        return {"text": words.strings(factorise(words.hashes)[0])}
 
-    schema = "word string, uses long"
-    tallies = map_words(labelled, letters_and_digits, tally, schema)
-    with temporary_copy(tallies.groupBy("word").agg(F.sum("uses").alias("uses"))) as totals:
-        frequent = totals.where(is_frequent(totals, F.col("uses"), most)).toArrow()
-    ranked = frequent.sort_by([("uses", "descending"), ("word", "ascending")])
-    return ranked["word"].combine_chunks()
+    def add_hash(chunk: pa.RecordBatch, words: Words) -> dict:
+        return {"text": chunk["text"], "entry": words.hashes.view(np.int64)}
 
+    distinct = map_words(labelled, letters_and_digits, list_words, "text string").distinct()
+    return map_words(distinct, letters_and_digits, add_hash, "text string, entry long")
 
-def _continuation_counts(labelled: DataFrame, vocabulary: pd.Index) -> DataFrame:
-    """For each word and pair of words, after how many different words each class has it."""
+
+def _continuation_counts(labelled: DataFrame) -> DataFrame:
+    """For each word and pair, after how many different words each class has it.
+
+    ``entry`` is a word's hash, and ``context`` that of the word before it, or 0 for a word alone.
+    Pairs that the discount takes whole matter only by their sum, which has a null entry.
+    """
 
     def list_uses(chunk: pa.RecordBatch, words: Words) -> dict:
-        ids = vocabulary.get_indexer(words.hashes) + 1
-        before, toxic = _before(words, ids), chunk["toxic"].to_numpy()[words.owners]
-        # One number holds the entry, the word before it and the class, to keep the shuffle small.
-        alone = (ids << _ID_BITS | before) << 1 | toxic
-        paired = ((before << _ID_BITS | ids) << _ID_BITS | _before(words, before)) << 1 | toxic
-        known = np.minimum(ids, before) > 0
-        return {"use": np.sort(pd.unique(np.concatenate([alone, paired[known]])))}
+        before, toxic = _before(words, words.hashes), chunk["toxic"].to_numpy()[words.owners]
+        # One number holds the word before the pair and the class, to keep the shuffle small.
+        use = _before(words, before) << 1 | toxic.view(np.uint64)
+        at, _ = factorise(chain(before, words.hashes, use))
+        at = at[np.argsort(before[at] << 32 | words.hashes[at] >> 32)]
+        columns = {"context": before, "entry": words.hashes, "use": use}
+        return {name: values[at].view(np.int64) for name, values in columns.items()}
+
+    keys = ["context", "entry"]
+    uses = map_words(labelled, letters_and_digits, list_uses, "context long, entry long, use long")
+    toxic = F.col("use").bitwiseAND(1)
+    counts = (F.count_if(toxic == flag).alias(name) for flag, name in enumerate(CLASSES))
+    pairs = uses.repartition(*keys).distinct().groupBy(*keys).agg(*counts)
+
+    once = (F.least(name, F.lit(1)).alias(name) for name in CLASSES)
+    as_word = F.struct(F.lit(0).cast("long").alias("context"), "entry", *once)
+    entry = F.when(F.col("ordinary") + F.col("toxic") > PAIR_DISCOUNT, F.col("entry"))
+    as_pair = F.struct("context", entry.alias("entry"), *CLASSES)
+    levels = F.when(F.col("context") == 0, F.array(as_word)).otherwise(F.array(as_word, as_pair))
+    by_entry = _in_fewer_tasks(pairs).select(F.inline(levels)).groupBy(*keys)
+    return _in_fewer_tasks(by_entry.agg(*(F.sum(name).alias(name) for name in CLASSES)))
+
+
+def _estimate(
+    counts: DataFrame, discount: float, shared_discount: float
+) -> tuple[DataFrame, DataFrame]:
+    """:meth:`Level.estimate` for stored counts of any size.
+
+    Returns the entries with ``own`` and ``backoff`` by class, and their contexts with ``backoff``.
+    """
+    sizes = [size or 1 for size in counts.agg(*map(F.sum, CLASSES)).first()]
 
-    uses = map_words(labelled, letters_and_digits, list_uses, "use long")
-    by_entry = uses.distinct().groupBy(F.shiftright("use", _ID_BITS + 1).alias("entry"))
-    counts = (F.count_if(F.col("use") % 2 == flag).alias(name) for flag, name in enumerate(CLASSES))
-    return by_entry.agg(*counts).withColumn("context", F.shiftright("entry", _ID_BITS))
+    def mass(count: Column, less: float) -> Column:
+        return F.when(F.isnotnull("entry") & (count > less), count - less).otherwise(0.0)
 
+    def total(count: Column) -> Column:
+        return F.greatest(F.sum(count), F.lit(1))
 
-def _pruned(counts: DataFrame, most: int) -> pa.Table:
-    """The most frequent entries, and the sum of the others of each context under a null entry."""
-    entry = F.when(is_frequent(counts, F.col("ordinary") + F.col("toxic"), most), F.col("entry"))
-    sums = (F.sum(name).alias(name) for name in CLASSES)
-    return counts.groupBy("context", entry.alias("entry")).agg(*sums).toArrow()
+    class_mass = {
+        name: mass(F.col(name), discount * size / min(sizes))
+        for name, size in zip(CLASSES, sizes, strict=True)
+    }
+    pooled = sum(F.col(name) - class_mass[name] for name in CLASSES)
+    shared_mass, uses = mass(pooled, shared_discount), F.col("ordinary") + F.col("toxic")
+    sums, own = [F.sum(uses).alias("uses"), total(pooled).alias("pooled")], {"uses": uses}
+    for name in CLASSES:
+        freed = 1 - F.sum(class_mass[name]) / total(F.col(name))
+        sums += [
+            total(F.col(name)).alias(f"total_{name}"),
+            freed.alias(f"freed_{name}"),
+            (freed * (1 - F.sum(shared_mass) / total(pooled))).alias(f"backoff_{name}"),
+        ]
+        shared = F.col(f"freed_{name}") * shared_mass / F.col("pooled")
+        own[f"own_{name}"] = class_mass[name] / F.col(f"total_{name}") + shared
+    totals = counts.groupBy("context").agg(F.count("entry").alias("entries"), *sums)
+    contexts = checkpointed_slim(totals.where(F.col("entries") > 0))
+    entries = spread_join(counts.dropna(subset="entry"), contexts, ["context"], F.col("entry"))
+    kept = ["context", "entry", "uses", *CLASSES, *_by_class("own"), *_by_class("backoff")]
+    return entries.withColumns(own).select(*kept), contexts
+
+
+def _out_of_context(
+    vocabulary: DataFrame, spelling: dict[int, Level], unseen: np.ndarray
+) -> DataFrame:
+    """Each word's probabilities ``alone``, and the log-ratio that it would have if unseen."""
+
+    def smooth(chunk: pa.RecordBatch, words: Words) -> dict:
+        lower = unseen * _spelling_probabilities(spelling, words, words.owners)
+        alone = {
+            f"alone_{name}": chunk[f"own_{name}"].to_numpy() + lower[:, flag]
+            for flag, name in enumerate(CLASSES)
+        }
+        spelled = np.log(lower[:, 1] / lower[:, 0])
+        return {"entry": chunk["entry"], "uses": chunk["uses"], "spelled": spelled} | alone
+
+    schema = "entry long, uses long, spelled double, alone_ordinary double, alone_toxic double"
+    return map_words(vocabulary, letters_and_digits, smooth, schema, CHUNK_BYTES // 8)
+
+
+def _terms(words: DataFrame, contexts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """What each word, context and pair adds to a log-likelihood ratio, by ``kind`` and ``key``."""
+
+    def log_ratio(ordinary: Column, toxic: Column) -> Column:
+        return F.log(toxic / ordinary)
+
+    def listed(rows: DataFrame, kind: int, key: Column, term: Column) -> DataFrame:
+        spelled = F.col("spelled") if kind == _WORD else F.lit(0.0)
+        columns = {"kind": F.lit(kind), "key": key, "term": term - spelled, "spelled": spelled}
+        return rows.withColumns(columns).select(*columns, "uses")
+
+    own, backoff, alone = map(_by_class, ("own", "backoff", "alone"))
+    lifts = (1 + own[flag] / (backoff[flag] * alone[flag]) for flag in range(len(CLASSES)))
+    pair_key = F.expr("(shiftleft(context, 1) | shiftrightunsigned(context, 63)) ^ entry")
+    completed = pairs.join(words.select("entry", *alone), "entry")
+    return (
+        listed(words, _WORD, F.col("entry"), log_ratio(*alone))
+        .union(listed(contexts, _CONTEXT, F.bitwise_not("context"), log_ratio(*backoff)))
+        .union(listed(completed, _PAIR, pair_key, log_ratio(*lifts)))
+    )
 
 
 def _spelling_levels(vocabulary: DataFrame) -> dict[int, Level]:
-    """Character n-gram models of the known words. N-grams of a single word are pruned."""
+    """Character n-gram models of all labelled words. N-grams of a single word are pruned."""
 
     def tally(chunk: pa.RecordBatch, words: Words) -> dict:
         offsets, openings, _ = words.spelled(words.owners)

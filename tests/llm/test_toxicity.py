@@ -73,6 +73,8 @@ def test_a_phrase_is_caught_although_thousands_of_words_are_commoner_than_its_en
     labels = labels_of(spark, [(number, int(number < 200)) for number in range(400)])
     model = fit_toxicity(documents(spark, texts), labels)
     assert predictions(spark, model, [around("you snarp", 20), around("you", 20)]) == [1, 0]
+    throughout = " ".join(around("you snarp", 50) for _ in range(20))
+    assert predictions(spark, model, [throughout, around("you snarp", 1000)]) == [1, 0]
 
 
 def test_scores_follow_the_density_of_insults_in_the_whole_text(spark, model):
@@ -91,6 +93,20 @@ def test_a_pruned_model_counted_without_broadcasts_still_works(spark, training):
     assert predictions(spark, small, [text_with(rng, "grubnik", "ka lo"), text_with(rng)]) == [1, 0]
 
 
+def test_scores_are_the_same_however_few_terms_travel_with_the_tasks(spark, training, model):
+    rng = random.Random(6)
+    texts = [text_with(rng, *[insult] * times) for insult in INSULTS for times in (0, 1, 3)]
+    docs = documents(spark, [*texts, *texts[:5], None, ""])
+    expected = dict(rows_of(score_toxicity(docs, model), "doc_id", "score"))
+    joined = fit_toxicity(*training, max_words=20, max_pairs=3)
+    with settings(spark, AS_IF_LARGE):
+        found = dict(rows_of(score_toxicity(docs, joined), "doc_id", "score"))
+        kept = rows_of(drop_toxic(docs, joined), "doc_id")
+    assert found == pytest.approx(expected, abs=1e-5)
+    assert kept == [(doc_id,) for doc_id, score in expected.items() if score < 0.7]
+    assert model.tail.isEmpty() and joined.tail.select("kind").distinct().count() == 3
+
+
 def test_words_outside_the_vocabulary_do_not_look_toxic(spark, data_dirs):
     docs, labels = (
         jobs.read_corpus_table(spark, data_dirs["medium"], name) for name in ("documents", "labels")
