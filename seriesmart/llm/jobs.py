@@ -59,13 +59,15 @@ def shard_assignment(spark: SparkSession, data_dir: str, shards: int = SHARDS) -
     when one is added, so there is no ``grown_shard``.
     """
     text = F.col("text").cast("binary")
-    sized = read_corpus_table(spark, data_dir).select(
+    return shuffle_into_shards(read_corpus_table(spark, data_dir), shards).select(
         "doc_id",
         (F.zeroifnull(F.length(text)).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return shuffle_into_shards(sized, shards).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

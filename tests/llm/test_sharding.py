@@ -1,4 +1,5 @@
 import math
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -57,3 +58,17 @@ def test_the_job_places_and_sizes_every_document(spark, data_dirs):
     sizes = sorted((doc["doc_id"], len((doc["text"] or "").encode()) + 8) for doc in docs)
     assert rows_of(dealt, "doc_id", "size") == sizes
     assert rows_of(dealt, "shard", "slot") == places(len(docs), 24)
+
+
+def test_the_job_sizes_and_checksums_the_texts_as_they_leave_the_shuffle(
+    spark, tmp_path, monkeypatch
+):
+    def corrupting(rows, shards):
+        # The damage is made up for the test.
+        dealt = shuffle_into_shards(rows, shards)
+        return dealt.replace("intact", "cut", "text")
+
+    documents(spark, ["intact", "other"]).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(jobs, "shuffle_into_shards", corrupting)
+    found = rows_of(jobs.shard_assignment(spark, str(tmp_path)), "doc_id", "size", "text_crc32")
+    assert found == [(0, 11, zlib.crc32(b"cut")), (1, 13, zlib.crc32(b"other"))]
