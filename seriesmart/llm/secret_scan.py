@@ -2,7 +2,8 @@
 
 The patterns label credentials by kind. From each kind a probabilistic automaton is inferred, and
 another from the corpus' other long tokens. Every long token is then scored by how much likelier its
-best format makes it, which finds credentials that no keyword announces.
+best format makes it, which finds credentials that no keyword announces. The labelled credentials
+decide how short such a token can be, and which characters it can hold.
 """
 
 import math
@@ -10,7 +11,7 @@ import re
 import string
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -34,7 +35,8 @@ PATTERNS = {
     "hex": (r"([0-9a-f]{24,})", 24),
 }
 LEARNED = "learned"
-CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
+# Runs of these characters are scored from this length on, whatever the credentials look like.
+TOKEN_ALPHABET, LONG_TOKEN = r"A-Za-z0-9+/_\-", 16
 # Longer strings are scored whole, but aren't used as examples.
 MAX_EXAMPLE_LENGTH = 200
 
@@ -58,6 +60,7 @@ class SecretFormats:
         A token may be ordinary, or just any string of its classes of characters.
         """
         symbols = sum(len(own) for own in _CHARACTER_CLASSES if not set(own).isdisjoint(token))
+        symbols += len(set(token).difference(*_CHARACTER_CLASSES))
         arbitrary = -len(token) * math.log(symbols or 1) - math.log(math.e * (len(token) + 1))
         fits = (automaton.log_likelihood(token) for automaton in self.formats.values())
         best = max(fits, default=-math.inf)
@@ -92,24 +95,34 @@ def scan_secrets(
 
     Offsets are code points, the end excluded. Spans are in order of start and then of kind, as in
     ``PATTERNS``; matches of one pattern don't overlap. A token with ``min_evidence`` nats for a
-    format adds a ``learned`` span, unless a pattern's span covers it. ``credentials`` may supply
+    format adds a ``learned`` span, unless another span covers it. ``credentials`` may supply
     further examples, as ``kind`` and ``value``. Null and empty texts have no spans, and repeated
     rows are scanned each time. The strings found lie in the shared folder until the application
     ends, and aren't in the result.
     """
-    extract = F.arrow_udf(_extract, f"matches {_SPANS}, candidates {_SPANS}")
-    extracted = docs.select("doc_id", extract("text").alias("found"))
-    found = checkpointed(extracted.select("doc_id", "found.*"))
 
-    examples = found.select(F.inline(F.concat("matches", "candidates")))
-    examples = examples.select(F.nullif("kind", F.lit(LEARNED)).alias("kind"), "value")
+    def extract(tokens: set[str]) -> DataFrame:
+        def search(texts: pa.Array) -> pa.Array:
+            return _extract(tokens, texts)
+
+        run = F.arrow_udf(search, f"matches {_SPANS}, candidates {_SPANS}")
+        extracted = docs.select("doc_id", run("text").alias("found"))
+        return checkpointed(extracted.select("doc_id", "found.*"))
+
+    usual = {_token_pattern(LONG_TOKEN)}
+    found = extract(usual)
+    labelled = found.select(F.inline("matches")).select("kind", "value")
     if credentials is not None:
-        examples = examples.union(credentials.select("kind", "value").dropna())
-    formats = learn_formats(examples, max_examples)
+        labelled = labelled.union(credentials.select("kind", "value").dropna())
+    if further := _token_patterns(labelled) - usual:
+        found = extract(usual | further)
+
+    ordinary = found.select(F.lit(None).cast("string"), F.explode("candidates.value"))
+    formats = learn_formats(labelled.union(ordinary), max_examples)
 
     def keep_likely(candidates: pa.Array) -> pa.Array:
         likely = [
-            [span for span in spans if formats.evidence(span["value"]) >= min_evidence]
+            _outermost(span for span in spans if formats.evidence(span["value"]) >= min_evidence)
             for spans in candidates.to_pylist()
         ]
         return pa.array(likely, _ARROW_SPANS)
@@ -123,7 +136,38 @@ def _in_order(spans: Column) -> Column:
     return F.transform(F.sort_array(numbered), lambda entry: entry.span.dropFields("value"))
 
 
-def _extract(texts: pa.Array) -> pa.Array:
+def _outermost(spans: Iterable[dict]) -> list[dict]:
+    kept = []
+    for span in sorted(spans, key=lambda span: (span["start"], -span["end"])):
+        if not kept or span["end"] > kept[-1]["end"]:
+            kept.append(span)
+    return kept
+
+
+def _token_pattern(least: int, inner: str = "", opening: str = "", closing: str = "") -> str:
+    """Padded runs of ``least`` or more characters, with further ones allowed in certain places."""
+    first, middle, last = (
+        f"[{TOKEN_ALPHABET}{re.escape(further)}]" for further in (opening, inner, closing)
+    )
+    rest = f"{middle}{{{least - 2},}}{last}" if least > 1 else f"(?:{middle}*{last})?"
+    return f"{first}{rest}={{0,2}}"
+
+
+def _token_patterns(labelled: DataFrame) -> set[str]:
+    """Patterns among which every labelled credential has one that matches it whole.
+
+    Each use of punctuation gets its own, so that a credential isn't glued to its surroundings by
+    characters that only another format has.
+    """
+    bare = F.regexp_replace("value", r"={1,2}\z", "")
+    places = bare, F.substring(bare, 1, 1), F.substring(bare, -1, 1)
+    signs = (F.regexp_extract_all(place, F.lit(f"[^{TOKEN_ALPHABET}]"), 0) for place in places)
+    uses = (F.array_join(F.array_sort(F.array_distinct(own)), "") for own in signs)
+    shapes = labelled.where(bare != "").groupBy(*uses).agg(F.min(F.length(bare))).collect()
+    return {_token_pattern(min(least, LONG_TOKEN), *further) for *further, least in shapes}
+
+
+def _extract(tokens: set[str], texts: pa.Array) -> pa.Array:
     matches, candidates = [[] for _ in range(len(texts))], [[] for _ in range(len(texts))]
     for kind, (pattern, least) in PATTERNS.items():
         for row, found in _search(texts, pattern):
@@ -131,13 +175,17 @@ def _extract(texts: pa.Array) -> pa.Array:
             matches[row] += [
                 (start, kind, end, value) for start, end, value in secrets if len(value) >= least
             ]
-    for row, found in _search(texts, CANDIDATE):
+    by_row = defaultdict(set)
+    for pattern in tokens:
+        for row, found in _search(texts, pattern):
+            by_row[row].update((*match.span(), match[0]) for match in found)
+    for row, found in by_row.items():
         known = sorted((start, end) for start, _, end, _ in matches[row])
         covered_to = list(accumulate((end for _, end in known), max, initial=0))
         candidates[row] = [
-            (match.start(), LEARNED, match.end(), match[0])
-            for match in found
-            if covered_to[bisect_right(known, (match.start(), math.inf))] < match.end()
+            (start, LEARNED, end, value)
+            for start, end, value in sorted(found)
+            if covered_to[bisect_right(known, (start, math.inf))] < end
         ]
     columns = [pa.array(matches, _ARROW_SPANS), pa.array(candidates, _ARROW_SPANS)]
     return pa.StructArray.from_arrays(columns, ["matches", "candidates"])

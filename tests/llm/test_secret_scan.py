@@ -60,6 +60,16 @@ def test_a_format_learned_from_assignments_is_found_without_a_keyword(spark):
     assert spans.where("kind = 'learned'").collect() == [(None, 3, "learned", 31)] * 2
 
 
+@pytest.mark.parametrize("layout", ["zk_{}", "zk.live.{}.{}.{}"])
+def test_short_and_dotted_formats_are_found_whole(spark, layout):
+    rng = random.Random(4)
+    keys = [layout.format(*(rng.randrange(10**5, 10**6) for _ in range(3))) for _ in range(201)]
+    bare, ordinary = keys.pop(), [glue.join(prose(rng, 3)) + "." for glue in ("", " ", ".") * 100]
+    docs = documents(spark, [f"use x={bare}.", *ordinary, *(f"token = {key}" for key in keys)])
+    spans = scan_secrets(docs).selectExpr("doc_id", "inline(spans)")
+    assert spans.where("kind = 'learned'").collect() == [(0, 6, "learned", 6 + len(bare))]
+
+
 def test_known_credentials_teach_a_format_too(spark):
     rng = random.Random(3)
     docs = documents(spark, [made_up_key(rng), made_up_key(rng, "build_no_")])
