@@ -5,6 +5,8 @@ benchmark and of the corpus are joined, and the words around each hit are compar
 fixed-size Bloom filter of the benchmark's seeds keeps nearly all of the corpus out of that join.
 """
 
+import warnings
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.llm.bloom import BloomFilter
 from seriesmart.llm.joins import identified, match_documents, spread_join
-from seriesmart.llm.words import Words, chain, letters_and_digits, map_words
+from seriesmart.llm.words import Words, chain, decoded, letters_and_digits, map_words, per_text
 from seriesmart.sources.files import checkpointed, checkpointed_slim
 
 # Every word of a chunk may be a hit under every mask and carry its surroundings.
@@ -32,8 +34,8 @@ class SpacedSeeds:
 
     A text overlaps an item if, laid side by side, they agree in all but ``substitutions`` of
     ``window`` consecutive words. An item too short for that must occur whole, and one with fewer
-    than ``min_item_words`` words is ignored, since it would occur by chance. Letter case and
-    punctuation don't count. Masks that could miss such an overlap are refused.
+    than ``min_item_words`` words must fill whole lines, since it would occur by chance within one.
+    Letter case and punctuation don't count. Masks that could miss such an overlap are refused.
     """
 
     window: int = 14
@@ -58,10 +60,13 @@ class SpacedSeeds:
         """Offsets from a seed's first word to all words that can share a window with the seed."""
         return np.arange(min(map(len, self.masks)) - self.window, self.window)
 
-    def seeds(self, words: Words, filler: int, bloom: BloomFilter | None = None) -> dict:
+    def seeds(
+        self, words: Words, filler: int, bloom: BloomFilter | None = None, lines: Iterable = ()
+    ) -> dict:
         """All seeds, or those in a filter, with text number, span and surrounding words.
 
         Places beyond the ends of a text hold ``filler``, an even number that no word can equal.
+        ``lines`` has further seeds, as arrays of their hashes, first words and last words.
         """
         count = len(words.hashes)
         padded = np.concatenate([words.hashes, np.zeros(max(map(len, self.masks)), np.uint64)])
@@ -72,6 +77,9 @@ class SpacedSeeds:
             firsts = np.arange(count) if bloom is None else np.flatnonzero(bloom.admits(seeds))
             firsts = firsts[firsts + len(mask) <= words.bounds[words.owners[firsts] + 1]]
             found.append((seeds[firsts], firsts, firsts + len(mask) - 1))
+        for seeds, firsts, lasts in lines:
+            admitted = slice(None) if bloom is None else bloom.admits(seeds)
+            found.append((seeds[admitted], firsts[admitted], lasts[admitted]))
         seeds, firsts, lasts = map(np.concatenate, zip(*found, strict=True))
 
         owners, marks = words.owners[firsts], words.hashes.astype(np.uint32) | 1
@@ -112,13 +120,19 @@ def find_overlaps(
 
     Besides ``doc_id``, ``text_hash`` and ``item_id``, it has the code points from the ``start`` of
     the first confirmed seed to the ``end`` of the last. Null and blank texts overlap nothing,
-    repeated rows count once, and a null id is an id like any other.
+    repeated rows count once, and a null id is an id like any other. A warning tells how many items
+    are left out for having no words.
     """
-    item_seeds = checkpointed(_item_seeds(benchmark, method))
+    items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
+    short = _short_items(items, method)
+    if wordless := short.pop(0, 0):
+        warnings.warn(f"benchmark items left out for having no words: {wordless}", stacklevel=2)
+    lengths = sorted(short)
+    item_seeds = checkpointed(_item_seeds(items, method, lengths))
     bloom = BloomFilter.of(item_seeds, F.col("seed"))
 
     def probe(chunk: pa.RecordBatch, words: Words) -> dict:
-        seeds = method.seeds(words, 0, bloom)
+        seeds = method.seeds(words, 0, bloom, _line_seeds(chunk["text"], words, lengths))
         owners = seeds.pop("owner")
         return {name: chunk[name].take(owners) for name in ("doc_id", "text_hash")} | seeds
 
@@ -161,19 +175,50 @@ def drop_contaminated(
     return match_documents(docs, checkpointed_slim(marks), "left_anti")
 
 
-def _item_seeds(benchmark: DataFrame, method: SpacedSeeds) -> DataFrame:
+def _short_items(items: DataFrame, method: SpacedSeeds) -> dict[int, int]:
+    """How many items there are of each number of words below ``min_item_words``."""
+    length = per_text(F.col("text"), letters_and_digits, lambda own: pa.array(own.counts), "long")
+    short = items.select(length.alias("length")).where(F.col("length") < method.min_item_words)
+    return dict(short.groupBy("length").count().collect())
+
+
+def _exact_seeds(words: Words, firsts: np.ndarray, length: int) -> tuple:
+    """Hashes of all ``length`` words from each first one, with the first and last words."""
+    seeds = chain(*(words.hashes[firsts + offset] for offset in range(length)), np.uint64(0))
+    return seeds, firsts, firsts + length - 1
+
+
+def _line_seeds(texts: pa.Array, words: Words, lengths: list[int]) -> Iterator[tuple]:
+    """Exact seeds of all runs of whole lines that have one of the given numbers of words."""
+    if not lengths:
+        return
+    lines = (line for text in decoded(texts) for line in f"{text}\n".splitlines(keepends=True))
+    opens = np.zeros(len(words.starts) + 1, dtype=bool)
+    opens[np.searchsorted(words.starts, np.cumsum([1, *map(len, lines)]))] = True
+    openers = np.flatnonzero(opens[:-1])
+    for length in lengths:
+        firsts = openers[openers + length <= words.bounds[words.owners[openers] + 1]]
+        yield _exact_seeds(words, firsts[opens[firsts + length]], length)
+
+
+def _item_seeds(items: DataFrame, method: SpacedSeeds, short_lengths: list[int]) -> DataFrame:
     def index(chunk: pa.RecordBatch, words: Words) -> dict:
-        seeds = method.seeds(words, 2)
+        wholes = [
+            _exact_seeds(words, words.bounds[:-1][words.counts == length], length)
+            for length in short_lengths
+        ]
+        seeds = method.seeds(words, 2, lines=wholes)
+        exact = np.concatenate([words.hashes[:0], *(hashes for hashes, _, _ in wholes)])
         return {
             "item_id": chunk["item_id"].take(seeds["owner"]),
             "length": words.counts[seeds["owner"]],
+            "exact": np.isin(seeds["seed"], exact.view(np.int64)),
             "seed": seeds["seed"],
             "item_context": seeds["context"],
         }
 
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
-    schema = "item_id long, length long, seed long, item_context binary"
+    schema = "item_id long, length long, exact boolean, seed long, item_context binary"
     seeds = map_words(items, letters_and_digits, index, schema, _CHUNK_BYTES)
     needed = F.least("length", F.lit(method.window - method.substitutions))
-    long_enough = seeds.where(F.col("length") >= method.min_item_words)
-    return long_enough.select("item_id", "seed", "item_context", needed.alias("needed"))
+    usable = seeds.where(F.col("exact") | (F.col("length") >= method.min_item_words))
+    return usable.select("item_id", "seed", "item_context", needed.alias("needed"))

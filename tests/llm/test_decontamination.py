@@ -28,7 +28,7 @@ def overlap(text: list[str], item: list[str]) -> bool:
             0 <= shift + at < len(text) and text[shift + at] == own for at, own in enumerate(item)
         ]
         if any(sum(equal[at : at + 14]) >= min(len(item), 11) for at in range(len(item))):
-            return len(item) >= 8
+            return len(item) >= 8 or text == item
     return False
 
 
@@ -77,6 +77,23 @@ def test_only_contaminated_rows_go_whatever_their_ids(spark):
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(ids)
 
 
+def test_short_items_match_whole_lines_and_wordless_ones_are_reported(spark):
+    # Made-up benchmark questions.
+    items = ["Name the river.", "Why?", "Which mill is older?\nThe upper.", "?!", None]
+    texts = [
+        "NAME the river",
+        "wörds first\r\n  why\r\nand more",
+        f"Quiz\n\n{items[2]}\nEnd",
+        "so name the river\nwhy not\nask which mill is older the upper",
+        "name the",
+        "river",
+    ]
+    with pytest.warns(UserWarning, match="no words: 2"):
+        found = find_overlaps(documents(spark, [*texts, *ODD_TEXTS]), benchmark(spark, items))
+    expected = [(0, 0, 0, 14), (1, 1, 15, 18), (2, 2, 6, 36)]
+    assert rows_of(found, "doc_id", "item_id", "start", "end") == expected
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask avoids"):
         SpacedSeeds(masks=("111111",))
