@@ -115,6 +115,28 @@ def rows_of(result, *columns) -> list[tuple]:
     return _sorted_rows((result.select(*columns) if columns else result).toArrow())
 
 
+def stages_of(spark, action) -> list:
+    """The metrics of the stages that an action runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages() -> set[int]:
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        jobs = map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag("measured"))
+        return {stage for job in jobs for stage in job.stageIds}
+
+    before = stages()
+    spark.sparkContext.addJobTag("measured")
+    try:
+        action()
+    finally:
+        spark.sparkContext.removeJobTag("measured")
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, stages() - before)
+    found = [context.statusStore().lastStageAttempt(stage) for stage in known]
+    assert found
+    return found
+
+
 def assert_same_table(actual, expected) -> None:
     """Equal columns, types and rows in any order; doubles may differ by one part in a billion."""
     actual, expected = _comparable(actual), _comparable(expected)
