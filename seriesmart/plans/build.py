@@ -16,7 +16,7 @@ from seriesmart.operators.fact import build_fact
 from seriesmart.operators.quality import check_fact, fingerprint
 from seriesmart.operators.staging import build_staging, clean, keyed_values, standardise
 from seriesmart.sources.csv_layer import read_raw_csv
-from seriesmart.sources.files import checkpointed, read_note, write_note
+from seriesmart.sources.files import checkpointed, read_note, scratch_space, write_note
 from seriesmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -65,7 +65,8 @@ def build_tables(
         raise ValueError(f"stop_after must be one of {', '.join(TABLES)}")
     staging = _resumable_staging(warehouse, raw)
     if staging is None:
-        staging = publish(warehouse, STAGING, build_staging(raw))
+        with scratch_space(warehouse.spark):
+            staging = publish(warehouse, STAGING, build_staging(raw))
         _save_progress(warehouse, resumable=True)
     stored = {STAGING: staging}
     recipes = {

@@ -1,10 +1,20 @@
 """Jobs shuffle, store and hold no more than large inputs can afford."""
 
+import gzip
+import io
+
 import numpy as np
+import pandas as pd
 
 from seriesmart.models.neighbours import nearest_series
+from seriesmart.operators import ordering
+from seriesmart.plans import build, marts
+from seriesmart.session import settings
+from seriesmart.sources import files
 from tests import support
-from tests.support import rows_of
+from tests.support import assert_same_table, rows_of, run_sql
+
+LARGE_CSV = {"spark.seriesmart.maxPlainCsvRows": "1000"}
 
 
 def shuffled_rows(spark, action) -> int:
@@ -18,3 +28,33 @@ def test_paths_are_not_copied_for_the_rings_that_they_visit(spark):
     assert shuffled_rows(spark, found.collect) < 40 * len(noise)
     exact = np.sort(np.corrcoef(noise))[:, -2:-7:-1]
     assert np.allclose([row[-1] for row in rows_of(found)], exact.ravel(), rtol=0, atol=1e-12)
+
+
+def checkpoint_files(monkeypatch, module) -> list[str]:
+    """A list that fills with the files of the checkpoints that a module takes."""
+    paths = []
+
+    def spy(*arguments, **options):
+        stored = files.checkpointed(*arguments, **options)
+        paths.extend(stored.inputFiles())
+        return stored
+
+    monkeypatch.setattr(module, "checkpointed", spy)
+    return paths
+
+
+def test_rebuilds_compress_large_exports_and_keep_no_sorted_copies(
+    spark, data_dirs, tmp_path, monkeypatch
+):
+    copies = checkpoint_files(monkeypatch, ordering)
+    with settings(spark, LARGE_CSV):
+        totals = marts.star_schema_restart(spark, data_dirs["small"], tmp_path)
+    assert_same_table(totals, run_sql("star_schema_restart", data_dirs["small"]))
+    assert copies and not any(files.exists(spark, path) for path in copies)
+
+    sizes = dict(rows_of(totals.where("phase = 'restarted'"), "table_name", "row_count"))
+    for name in build.STAGING, build.FACT:
+        texts = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob(f"*/{name}/part-*")]
+        assert all(text.startswith(b"trade_id,") for text in texts)
+        assert sum(len(pd.read_csv(io.BytesIO(text))) for text in texts) == sizes[name]
+    assert {file.suffix for file in support.part_files(tmp_path / "marts/dim_event")} == {".csv"}
