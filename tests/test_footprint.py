@@ -9,8 +9,10 @@ import pandas as pd
 from seriesmart.models.neighbours import nearest_series
 from seriesmart.operators import ordering
 from seriesmart.plans import build, marts
+from seriesmart.plans.inputs import read_raw
 from seriesmart.session import settings
 from seriesmart.sources import files
+from seriesmart.sources.warehouse import Warehouse
 from tests import support
 from tests.support import assert_same_table, rows_of, run_sql
 
@@ -58,3 +60,11 @@ def test_rebuilds_compress_large_exports_and_keep_no_sorted_copies(
         assert all(text.startswith(b"trade_id,") for text in texts)
         assert sum(len(pd.read_csv(io.BytesIO(text))) for text in texts) == sizes[name]
     assert {file.suffix for file in support.part_files(tmp_path / "marts/dim_event")} == {".csv"}
+
+
+def test_a_large_raw_layer_is_compressed_without_loss(spark, data_dirs, tmp_path):
+    raw = read_raw(spark, data_dirs["small"]).union(read_raw(spark, data_dirs["awkward"]))
+    plain = Warehouse(spark, tmp_path / "plain").land_raw(raw)
+    with settings(spark, LARGE_CSV):
+        assert_same_table(Warehouse(spark, tmp_path / "packed").land_raw(raw), plain)
+    assert {file.suffix for file in support.part_files(tmp_path / "packed")} == {".gz"}
