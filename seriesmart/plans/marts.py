@@ -35,36 +35,51 @@ from seriesmart.sources.csv_layer import with_file_position
 from seriesmart.sources.files import checkpointed
 from seriesmart.sources.warehouse import Warehouse
 
-# Facts are totalled per series, day and source first, so that a much-polled series is small before
-# it meets its dimension. Events are expanded into months, which makes their join an equi-join.
+# Facts are stored by series, so their totals per series shrink before any shuffle. Only the sources
+# need single rows, and those joins carry little but the key. Events are expanded into months, which
+# makes their join an equi-join; the days that they cover don't grow with the number of series.
 TRADE_UNDER_EVENTS = """
-WITH daily AS (
-    SELECT series_id, date_id, source,
-        count(*) AS row_count,
-        sum(fact.value_gbp_m) AS total_value,
-        count_if(abs(deviation_from_12m_avg_pct) > :threshold) AS disrupted_count
-    FROM fact_trade_monthly AS fact JOIN stg_trade USING (trade_id)
-    GROUP BY ALL
-), covered AS (
+WITH event_months AS (
     SELECT event_id,
         explode(sequence(year(start_date) * 12 + month(start_date),
                          year(end_date) * 12 + month(end_date))) AS month_no
     FROM dim_event
     WHERE start_date <= end_date
+), covered AS (
+    SELECT event_id, year, date_id
+    FROM dim_date JOIN event_months ON month_no = year * 12 + month_num
+), described AS (
+    SELECT series_id,
+        coalesce(commodity_category, :unknown) AS commodity_category,
+        coalesce(trade_direction, :unknown) AS trade_direction
+    FROM dim_series
+), per_series AS (
+    SELECT /*+ BROADCAST(covered) */ series_id, event_id, year,
+        count(*) AS row_count,
+        sum(value_gbp_m) AS total_value,
+        count_if(abs(deviation_from_12m_avg_pct) > :threshold) AS disrupted_count
+    FROM fact_trade_monthly JOIN covered USING (date_id)
+    GROUP BY ALL
+), totals AS (
+    SELECT event_id, year, commodity_category, trade_direction,
+        sum(row_count) AS row_count,
+        count(*) AS series_count,
+        sum(total_value) AS total_value,
+        sum(disrupted_count) AS disrupted_count
+    FROM per_series JOIN described USING (series_id)
+    GROUP BY ALL
+), sources AS (
+    SELECT /*+ BROADCAST(covered) */ event_id, year, commodity_category, trade_direction,
+        count(DISTINCT source) AS source_count
+    FROM (SELECT trade_id, series_id FROM fact_trade_monthly)
+    JOIN described USING (series_id)
+    JOIN stg_trade USING (trade_id)
+    JOIN covered ON date_id = trade_date
+    GROUP BY ALL
 )
-SELECT event_id, year,
-    coalesce(commodity_category, :unknown) AS commodity_category,
-    coalesce(trade_direction, :unknown) AS trade_direction,
-    sum(row_count) AS row_count,
-    count(DISTINCT series_id) AS series_count,
-    count(DISTINCT source) AS source_count,
-    sum(total_value) AS total_value,
-    sum(disrupted_count) AS disrupted_count
-FROM daily
-JOIN dim_series USING (series_id)
-JOIN dim_date USING (date_id)
-JOIN covered ON month_no = year * 12 + month_num
-GROUP BY ALL
+SELECT event_id, year, commodity_category, trade_direction,
+    row_count, series_count, source_count, total_value, disrupted_count
+FROM totals JOIN sources USING (event_id, year, commodity_category, trade_direction)
 """
 
 

@@ -2,9 +2,11 @@
 
 import gzip
 import io
+import re
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from seriesmart.models.neighbours import nearest_series
 from seriesmart.operators import ordering
@@ -68,3 +70,10 @@ def test_a_large_raw_layer_is_compressed_without_loss(spark, data_dirs, tmp_path
     with settings(spark, LARGE_CSV):
         assert_same_table(Warehouse(spark, tmp_path / "packed").land_raw(raw), plain)
     assert {file.suffix for file in support.part_files(tmp_path / "packed")} == {".gz"}
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_trade_under_events_shuffles_no_single_values(spark, data_dirs, capsys):
+    marts.stored_star_query(spark, data_dirs["small"]).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not re.search("value_gbp_m|deviation", "".join(shuffled))
