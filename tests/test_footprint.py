@@ -3,6 +3,7 @@
 import gzip
 import io
 import re
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,7 @@ from seriesmart.operators import ordering
 from seriesmart.plans import build, marts
 from seriesmart.plans.inputs import read_raw
 from seriesmart.session import settings
-from seriesmart.sources import files
+from seriesmart.sources import csv_layer, files
 from seriesmart.sources.warehouse import Warehouse
 from tests import support
 from tests.support import assert_same_table, rows_of, run_sql
@@ -77,3 +78,18 @@ def test_trade_under_events_shuffles_no_single_values(spark, data_dirs, capsys):
     marts.stored_star_query(spark, data_dirs["small"]).explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
     assert shuffled and not re.search("value_gbp_m|deviation", "".join(shuffled))
+
+
+def stored_bytes(uris) -> int:
+    return sum(Path(uri.removeprefix("file:")).stat().st_size for uri in uris)
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_positions_in_files_take_little_room_and_no_shuffle(spark, tmp_path, monkeypatch):
+    warehouse, size = Warehouse(spark, tmp_path), 100_000
+    warehouse.export("t", spark.range(size))
+    copies = checkpoint_files(monkeypatch, csv_layer)
+    placed = csv_layer.with_file_position(warehouse.read_export("t").selectExpr("int(id)"), "place")
+    in_place = placed.where("place = id + 1")
+    assert shuffled_rows(spark, in_place.count) < 100 and in_place.count() == size
+    assert stored_bytes(copies) < size
