@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from seriesmart import sizing
 from seriesmart.models.neighbours import nearest_series
 from seriesmart.operators import ordering
 from seriesmart.plans import build, marts
@@ -93,3 +94,16 @@ def test_positions_in_files_take_little_room_and_no_shuffle(spark, tmp_path, mon
     in_place = placed.where("place = id + 1")
     assert shuffled_rows(spark, in_place.count) < 100 and in_place.count() == size
     assert stored_bytes(copies) < size
+
+
+def test_numbered_rows_are_stored_compactly(spark, tmp_path, monkeypatch):
+    copies, size = checkpoint_files(monkeypatch, ordering), 100_000
+    numbered = ordering.with_position(spark.range(size), ["id"], "place")
+    stored = Warehouse(spark, tmp_path).replace("t", numbered)
+    assert stored.where("place = id + 1").count() == size
+    assert stored_bytes(copies) < size and stored_bytes(stored.inputFiles()) < 4 * size
+
+
+def test_a_large_sort_takes_more_tasks_than_the_session_has_partitions(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_TASK_ROWS", 50)
+    assert ordering.in_order(spark.range(1000), ["id"]).rdd.getNumPartitions() == 20
