@@ -18,7 +18,8 @@ from seriesmart.sources.warehouse import Warehouse
 
 def panel_upsert(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Merge the update feed into the stored panel, and mark what it inserted and updated."""
-    table = KeyedTable(spark, Warehouse(spark, output_root).table_path("panel"), PANEL_KEY)
+    path = Warehouse(spark, output_root).table_path("panel")
+    table = KeyedTable(spark, path, PANEL_KEY, grouped=False)
     if not table.exists():
         table.create(read_panel(spark, data_dir).withColumn("action", F.lit("kept")))
     table.merge(_updates(spark, data_dir), revisions.upserted_rows)

@@ -8,11 +8,20 @@ import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seriesmart.sources.files import children, exists, read_note, temporary_copy, write_note
+from seriesmart.operators.bloom import BloomFilter
+from seriesmart.sizing import max_group_rows
+from seriesmart.sources.files import (
+    TABLE_CODEC,
+    children,
+    exists,
+    read_note,
+    temporary_copy,
+    write_note,
+)
 from seriesmart.sources.warehouse import with_row_counter
 
 # From the stored rows of some groups and the changes to them, the rows that are new or different.
@@ -32,12 +41,15 @@ class KeyedTable:
     table is a short list of Parquet *segments*, and a key's row in the latest one counts. A segment
     becomes part of the table when the manifest is rewritten, so a merge that dies changes nothing.
     No segment is ever changed or deleted; :meth:`unused_folders` tells which may be pruned.
+
+    If the table isn't ``grouped``, each key is a group of its own, and a merge moves fewer rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], grouped: bool = True):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self._group_keys = self.keys[:1] if grouped else self.keys
         self._manifest_path = f"{path}/_manifest.json"
 
     def exists(self) -> bool:
@@ -74,7 +86,7 @@ class KeyedTable:
             manifest |= {"stream": stream, "batch": number}
         segments = manifest["segments"]
         with temporary_copy(changes) as saved:
-            touched = _live(self._latest(manifest, segments, saved.select(self.keys[0]).distinct()))
+            touched = _live(self._latest(manifest, segments, saved.select(*self._group_keys)))
             added = self._write(combine(touched, saved))
         if added["rows"]:
             segments = self._compacted(manifest, [*segments, added])
@@ -107,24 +119,33 @@ class KeyedTable:
         schema = StructType.fromJson(manifest["schema"]).add(DELETED, "boolean")
 
         def scan(segment: dict) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(self._folder(segment["slot"]))
-            return rows if groups is None else rows.join(groups, self.keys[0], "left_semi")
+            return self.spark.read.schema(schema).parquet(self._folder(segment["slot"]))
 
+        # The oldest segment is the bulk of the table. If it is large, only those of its rows that
+        # may have a partner are shuffled for a join.
+        screened = segments[0]["rows"] > max_group_rows(self.spark)
         oldest, *later = map(scan, segments)
+        if groups is not None:
+            if screened:
+                oldest = oldest.where(_may_be_among(groups, schema))
+            keys, wanted = self._group_keys, groups.distinct()
+            oldest, *later = (rows.join(wanted, keys, "left_semi") for rows in (oldest, *later))
         if not later:
             return oldest.select(*schema.names)
-        # The oldest segment is the bulk of the table, and stays out of this shuffle.
         aged = (rows.withColumn("_age", F.lit(-number)) for number, rows in enumerate(later))
         by_key = reduce(DataFrame.union, aged).groupBy(*self.keys)
         newest = by_key.agg(F.min_by(F.struct(*schema.names), "_age").alias("row")).select("row.*")
         changed = later[0] if len(later) == 1 else newest
-        unchanged = oldest.join(changed, self.keys, "left_anti")
-        return unchanged.unionByName(changed).select(*schema.names)
+        later_keys = reduce(DataFrame.union, map(scan, segments[1:])).select(*self.keys)
+        in_doubt = _may_be_among(later_keys, schema) if screened else F.lit(True)
+        unchanged = oldest.where(in_doubt).join(changed, self.keys, "left_anti")
+        parts = oldest.where(~in_doubt), unchanged, changed
+        return reduce(DataFrame.unionByName, parts).select(*schema.names)
 
     def _write(self, rows: DataFrame) -> dict:
         slot = uuid.uuid4().hex
         counted, size = with_row_counter(rows)
-        counted.write.parquet(self._folder(slot))
+        counted.write.parquet(self._folder(slot), compression=TABLE_CODEC)
         return {"slot": slot, "rows": size.get["rows"]}
 
     def _folder(self, slot: str) -> str:
@@ -141,6 +162,12 @@ class KeyedTable:
         write_note(self.spark, self._manifest_path, manifest | {"segments": filled or segments})
 
 
+def _may_be_among(keys: DataFrame, schema: StructType) -> Column:
+    """True for all rows of a schema that have one of some stored keys, and for few others."""
+    hashes = F.xxhash64(*(F.col(name).try_cast(schema[name].dataType) for name in keys.columns))
+    return BloomFilter.of(keys, hashes).condition(hashes)
+
+
 def _live(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
 

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from seriesmart import sizing
+from seriesmart.jobs import JOBS
 from seriesmart.models.neighbours import nearest_series
 from seriesmart.operators import ordering
 from seriesmart.plans import build, marts
@@ -107,3 +108,23 @@ def test_numbered_rows_are_stored_compactly(spark, tmp_path, monkeypatch):
 def test_a_large_sort_takes_more_tasks_than_the_session_has_partitions(spark, monkeypatch):
     monkeypatch.setattr(sizing, "MAX_TASK_ROWS", 50)
     assert ordering.in_order(spark.range(1000), ["id"]).rdd.getNumPartitions() == 20
+
+
+def share_shuffled_by_a_merge(spark, tmp_path, name: str) -> float:
+    """Rows shuffled per stored row, to revise the last month of every series and read the table."""
+    series, data_dir = [f"s{number}" for number in range(50)], str(tmp_path / "data")
+    raw = [support.raw_row(own, t, t + 1.0) for own in series for t in range(200)]
+    support.write_tables(data_dir, raw_trade=raw)
+
+    def run():
+        assert_same_table(JOBS[name](spark, data_dir, tmp_path / "mart"), run_sql(name, data_dir))
+
+    run()
+    updates = [support.update_row(number, own, 199, 7.0) for number, own in enumerate(series)]
+    support.land(data_dir, "trade_updates", updates)
+    with settings(spark, support.SPLIT_GROUPS | support.MANY_TASKS):
+        return shuffled_rows(spark, run) / len(raw)
+
+
+def test_an_upsert_shuffles_few_of_the_rows_that_it_keeps(spark, tmp_path):
+    assert share_shuffled_by_a_merge(spark, tmp_path, "panel_upsert") < 0.2
