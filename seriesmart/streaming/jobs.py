@@ -63,6 +63,7 @@ def stream_latest_values(
         keys=PANEL_KEY,
         combine=winning_updates,
         initial=lambda: read_panel(spark, data_dir),
+        grouped=False,
     )
 
 

@@ -71,19 +71,20 @@ class TableSink:
         keys: Sequence[str],
         combine: Combine,
         initial: Callable[[], DataFrame] | None = None,
+        grouped: bool = True,
     ) -> DataFrame:
         """Merge each prepared batch into a keyed table, which starts as ``initial()`` or empty.
 
         If the stream's progress is lost, its batches can't be told from new ones and are refused.
         """
-        table = KeyedTable(self.spark, self.path, keys)
+        table = KeyedTable(self.spark, self.path, keys, grouped)
         if not table.exists():
             nothing = prepare(_no_rows(stream))
             table.create(initial() if initial else combine(nothing, nothing).drop(DELETED))
 
         def store(batch: DataFrame, batch_id: int) -> None:
             stream_id = read_note(self.spark, f"{self.progress_path}/metadata")["id"]
-            own_table = KeyedTable(batch.sparkSession, self.path, keys)
+            own_table = KeyedTable(batch.sparkSession, self.path, keys, grouped)
             own_table.merge(prepare(batch), combine, (stream_id, batch_id))
 
         self._start(stream.writeStream.foreachBatch(store)).awaitTermination()

@@ -128,3 +128,7 @@ def share_shuffled_by_a_merge(spark, tmp_path, name: str) -> float:
 
 def test_an_upsert_shuffles_few_of_the_rows_that_it_keeps(spark, tmp_path):
     assert share_shuffled_by_a_merge(spark, tmp_path, "panel_upsert") < 0.2
+
+
+def test_a_stream_of_values_shuffles_few_of_the_rows_that_it_keeps(spark, tmp_path):
+    assert share_shuffled_by_a_merge(spark, tmp_path, "stream_latest_values") < 0.2
