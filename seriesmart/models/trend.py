@@ -11,6 +11,7 @@ from seriesmart.models.histories import fit_each_series
 from seriesmart.operators.groups import Groups
 from seriesmart.operators.quality import OUTLIER_SCORE, with_spread
 from seriesmart.operators.scenario import overlay_shocks
+from seriesmart.sizing import task_count
 
 # Enough halvings to narrow a range of slopes to the precision of a double.
 _BISECTIONS = 60
@@ -90,7 +91,12 @@ def calibrate_beside_shocks(panel: DataFrame, shocks: DataFrame) -> DataFrame:
 
     A plain calibration absorbs past shocks into level and trend, so a scenario that adds them
     as well would count them twice. Four months are enough for three parameters and the noise.
+
+    The join and the medians hold several sorted copies of a task's rows at once, so the panel is
+    counted right away and the number of tasks grows with it.
     """
-    calm = overlay_shocks(panel, shocks).withColumn("value", F.col("value") - F.col("shocks"))
+    tasks = task_count(panel.sparkSession, panel.count())
+    dealt = panel.repartition(tasks, "series_id"), shocks.repartition(tasks, "series")
+    calm = overlay_shocks(*dealt, panel).withColumn("value", F.col("value") - F.col("shocks"))
     usual = F.col("distance") <= OUTLIER_SCORE * F.col("mad")
     return calibrate(with_spread(calm, Groups(["series_id"])).where(usual), min_months=4)

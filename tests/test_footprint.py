@@ -12,6 +12,7 @@ import pytest
 from seriesmart import sizing
 from seriesmart.jobs import JOBS
 from seriesmart.models.neighbours import nearest_series
+from seriesmart.models.trend import calibrate_beside_shocks
 from seriesmart.operators import ordering
 from seriesmart.plans import build, marts
 from seriesmart.plans.inputs import read_raw
@@ -132,3 +133,14 @@ def test_an_upsert_shuffles_few_of_the_rows_that_it_keeps(spark, tmp_path):
 
 def test_a_stream_of_values_shuffles_few_of_the_rows_that_it_keeps(spark, tmp_path):
     assert share_shuffled_by_a_merge(spark, tmp_path, "stream_latest_values") < 0.2
+
+
+def test_a_larger_calibration_takes_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    noise = np.random.default_rng(2).normal(size=(100, 72))
+    panel = support.panel_of(spark, {f"s{number}": path for number, path in enumerate(noise)})
+    shocks = spark.sql("SELECT 's1' AS series, 9 AS start_idx, 2D AS magnitude, 0.1D AS decay")
+    expected = calibrate_beside_shocks(panel, shocks).toArrow()
+    monkeypatch.setattr(sizing, "MAX_TASK_ROWS", 5 * 72)
+    fitted = calibrate_beside_shocks(panel, shocks)
+    assert fitted.rdd.getNumPartitions() == len(noise) // 5
+    assert_same_table(fitted, expected)
