@@ -47,7 +47,9 @@ def changed_metrics(stored: DataFrame, updates: DataFrame) -> DataFrame:
     Those are the winning updates, and the rows whose baseline reaches back to one.
     """
     ours = stored.withColumnRenamed(MEASURE, "value").select(*updates.columns)
-    both = ours.withColumn("as_stored", F.lit(True)).union(updates.select("*", F.lit(False)))
+    # Stored rows that a join has placed by series stay there if the updates are placed alike.
+    theirs = by_series(updates).withColumn("as_stored", F.lit(False))
+    both = ours.withColumn("as_stored", F.lit(True)).union(theirs)
     # Grouped like this, the result is already placed and sorted for the windows.
     winner = F.max(F.struct(version().alias("version"), "as_stored")).alias("winner")
     merged = by_series(both).groupBy(*PANEL_KEY).agg(winner)

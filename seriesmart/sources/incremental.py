@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seriesmart.operators.bloom import BloomFilter
-from seriesmart.sizing import max_group_rows
+from seriesmart.session import settings
+from seriesmart.sizing import max_group_rows, small_tasks
 from seriesmart.sources.files import (
     TABLE_CODEC,
     children,
@@ -85,7 +86,8 @@ class KeyedTable:
                 return
             manifest |= {"stream": stream, "batch": number}
         segments = manifest["segments"]
-        with temporary_copy(changes) as saved:
+        size = sum(segment["rows"] for segment in segments)
+        with temporary_copy(changes) as saved, settings(self.spark, small_tasks(self.spark, size)):
             touched = _live(self._latest(manifest, segments, saved.select(*self._group_keys)))
             added = self._write(combine(touched, saved))
         if added["rows"]:

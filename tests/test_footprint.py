@@ -144,3 +144,7 @@ def test_a_larger_calibration_takes_more_tasks_rather_than_larger_ones(spark, mo
     fitted = calibrate_beside_shocks(panel, shocks)
     assert fitted.rdd.getNumPartitions() == len(noise) // 5
     assert_same_table(fitted, expected)
+
+
+def test_a_refresh_shuffles_the_series_that_it_touches_once(spark, tmp_path):
+    assert share_shuffled_by_a_merge(spark, tmp_path, "fact_incremental_refresh") < 1.2
