@@ -17,7 +17,7 @@ from seriesmart.plans.inputs import (
     read_scenario,
 )
 from seriesmart.schemas import RAW_COLUMNS
-from seriesmart.sources.files import checkpointed
+from seriesmart.sources.files import TABLE_CODEC, checkpointed
 from seriesmart.sources.tables import read_table
 from seriesmart.sources.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ def ingest_payloads(
     If no series has data, the old raw layer stays and no rows are returned.
     """
     warehouse = Warehouse(spark, output_root)
-    documents = checkpointed(read_documents(spark, data_dir, folder))
+    documents = checkpointed(read_documents(spark, data_dir, folder), compression=TABLE_CODEC)
     warehouse.report("series_without_data", ingest.series_without_data(documents))
     return _land_if_any(warehouse, ingest.raw_rows(documents))
 
@@ -46,7 +46,7 @@ def ingest_with_fallback(
     If there are neither data nor stand-ins, the old raw layer stays and no rows are returned.
     """
     warehouse = Warehouse(spark, output_root)
-    documents = checkpointed(read_documents(spark, data_dir, folder))
+    documents = checkpointed(read_documents(spark, data_dir, folder), compression=TABLE_CODEC)
     params, shocks = read_scenario(spark, data_dir)
     missing = ingest.series_without_data(documents)
     stand_ins = params.join(missing, "series", "left_semi")

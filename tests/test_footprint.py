@@ -14,7 +14,7 @@ from seriesmart.jobs import JOBS
 from seriesmart.models.neighbours import nearest_series
 from seriesmart.models.trend import calibrate_beside_shocks
 from seriesmart.operators import ordering
-from seriesmart.plans import build, marts
+from seriesmart.plans import build, ingestion, marts
 from seriesmart.plans.inputs import read_raw
 from seriesmart.session import settings
 from seriesmart.sources import csv_layer, files
@@ -148,3 +148,15 @@ def test_a_larger_calibration_takes_more_tasks_rather_than_larger_ones(spark, mo
 
 def test_a_refresh_shuffles_the_series_that_it_touches_once(spark, tmp_path):
     assert share_shuffled_by_a_merge(spark, tmp_path, "fact_incremental_refresh") < 1.2
+
+
+def test_many_responses_reach_the_facts_through_compressed_files(
+    spark, data_dirs, tmp_path, monkeypatch
+):
+    decoded = checkpoint_files(monkeypatch, ingestion)
+    with settings(spark, LARGE_CSV):
+        fact = marts.payloads_to_fact(spark, data_dirs["small"], tmp_path)
+    assert_same_table(fact, run_sql("payloads_to_fact", data_dirs["small"]))
+    assert decoded and all(path.endswith(".zstd.parquet") for path in decoded)
+    for folder in "raw", "staging", f"marts/{build.FACT}":
+        assert {file.suffix for file in support.part_files(tmp_path / folder)} == {".gz"}
