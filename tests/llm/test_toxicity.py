@@ -8,7 +8,7 @@ from seriesmart.llm import jobs
 from seriesmart.llm.toxicity import Level, drop_toxic, fit_toxicity, score_toxicity
 from seriesmart.session import settings
 from tests.llm.support import AS_IF_LARGE, ODD_TEXTS, documents, given_rows, prose, with_clashes
-from tests.support import rows_of
+from tests.support import rows_of, stages_of
 
 # Made-up insults: a word, a family of words, and a phrase of two harmless words.
 INSULTS = ["grubnik", *(f"zorg{ending}" for ending in "abcdef"), "ka lo"]
@@ -135,3 +135,11 @@ def test_held_out_precision_and_recall(spark, data_dirs, data):
     outcomes = [(truth.get(row.doc_id), row.predicted) for row in held_out]
     caught, missed, false_alarms = map(outcomes.count, [(1, 1), (1, 0), (0, 1)])
     assert caught >= 0.8 * (caught + missed) and caught >= 0.9 * (caught + false_alarms)
+
+
+def test_no_shuffle_of_the_training_holds_all_uses_of_word_pairs(spark):
+    rng, words = random.Random(7), [f"w{number}" for number in range(100)]
+    docs = documents(spark, [" ".join(rng.choices(words, k=1000)) for _ in range(200)])
+    labels = labels_of(spark, [(number, number % 2) for number in range(200)])
+    stages = stages_of(spark, lambda: fit_toxicity(docs, labels))
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 0.7 * 200 * 1000
