@@ -143,3 +143,38 @@ def test_no_shuffle_of_the_training_holds_all_uses_of_word_pairs(spark):
     labels = labels_of(spark, [(number, number % 2) for number in range(200)])
     stages = stages_of(spark, lambda: fit_toxicity(docs, labels))
     assert max(stage.shuffleWriteRecords() for stage in stages) < 0.7 * 200 * 1000
+
+
+@pytest.fixture(scope="module")
+def long_tailed(training):
+    return fit_toxicity(*training, max_words=20, max_pairs=3)
+
+
+def test_scoring_does_not_shuffle_a_row_for_each_use_of_a_rare_word(spark, long_tailed):
+    rng = random.Random(8)
+    docs = documents(spark, [" ".join(prose(rng, 1000)) for _ in range(200)])
+    stages = stages_of(spark, lambda: long_tailed.scores(docs))
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= long_tailed.tail.count()
+
+
+def test_passes_divide_the_shuffles_and_change_no_score(spark, model, long_tailed):
+    rng = random.Random(9)
+    texts = [text_with(rng, *rng.choices(INSULTS, k=number % 2)) for number in range(3000)]
+    docs = documents(spark, [*texts, *texts[:50], None, ""])
+    expected = dict(model.scores(docs).collect())
+
+    def largest_shuffle(passes):
+        found = []
+        stages = stages_of(spark, lambda: found.extend(long_tailed.scores(docs, passes).collect()))
+        assert len(found) == len(expected) and dict(found) == pytest.approx(expected, abs=1e-5)
+        return max(stage.shuffleWriteBytes() for stage in stages)
+
+    assert largest_shuffle(3) < 0.6 * largest_shuffle(1)
+
+
+@pytest.mark.parametrize("texts", [[], [None], ["grubnik"]])
+def test_passes_and_terms_that_no_text_needs_do_no_harm(spark, model, long_tailed, texts):
+    docs = documents(spark, texts)
+    expected = dict(model.scores(docs).collect())
+    with settings(spark, AS_IF_LARGE):
+        assert dict(long_tailed.scores(docs, 2).collect()) == pytest.approx(expected, abs=1e-5)
